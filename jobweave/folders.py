@@ -9,7 +9,7 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(str(location))
-        self.file_system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location = self.file_system.makeQualified(given).toString()
 
     def path(self, name: str) -> str:

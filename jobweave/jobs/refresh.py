@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from jobweave.plans.change_log import OFFER_TABLE
 from jobweave.plans.views import VIEWS, view_named
+from jobweave.schemas import TABLE_SCHEMAS
 from jobweave.session import run_concurrently
 from jobweave.store import Store, Update
 
@@ -48,7 +49,7 @@ def check_and_refresh(store: Store, run_date: date) -> Check:
     because a high-water mark would pass over an entry that reaches the log late.
     """
     with store.update() as update:
-        log = update.read("trigger_log")
+        log = change_log(update)
         if update.has(CONSUMED_ENTRIES):
             log = log.join(update.read(CONSUMED_ENTRIES), "id", "anti")
         is_pending = F.col("table_name") == OFFER_TABLE
@@ -62,6 +63,12 @@ def check_and_refresh(store: Store, run_date: date) -> Check:
     return Check(pending, last_id, len(VIEWS) if pending else 0, others)
 
 
+def change_log(update: Update) -> DataFrame:
+    """The store's change log, which starts out empty."""
+    update.declare("trigger_log", TABLE_SCHEMAS["trigger_log"])
+    return update.read("trigger_log")
+
+
 def write_views(update: Update, run_date: date, names: Iterable[str] = tuple(VIEWS)) -> None:
     """Add fresh copies of the named views to an update, over the tables as it leaves them."""
     views = {name: view_named(name) for name in names}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.jobs.companies import BASELINE, write_maintained_companies
-from jobweave.jobs.refresh import Check, check_and_refresh, publish_missing_views
+from jobweave.jobs.refresh import Check, change_log, check_and_refresh, publish_missing_views
 from jobweave.operators.ranking import first_per_group
 from jobweave.plans import changes as plans
 from jobweave.plans.change_log import new_log_entries
@@ -107,7 +107,7 @@ def write_offers_and_companies(update: Update, feed: DataFrame, *, rewrite: bool
 
 
 def write_log_entries(update: Update, feed: DataFrame) -> DataFrame:
-    entries = materialize(new_log_entries(update.read("trigger_log"), feed))
+    entries = materialize(new_log_entries(change_log(update), feed))
     if not entries.isEmpty():
         update.append("trigger_log", entries)
     return entries

@@ -6,3 +6,20 @@ functions of `jobweave.jobs` and `jobweave.streaming` with a store of your own t
 Where plain SQL can say what a query returns, that SQL stands above the function, in DuckDB's
 dialect and with no regard for speed. It documents the query, and the tests hold the query to it.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from jobweave.queries import changes, companies, learning, loading, offers, seekers, streams, views
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    return {
+        name: function
+        for module in (loading, views, changes, companies, offers, seekers, streams, learning)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,7 +1,6 @@
 """Applying, logging and examining the feed of offer changes."""
 
 from datetime import date
-from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,7 @@ from jobweave.operators.frames import row_counts
 from jobweave.plans import change_log, changes
 from jobweave.queries.common import CHANGES, FIELD_LIST, RUN_DATE, image
 from jobweave.queries.views import OFFER_STATIONS_SQL, VIEW_SIZES_SQL
-from jobweave.sources.tables import read_table
+from jobweave.sources.tables import read_table, read_tables, table_reader
 from jobweave.store import Store
 
 REPLAYED_OFFERS_SQL = f"""
@@ -122,8 +121,7 @@ FROM (SELECT feed.*,
 
 def change_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each change against the offer's state before it, to find lost or invalid changes."""
-    offers = read_table(spark, data_dir, "offres")
-    return changes.feed_conflicts(offers, read_table(spark, data_dir, "offre_changes"))
+    return changes.feed_conflicts(*read_tables(spark, data_dir, "offres", "offre_changes"))
 
 
 VERSION_HISTORY_SQL = f"""
@@ -176,7 +174,7 @@ def apply_changes_and_refresh(
 ) -> DataFrame:
     """Run the upkeep job; returns the sizes of the tables and views before and after it."""
     tables = ("offres", "entreprise", "trigger_log")
-    read = cache(partial(read_table, spark, data_dir))
+    read = table_reader(spark, data_dir)
     before = {name: read(name) for name in tables} | refresh.define_views(spark, read, run_date)
 
     feed, store = _feed_and_store(spark, data_dir)

@@ -1,7 +1,6 @@
 """The eight views over the stored tables, their refresh, and requests to the mediator."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,7 @@ from jobweave.operators.frames import row_counts
 from jobweave.plans import views
 from jobweave.plans.mediator import Filter, Order, Request, mediate
 from jobweave.queries.common import EVENTS, RECENT_EVENTS, RUN_DATE, holds
-from jobweave.sources.tables import read_table, read_tables
+from jobweave.sources.tables import read_tables, table_reader
 from jobweave.store import Store
 
 OFFERS_WITH_SITE_SQL = """
@@ -175,9 +174,9 @@ def mediator_query(
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Answer a request to a view; by default, fifty permanent jobs in one town, with a site."""
-    return mediate(request, partial(read_table, spark, data_dir), run_date)
+    return mediate(request, table_reader(spark, data_dir), run_date)
 
 
 def _view(spark: SparkSession, data_dir: str, name: str, run_date: date = RUN_DATE) -> DataFrame:
     view = views.VIEWS[name]
-    return view.ordered(view.build(partial(read_table, spark, data_dir), run_date))
+    return view.ordered(view.build(table_reader(spark, data_dir), run_date))

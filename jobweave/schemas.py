@@ -85,6 +85,7 @@ TABLE_SCHEMAS = {
 }
 
 INTEGRATED_TABLES = ("offres", "entreprise", "networking", "transports")
+STORED_TABLES = (*INTEGRATED_TABLES, "trigger_log")
 
 # Among rows that are merged into a table, this flag marks those that delete their key.
 DELETED = "_deleted"

@@ -73,12 +73,14 @@ def json_records(files: DataFrame, source: JsonSource) -> DataFrame:
     if source.envelope:
         document = StructType([StructField(source.envelope, document)])
 
-    # On its own, from_json ignores text after the first value and takes a lone object for an
-    # array. As the first of two array elements, the body has to be one value of the right shape.
-    wrapped = F.concat(F.lit("["), "body", F.lit(",null]"))
-    parsed = files.withColumn("pair", F.from_json(wrapped, ArrayType(document), _STRICT_JSON))
+    # from_json ignores text after the first value, takes a lone object for an array and recovers
+    # from some syntax errors. Only one well-formed value makes a pair both before and after null.
+    as_first = F.expr("concat('[', body, ',null]')")
+    as_second = F.expr("concat('[null,', body, ']')")
+    parsed = files.withColumn("pair", F.from_json(as_first, ArrayType(document), _STRICT_JSON))
     objects = F.get("pair", 0)[source.envelope] if source.envelope else F.get("pair", 0)
-    whole = (F.size("pair") == 2) & F.get("pair", 1).isNull() & F.forall(objects, F.isnotnull)
+    is_one_value = (F.size("pair") == 2) & (F.json_array_length(as_second) == 2)
+    whole = is_one_value & F.forall(objects, F.isnotnull)
 
     rows = unfold(parsed.withColumn("records", F.when(whole, objects)), source.name)
     columns = {column: F.col(f"record.{path}") for column, path in source.paths.items()}

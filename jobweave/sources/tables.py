@@ -1,18 +1,40 @@
-"""Parquet tables in a data folder: `<folder>/<name>.parquet`, a file or a folder of files."""
+"""Parquet tables in a data folder: `<folder>/<name>.parquet`, a file or a folder of files.
+
+The root of a store is a data folder too. Its integrated tables and its change log are then read
+as last committed, and inputs and side data from the plain tables beside them.
+"""
+
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobweave.schemas import TABLE_SCHEMAS
+from jobweave.schemas import STORED_TABLES, TABLE_SCHEMAS
+from jobweave.store import Store
+
+
+def table_reader(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
+    """A function that returns tables by name, under their declared schemas, all of one version."""
+    store = Store(spark, data_dir)
+    committed = store.snapshot() if store.has_commits() else None
+
+    @cache
+    def read(name: str) -> DataFrame:
+        if committed is not None and name in STORED_TABLES:
+            return committed.read(name)
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+    return read
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name` under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One table."""
+    return table_reader(spark, data_dir)(name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order of their names."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return list(map(table_reader(spark, data_dir), names))
 
 
 def stream_table(

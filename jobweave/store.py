@@ -21,7 +21,7 @@ from jobweave.folders import Folder
 from jobweave.operators.frames import union_all
 from jobweave.operators.joins import lookup
 from jobweave.operators.ranking import first_per_group
-from jobweave.schemas import DELETED, INTEGRATED_TABLES, TABLE_SCHEMAS
+from jobweave.schemas import DELETED, STORED_TABLES, TABLE_SCHEMAS
 from jobweave.scratch import new_scratch_folder
 
 _MAX_PATCHES = 8
@@ -41,20 +41,24 @@ class _Table:
 class Store:
     """The tables under `root`.
 
-    A new store starts out with the integrated tables and the change log that it finds in the
-    data folder `seed`. They are read in place, and neither copied nor changed.
+    A new store starts out with the tables of `seed`, which is another store or a plain data
+    folder with the integrated tables and the change log. They are read in place, and neither
+    copied nor changed. Without a seed, it starts out with the plain tables under `root`.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
-        self.seed = None if seed is None else Folder(spark, seed)
+        self.seed = self.root if seed is None else Folder(spark, seed)
 
     @classmethod
     def temporary(cls, spark: SparkSession, seed: str | None = None) -> "Store":
         """A new store in scratch space, for running a job only to see its result."""
         return cls(spark, new_scratch_folder(spark), seed)
 
+    def has_commits(self) -> bool:
+        return self.root.exists("manifests")
+
     def snapshot(self) -> "Snapshot":
         """All tables as of the last commit."""
         return Snapshot(self)
@@ -76,18 +80,10 @@ class Snapshot:
     def __init__(self, store: Store):
         self.spark = store.spark
         self._root = store.root
-        self.version = 0
-        self.marks: dict[str, int] = {}
-        self._tables: dict[str, _Table] = {}
-        if latest := self._root.last_name("manifests/*.json"):
-            manifest = json.loads(self._root.read_text(f"manifests/{latest}"))
-            self.version, self.marks = manifest["version"], manifest["marks"]
-            self._tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
-        elif store.seed is not None:
-            for name in (*INTEGRATED_TABLES, "trigger_log"):
-                if store.seed.exists(f"{name}.parquet"):
-                    folders = [store.seed.path(f"{name}.parquet")]
-                    self._tables[name] = _Table(TABLE_SCHEMAS[name].jsonValue(), folders)
+        manifest = _latest_manifest(store.root) or _first_manifest(store.seed)
+        self.version: int = manifest["version"]
+        self.marks: dict[str, int] = manifest["marks"]
+        self._tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
 
     def names(self) -> list[str]:
         return sorted(self._tables)
@@ -209,6 +205,23 @@ class Update(Snapshot):
         return sum(Folder(self.spark, path).size() for path in paths)
 
 
+def _latest_manifest(root: Folder) -> dict | None:
+    latest = root.last_name("manifests/*.json")
+    return json.loads(root.read_text(f"manifests/{latest}")) if latest else None
+
+
+def _first_manifest(seed: Folder) -> dict:
+    if inherited := _latest_manifest(seed):
+        tables = inherited["tables"]
+    else:
+        tables = {
+            name: asdict(_Table(TABLE_SCHEMAS[name].jsonValue(), [seed.path(f"{name}.parquet")]))
+            for name in STORED_TABLES
+            if seed.exists(f"{name}.parquet")
+        }
+    return {"version": 0, "marks": {}, "tables": tables}
+
+
 def _patched(rows: DataFrame, patch: DataFrame, key: Sequence[str]) -> DataFrame:
     untouched = lookup(rows, patch.select(*key), key, "anti", nulls_match=True)
     return untouched.unionByName(patch.where(~F.col(DELETED)).drop(DELETED))
