@@ -15,9 +15,14 @@ def trimmed_lower(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
+def words_of(text: Column | str) -> Column:
+    """The array of a text's lower-cased runs of letters and digits. Accents stay."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+
+
 def word_form(text: Column | str) -> Column:
-    """The lower-cased runs of letters and digits, one space apart. Accents stay."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]+", " "))
+    """A text's words, one space apart."""
+    return F.array_join(words_of(text), " ")
 
 
 def plain_form(text: Column | str) -> Column:

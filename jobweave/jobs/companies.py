@@ -54,11 +54,10 @@ def rename_companies(feed: DataFrame, store: Store) -> DataFrame:
     return renamed
 
 
-def write_maintained_companies(update: Update, feed: DataFrame) -> None:
-    """Bring the company table in line with the update's offers and the renames of `feed`.
+def record_renames(update: Update, feed: DataFrame) -> DataFrame:
+    """Add the feed's renames to those seen before; returns the company rows after all of them.
 
-    The table gets one row per hiring company, with its number of offers. Renames may come in
-    any order and more than once, within one call or across calls.
+    Renames may come in any order and more than once, within one call or across calls.
     """
     if not update.has(BASELINE):
         update.copy("entreprise", BASELINE)
@@ -66,8 +65,7 @@ def write_maintained_companies(update: Update, feed: DataFrame) -> None:
     if update.has(RENAMES):
         renames = renames.union(update.read(RENAMES)).distinct()
     update.replace(RENAMES, renames)
-    inputs = (update.read(name) for name in (BASELINE, RENAMES, "offres"))
-    update.replace("entreprise", plans.maintained_companies(*inputs))
+    return plans.renamed_companies(update.read(BASELINE), update.read(RENAMES))
 
 
 def add_reach_summaries(offers: DataFrame, store: Store, load_id: str) -> DataFrame:

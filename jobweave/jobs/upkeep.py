@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobweave.jobs.companies import BASELINE, write_maintained_companies
+from jobweave.jobs.companies import BASELINE, record_renames
 from jobweave.jobs.refresh import Check, change_log, check_and_refresh, publish_missing_views
 from jobweave.operators.ranking import first_per_group
 from jobweave.plans import changes as plans
 from jobweave.plans.change_log import new_log_entries
+from jobweave.plans.companies import hiring_companies
 from jobweave.schemas import DELETED
 from jobweave.scratch import materialize, scratch_scope
 from jobweave.session import run_concurrently
@@ -93,20 +94,23 @@ def write_offers(update: Update, feed: DataFrame, *, rewrite: bool = False) -> N
         _apply(update, fresh, rewrite)
 
 
-def write_offers_and_companies(update: Update, feed: DataFrame, *, rewrite: bool = False) -> bool:
-    """Apply a feed to both tables; returns whether it held any change.
+def write_offers_and_companies(update: Update, feed: DataFrame, *, rewrite: bool = False) -> None:
+    """Apply a feed to both tables. Companies get one row per name, with their number of offers.
 
-    The first call brings the company table to one row per name even if the feed is empty.
+    The first call brings the company table into that form even if the feed is empty.
     """
-    has_changes = not plans.known_changes(feed).isEmpty()
-    if has_changes:
-        write_offers(update, feed, rewrite=rewrite)
-    if has_changes or not update.has(BASELINE):
-        write_maintained_companies(update, feed)
-    return has_changes
+    if update.has(BASELINE) and plans.known_changes(feed).isEmpty():
+        return
+    steps = [
+        partial(record_renames, update, feed),
+        partial(write_offers, update, feed, rewrite=rewrite),
+    ]
+    renamed, _ = run_concurrently(update.spark, steps)
+    update.replace("entreprise", hiring_companies(renamed, update.read("offres")))
 
 
 def write_log_entries(update: Update, feed: DataFrame) -> DataFrame:
+    """Add to an update the entries that the log lacks; returns them."""
     entries = materialize(new_log_entries(change_log(update), feed))
     if not entries.isEmpty():
         update.append("trigger_log", entries)

@@ -36,7 +36,7 @@ def recommend_from_applications(seekers: DataFrame, offers: DataFrame, count: in
     often it is then recommended, by the model and by popularity alone.
     """
     listed = seekers.select("seeker_id", F.posexplode("candidatures").alias("place", "id"))
-    known = listed.join(offers, "id", "semi").groupBy("seeker_id", "id")
+    known = lookup(listed, offers.select("id"), "id", "semi").groupBy("seeker_id", "id")
     searches = seekers.select("seeker_id", _segments(_town(), F.lit(None)).alias("segments"))
     inputs = [_offer_segments(offers, seekers), known.agg(F.min("place").alias("place")), searches]
     catalogue, applications, searches = run_concurrently(
@@ -47,7 +47,10 @@ def recommend_from_applications(seekers: DataFrame, offers: DataFrame, count: in
     last = first_per_group(applications, ["seeker_id"], [F.desc("place")])
     hidden = materialize(last.join(regulars, "seeker_id", "semi").select("seeker_id", "id"))
     earlier = applications.join(hidden, ["seeker_id", "id"], "anti")
-    runs = [partial(_recommend, searches, catalogue, a, count) for a in (applications, earlier)]
+    runs = [
+        partial(_recommend, searches, catalogue, applications, count),
+        partial(_recommend, searches.join(hidden, "seeker_id", "semi"), catalogue, earlier, count),
+    ]
     (best, _), (trial, popular) = run_concurrently(offers.sparkSession, runs)
 
     outcomes = hidden
@@ -65,7 +68,7 @@ def recommend_from_applications(seekers: DataFrame, offers: DataFrame, count: in
 def _recommend(
     searches: DataFrame, catalogue: DataFrame, applications: DataFrame, count: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each seeker's best new offers by the model, and by popularity alone."""
+    """The best new offers for each seeker in `searches`: by the model, and by popularity."""
     popularity = applications.groupBy("id").count()
     offers = catalogue.join(popularity, "id", "left").select(
         "id", "segments", (F.coalesce("count", F.lit(0)) + _PRIOR_APPLICATIONS).alias("appeal")
@@ -74,7 +77,7 @@ def _recommend(
     totals = members.groupBy("segment").agg(F.sum("appeal").alias("total"))
     members = materialize(lookup(members, totals, "segment"))
 
-    applied = applications.join(members, "id")
+    applied = lookup(applications.join(searches, "seeker_id", "semi"), members, "id", "inner")
     signs = applied.select("seeker_id", "segment", F.lit(1).alias("weight")).union(
         _per_segment(searches).select("seeker_id", "segment", F.lit(_SEARCH_WEIGHT))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.functions.pay import yearly_pay
-from jobweave.functions.text import word_form
+from jobweave.functions.text import words_of
 from jobweave.learning.holdout import Learned, is_held_out
 from jobweave.plans.economy import with_living_cost
 from jobweave.scratch import materialize
@@ -59,13 +59,15 @@ def _fit(examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
     low, high = first - _FENCE * (third - first), third + _FENCE * (third - first)
     plausible = examples.where(F.col("label").between(low, high))
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(_with_features(plausible))
+    # Each task yields a matrix of 4 MB; a deep tree adds them up on the executors.
+    regression = LinearRegression(solver="normal", regParam=_RIDGE, aggregationDepth=4)
+    model = regression.fit(_with_features(plausible))
     estimate = F.exp(F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
     return lambda rows: model.transform(_with_features(rows)).withColumn("estimated_pay", estimate)
 
 
 def _tagged_words(column: str) -> Column:
-    words = F.split(F.coalesce(word_form(column), F.lit("")), " ")
+    words = F.coalesce(words_of(column), F.lit(["(missing)"]))
     return F.transform(words, lambda word: F.concat(F.lit(f"{column}:"), word))
 
 

@@ -8,7 +8,7 @@ per word, joined to the offers, rather than a sector-by-word matrix in one machi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobweave.functions.text import word_form
+from jobweave.functions.text import words_of
 from jobweave.learning.holdout import Learned, is_held_out
 from jobweave.operators.joins import lookup
 from jobweave.scratch import materialize
@@ -21,14 +21,18 @@ def predict_sectors(offers: DataFrame) -> Learned:
     """Rows (`id`, `predicted_secteur`, `confidence`) for the offers that state no sector."""
     text = F.concat_ws(" ", "intitule", "description", "entreprise_nom")
     # Every offer has the empty word, which votes faintly for the commonest sector.
-    words = F.array_union(F.split(word_form(text), " "), F.lit([""]))
+    words = F.array_union(words_of(text), F.lit([""]))
     label = F.nullif(F.lower("secteur"), F.lit(""))
     worded = materialize(offers.select("id", label.alias("label"), words.alias("words")))
     worded = worded.select("id", "label", F.explode("words").alias("word"))
 
     labelled, held_out = worded.where("label IS NOT NULL"), is_held_out("id")
-    predictions = _vote(worded.where("label IS NULL"), word_sectors(labelled)).drop("label")
-    trial = _vote(labelled.where(held_out), word_sectors(labelled.where(~held_out)))
+    uses = labelled.groupBy("word", "label").agg(
+        F.count("*").alias("in_all"), F.count_if(~held_out).alias("in_trial")
+    )
+    uses = materialize(uses)
+    predictions = _vote(worded.where("label IS NULL"), word_sectors(uses, "in_all")).drop("label")
+    trial = _vote(labelled.where(held_out), word_sectors(uses, "in_trial"))
     report = trial.agg(
         F.count("*").alias("n_held_out"),
         F.avg(F.equal_null("label", "predicted_secteur").cast("int")).alias("accuracy"),
@@ -36,16 +40,16 @@ def predict_sectors(offers: DataFrame) -> Learned:
     return Learned(predictions, report)
 
 
-def word_sectors(uses: DataFrame) -> DataFrame:
-    """From rows (`word`, `label`): each word's commonest label, as `sector`, and its `purity`.
+def word_sectors(uses: DataFrame, count: str) -> DataFrame:
+    """From a `count` per `word` and `label`: each word's commonest label, as `sector`.
 
-    Purity is that label's share of the word's uses, with one imagined counter-example so that
+    `purity` is that label's share of the word's uses, with one imagined counter-example so that
     rare words count for less.
     """
-    counts = uses.groupBy("word", "label").count()
-    return counts.groupBy("word").agg(
-        F.max(F.struct("count", "label"))["label"].alias("sector"),
-        (F.max("count") / (F.sum("count") + 1)).alias("purity"),
+    words = uses.where(F.col(count) > 0).groupBy("word")
+    return words.agg(
+        F.max(F.struct(count, "label"))["label"].alias("sector"),
+        (F.max(count) / (F.sum(count) + 1)).alias("purity"),
     )
 
 

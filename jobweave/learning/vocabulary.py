@@ -8,7 +8,7 @@ then supply the meaning: a category word that offers use mostly within one secto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobweave.functions.text import plain_form
+from jobweave.functions.text import plain_form, words_of
 from jobweave.learning.sectors import word_sectors
 from jobweave.operators.joins import lookup
 from jobweave.operators.overlap import best_overlaps
@@ -61,11 +61,16 @@ def align_sectors(offers: DataFrame, events: DataFrame, count: int = 3) -> DataF
 
 def _meanings(offers: DataFrame, words: DataFrame, searches: DataFrame) -> DataFrame:
     """Those of `words` that stand for a sector, each with that sector's stems as `search`."""
-    text = F.concat_ws(" ", "intitule", "description")
+    spellings = F.array_distinct(words_of(F.concat_ws(" ", "intitule", "description")))
     used = offers.where("secteur <> ''").select(
-        F.lower("secteur").alias("label"), F.explode(_stems(text)).alias("word")
+        F.lower("secteur").alias("label"), F.explode(spellings).alias("spelling")
     )
-    typical = word_sectors(lookup(used, words, "word", "semi")).where(F.col("purity") > _MIN_PURITY)
+    # Counting first leaves far fewer words to stem.
+    counted = used.groupBy("label", "spelling").count()
+    stemmed = counted.withColumn("word", F.explode(_stems(F.col("spelling"))))
+    uses = lookup(stemmed, words, "word", "semi").groupBy("word", "label")
+    sectors = word_sectors(uses.agg(F.sum("count").alias("count")), "count")
+    typical = sectors.where(F.col("purity") > _MIN_PURITY)
     named = typical.withColumnRenamed("sector", "secteur")
     return lookup(named, searches, "secteur", "inner").select("word", "search")
 

@@ -131,8 +131,8 @@ def _by_rarest_gram(terms: DataFrame) -> DataFrame:
         *(F.when(F.length("term") >= n, _grams("term", n)) for n in reversed(_GRAM_WIDTHS))
     )
     grams = terms.select("term", F.explode(widest).alias("_gram"))
-    counted = lookup(grams, grams.groupBy("_gram").count(), "_gram")
-    rarest = first_per_group(counted, ["term"], ["count", "_gram"])
+    counted = lookup(grams, grams.groupBy("_gram").count().where("count > 1"), "_gram")
+    rarest = first_per_group(counted, ["term"], [F.asc_nulls_first("count"), "_gram"])
     term_rows = terms.select("term", F.struct("*").alias("_term_row"))
     return rarest.join(term_rows, "term").select("_gram", "_term_row")
 

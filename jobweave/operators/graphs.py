@@ -35,14 +35,14 @@ def follow_chains(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row (`node`, `component`) per node that the edges (`a`, `b`) link to another node.
 
-    A component is named after one of its nodes. This is randomised contraction (Bögeholz, Brand
-    and Todor, 2020): every node is renamed after its neighbour of least hash, which merges a
-    constant share of the nodes per pass, also on long chains.
+    A component is named after its least node. As in Borůvka's algorithm, every pass merges each
+    node with its least neighbour. That at least halves the nodes, also on long chains, and
+    collapses a hub with all its spokes at once.
     """
     renamings = []
     edges = materialize(_simple_edges(edges))
     while not renamings or not edges.isEmpty():
-        renaming = materialize(_least_neighbours(edges, seed=len(renamings)))
+        renaming = follow_chains(_hooks(edges)).select("node", F.col("value").alias("component"))
         renamings.append(renaming)
         for end in ("a", "b"):
             edges = _renamed(edges, end, renaming)
@@ -78,14 +78,14 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one of least hash among itself and its neighbours."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    seen = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("end"))
-    return seen.groupBy("node").agg(F.min("end")["node"].alias("component"))
+def _hooks(edges: DataFrame) -> DataFrame:
+    """Chains from each node to its least neighbour. Two that choose each other end a chain."""
+    directed = edges.selectExpr("stack(2, a, b, b, a) AS (node, next)")
+    choices = directed.groupBy("node").agg(F.min("next").alias("next"))
+    # Pointing two links ahead at once costs nothing more here.
+    return lookup(choices, choices.toDF("next", "onward"), "next").selectExpr(
+        "node", "least(node, next) AS value", "nullif(onward, node) AS next"
+    )
 
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def with_running(
     """Add running aggregates within each group of `keys`.
 
     `order` names an integer column that is unique within a group; null comes first. If its
-    values are known to need fewer than 64 bits, saying so in `order_bits` saves a level.
+    values are known to need fewer than 64 bits, saying so in `order_bits` saves a level. `rows`
+    is read twice, so materialize it first if it is dear to compute.
     """
     levels = -(-(order_bits - 1) // _BLOCK_BITS)
     inputs = rows.withColumns({name: column.value for name, column in columns.items()})

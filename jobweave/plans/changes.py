@@ -78,7 +78,7 @@ def feed_conflicts(offers: DataFrame, feed: DataFrame) -> DataFrame:
     stored = _touched(offers, feed, "semi").select(
         F.col("id").alias("offre_id"), fingerprint(*OFFER_FIELDS).alias("state")
     )
-    steps = changes.distinct().unionByName(stored, allowMissingColumns=True)
+    steps = materialize(changes.distinct().unionByName(stored, allowMissingColumns=True))
     previous = before(F.max, F.struct("change_id", "state"))
     checked = with_running(steps, ["offre_id"], "change_id", {"previous": previous})
 

@@ -69,9 +69,9 @@ def renamed_companies(companies: DataFrame, renames: DataFrame) -> DataFrame:
     return moved.select("old_nom", name.alias("nom"), "url")
 
 
-def maintained_companies(companies: DataFrame, renames: DataFrame, offers: DataFrame) -> DataFrame:
-    """One row (`nom`, `url`, `n_offres`) per company of `offers`; sites follow the renames."""
-    sites = company_sites(renamed_companies(companies.where("url IS NOT NULL"), renames))
+def hiring_companies(companies: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row (`nom`, `url`, `n_offres`) per company of `offers`, listed in `companies` or not."""
+    sites = company_sites(companies.where("url IS NOT NULL"))
     return _hiring(offers).join(sites, "nom", "left").select("nom", "url", "n_offres")
 
 

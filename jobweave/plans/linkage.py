@@ -8,6 +8,7 @@ from jobweave.operators.joins import lookup
 from jobweave.plans.economy import town_costs, with_living_cost
 from jobweave.plans.events import with_company_event_flag, with_sector_event_count
 from jobweave.plans.transport import town_names, with_towns
+from jobweave.scratch import materialize
 
 
 def match_coverage(
@@ -57,6 +58,7 @@ def same_jobs(offers: DataFrame, living_costs: DataFrame) -> DataFrame:
         trimmed_lower("entreprise_nom").alias("company"),
         "ville",
     )
+    keyed = materialize(keyed)
     jobs = keyed.groupBy(*job).agg(F.min("id").alias("job_id"), F.count("*").alias("n_ids"))
     shared = jobs.where("n_ids > 1 AND title <> '' AND company <> '' AND ville <> ''")
     return lookup(keyed, shared, job).selectExpr(

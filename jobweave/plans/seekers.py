@@ -73,7 +73,7 @@ def saved_search_counts(seekers: DataFrame, offers: DataFrame) -> DataFrame:
         F.sum("n").alias("n"), F.max("pay").alias("pay"), (F.min("n") == 0).alias("is_minimum")
     )
     above = {"n_above": after(F.sum, F.col("n")), "pay_above": after(F.max, F.col("pay"))}
-    ladder = with_running(rungs, _SCOPE, "rung", above, order_bits=YEARLY_PAY_BITS)
+    ladder = with_running(materialize(rungs), _SCOPE, "rung", above, order_bits=YEARLY_PAY_BITS)
     found = lookup(searches, ladder.where("is_minimum"), [*_SCOPE, "rung"], nulls_match=True)
     return found.selectExpr(
         "seeker_id", "n + coalesce(n_above, 0) AS n_offres", "greatest(pay, pay_above) AS best_pay"

@@ -1,14 +1,18 @@
 """Applying, logging and examining the feed of offer changes."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobweave.jobs import companies, refresh, upkeep
 from jobweave.operators.frames import row_counts
 from jobweave.plans import change_log, changes
+from jobweave.plans.views import VIEWS
 from jobweave.queries.common import CHANGES, FIELD_LIST, RUN_DATE, image
 from jobweave.queries.views import OFFER_STATIONS_SQL, VIEW_SIZES_SQL
+from jobweave.scratch import materialize
+from jobweave.session import run_concurrently
 from jobweave.sources.tables import read_table, read_tables, table_reader
 from jobweave.store import Store
 
@@ -174,14 +178,18 @@ def apply_changes_and_refresh(
 ) -> DataFrame:
     """Run the upkeep job; returns the sizes of the tables and views before and after it."""
     tables = ("offres", "entreprise", "trigger_log")
-    read = table_reader(spark, data_dir)
-    before = {name: read(name) for name in tables} | refresh.define_views(spark, read, run_date)
-
     feed, store = _feed_and_store(spark, data_dir)
-    upkeep.apply_changes_and_refresh(feed, store, run_date)
+
+    def sizes_before() -> DataFrame:
+        read = table_reader(spark, data_dir)
+        views = refresh.define_views(spark, read, run_date)
+        return materialize(row_counts({name: read(name) for name in tables} | views))
+
+    job = partial(upkeep.apply_changes_and_refresh, feed, store, run_date)
+    before, _ = run_concurrently(spark, [sizes_before, job])
     kept = store.snapshot()
-    after = row_counts({name: kept.read(name) for name in before}).toDF("name", "rows_after")
-    return row_counts(before).toDF("name", "rows_before").join(after, "name")
+    after = row_counts({name: kept.read(name) for name in (*tables, *VIEWS)})
+    return before.toDF("name", "rows_before").join(after.toDF("name", "rows_after"), "name")
 
 
 def _feed_and_store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Store]:

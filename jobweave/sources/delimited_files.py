@@ -1,22 +1,23 @@
 """Wrappers for the two delimited sources: event exports and station traffic figures.
 
 Spark's CSV reader binds one schema to all files by position and does not number records. These
-files move their columns around, and the place of a record decides which repeat is kept. So
-records and cells are cut out with regular expressions and found by each file's own header.
+files move their columns around, and the place of a record decides which repeat is kept. So each
+file goes through Python's CSV parser, in Arrow batches, and is read by its own header.
 """
 
-import re
-from collections.abc import Mapping
+import csv
+import io
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from jobweave.functions.dates import iso_date
 from jobweave.sources.records import unfold
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 @dataclass(frozen=True)
 class DelimitedSource:
@@ -74,33 +75,29 @@ def delimited_records(files: DataFrame, source: DelimitedSource) -> DataFrame:
     Quoted cells may hold separators, line breaks and doubled quotes. Blank lines are skipped,
     and empty or missing cells give null. A file whose header lacks a column is unreadable.
     """
-    separator = re.escape(source.separator)
-    # Possessive quantifiers never backtrack, so cells of any length cost no stack.
-    cell = rf'(?:"[^"]*+")*+[^{separator}\r\n]*+'
-    line = rf"(?=[^\r\n]){cell}(?:{separator}{cell})*+"
-
-    def cells(text: Column | str) -> Column:
-        closed = F.concat(text, F.lit(source.separator))
-        return F.regexp_extract_all(closed, F.lit(f"({cell}){separator}"), 1)
-
-    text = F.ltrim("body", F.lit(_BYTE_ORDER_MARK))
-    places = F.array(*(F.array_position("header", name) for name in source.headers.values()))
-    has_all_columns = F.array_min("places") > 0
-    parsed = (
-        files.withColumn("lines", F.regexp_extract_all(text, F.lit(line), 0))
-        .withColumn("header", F.transform(cells(F.get("lines", 0)), _cell_text))
-        .withColumn("places", places.cast("array<int>"))
-        .withColumn("records", F.when(has_all_columns, F.slice("lines", 2, F.size("lines"))))
-    )
-    rows = unfold(parsed, source.name, "places").withColumn("cells", cells("record"))
-    columns = {
-        column: _cell_text(F.try_element_at("cells", F.get("places", index)))
-        for index, column in enumerate(source.headers)
-    }
-    return rows.withColumns(columns).drop("record", "cells", "places")
-
-
-def _cell_text(cell: Column) -> Column:
-    inside_quotes = F.regexp_replace(cell, r'\A"|"\z', "")
-    text = F.when(cell.startswith('"'), F.replace(inside_quotes, F.lit('""'), F.lit('"')))
-    return F.when(~cell.isin("", '""'), text.otherwise(cell))
+    parsed = files.withColumn("records", _parser(source)("body"))
+    columns = {column: F.get("record", place) for place, column in enumerate(source.headers)}
+    return unfold(parsed, source.name).withColumns(columns).drop("record")
+
+
+def _parser(source: DelimitedSource) -> Callable[[str], Column]:
+    """A column function from a file's text to the wanted cells of each of its records."""
+    # Only plain values are captured, so executors need not import this package.
+    separator, titles = source.separator, list(source.headers.values())
+
+    def records_of(body: str | None) -> list[list[str | None]] | None:
+        text = io.StringIO((body or "").removeprefix("\N{BYTE ORDER MARK}"), newline="")
+        lines = filter(None, csv.reader(text, delimiter=separator))
+        header = next(lines, [])
+        if not set(titles).issubset(header):
+            return None
+        places = [header.index(title) for title in titles]
+        return [[(n < len(cells) and cells[n]) or None for n in places] for cells in lines]
+
+    @F.arrow_udf(ArrayType(ArrayType(StringType())))
+    def parse_delimited(bodies: pa.Array) -> pa.Array:
+        csv.field_size_limit(2**31 - 1)
+        records = [records_of(body.as_py()) for body in bodies]
+        return pa.array(records, pa.list_(pa.list_(pa.string())))
+
+    return parse_delimited

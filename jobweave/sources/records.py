@@ -14,7 +14,7 @@ SOURCES = ("board", "agency", "events", "stations")
 ORIGIN = ("source_rank", "file_id", "record_no")
 
 
-def unfold(files: DataFrame, source: str, *carried: str) -> DataFrame:
+def unfold(files: DataFrame, source: str) -> DataFrame:
     """One row per element of the array `files.records`, as `record`; null marks a bad file."""
     unreadable = F.col("records").isNull()
     marked = files.withColumns(
@@ -26,7 +26,6 @@ def unfold(files: DataFrame, source: str, *carried: str) -> DataFrame:
         "file_id",
         "unreadable",
         "unreadable_body",
-        *carried,
         F.posexplode_outer("records").alias("record_no", "record"),
     )
     return (

@@ -24,6 +24,7 @@ from jobweave.operators.ranking import first_per_group
 from jobweave.schemas import DELETED, STORED_TABLES, TABLE_SCHEMAS
 from jobweave.scratch import new_scratch_folder
 
+_MAX_FOLDERS = 64
 _MAX_PATCHES = 8
 _MAX_PATCH_SHARE = 0.25
 
@@ -93,7 +94,7 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         table = self._table(name)
-        rows = self._base(table)
+        rows = self._scan(table, table.folders)
         return _patched(rows, self._net_patch(table), table.key) if table.patches else rows
 
     def unused_folders(self) -> list[str]:
@@ -107,8 +108,8 @@ class Snapshot:
             raise LookupError(f"the store {self._root.location} has no table {name!r}")
         return self._tables[name]
 
-    def _base(self, table: _Table) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*table.folders)
+    def _scan(self, table: _Table, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*folders)
 
     def _net_patch(self, table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema).add(DELETED, "boolean")
@@ -138,13 +139,17 @@ class Update(Snapshot):
         self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add `rows` without rewriting the rows that are there."""
+        """Add `rows`. Only when many appends have piled up are the smallest rewritten as one."""
         if not self.has(name):
             return self.replace(name, rows)
         if self._tables[name].patches:
             self.compact(name)
         table = self._tables[name]
-        table.folders.append(self._write(name, rows.to(self._base(table).schema)))
+        table.folders.append(self._write(name, rows.to(self._scan(table, []).schema)))
+        if len(table.folders) > _MAX_FOLDERS:
+            by_size = sorted(table.folders, key=self._size)
+            small, large = by_size[: _MAX_FOLDERS // 2], by_size[_MAX_FOLDERS // 2 :]
+            table.folders = [*large, self._write(name, self._scan(table, small))]
 
     def merge(
         self, name: str, rows: DataFrame, key: Sequence[str], *, rewrite: bool = False
@@ -157,7 +162,7 @@ class Update(Snapshot):
         """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        if not self.has(name):
+        if not self.has(name) or not self._tables[name].folders:
             return self.replace(name, rows.where(~F.col(DELETED)).drop(DELETED))
         if rewrite:
             return self.replace(name, _patched(self.read(name), rows, key))
@@ -168,7 +173,7 @@ class Update(Snapshot):
         table.patches.append(self._write(name, rows))
         if len(table.patches) > _MAX_PATCHES:
             table.patches = [self._write(name, self._net_patch(table))]
-            if self._size(table.patches) > _MAX_PATCH_SHARE * self._size(table.folders):
+            if self._size(*table.patches) > _MAX_PATCH_SHARE * self._size(*table.folders):
                 self.compact(name)
 
     def compact(self, name: str) -> None:
@@ -201,7 +206,7 @@ class Update(Snapshot):
         rows.write.parquet(path)
         return path
 
-    def _size(self, paths: list[str]) -> int:
+    def _size(self, *paths: str) -> int:
         return sum(Folder(self.spark, path).size() for path in paths)
 
 

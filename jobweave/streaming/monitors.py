@@ -4,6 +4,8 @@ None of these streams has a watermark, since no row may be dropped for being lat
 grows with the distinct keys, so give them the RocksDB state store on a cluster.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,9 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from jobweave.functions.dates import hour_start
 from jobweave.plans.reach import reach_summaries
 from jobweave.plans.seekers import seeker_alerts
-from jobweave.scratch import materialize
 from jobweave.store import Store, Update
-from jobweave.streaming.sink import declare_table, into_keyed_table, into_store, no_rows
+from jobweave.streaming.sink import declare_table, into_store
+from jobweave.streaming.state import first_arrivals, into_keyed_table, into_totals
 
 CHANGE_COUNTS = "change_counts"
 HOURLY_CHANGES = "hourly_changes"
@@ -45,29 +47,27 @@ def count_hourly_changes(feed: DataFrame, store: Store) -> DataStreamWriter:
         "action",
         F.expr("stack(2, change_id, NULL, NULL, offre_id) AS (change_id, offre_id)"),
     )
-    counts = (
-        sightings.dropDuplicates()
-        .groupBy(*key)
-        .agg(F.count("change_id").alias("n_changes"), F.count("offre_id").alias("n_offres"))
-    )
-    return into_keyed_table(counts, store, HOURLY_CHANGES, key)
 
+    def counted(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*key).agg(
+            F.count("change_id").alias("n_changes"), F.count("offre_id").alias("n_offres")
+        )
 
-def announce_companies(offers: DataFrame, store: Store) -> DataStreamWriter:
-    """Append each company once, with the least offer id of the batch in which it first occurs.
+    new = first_arrivals(sightings, sightings.columns)
+    sums = {"n_changes": F.sum, "n_offres": F.sum}
+    return into_totals(new, store, HOURLY_CHANGES, counted, key, sums)
 
-    The table itself is the memory. Deduplicating the stream would send all offers of a large
-    employer to one task, whereas grouping reduces them before the shuffle.
-    """
+
+def announce_companies(offers: DataFrame, store: Store) -> DataStreamWriter:
+    """Append each company once, with the least offer id of the batch in which it first occurs."""
 
     def announce(update: Update, batch: DataFrame) -> None:
-        seen = batch.groupBy("nom").agg(F.min("offre_id").alias("offre_id"))
-        new = seen.join(update.read(FIRST_SEEN_COMPANIES), "nom", "anti")
-        update.append(FIRST_SEEN_COMPANIES, new)
+        update.append(FIRST_SEEN_COMPANIES, batch)
 
-    named = offers.selectExpr("entreprise_nom AS nom", "id AS offre_id").where("nom IS NOT NULL")
-    declare_table(store, FIRST_SEEN_COMPANIES, named)
-    return into_store(named, store, FIRST_SEEN_COMPANIES, announce)
+    named = offers.selectExpr("entreprise_nom AS nom", "id").where("nom IS NOT NULL")
+    new = first_arrivals(named, ["nom"], F.min("id").alias("offre_id"))
+    declare_table(store, FIRST_SEEN_COMPANIES, new)
+    return into_store(new, store, FIRST_SEEN_COMPANIES, announce)
 
 
 def track_company_reach(offers: DataFrame, store: Store) -> DataStreamWriter:
@@ -78,19 +78,9 @@ def track_company_reach(offers: DataFrame, store: Store) -> DataStreamWriter:
 
 def alert_seekers(feed: DataFrame, seekers: DataFrame, store: Store) -> DataStreamWriter:
     """Keep, per seeker, the number of inserted offers in their sector and town, and the newest."""
-
-    def add(update: Update, batch: DataFrame) -> None:
-        news = seeker_alerts(seekers, materialize(batch, update.spark))
-        so_far = update.read(SEEKER_ALERTS).toDF("seeker_id", "n_earlier", "newest_earlier")
-        totals = news.join(so_far, "seeker_id", "left").selectExpr(
-            "seeker_id",
-            "n_alerts + coalesce(n_earlier, 0) AS n_alerts",
-            "greatest(newest, newest_earlier) AS newest",
-        )
-        update.merge(SEEKER_ALERTS, totals, ["seeker_id"])
-
     inserts = feed.where(F.col("action") == "INSERT").select(
         "change_id", "offre_id", "new_row.secteur", "new_row.lieu_travail_libelle"
     )
-    declare_table(store, SEEKER_ALERTS, seeker_alerts(seekers.limit(0), no_rows(inserts)))
-    return into_store(inserts.dropDuplicates(["change_id"]), store, SEEKER_ALERTS, add)
+    new, alerts = first_arrivals(inserts, inserts.columns), partial(seeker_alerts, seekers)
+    combine = {"n_alerts": F.sum, "newest": F.max}
+    return into_totals(new, store, SEEKER_ALERTS, alerts, ["seeker_id"], combine)

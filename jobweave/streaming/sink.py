@@ -16,7 +16,9 @@ def into_store(
 
     Spark hands over the last batch again after a stop. If that batch was committed it is
     skipped; if not, none of its writes became visible. The stream's checkpoint lies in the
-    store, under `name`. The caller picks a trigger and starts the writer, or calls `drain`.
+    store, under `name`. Of an aggregate, a batch holds the rows that changed.
+
+    The caller picks a trigger and starts the writer, or calls `drain`.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -28,17 +30,8 @@ def into_store(
                 # Stateful operators only save their state if the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
-    checkpoint = store.root.path(f"streams/{name}")
-    return stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
-
-
-def into_keyed_table(
-    totals: DataFrame, store: Store, table: str, key: list[str]
-) -> DataStreamWriter:
-    """A writer that keeps `table` equal to a streaming aggregate by merging its changed rows."""
-    writer = into_store(totals, store, table, lambda update, rows: update.merge(table, rows, key))
-    declare_table(store, table, totals)
-    return writer.outputMode("update")
+    writer = stream.writeStream.foreachBatch(commit).outputMode("update")
+    return writer.option("checkpointLocation", store.root.path(f"streams/{name}"))
 
 
 def declare_table(store: Store, table: str, like: DataFrame) -> None:

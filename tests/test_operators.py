@@ -104,7 +104,7 @@ def test_components_of_a_long_path_a_star_and_a_ring(spark):
 
     expected = [{node for edge in part for node in edge} for part in (path, ring, star)]
     assert [members[component] for component in sorted(members)] == expected
-    assert all(component in nodes for component, nodes in members.items())
+    assert all(component == min(nodes) for component, nodes in members.items())
 
 
 def test_hop_counts_take_short_cuts_and_skip_the_unreachable(spark):
