@@ -25,6 +25,7 @@ from jobweave.streaming.sink import drain
 
 # Streams that need nothing but one input table and the store.
 _PLAIN_STREAMS = {
+    "load-events": (tables.load_events, "event_files"),
     "apply-changes": (tables.apply_changes, "offre_changes"),
     "maintain-companies": (tables.maintain_companies, "offre_changes"),
     "count-log-entries": (monitors.count_log_entries, "trigger_log"),
@@ -32,7 +33,14 @@ _PLAIN_STREAMS = {
     "announce-companies": (monitors.announce_companies, "offres"),
     "track-company-reach": (monitors.track_company_reach, "offres"),
 }
-_OTHER_STREAMS = ("load-offers", "refresh-on-change", "alert-seekers", "pair-offers-and-events")
+STREAMS = (
+    *_PLAIN_STREAMS,
+    "load-offers",
+    "refresh-on-change",
+    "alert-seekers",
+    "pair-offers-and-events",
+    *views.PER_OFFER_VIEWS,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -154,7 +162,7 @@ def _parser() -> ArgumentParser:
     store.add_argument("--store", required=True, help="root of the store")
     store.add_argument("--seed", help="data folder with the tables that a new store starts from")
     dated.add_argument(
-        "--run-date", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd; today if unset"
+        "--run-date", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd; else today"
     )
     output.add_argument("--output", help="new folder for the whole result, as Parquet")
     output.add_argument("--rows", type=int, default=20, help="rows to print without --output")
@@ -180,7 +188,7 @@ def _parser() -> ArgumentParser:
     command("ask", _ask, source, dated, output).add_argument("request", type=json.loads)
     command("query", _query, source, dated, output).add_argument("name", choices=all_queries())
     streaming = command("stream", _stream, source, store, dated)
-    streaming.add_argument("name", choices=[*_PLAIN_STREAMS, *_OTHER_STREAMS, *views.PER_OFFER_VIEWS])
+    streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", help="keep running, with a batch every, say, '1 minute'")
     streaming.add_argument("--files-per-batch", type=int)
     command("catalog", _catalog, store)

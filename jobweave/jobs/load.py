@@ -18,10 +18,9 @@ from jobweave.plans.loading import EVENTS, OFFERS, STATIONS, Target
 from jobweave.schemas import INTEGRATED_TABLES
 from jobweave.scratch import materialize, scratch_scope
 from jobweave.session import run_concurrently
-from jobweave.sources.delivery import Delivery
+from jobweave.sources.delivery import Delivery, source_records
 from jobweave.store import Store, Update
 
-OFFER_ORIGINS = "offres_origins"
 MERGE_REPORT = "offres_merge_report"
 CAPTURED_CHANGES = "offres_captured_changes"
 
@@ -83,6 +82,18 @@ def find_duplicate_keys(delivery: Delivery) -> DataFrame:
     )
 
 
+def report_deliveries(delivery: Delivery) -> DataFrame:
+    """The health of each `source` by day, to notice one that has broken or fallen silent."""
+    targets = {"board": OFFERS, "agency": OFFERS, "events": EVENTS, "stations": STATIONS}
+
+    def report(source: str) -> DataFrame:
+        files = delivery.files(source)
+        days = loading.daily_deliveries(files, source_records(source, files), targets[source])
+        return days.select(F.lit(source).alias("source"), "*")
+
+    return union_all(map(report, targets))
+
+
 def upsert_offers(delivery: Delivery, store: Store) -> None:
     """Merge delivered offers into the stored ones, and report each delivered id's `status`."""
     with scratch_scope(), store.update() as update:
@@ -125,9 +136,15 @@ def query_sources_directly(delivery: Delivery, run_date: date) -> DataFrame:
 
 
 def quarantine_table(target: Target) -> str:
+    """The table of the files and records that were refused for a target."""
     return f"{target.name}_quarantine"
 
 
+def origins_table(target: Target) -> str:
+    """The table in which a streaming load notes where each of a target's rows came from."""
+    return f"{target.name}_origins"
+
+
 def _write_tables(
     update: Update, delivery: Delivery, names: Collection[str], on_duplicate: OnDuplicate
 ) -> None:
@@ -140,6 +157,7 @@ def _write_tables(
         if target.name in names:
             # Parsing is the dearest step, and several outputs need its result.
             records = materialize(records)
+            update.forget(origins_table(target))
             outputs = _keyed_outputs(update, records, target, on_duplicate)
             writes = [partial(update.replace, name, rows) for name, rows in outputs.items()]
         if with_companies:
@@ -147,8 +165,6 @@ def _write_tables(
             writes.append(partial(replace_companies, update, companies))
         run_concurrently(update.spark, writes)
 
-    if OFFERS.name in names:
-        update.forget(OFFER_ORIGINS)
     with scratch_scope():
         run_concurrently(update.spark, (partial(load, target) for target in _RECORDS))
 

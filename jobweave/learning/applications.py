@@ -97,7 +97,8 @@ def _recommend(
     def best_new(candidates: DataFrame) -> DataFrame:
         new = candidates.join(applications, ["seeker_id", "id"], "anti")
         scored = new.groupBy("seeker_id", "id", "appeal").agg(F.sum("score").alias("score"))
-        return top_per_group(scored, ["seeker_id"], [F.desc("score"), F.desc("appeal"), "id"], count)
+        order = [F.desc("score"), F.desc("appeal"), "id"]
+        return top_per_group(scored, ["seeker_id"], order, count)
 
     return best_new(proposals.unionByName(fallback)), best_new(fallback)
 

@@ -72,6 +72,8 @@ def _tagged_words(column: str) -> Column:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(numFeatures=_HASHED_FEATURES, binary=True, inputCol="words", outputCol="bag")
+    hashing = HashingTF(
+        numFeatures=_HASHED_FEATURES, binary=True, inputCol="words", outputCol="bag"
+    )
     assembler = VectorAssembler(inputCols=["bag", "log_cost"], outputCol="features")
     return assembler.transform(hashing.transform(rows))

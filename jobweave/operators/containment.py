@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from jobweave.functions.text import matches_wildcards
 from jobweave.operators.joins import lookup
 from jobweave.operators.ranking import first_per_group
 from jobweave.scratch import materialize
@@ -59,6 +60,25 @@ def containment_join(left: DataFrame, text: Column, right: DataFrame, term: Colu
     return lookup(by_term, keyed, "term", "inner").drop("term")
 
 
+def pattern_join(left: DataFrame, text: Column, right: DataFrame, pattern: Column) -> DataFrame:
+    """Like `containment_join`, but % and _ in `pattern` are wildcards, as in SQL's LIKE.
+
+    A text that fits a pattern contains every literal part of it, so a containment join on the
+    part that the fewest patterns share finds all candidates.
+    """
+    keyed = right.withColumn("_pattern", pattern)
+    each_part = F.explode(F.array_distinct(F.split("_pattern", "[%_]")))
+    parts = keyed.select("_pattern").distinct().withColumn("_part", each_part)
+    counted = lookup(parts, parts.groupBy("_part").count(), "_part")
+    # The empty part is in every text, so it is taken only if there are nothing but wildcards.
+    order = [F.col("_part") == "", "count", F.desc(F.length("_part")), "_part"]
+    rarest = materialize(first_per_group(counted, ["_pattern"], order).drop("count"))
+
+    candidates = containment_join(left, text, rarest, F.col("_part"))
+    fits = F.contains(text, "_pattern") | matches_wildcards(text, "_pattern")
+    return lookup(candidates.where(fits), keyed, "_pattern", "inner").drop("_pattern", "_part")
+
+
 def _fetch_if_small(terms: DataFrame) -> pa.StructArray | None:
     """All term rows if they are within the broadcast limits, else None. The fetch is bounded."""
     setting = terms.sparkSession.conf.get(MAX_BROADCAST_TERMS_SETTING, str(_MAX_BROADCAST_TERMS))

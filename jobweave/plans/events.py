@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from jobweave.functions.dates import iso_date
-from jobweave.functions.text import matches_wildcards, padded, word_form
-from jobweave.operators.containment import containment_join, with_contained_terms
+from jobweave.functions.text import padded, word_form
+from jobweave.operators.containment import containment_join, pattern_join, with_contained_terms
 from jobweave.operators.joins import lookup
-from jobweave.operators.ranking import first_per_group
-from jobweave.scratch import materialize
 
 RECENT_DAYS = 30
 
@@ -70,27 +68,13 @@ def word_matches(offers: DataFrame, events: DataFrame) -> DataFrame:
 def pattern_matches(offers: DataFrame, events: DataFrame) -> DataFrame:
     """Companies with the events whose name fits a part of theirs, % and _ being wildcards.
 
-    A name that fits a pattern contains every literal part of it, so a containment join on one
-    part finds all candidates. `is_plain` marks the pairs that need no wildcard.
+    `is_plain` marks the pairs that need no wildcard.
     """
-    patterns = _event_names(events).withColumn("pattern", F.lower("event_name"))
-    company = F.lower("entreprise_nom")
-    candidates = containment_join(
-        offers_per_company(offers), company, materialize(_with_rarest_part(patterns)), F.col("part")
-    )
-    is_plain = F.contains(company, "pattern")
-    return candidates.where(is_plain | matches_wildcards(company, "pattern")).select(
-        "entreprise_nom", "event_id", "event_name", "n_offres", is_plain.alias("is_plain")
-    )
+    company, name = F.lower("entreprise_nom"), F.lower("event_name")
+    pairs = pattern_join(offers_per_company(offers), company, _event_names(events), name)
+    is_plain = F.contains(company, name).alias("is_plain")
+    return pairs.select("entreprise_nom", "event_id", "event_name", "n_offres", is_plain)
 
 
 def _event_names(events: DataFrame) -> DataFrame:
     return events.select(F.col("id").alias("event_id"), F.col("nom").alias("event_name"))
-
-
-def _with_rarest_part(patterns: DataFrame) -> DataFrame:
-    """Add the literal `part` that the fewest patterns share; empty if there are only wildcards."""
-    parts = patterns.withColumn("part", F.explode(F.array_distinct(F.split("pattern", "[%_]"))))
-    counted = lookup(parts, parts.groupBy("part").count(), "part")
-    order = [F.col("part") == "", "count", F.desc(F.length("part")), "part"]
-    return first_per_group(counted, ["event_id"], order).drop("count")

@@ -1,6 +1,6 @@
-"""How well the sources link up, and which offers are one job under several ids."""
+"""How the sources link up: their coverage, the jobs they share, and the codes they mean alike."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.functions.text import trimmed_lower
@@ -9,6 +9,11 @@ from jobweave.plans.economy import town_costs, with_living_cost
 from jobweave.plans.events import with_company_event_flag, with_sector_event_count
 from jobweave.plans.transport import town_names, with_towns
 from jobweave.scratch import materialize
+from jobweave.sources.offer_files import AGENCY, BOARD, JsonSource
+
+_JOB_KEY = ["title", "company", "ville"]
+_HAS_JOB_KEY = " AND ".join(f"{part} <> ''" for part in _JOB_KEY)
+_CODED_COLUMNS = ["type_contrat", "experience_exige"]
 
 
 def match_coverage(
@@ -51,16 +56,35 @@ def same_jobs(offers: DataFrame, living_costs: DataFrame) -> DataFrame:
 
     Case and outer spaces are ignored. An offer that lacks one of the three stands alone.
     """
-    job = ["title", "company", "ville"]
-    keyed = with_living_cost(offers, living_costs).select(
-        "id",
-        trimmed_lower("intitule").alias("title"),
-        trimmed_lower("entreprise_nom").alias("company"),
-        "ville",
-    )
-    keyed = materialize(keyed)
-    jobs = keyed.groupBy(*job).agg(F.min("id").alias("job_id"), F.count("*").alias("n_ids"))
-    shared = jobs.where("n_ids > 1 AND title <> '' AND company <> '' AND ville <> ''")
-    return lookup(keyed, shared, job).selectExpr(
+    keyed = materialize(_with_job_key(offers, living_costs).select("id", *_JOB_KEY))
+    jobs = keyed.groupBy(*_JOB_KEY).agg(F.min("id").alias("job_id"), F.count("*").alias("n_ids"))
+    return lookup(keyed, jobs.where(f"n_ids > 1 AND {_HAS_JOB_KEY}"), _JOB_KEY).selectExpr(
         "id", "coalesce(job_id, id) AS job_id", "coalesce(n_ids, 1) AS n_ids"
     )
+
+
+def code_correspondences(offer_records: DataFrame, living_costs: DataFrame) -> DataFrame:
+    """How the board words the agency's contract and experience codes, in jobs that both carry.
+
+    `share` is the part of an agency code's jobs that have the board value; above one half, it
+    suggests a translation. A job counts once, and only if each source agrees with itself on it.
+    """
+    jobs = _with_job_key(offer_records, living_costs).where(_HAS_JOB_KEY)
+    codes = jobs.unpivot([*_JOB_KEY, "source"], _CODED_COLUMNS, "column_name", "value")
+
+    def sole_value(source: JsonSource) -> Column:
+        value = F.when((F.col("source") == source.name) & (F.col("value") != ""), F.col("value"))
+        return F.when(F.min(value) == F.max(value), F.min(value)).alias(f"{source.name}_value")
+
+    sides = codes.groupBy(*_JOB_KEY, "column_name").agg(sole_value(AGENCY), sole_value(BOARD))
+    code = ["column_name", "agency_value"]
+    pairs = materialize(sides.dropna().groupBy(*code, "board_value").count())
+    totals = pairs.groupBy(*code).agg(F.sum("count").alias("total"))
+    return lookup(pairs, totals, code).selectExpr(
+        *code, "board_value", "count AS n_jobs", "count / total AS share"
+    )
+
+
+def _with_job_key(offers: DataFrame, living_costs: DataFrame) -> DataFrame:
+    parts = {"title": trimmed_lower("intitule"), "company": trimmed_lower("entreprise_nom")}
+    return with_living_cost(offers, living_costs).withColumns(parts)

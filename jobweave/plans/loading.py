@@ -105,6 +105,27 @@ def source_completeness(offer_records: DataFrame) -> DataFrame:
     )
 
 
+def daily_deliveries(files: DataFrame, records: DataFrame, target: Target) -> DataFrame:
+    """Per day of fetching: how many of one source's files came, and how usable they were.
+
+    `records` are those of `files`. A file is empty if it is readable and holds no record, and a
+    record is defective if it lacks its key or name.
+    """
+    per_file = records.groupBy("file_id").agg(
+        F.count("record_no").alias("n_records"),
+        F.count_if(is_record() & _defect(target).isNotNull()).alias("n_defective"),
+    )
+    fetched = files.select("file_id", F.col("fetched_at").cast("date").alias("fetch_day"))
+    days = fetched.join(per_file, "file_id", "left").groupBy("fetch_day")
+    return days.agg(
+        F.count("*").alias("n_files"),
+        F.count_if(F.col("n_records") == 0).alias("n_unreadable"),
+        F.count_if(F.col("n_records").isNull()).alias("n_empty"),
+        F.sum("n_records").alias("n_records"),
+        F.sum("n_defective").alias("n_defective"),
+    ).fillna(0)
+
+
 def _defect(target: Target) -> Column:
     """Why a row cannot be loaded whatever the other rows are; null if it can."""
     defect = F.when(~is_record(), "unreadable").when(F.col(target.key).isNull(), "no_key")

@@ -89,7 +89,8 @@ def company_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEW_LOG_ENTRIES_SQL = f"""
 SELECT change_id,
-       (SELECT coalesce(max(id), 0) FROM trigger_log) + row_number() OVER (ORDER BY change_id) AS id,
+       (SELECT coalesce(max(id), 0) FROM trigger_log)
+       + row_number() OVER (ORDER BY change_id) AS id,
        'offres' AS table_name, action, changed_at AS trigger_time
 FROM {CHANGES}"""
 

@@ -27,7 +27,8 @@ PAID_OFFERS = """(
            // 200 AS yearly_pay
     FROM (SELECT *, regexp_extract(
               salaire_libelle,
-              '^([0-9]{1,6}(?:,[0-9]{2})?)(?: à ([0-9]{1,6}(?:,[0-9]{2})?))? € par (an|mois|heure)$',
+              '^([0-9]{1,6}(?:,[0-9]{2})?)(?: à ([0-9]{1,6}(?:,[0-9]{2})?))?'
+              || ' € par (an|mois|heure)$',
               ['low', 'high', 'unit']) AS parts
           FROM offres))"""
 

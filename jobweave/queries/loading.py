@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from jobweave.jobs import load
 from jobweave.operators.frames import row_counts
-from jobweave.plans import loading
+from jobweave.plans import linkage, loading
 from jobweave.queries.common import OFFER_LIST, RUN_DATE, image
+from jobweave.queries.offers import SAME_JOBS_SQL
 from jobweave.queries.views import RECENT_SECTOR_EVENTS_SQL, VIEW_SIZES_SQL
 from jobweave.schemas import EVENT_COLUMNS, INTEGRATED_TABLES, OFFER_COLUMNS, STATION_COLUMNS
 from jobweave.sources.delimited_files import EVENTS, STATIONS, DelimitedSource
 from jobweave.sources.delivery import Delivery
 from jobweave.sources.offer_files import AGENCY, BOARD, JsonSource, json_records
 from jobweave.sources.records import is_record
+from jobweave.sources.tables import read_table
 from jobweave.store import Store
 
 
@@ -34,7 +36,8 @@ def _json_records_sql(table: str, source: JsonSource) -> str:
 
 def _cells_sql(line: str, separator: str) -> str:
     return f"""list_transform(
-        regexp_extract_all({line} || '{separator}', '("(?:[^"]|"")*"|[^{separator}]*){separator}', 1),
+        regexp_extract_all({line} || '{separator}',
+                           '("(?:[^"]|"")*"|[^{separator}]*){separator}', 1),
         lambda c: nullif(CASE WHEN c LIKE '"%' THEN replace(c[2:-2], '""', '"') ELSE c END, ''))"""
 
 
@@ -49,7 +52,8 @@ def _delimited_files_sql(table: str, source: DelimitedSource) -> str:
 
 def _delimited_records_sql(table: str, source: DelimitedSource) -> str:
     columns = ", ".join(
-        f"cells[list_position(header, '{title}')] AS {name}" for name, title in source.headers.items()
+        f"cells[list_position(header, '{title}')] AS {name}"
+        for name, title in source.headers.items()
     )
     return f"""
         SELECT file_id, record_no, {columns}
@@ -69,7 +73,7 @@ BOARD_RECORDS_SQL = _json_records_sql("board_files", BOARD)
 
 def read_board_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job board's records under the common offer schema, with their file and place."""
-    return _wrapped(Delivery(spark, data_dir).files("board_files"), BOARD)
+    return _wrapped(Delivery(spark, data_dir).files("board"), BOARD)
 
 
 AGENCY_RECORDS_SQL = _json_records_sql("agency_files", AGENCY)
@@ -77,7 +81,7 @@ AGENCY_RECORDS_SQL = _json_records_sql("agency_files", AGENCY)
 
 def read_agency_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agency's nested results under the common offer schema, with their file and place."""
-    return _wrapped(Delivery(spark, data_dir).files("agency_files"), AGENCY)
+    return _wrapped(Delivery(spark, data_dir).files("agency"), AGENCY)
 
 
 _OFFER_RECORDS = f"""(
@@ -239,6 +243,46 @@ def source_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.source_completeness(Delivery(spark, data_dir).offers())
 
 
+DAILY_DELIVERIES_SQL = f"""
+SELECT source, fetched_at::DATE AS fetch_day, count(DISTINCT file_id) AS n_files,
+       count(reason) AS n_unreadable, count(*) - count(record_no) - count(reason) AS n_empty,
+       count(record_no) AS n_records,
+       count(record_no) FILTER (key_value IS NULL OR NOT named) AS n_defective
+FROM (SELECT 'board' AS source, * FROM board_files UNION ALL SELECT 'agency', * FROM agency_files
+      UNION ALL SELECT 'events', * FROM event_files
+      UNION ALL SELECT 'stations', * FROM station_files)
+LEFT JOIN {_ALL_RECORDS} USING (source, file_id)
+LEFT JOIN (SELECT source, file_id, reason FROM ({QUARANTINE_SQL}) WHERE reason = 'unreadable')
+USING (source, file_id)
+GROUP BY 1, 2"""
+
+
+def delivery_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and day: the files fetched, the unreadable and empty ones, and their records."""
+    return load.report_deliveries(Delivery(spark, data_dir))
+
+
+CODE_CORRESPONDENCES_SQL = f"""
+WITH offres AS (SELECT * REPLACE (concat_ws('/', source, file_id, record_no) AS id)
+                FROM {_OFFER_RECORDS}),
+sides AS (
+    SELECT job_id, column_name, source, min(value) AS value
+    FROM (SELECT id, source, unnest(['type_contrat', 'experience_exige']) AS column_name,
+                 unnest([type_contrat, experience_exige]) AS value FROM offres)
+    JOIN ({SAME_JOBS_SQL}) USING (id)
+    WHERE value <> '' GROUP BY 1, 2, 3 HAVING count(DISTINCT value) = 1)
+SELECT column_name, agency.value AS agency_value, board.value AS board_value, count(*) AS n_jobs,
+       count(*) / sum(count(*)) OVER (PARTITION BY column_name, agency.value) AS share
+FROM sides agency JOIN sides board USING (job_id, column_name)
+WHERE agency.source = 'agency' AND board.source = 'board' GROUP BY 1, 2, 3"""
+
+
+def source_code_correspondences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which board wording goes with each agency code, judging by the jobs that both carry."""
+    costs = read_table(spark, data_dir, "living_costs")
+    return linkage.code_correspondences(Delivery(spark, data_dir).offers(), costs)
+
+
 MERGED_OFFERS_SQL = f"""
 WITH delivered AS ({LOADED_OFFERS_SQL})
 SELECT delivered.*,

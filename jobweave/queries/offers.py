@@ -13,7 +13,8 @@ from jobweave.sources.tables import read_table, read_tables
 _IN_LABEL = holds("lieu_travail_libelle", "ville")
 _LINES = f"list_distinct([{', '.join(LINE_COLUMNS)}])"
 _STOPS = f"(SELECT station, ville, unnest({_LINES}) AS line FROM transports)"
-_PLAIN = "trim(regexp_replace(replace(lower(strip_accents({})), 'œ', 'oe'), '[^a-z0-9]+', ' ', 'g'))"
+_PLAIN = """trim(
+    regexp_replace(replace(lower(strip_accents({})), 'œ', 'oe'), '[^a-z0-9]+', ' ', 'g'))"""
 
 RESOLVED_TOWNS_SQL = f"""
 SELECT id, town, coalesce(n_stations, 0) AS n_stations

@@ -26,6 +26,13 @@ def stream_load_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("offres")
 
 
+def stream_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load event exports as they arrive, keeping one row per id."""
+    store = Store.temporary(spark)
+    drain(tables.load_events(stream_table(spark, data_dir, "event_files"), store))
+    return store.read("networking")
+
+
 def stream_offres_networking(spark: SparkSession, data_dir: str) -> DataFrame:
     """As offers arrive, pair them with the stored events of their sector."""
     return _appended_view(spark, data_dir, "offres_networking_view")

@@ -1,15 +1,24 @@
 """A delivery: the files of all four sources, one file per row."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobweave.operators.frames import spread
 from jobweave.sources.delimited_files import event_records, station_records
-from jobweave.sources.offer_files import offer_records
+from jobweave.sources.offer_files import AGENCY, BOARD, json_records, offer_records
 from jobweave.sources.tables import read_table
 
+# The file table and the wrapper of each source.
+_SOURCES = {
+    "board": ("board_files", partial(json_records, source=BOARD)),
+    "agency": ("agency_files", partial(json_records, source=AGENCY)),
+    "events": ("event_files", event_records),
+    "stations": ("station_files", station_records),
+}
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -23,20 +32,27 @@ class Delivery:
     location: str
     loose: bool = False
 
-    def files(self, table: str) -> DataFrame:
+    def files(self, source: str) -> DataFrame:
         """Rows (`file_id`, `fetched_at`, `body`) of one source, spread out for parsing."""
+        table, _ = _SOURCES[source]
         if self.loose:
             return read_loose_files(self.spark, f"{self.location}/{table}")
         return spread(read_table(self.spark, self.location, table), "file_id")
 
     def offers(self) -> DataFrame:
-        return offer_records(self.files("board_files"), self.files("agency_files"))
+        return offer_records(self.files("board"), self.files("agency"))
 
     def events(self) -> DataFrame:
-        return event_records(self.files("event_files"))
+        return event_records(self.files("events"))
 
     def stations(self) -> DataFrame:
-        return station_records(self.files("station_files"))
+        return station_records(self.files("stations"))
+
+
+def source_records(source: str, files: DataFrame) -> DataFrame:
+    """The records in the files of the named source."""
+    _, wrapper = _SOURCES[source]
+    return wrapper(files)
 
 
 def read_loose_files(spark: SparkSession, path: str) -> DataFrame:

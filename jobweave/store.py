@@ -38,6 +38,12 @@ class _Table:
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
 
+    def row_type(self) -> StructType:
+        return StructType.fromJson(self.schema).toNullable()
+
+    def patch_type(self) -> StructType:
+        return self.row_type().add(DELETED, "boolean")
+
 
 class Store:
     """The tables under `root`.
@@ -109,11 +115,11 @@ class Snapshot:
         return self._tables[name]
 
     def _scan(self, table: _Table, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*folders)
+        return self.spark.read.schema(table.row_type()).parquet(*folders)
 
     def _net_patch(self, table: _Table) -> DataFrame:
-        schema = StructType.fromJson(table.schema).add(DELETED, "boolean")
-        patches = [self.spark.read.schema(schema).parquet(path) for path in table.patches]
+        reader = self.spark.read.schema(table.patch_type())
+        patches = [reader.parquet(path) for path in table.patches]
         if len(patches) == 1:
             return patches[0]
         stacked = union_all(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(patches))
@@ -145,7 +151,7 @@ class Update(Snapshot):
         if self._tables[name].patches:
             self.compact(name)
         table = self._tables[name]
-        table.folders.append(self._write(name, rows.to(self._scan(table, []).schema)))
+        table.folders.append(self._write(name, rows.to(table.row_type())))
         if len(table.folders) > _MAX_FOLDERS:
             by_size = sorted(table.folders, key=self._size)
             small, large = by_size[: _MAX_FOLDERS // 2], by_size[_MAX_FOLDERS // 2 :]
@@ -164,9 +170,10 @@ class Update(Snapshot):
             rows = rows.withColumn(DELETED, F.lit(False))
         if not self.has(name) or not self._tables[name].folders:
             return self.replace(name, rows.where(~F.col(DELETED)).drop(DELETED))
+        table = self._tables[name]
+        rows = rows.to(table.patch_type())
         if rewrite:
             return self.replace(name, _patched(self.read(name), rows, key))
-        table = self._tables[name]
         if table.patches and table.key != list(key):
             raise ValueError(f"{name!r} is merged by {table.key}, not by {list(key)}")
         table.key = list(key)

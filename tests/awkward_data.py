@@ -91,8 +91,8 @@ def awkward_tables(seed):
 
     def delivered_offers():
         return [
-            {"id": pick([None, 7, *some_ids[-30:]]), "entreprise_url": site(), **pick(images)}
-            for _ in range(rng.randrange(9))
+            {"id": pick([None, 7, *some_ids[-50:]]), "entreprise_url": site(), **pick(images)}
+            for _ in range(rng.randrange(20))
         ]
 
     images = [image() for _ in range(60)]

@@ -15,6 +15,8 @@ QUERY_SQL = {
     loading.duplicate_source_keys: loading.DUPLICATE_KEYS_SQL,
     loading.rejected_records: loading.QUARANTINE_SQL,
     loading.source_completeness: loading.COMPLETENESS_SQL,
+    loading.delivery_daily_report: loading.DAILY_DELIVERIES_SQL,
+    loading.source_code_correspondences: loading.CODE_CORRESPONDENCES_SQL,
     loading.upsert_delivered_offers: loading.MERGED_OFFERS_SQL,
     loading.capture_offer_changes: loading.SNAPSHOT_DIFFERENCES_SQL,
     views.offres_view: views.OFFERS_WITH_SITE_SQL,
@@ -65,6 +67,7 @@ QUERY_SQL = {
     seekers.saved_search_counts: seekers.SAVED_SEARCH_COUNTS_SQL,
     seekers.keyword_offer_search: seekers.KEYWORD_SEARCH_SQL,
     streams.stream_load_offers: loading.LOADED_OFFERS_SQL,
+    streams.stream_load_events: loading.LOADED_EVENTS_SQL,
     streams.stream_offres_networking: views.SECTOR_EVENTS_SQL,
     streams.stream_offres_transport: views.OFFER_STATIONS_SQL,
     streams.stream_formation_events: views.TRAINING_EVENTS_SQL,

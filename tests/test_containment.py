@@ -70,7 +70,8 @@ def test_each_row_gets_each_of_its_terms_once_with_their_facts(spark, either_pla
 @pytest.mark.parametrize("terms, expected", [([], []), ([("",)], [""])])
 def test_no_terms_and_only_the_empty_term(spark, either_plan, terms, expected):
     rows = spark.createDataFrame([("abc",), ("",)], "text string")
-    found = with_contained_terms(rows, F.col("text"), spark.createDataFrame(terms, "term string"), "f")
+    terms = spark.createDataFrame(terms, "term string")
+    found = with_contained_terms(rows, F.col("text"), terms, "f")
     assert [row.term for row in found.select("f.term").collect()] == [expected, expected]
 
 

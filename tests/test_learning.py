@@ -51,7 +51,8 @@ def test_most_hidden_sectors_come_back(spark, medium_dir, empty_store):
     labels = {one["id"]: one["secteur"].lower() for one in offers if one["secteur"]}
     hidden, offers = hide_a_tenth(offers, labels, "secteur")
 
-    predictions = publish_learned(empty_store, "out", predict_sectors(frame(spark, "offres", offers)))
+    learned = predict_sectors(frame(spark, "offres", offers))
+    predictions = publish_learned(empty_store, "out", learned)
 
     rows = [row for row in predictions.orderBy("confidence").collect() if row.id in hidden]
     right = [row.predicted_secteur == hidden[row.id] for row in rows]
@@ -104,7 +105,8 @@ def test_pay_is_estimated_from_few_examples_and_ignores_slips(spark, amounts, es
     offers = [offer(str(n), salaire_libelle=f"{pay} € par an") for n, pay in enumerate(amounts)]
     offers = frame(spark, "offres", [offer("blank"), *offers])
     learned = estimate_pay(offers, frame(spark, "living_costs", []))
-    assert learned.predictions.selectExpr("id", "rint(estimated_pay)").collect() == [("blank", estimate)]
+    in_whole_euros = learned.predictions.selectExpr("id", "rint(estimated_pay)")
+    assert in_whole_euros.collect() == [("blank", estimate)]
 
 
 def test_the_next_application_is_found_far_more_often_than_by_popularity(spark, medium_dir):
@@ -117,8 +119,8 @@ def test_the_next_application_is_found_far_more_often_than_by_popularity(spark,
         seeker["candidatures"] = applied
     popular = [i for i, _ in Counter(i for s in seekers for i in s["candidatures"]).most_common()]
     by_popularity = sum(
-        hidden.get(seeker["seeker_id"]) in [i for i in popular if i not in seeker["candidatures"]][:10]
-        for seeker in seekers
+        hidden.get(one["seeker_id"]) in [i for i in popular if i not in one["candidatures"]][:10]
+        for one in seekers
     )
 
     offers = read_table(spark, medium_dir, "offres")

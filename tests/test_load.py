@@ -27,7 +27,8 @@ def repeats(spark, tmp_path):
 def test_the_board_wins_and_the_quarantine_keeps_what_was_refused(repeats, empty_store):
     load.load_tables(repeats, empty_store, ["offres"])
 
-    assert bag(empty_store.read("offres").select("id", "intitule")) == bag([("7", "kept"), ("8", None)])
+    titles = empty_store.read("offres").select("id", "intitule")
+    assert bag(titles) == bag([("7", "kept"), ("8", None)])
     assert bag(empty_store.read("offres_duplicate_keys")) == bag([("offres", "7", 3, 2, 3)])
     assert bag(empty_store.read("offres_quarantine")) == bag(
         [

@@ -68,7 +68,8 @@ def test_running_values_carry_across_blocks(spark, order_bits):
             later = [value for value in values[place + 1 :] if value is not None]
             sum_before = sum(earlier) if earlier else None
             previous = orders[place - 1] if place else None
-            expected.append((key, order, values[place], sum_before, min(later, default=None), previous))
+            min_after = min(later, default=None)
+            expected.append((key, order, values[place], sum_before, min_after, previous))
     rng.shuffle(expected)
     rows = spark.createDataFrame([row[:3] for row in expected], "key string, at long, value long")
     columns = {
@@ -96,7 +97,8 @@ def test_components_of_a_long_path_a_star_and_a_ring(spark):
     path = [(f"p{n}", f"p{n + 1}") for n in range(300)]
     star = [(f"s{n}", "s") for n in range(200)]
     ring = [(f"r{n}", f"r{(n + 1) % 5}") for n in range(5)] * 2
-    edges = spark.createDataFrame([*path, *star, *ring, ("x", "x"), ("y", None)], "a string, b string")
+    no_links = [("x", "x"), ("y", None)]
+    edges = spark.createDataFrame([*path, *star, *ring, *no_links], "a string, b string")
 
     members = defaultdict(set)
     for node, component in connected_components(edges).collect():
@@ -129,8 +131,9 @@ def test_best_overlaps_equal_comparing_all_pairs(spark, max_subset_terms):
     expected = []
     for search in set(map(tuple, searches)):
         scored = sorted((-len(set(search) & set(held)), item) for item, held in items)
-        best = enumerate(scored[:4], 1)
-        expected += [(" ".join(search), item, -minus, rank) for rank, (minus, item) in best if minus]
+        for rank, (minus_hits, item) in enumerate(scored[:4], 1):
+            if minus_hits:
+                expected.append((" ".join(search), item, -minus_hits, rank))
 
     found = best_overlaps(
         spark.createDataFrame([(search,) for search in searches], "search array<string>"),

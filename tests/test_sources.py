@@ -1,4 +1,4 @@
-"""The file wrappers against Python's own parsers. All broken files here are made up for the test."""
+"""The file wrappers against Python's own parsers. Broken files are made up for the tests."""
 
 import csv
 import io
@@ -53,9 +53,10 @@ def parse_delimited(body, source):
 
 def assert_read_as_python_does(delivered, source):
     if isinstance(source, DelimitedSource):
-        records, parse, columns = delimited_records(delivered, source), parse_delimited, source.headers
+        wrapper, parse, columns = delimited_records, parse_delimited, source.headers
     else:
-        records, parse, columns = json_records(delivered, source), parse_json, source.paths
+        wrapper, parse, columns = json_records, parse_json, source.paths
+    records = wrapper(delivered, source)
     expected = []
     for file_id, body in delivered.select("file_id", "body").collect():
         parsed = parse(body, source)
@@ -131,7 +132,8 @@ def test_station_traffic_is_a_plain_number_and_lines_stay_text(spark):
     records = station_records(frame(spark, "station_files", files(body))).collect()
 
     assert [r.trafic for r in records] == [7, None, None, None, None, int("9" * 18), None, None]
-    assert {(r.correspondance1, r.correspondance2, r.ville) for r in records} == {("9", "7bis", None)}
+    other_cells = {(r.correspondance1, r.correspondance2, r.ville) for r in records}
+    assert other_cells == {("9", "7bis", None)}
 
 
 def test_loose_files_are_ordered_by_time_then_path(spark, tmp_path):

@@ -42,9 +42,8 @@ def run_roughly(spark, awkward, inbox, monkeypatch):
             for name, rows in shuffled.items():
                 add_part(inbox, name, rows[batch::3])
             if batch < 2:
-                stop_once_at(
-                    monkeypatch, Update, "commit", partial(holds_batch, batch), afterwards=batch == 0
-                )
+                this_batch = partial(holds_batch, batch)
+                stop_once_at(monkeypatch, Update, "commit", this_batch, afterwards=batch == 0)
                 with pytest.raises(StreamingQueryException, match="simulated stop"):
                     start()
             start()
@@ -68,6 +67,14 @@ def test_loading_offers(run_roughly, empty_store, expected):
     assert bag(empty_store.read("offres_quarantine").drop("content")) == expected(defects)
 
 
+def test_loading_events_over_stored_ones(run_roughly, awkward_store, expected):
+    run_roughly(partial(tables.load_events, store=awkward_store), "event_files")
+
+    # The stored table keeps its dates as text, and the arriving ones are converted to match.
+    new = f"SELECT * REPLACE (date_debut::VARCHAR AS date_debut) FROM ({loading.LOADED_EVENTS_SQL})"
+    assert bag(awkward_store.read("networking")) == expected(new) + expected("FROM networking")
+
+
 def test_applying_changes(run_roughly, awkward_store, expected):
     run_roughly(partial(tables.apply_changes, store=awkward_store), "offre_changes")
     assert bag(awkward_store.read("offres")) == expected(changes.REPLAYED_OFFERS_SQL)
@@ -102,9 +109,8 @@ def test_a_batch_without_changes_refreshes_nothing(spark, inbox, awkward_store):
 
 @pytest.mark.parametrize("view", views.PER_OFFER_VIEWS)
 def test_appending_view_rows(run_roughly, awkward_store, expected, view):
-    run_roughly(
-        lambda offers: views.append_view_rows(offers, awkward_store, view, "live", RUN_DATE), "offres"
-    )
+    job = partial(views.append_view_rows, store=awkward_store, table="live", run_date=RUN_DATE)
+    run_roughly(partial(job, view=view), "offres")
     assert bag(awkward_store.read("live")) == expected(QUERY_SQL[getattr(view_queries, view)])
 
 

@@ -8,6 +8,7 @@ from tests.tables import frame, offer
 def network(spark):
     """Ten lines in a row, each meeting the next, then a line apart and a station without any."""
     chain = [(f"S{n}", n, f"L{n}", f"L{n + 1}") for n in range(10)]
+    others = [("APART", None, "X", "X"), ("SHUT", 0, None, None)]
     stations = [
         {
             "station": name,
@@ -16,7 +17,7 @@ def network(spark):
             "correspondance4": second,
             "ville": f"<{name}>",
         }
-        for name, traffic, first, second in [*chain, ("APART", None, "X", "X"), ("SHUT", 0, None, None)]
+        for name, traffic, first, second in chain + others
     ]
     offers = [offer(one["station"], lieu_travail_libelle=one["ville"]) for one in stations]
     return frame(spark, "offres", offers), frame(spark, "transports", stations)
@@ -40,10 +41,9 @@ def test_changes_of_line_from_any_start(network, start, reachable):
 def test_the_longest_town_in_whole_words_wins(spark):
     towns = ["Ys", "Saint-Ys", "SAINT YS", "Œstrézac", " - ", None]
     labels = ["29 - saint‑ÿs", "Pays d'Olvane", "OESTRE\N{COMBINING ACUTE ACCENT}ZAC / Ys", None]
-    resolved = resolved_towns(
-        frame(spark, "offres", [offer(str(n), lieu_travail_libelle=x) for n, x in enumerate(labels)]),
-        frame(spark, "transports", [{"station": str(n), "ville": x} for n, x in enumerate(towns)]),
-    )
+    offers = [offer(str(n), lieu_travail_libelle=label) for n, label in enumerate(labels)]
+    stations = [{"station": str(n), "ville": town} for n, town in enumerate(towns)]
+    resolved = resolved_towns(frame(spark, "offres", offers), frame(spark, "transports", stations))
     assert resolved.orderBy("id").collect() == [
         ("0", "saint ys", 2),
         ("1", None, 0),

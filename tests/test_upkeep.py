@@ -41,6 +41,10 @@ def listed(*names):
     return [{"nom": name, "url": f"https://{name}.example/"} for name in names]
 
 
+def hired_by(name, change_id):
+    return change(change_id, f"new{change_id}", "INSERT", new=image(entreprise_nom=name))
+
+
 def test_renames_equal_applying_them_one_by_one(spark, feed_of):
     rng = random.Random(8)
     names = ["", "hot", *(f"n{n}" for n in range(150))]
@@ -49,7 +53,8 @@ def test_renames_equal_applying_them_one_by_one(spark, feed_of):
     feed = [rename(number * 3**15, old, new) for number, (old, new) in enumerate(steps, -200)]
     current = {name: name for name in [*names, None]}
     for old, new in steps:
-        current = {was: new if old is not None and now == old else now for was, now in current.items()}
+        if old is not None:
+            current = {was: new if now == old else now for was, now in current.items()}
 
     renamed = renamed_companies(
         frame(spark, "entreprise", listed(*current)),
@@ -86,7 +91,7 @@ def test_upkeep_after_a_reload_starts_from_the_reloaded_sites(spark, store_of, f
     upkeep.maintain_companies(feed_of([rename(1, "A", "B")]), store)
 
     load.load_tables(Delivery(spark, store.root.location), store, ["offres", "entreprise"])
-    upkeep.maintain_companies(feed_of([change(2, "2", "INSERT", new=image(entreprise_nom="A"))]), store)
+    upkeep.maintain_companies(feed_of([hired_by("A", change_id=2)]), store)
 
     assert bag(store.read("entreprise")) == bag([("A", "https://new.example/", 2)])
 
@@ -94,7 +99,7 @@ def test_upkeep_after_a_reload_starts_from_the_reloaded_sites(spark, store_of, f
 def test_missing_companies_are_appended_once(store_of, feed_of):
     store = store_of(entreprise=listed("A", "A", None))
     names = ["A", "a", "a", None]
-    feed = feed_of([change(n, "1", "INSERT", new=image(entreprise_nom=x)) for n, x in enumerate(names)])
+    feed = feed_of([hired_by(name, change_id) for change_id, name in enumerate(names)])
     stored = bag(store.read("entreprise"))
 
     assert bag(companies.insert_missing_companies(feed, store)) == bag([("a", None)])

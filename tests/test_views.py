@@ -12,7 +12,8 @@ RUN_DATE = date(2025, 6, 1)
 
 
 def test_sectors_match_in_any_case_but_accents_count(spark):
-    offers = frame(spark, "offres", [offer("1", secteur="ÉTÉ"), offer("2", secteur="ETE"), offer("3")])
+    sectors = {"1": "ÉTÉ", "2": "ETE", "3": None}
+    offers = frame(spark, "offres", [offer(i, secteur=name) for i, name in sectors.items()])
     events = frame(spark, "networking", [{"id": "e", "categorie": "été"}, {"id": "notice"}])
     assert [row.id for row in views.offers_with_sector_events(offers, events).collect()] == ["1"]
 
