@@ -97,11 +97,10 @@ def report_deliveries(delivery: Delivery) -> DataFrame:
 def upsert_offers(delivery: Delivery, store: Store) -> None:
     """Merge delivered offers into the stored ones, and report each delivered id's `status`."""
     with scratch_scope(), store.update() as update:
-        delivered = loading.loaded_rows(delivery.offers(), OFFERS)
-        judged = materialize(with_merge_status(delivered, update.read("offres")))
-        news = judged.where(F.col("status") != "unchanged").drop("status")
+        delivered = materialize(loading.loaded_rows(delivery.offers(), OFFERS))
+        judged = with_merge_status(delivered, update.read("offres"))
         writes = [
-            partial(update.merge, "offres", news, ["id"], rewrite=True),
+            partial(update.merge, "offres", delivered, ["id"], rewrite=True),
             partial(update.replace, MERGE_REPORT, judged.select("id", "status")),
         ]
         run_concurrently(store.spark, writes)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from jobweave.jobs.companies import BASELINE, record_renames
 from jobweave.jobs.refresh import Check, change_log, check_and_refresh, publish_missing_views
+from jobweave.operators.joins import lookup_few
 from jobweave.operators.ranking import first_per_group
 from jobweave.plans import changes as plans
 from jobweave.plans.change_log import new_log_entries
@@ -118,12 +119,12 @@ def write_log_entries(update: Update, feed: DataFrame) -> DataFrame:
 
 
 def _unapplied(update: Update, feed: DataFrame) -> DataFrame:
-    changes = plans.last_changes(feed)
-    if update.has(LAST_APPLIED):
-        applied = update.read(LAST_APPLIED).withColumnRenamed("change_id", "applied_id")
-        compared = changes.join(applied, "offre_id", "left")
-        changes = compared.where("applied_id IS NULL OR change_id > applied_id").drop("applied_id")
-    return materialize(changes, update.spark)
+    changes = materialize(plans.last_changes(feed), update.spark)
+    if not update.has(LAST_APPLIED):
+        return changes
+    applied = update.read(LAST_APPLIED).withColumnRenamed("change_id", "applied")
+    newer = lookup_few(changes, applied, "offre_id").where("applied IS NULL OR change_id > applied")
+    return materialize(newer.drop("applied"))
 
 
 def _apply(update: Update, changes: DataFrame, rewrite: bool = False) -> None:

@@ -23,8 +23,8 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that is followed by heavy work on each row.
 
-    Spark splits files by their compressed size. Large inputs have enough splits and are
-    returned as they are, without a shuffle.
+    A small input may lie in a few row groups, however it is split. One with more splits than
+    there are cores is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)

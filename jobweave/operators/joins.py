@@ -1,4 +1,4 @@
-"""Equi-joins that adaptive execution can split when one key holds a large share of the rows."""
+"""Equi-joins for two lopsided cases: a hot key, and a small batch against a large table."""
 
 from collections.abc import Sequence
 
@@ -28,3 +28,12 @@ def lookup(
     aliases = {key: f"_table_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def lookup_few(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Left-join a batch of `rows` to a much larger `table`, which is scanned but not shuffled.
+
+    Spark cannot broadcast the left side of a left join, so the table is first cut down to the
+    batch's keys. `rows` is read twice.
+    """
+    return rows.join(table.join(rows.select(on), on, "semi"), on, "left")

@@ -3,8 +3,8 @@
 A plain window sorts each group in one task. Here a group is cut into blocks by the high bits of
 its integer order column. The blocks are reduced to one row each, those rows get their running
 values in the same way, and each block is then scanned with that one carried row in front.
-Three levels cover 64 bits, so no window holds more than about four million rows, whatever the
-data.
+Three levels cover 64 bits. Whatever the data, no window then holds more than 2^16 of the given
+rows, or 2^24 of the short rows that stand for blocks.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BLOCK_BITS = 21
+_BLOCK_BITS = (16, 24)
 
 
 @dataclass(frozen=True)
@@ -45,26 +45,30 @@ def with_running(
     """Add running aggregates within each group of `keys`.
 
     `order` names an integer column that is unique within a group; null comes first. If its
-    values are known to need fewer than 64 bits, saying so in `order_bits` saves a level. `rows`
+    values are known to need at most 40 bits, saying so in `order_bits` saves a level. `rows`
     is read twice, so materialize it first if it is dear to compute.
     """
-    levels = -(-(order_bits - 1) // _BLOCK_BITS)
+    shifts = _BLOCK_BITS if order_bits > sum(_BLOCK_BITS) else _BLOCK_BITS[:1]
     inputs = rows.withColumns({name: column.value for name, column in columns.items()})
-    return _scan(inputs, list(keys), order, columns, levels)
+    return _scan(inputs, list(keys), order, columns, shifts)
 
 
 def _scan(
-    rows: DataFrame, keys: list[str], order: str, columns: Mapping[str, Running], levels: int
+    rows: DataFrame,
+    keys: list[str],
+    order: str,
+    columns: Mapping[str, Running],
+    shifts: Sequence[int],
 ) -> DataFrame:
     """Replace the values in `columns` by their running aggregates."""
-    block = f"_block_{levels}"
-    block_of_row = F.shiftright(order, _BLOCK_BITS) if levels > 1 else F.lit(0)
+    block = f"_block_{len(shifts)}"
+    block_of_row = F.shiftright(order, shifts[0]) if shifts else F.lit(0)
     blocks = rows.withColumns({block: block_of_row, "_own": F.lit(True)})
-    if levels > 1:
+    if shifts:
         totals = blocks.groupBy(*keys, block).agg(
             *(column.aggregate(name).alias(name) for name, column in columns.items())
         )
-        carried = _scan(totals, keys, block, columns, levels - 1).dropna("all", subset=[*columns])
+        carried = _scan(totals, keys, block, columns, shifts[1:]).dropna("all", subset=[*columns])
         blocks = blocks.unionByName(carried, allowMissingColumns=True)
 
     def scanned(name: str, column: Running) -> Column:

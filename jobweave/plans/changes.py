@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.functions.text import fingerprint
+from jobweave.operators.joins import lookup_few
 from jobweave.operators.ranking import first_per_group
 from jobweave.operators.running import after, before, with_running
 from jobweave.plans.views import offers_with_stations
 from jobweave.schemas import DELETED, OFFER_FIELDS
+from jobweave.scratch import materialize
 
 ACTIONS = ("INSERT", "UPDATE", "DELETE")
 
@@ -52,13 +54,14 @@ def snapshot_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def with_merge_status(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to delivered offers the `status` of merging them: inserted, updated or unchanged."""
-    known = stored.select("id", fingerprint(*OFFER_FIELDS).alias("stored"))
+    image = F.struct(*OFFER_FIELDS)
     status = (
         F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("stored") == fingerprint(*OFFER_FIELDS), "unchanged")
+        .when(F.col("stored") == image, "unchanged")
         .otherwise("updated")
     )
-    return delivered.join(known, "id", "left").withColumn("status", status).drop("stored")
+    compared = lookup_few(delivered, stored.select("id", image.alias("stored")), "id")
+    return compared.withColumn("status", status).drop("stored")
 
 
 def feed_conflicts(offers: DataFrame, feed: DataFrame) -> DataFrame:
@@ -131,7 +134,7 @@ def transport_view_delta(offers: DataFrame, feed: DataFrame, stations: DataFrame
     """
     shown = F.struct("intitule", "lieu_travail_libelle")
     new = offer_patch(last_changes(feed)).select("id", F.when(~F.col(DELETED), shown).alias("new"))
-    both = new.join(offers.select("id", shown.alias("old")), "id", "left")
+    both = lookup_few(new, offers.select("id", shown.alias("old")), "id")
     sides = both.where("NOT old <=> new").selectExpr(
         "id", "stack(2, old, -1, new, 1) AS (shown, delta)"
     )

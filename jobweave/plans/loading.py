@@ -97,11 +97,13 @@ def source_completeness(offer_records: DataFrame) -> DataFrame:
         F.lit(0).alias("weight"),
     )
     weighted = cells.withColumn("weight", F.lit(1)).unionByName(expected, allowMissingColumns=True)
+    # Long values are told apart by their digest, so that no description is shuffled.
+    short = F.expr("if(octet_length(value) < 64, value, sha2(value, 256))")
     return weighted.groupBy("source", "column_name").agg(
         F.sum("weight").alias("n_records"),
         (F.sum("weight") - F.count("value")).alias("n_null"),
         F.count_if(F.col("value") == "").alias("n_empty"),
-        F.count_distinct("value").alias("n_distinct"),
+        F.count_distinct(short).alias("n_distinct"),
     )
 
 

@@ -45,10 +45,15 @@ class Filter:
             raise ValueError(f"unknown test {self.test!r}; the tests are {', '.join(_TESTS)}")
         if (self.test == "one_of") != isinstance(self.value, (list, tuple)):
             raise ValueError("'one_of' takes a list of values, and no other test does")
+        if not all(isinstance(value, str | int | float | date | None) for value in self.values):
+            raise ValueError("filter values must be texts, numbers or dates")
+
+    @property
+    def values(self) -> Sequence[Any]:
+        return self.value if self.test == "one_of" else [self.value]
 
     def condition(self, rows: DataFrame) -> Column:
-        values = self.value if self.test == "one_of" else [self.value]
-        operands = [rows[self.column], *map(F.lit, values)]
+        operands = [rows[self.column], *map(F.lit, self.values)]
         if isinstance(rows.schema[self.column].dataType, StringType):
             operands = [F.lower(operand.cast("string")) for operand in operands]
         return _TESTS[self.test](*operands)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobweave.jobs import refresh, upkeep
 from jobweave.operators.frames import row_counts
-from jobweave.plans.reach import reach_estimates
 from jobweave.queries.changes import SIZES_BEFORE_AND_AFTER_SQL
 from jobweave.queries.common import CHANGES, RUN_DATE, holds
 from jobweave.sources.tables import read_table, stream_table
@@ -141,7 +140,7 @@ def stream_company_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame
     """Running estimates of each company's distinct workplaces and sectors."""
     store = Store.temporary(spark)
     drain(monitors.track_company_reach(stream_table(spark, data_dir, "offres"), store))
-    return reach_estimates(store.read(monitors.LIVE_REACH_SUMMARIES))
+    return store.read(monitors.COMPANY_REACH)
 
 
 def _appended_view(spark: SparkSession, data_dir: str, view: str) -> DataFrame:

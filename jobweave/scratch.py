@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     location = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if location:
         return location
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="jobweave-"))
     return context.getCheckpointDir()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from jobweave.functions.dates import hour_start
-from jobweave.plans.reach import reach_summaries
+from jobweave.plans.reach import reach_estimates, reach_summaries
 from jobweave.plans.seekers import seeker_alerts
 from jobweave.store import Store, Update
 from jobweave.streaming.sink import declare_table, into_store
@@ -20,7 +20,7 @@ from jobweave.streaming.state import first_arrivals, into_keyed_table, into_tota
 CHANGE_COUNTS = "change_counts"
 HOURLY_CHANGES = "hourly_changes"
 FIRST_SEEN_COMPANIES = "first_seen_companies"
-LIVE_REACH_SUMMARIES = "live_company_reach_summaries"
+COMPANY_REACH = "company_reach"
 SEEKER_ALERTS = "seeker_alerts"
 
 
@@ -71,9 +71,9 @@ def announce_companies(offers: DataFrame, store: Store) -> DataStreamWriter:
 
 
 def track_company_reach(offers: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep a summary of each company's workplaces and sectors; `reach_estimates` reads it."""
-    summaries = reach_summaries(offers)
-    return into_keyed_table(summaries, store, LIVE_REACH_SUMMARIES, ["entreprise_nom"])
+    """Keep estimates of each company's distinct workplaces and sectors; sketches are the state."""
+    estimates = reach_estimates(reach_summaries(offers))
+    return into_keyed_table(estimates, store, COMPANY_REACH, ["entreprise_nom"])
 
 
 def alert_seekers(feed: DataFrame, seekers: DataFrame, store: Store) -> DataStreamWriter:

@@ -91,6 +91,7 @@ def test_every_view_can_be_asked(ask, view):
         {"view": "offres_view", "filters": [{"column": "trafic", "test": "is_null"}]},
         {"view": "offres_view", "filters": [{"column": "id", "test": "like", "value": "%"}]},
         {"view": "offres_view", "filters": [{"column": "id", "test": "one_of", "value": "12"}]},
+        {"view": "offres_view", "filters": [{"column": "id", "test": "equals", "value": {}}]},
         {"view": "offres_view", "limit": -1},
         {"view": "offres_view", "limit": MAX_LIMIT + 1},
     ],

@@ -59,7 +59,7 @@ def test_running_values_carry_across_blocks(spark, order_bits):
     top = 2 ** (order_bits - 1)
     expected = []
     for key, size in (("hot", 150), (None, 20), ("", 0)):
-        spans = [min(top, 2**bits) for bits in (4, 22, 24, 43, 45, 63)]
+        spans = [min(top, 2**bits) for bits in (4, 17, 19, 41, 43, 63)]
         orders = {rng.randrange(-span, span) for span in spans * size} | {-top, top - 1}
         orders = [None, *sorted(orders)]
         values = [rng.choice([None, None, rng.randrange(-50, 50)]) for _ in orders]

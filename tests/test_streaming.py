@@ -6,7 +6,6 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from jobweave.plans.reach import reach_estimates
 from jobweave.plans.views import VIEWS
 from jobweave.queries import changes, loading, streams
 from jobweave.queries import views as view_queries
@@ -140,7 +139,7 @@ def test_tracking_company_reach(run_roughly, empty_store, expected):
     run_roughly(partial(monitors.track_company_reach, store=empty_store), "offres")
 
     # Sketches of a dozen values are exact.
-    estimates = reach_estimates(empty_store.read(monitors.LIVE_REACH_SUMMARIES))
+    estimates = empty_store.read(monitors.COMPANY_REACH)
     counts = "SELECT entreprise_nom, count(*) FROM offres GROUP BY ALL"
     assert bag(estimates.drop("n_offres")) == expected(view_queries.COMPANY_REACH_SQL)
     assert bag(estimates.select("entreprise_nom", "n_offres")) == expected(counts)
