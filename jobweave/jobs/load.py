@@ -95,7 +95,10 @@ def report_deliveries(delivery: Delivery) -> DataFrame:
 
 
 def upsert_offers(delivery: Delivery, store: Store) -> None:
-    """Merge delivered offers into the stored ones, and report each delivered id's `status`."""
+    """Merge delivered offers into the stored ones, and report each delivered id's `status`.
+
+    The other tables and the published views stay as they are.
+    """
     with scratch_scope(), store.update() as update:
         delivered = materialize(loading.loaded_rows(delivery.offers(), OFFERS))
         judged = with_merge_status(delivered, update.read("offres"))

@@ -20,7 +20,8 @@ from jobweave.operators.ranking import first_per_group, top_per_group
 from jobweave.scratch import materialize
 from jobweave.session import run_concurrently
 
-_SEGMENT_KINDS = (("trade", "town"), ("town",), ("trade",), ("company",))
+# The last kind has a single segment, of all offers.
+_SEGMENT_KINDS = (("trade", "town"), ("town",), ("trade",), ("company",), ())
 # A saved search shows as much interest as this many applications.
 _SEARCH_WEIGHT = 2
 # Applications imagined for every offer, so that new ones can be recommended too.
@@ -87,7 +88,7 @@ def _recommend(
     leaders = top_per_group(
         members, ["segment"], [F.desc("appeal"), "id"], count * _PROPOSALS_PER_PLACE
     )
-    # There is one weight per kind of segment, so four rows are broadcast.
+    # There is one weight per kind of segment, so five rows are broadcast.
     weighted = leaders.join(F.broadcast(kinds), "kind", "left").fillna(1.0, "kind_weight")
     proposals = lookup(interests, weighted, "segment", "inner").selectExpr(
         "seeker_id", "id", "appeal", "kind_weight * interest * appeal / total AS score"

@@ -5,54 +5,76 @@ that has it. That is avoided by one observation: if an item is among a search's
 among the first items that have the very subset of terms which the two share. So the first items
 are found once per wanted subset, and a search only reads the lists of its own subsets.
 
-A search with many terms has too many subsets. It is joined on the term instead, to items that
-were first reduced to the few best of each combination of terms.
+A search with many terms has too many subsets. Only its commonest terms, its *head*, are served
+that way. The items that have one of its other, rarer terms are found by a join on those.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobweave.functions.text import fingerprint
+from jobweave.operators.frames import spread
 from jobweave.operators.joins import lookup
 from jobweave.operators.ranking import top_per_group
 from jobweave.scratch import materialize
 
 
 def best_overlaps(
-    searches: DataFrame, items: DataFrame, count: int, max_subset_terms: int = 8
+    searches: DataFrame, items: DataFrame, count: int, head_size: int = 8
 ) -> DataFrame:
-    """Rows (`search`, `rank`, `item`, `hits`) for the `count` best items of each search.
+    """Rows (`search`, `item`, `hits`, `rank`) for the `count` best items of each search.
 
     `searches.search` and `items.terms` are sorted arrays of distinct terms; `items.item` is a
     unique value of any orderable type. Items rank by hits descending, then by `item`, and need
-    at least one hit. `max_subset_terms` only decides which of the two plans serves a search.
+    at least one hit. `head_size` changes the cost, never the result.
     """
-    size = F.size("search")
-    searches = materialize(searches.select("search").where(size > 0).distinct())
-    is_short = size <= max_subset_terms
-    longest_short, longest = searches.agg(F.max(F.when(is_short, size)), F.max(size)).first()
-    items = materialize(_first_of_equals(items, count))
-
-    hits = _hits_by_subset(searches.where(is_short), items, count, longest_short or 1)
-    if longest != longest_short:
-        hits = hits.unionByName(_hits_by_term(searches.where(~is_short), items, count))
+    searches = materialize(searches.select("search").where(F.size("search") > 0).distinct())
+    longest = searches.agg(F.max(F.size("search"))).first()[0] or 1
+    # Items with equal terms tie in every search, so only the first of them can ever win.
+    contenders = top_per_group(items, ["terms"], ["item"], count).select("item", "terms")
+    items = spread(materialize(contenders), "terms")
+
+    if longest <= head_size:
+        found = _by_subsets(searches.withColumn("head", F.col("search")), items, count, longest)
+    else:
+        split = materialize(_with_head_and_tail(searches, items, head_size))
+        found = _by_subsets(split, items, count, head_size).union(_by_tails(split, items, count))
+    hits = found.groupBy("search", "item").agg(F.max("hits").alias("hits"))
     return top_per_group(hits, ["search"], [F.desc("hits"), "item"], count)
 
 
-def _first_of_equals(items: DataFrame, count: int) -> DataFrame:
-    """Items with equal terms tie in every search, so only the first of them can ever win."""
-    useful = items.select("item", "terms").where(F.size("terms") > 0)
-    return top_per_group(useful, ["terms"], ["item"], count).drop("rank")
-
-
-def _hits_by_subset(searches: DataFrame, items: DataFrame, count: int, depth: int) -> DataFrame:
-    masks = searches.selectExpr("search", "explode(sequence(1, (1 << size(search)) - 1)) AS mask")
-    subsets = masks.selectExpr("search", "filter(search, (t, i) -> getbit(mask, i) = 1) AS subset")
-    can_grow = F.array_max("subset") < F.array_max("search")
+def _with_head_and_tail(searches: DataFrame, items: DataFrame, head_size: int) -> DataFrame:
+    frequencies = items.select(F.explode("terms").alias("term")).groupBy("term").count()
+    # A digest stands for the long array wherever a search is spread over many rows.
+    named = searches.withColumn("digest", fingerprint("search"))
+    terms = lookup(named.select("digest", F.explode("search").alias("term")), frequencies, "term")
+    commonest = top_per_group(terms, ["digest"], [F.desc("count"), "term"], head_size)
+    heads = commonest.groupBy("digest").agg(F.sort_array(F.collect_list("term")).alias("head"))
+    return named.join(heads, "digest").withColumn("tail", F.array_except("search", "head"))
+
+
+def _by_tails(searches: DataFrame, items: DataFrame, count: int) -> DataFrame:
+    """For each search, the best of the items that have a term of its tail."""
+    held = items.withColumn("term", F.explode("terms"))
+    pairs = held.join(searches.withColumn("term", F.explode("tail")), "term")
+    head_hits = F.size(F.array_intersect("head", "terms"))
+    hits = pairs.groupBy("digest", "item").agg(
+        (F.count("*").cast("int") + F.max(head_hits)).alias("hits")
+    )
+    best = top_per_group(hits, ["digest"], [F.desc("hits"), "item"], count)
+    return best.join(searches, "digest").select("search", "item", "hits")
+
+
+def _by_subsets(searches: DataFrame, items: DataFrame, count: int, depth: int) -> DataFrame:
+    """For each search, the first items of each subset of its head, with that subset's size."""
+    masks = searches.selectExpr("*", "explode(sequence(1, (1 << size(head)) - 1)) AS mask")
+    subsets = masks.selectExpr("*", "filter(head, (term, n) -> getbit(mask, n) = 1) AS subset")
+    can_grow = F.array_max("subset") < F.array_max("head")
     wanted = materialize(subsets.groupBy("subset").agg(F.max(can_grow).alias("can_grow")))
 
     firsts = top_per_group(_wanted_subsets(items, wanted, depth), ["subset"], ["item"], count)
     candidates = lookup(subsets, firsts, "subset", "inner")
-    return candidates.groupBy("search", "item").agg(F.max(F.size("subset")).alias("hits"))
+    return candidates.select("search", "item", F.size("subset").alias("hits"))
 
 
 def _wanted_subsets(items: DataFrame, wanted: DataFrame, depth: int) -> DataFrame:
@@ -69,17 +91,3 @@ def _wanted_subsets(items: DataFrame, wanted: DataFrame, depth: int) -> DataFram
         kept = lookup(choices.withColumn("subset", extended), wanted, "subset", "inner")
         grown = kept.selectExpr("item", "subset", f"concat(array(NULL), {later_terms}) AS rest")
     return grown.drop("rest")
-
-
-def _hits_by_term(searches: DataFrame, items: DataFrame, count: int) -> DataFrame:
-    # A digest stands for the long array of terms in the large middle of the plan.
-    searches = searches.withColumn("digest", F.unhex(F.sha2(F.to_json("search"), 256)))
-    wanted = searches.select("digest", F.explode("search").alias("term"))
-    held = items.select("item", F.explode("terms").alias("term"))
-    relevant = lookup(held, wanted.select("term").distinct(), "term", "semi")
-    reduced = relevant.groupBy("item").agg(F.sort_array(F.collect_list("term")).alias("terms"))
-    held = _first_of_equals(reduced, count).select("item", F.explode("terms").alias("term"))
-
-    hits = held.join(wanted, "term").groupBy("digest", "item").count()
-    best = top_per_group(hits, ["digest"], [F.desc("count"), "item"], count)
-    return best.join(searches, "digest").selectExpr("search", "item", "int(count) AS hits")

@@ -36,10 +36,10 @@ def cross_search(
     )
     busy = stations.where(F.col("trafic") >= limits.min_traffic)
     located = with_towns(well_paid, by_town(busy).agg(F.max("trafic").alias("trafic")))
-    served = located.withColumn("best_trafic", F.array_max("towns.trafic"))
-    counted = with_sector_event_count(
-        served.where("best_trafic IS NOT NULL"), recent(events, run_date, limits.max_event_age_days)
-    )
+    # Exploding drops the offers without a busy town; a filter would match the towns twice.
+    busiest = F.slice(F.sort_array("towns.trafic", asc=False), 1, 1)
+    served = located.withColumn("best_trafic", F.explode(busiest))
+    counted = with_sector_event_count(served, recent(events, run_date, limits.max_event_age_days))
     return counted.where("n_events > 0").select(
         "id", "intitule", "entreprise_nom", "yearly_pay", "best_trafic", "n_events"
     )

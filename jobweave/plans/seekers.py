@@ -40,11 +40,13 @@ def recommend_offers(
     rated = with_company_event_flag(offers.where("secteur IS NOT NULL"), events)
     rated = with_towns(rated, town_names(stations), "stations")
     tier = (F.size("stations") > 0).cast("int") + F.col("has_company_event").cast("int")
-    rated = rated.withColumns({"tier": tier, "pay": yearly_pay()})
-    scoped = _in_scopes(rated, seekers, ["contract", "town"], ["id", "tier", "pay"])
+    rated = _by_criteria(rated, seekers, "id", tier.alias("tier"), yearly_pay().alias("pay"))
     best_paid = [F.desc_nulls_last("pay"), "id"]
-    shortlists = top_per_group(scoped, [*_SCOPE, "tier"], best_paid, count).drop("rank")
 
+    def shortlisted(rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, [*_SCOPE, "tier"], best_paid, count).drop("rank")
+
+    shortlists = shortlisted(_in_scopes(shortlisted(rated), "contract"))
     searches = _searches(seekers).withColumn("town", _each_and_any(F.array("town")))
     candidates = lookup(searches, shortlists, _SCOPE, "inner", nulls_match=True)
     score = F.expr("tier + int(town IS NOT NULL) + if(pay >= coalesce(salaire_min, 0), 1, 0)")
@@ -65,9 +67,10 @@ def saved_search_counts(seekers: DataFrame, offers: DataFrame) -> DataFrame:
     no minimum for a seeker.
     """
     searches = _searches(seekers).withColumnRenamed("salaire_min", "rung")
-    scoped = _in_scopes(offers.withColumn("pay", yearly_pay()), seekers, _SCOPE, ["pay"])
+    alike = _by_criteria(offers, seekers, yearly_pay().alias("pay")).groupBy(*_SCOPE, "pay")
+    scoped = _in_scopes(alike.agg(F.count("*").alias("n")), "sector", "contract")
     wanted = lookup(scoped, searches.select(*_SCOPE).distinct(), _SCOPE, "semi", nulls_match=True)
-    entries = wanted.selectExpr(*_SCOPE, "pay AS rung", "pay", "1 AS n").unionByName(
+    entries = wanted.selectExpr(*_SCOPE, "pay AS rung", "pay", "n").unionByName(
         searches.selectExpr(*_SCOPE, "rung", "0 AS n"), allowMissingColumns=True
     )
     rungs = entries.groupBy(*_SCOPE, "rung").agg(
@@ -154,19 +157,21 @@ def _searches(seekers: DataFrame) -> DataFrame:
     )
 
 
-def _in_scopes(
-    offers: DataFrame, seekers: DataFrame, optional: list[str], carried: list[str]
-) -> DataFrame:
-    """Each offer once per scope that it meets, where the `optional` criteria may be left open."""
-    values = {
-        "sector": F.array(F.lower("secteur")),
-        "contract": F.array(F.lower("type_contrat")),
-        "town": F.col("towns.term"),
-    }
-    scoped = with_towns(offers, town_names(seekers)).withColumns(values).select(*carried, *values)
-    for criterion in _SCOPE:
-        each = _each_and_any(F.col(criterion)) if criterion in optional else F.explode(criterion)
-        scoped = scoped.withColumn(criterion, each)
+def _by_criteria(offers: DataFrame, seekers: DataFrame, *carried: Column | str) -> DataFrame:
+    """Offers as searches see them. Here `town` is the array of all wanted towns in the label."""
+    return with_towns(offers, town_names(seekers)).select(
+        F.lower("secteur").alias("sector"),
+        F.lower("type_contrat").alias("contract"),
+        F.sort_array("towns.term").alias("town"),
+        *carried,
+    )
+
+
+def _in_scopes(rows: DataFrame, *optional: str) -> DataFrame:
+    """Each row once per scope that it meets. The town and `optional` criteria may be left open."""
+    scoped = rows.withColumn("town", _each_and_any(F.col("town")))
+    for criterion in optional:
+        scoped = scoped.withColumn(criterion, _each_and_any(F.array(criterion)))
     return scoped
 
 

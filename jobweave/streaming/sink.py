@@ -23,12 +23,17 @@ def into_store(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(), store.update() as update:
-            if batch_id > update.marks.get(name, -1):
+            committed = update.marks.get(name, -1)
+            if batch_id == committed + 1:
                 apply(update, batch)
                 update.marks[name] = batch_id
-            else:
+            elif batch_id == committed:
                 # Stateful operators only save their state if the batch is computed.
                 batch.write.format("noop").mode("append").save()
+            else:
+                raise RuntimeError(
+                    f"the checkpoint of {name!r} is at batch {batch_id}, its store at {committed}"
+                )
 
     writer = stream.writeStream.foreachBatch(commit).outputMode("update")
     return writer.option("checkpointLocation", store.root.path(f"streams/{name}"))

@@ -118,8 +118,8 @@ def test_hop_counts_take_short_cuts_and_skip_the_unreachable(spark):
     assert dict(hops.collect()) == {99: 0} | {n: n if n < 5 else n - 2 for n in range(15)}
 
 
-@pytest.mark.parametrize("max_subset_terms", [0, 3, 8])
-def test_best_overlaps_equal_comparing_all_pairs(spark, max_subset_terms):
+@pytest.mark.parametrize("head_size", [1, 3, 8])
+def test_best_overlaps_equal_comparing_all_pairs(spark, head_size):
     rng = random.Random(11)
     terms = [f"t{n}" for n in range(14)]
 
@@ -139,7 +139,7 @@ def test_best_overlaps_equal_comparing_all_pairs(spark, max_subset_terms):
         spark.createDataFrame([(search,) for search in searches], "search array<string>"),
         spark.createDataFrame(items, "item long, terms array<string>"),
         count=4,
-        max_subset_terms=max_subset_terms,
+        head_size=head_size,
     )
 
     assert bag(found.select(F.array_join("search", " "), "item", "hits", "rank")) == bag(expected)

@@ -2,8 +2,9 @@
 
 import pytest
 
+from jobweave.queries import changes, companies, loading, offers, seekers
 from tests.query_sql import QUERY_SQL
-from tests.tables import bag, physical_plan, run_sql
+from tests.tables import bag, physical_plan, run_sql, write_tables
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
@@ -23,3 +24,20 @@ def test_query_returns_the_rows_of_its_sql(spark, request, query, folder):
 def test_the_awkward_data_leaves_no_result_empty(awkward_dir):
     empty = [q.__name__ for q, sql in QUERY_SQL.items() if not run_sql(awkward_dir, sql)[1]]
     assert empty == []
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        loading.integrate_sources,
+        loading.source_completeness,
+        changes.apply_changes_and_refresh,
+        companies.company_identity_groups,
+        offers.offer_line_changes,
+        offers.offer_scorecard,
+        seekers.keyword_offer_search,
+    ],
+)
+def test_empty_tables_give_empty_results_or_zeros(spark, tmp_path, query):
+    data_dir = write_tables(tmp_path)
+    assert bag(query(spark, data_dir)) == run_sql(data_dir, QUERY_SQL[query])[1]

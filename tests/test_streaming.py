@@ -106,6 +106,14 @@ def test_a_batch_without_changes_refreshes_nothing(spark, inbox, awkward_store):
     assert list(awkward_store.snapshot().marks.values()) == [1]
 
 
+def test_a_checkpoint_that_does_not_fit_the_store_is_refused(spark, awkward_dir, awkward_store):
+    with awkward_store.update() as update:
+        update.marks["apply_changes"] = 5
+    feed = stream_table(spark, awkward_dir, "offre_changes")
+    with pytest.raises(StreamingQueryException, match="is at batch 0, its store at 5"):
+        drain(tables.apply_changes(feed, awkward_store))
+
+
 @pytest.mark.parametrize("view", views.PER_OFFER_VIEWS)
 def test_appending_view_rows(run_roughly, awkward_store, expected, view):
     job = partial(views.append_view_rows, store=awkward_store, table="live", run_date=RUN_DATE)
