@@ -44,6 +44,7 @@ STREAMS = (
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that `arguments`, or else those of the process, name."""
     options = _parser().parse_args(arguments)
     options.run(build_session(), options)
 
@@ -92,6 +93,12 @@ def _ask(spark: SparkSession, options: Namespace) -> None:
     _deliver(mediate(request, table_reader(spark, options.input), options.run_date), options)
 
 
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a Spark SQL query over the tables and published views of a store."""
+    refresh.register_store(_store(spark, options))
+    _deliver(spark.sql(options.statement), options)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query over a data folder or a store, changing neither."""
     query = all_queries()[options.name]
@@ -186,6 +193,7 @@ def _parser() -> ArgumentParser:
     command("refresh", _refresh, store, dated).add_argument("--only", nargs="+", choices=VIEWS)
     command("check", _check, store, dated)
     command("ask", _ask, source, dated, output).add_argument("request", type=json.loads)
+    command("sql", _sql, store, output).add_argument("statement")
     command("query", _query, source, dated, output).add_argument("name", choices=all_queries())
     streaming = command("stream", _stream, source, store, dated)
     streaming.add_argument("name", choices=STREAMS)

@@ -13,7 +13,6 @@ from jobweave.jobs.refresh import define_views, name_views, register_views, writ
 from jobweave.operators.frames import union_all
 from jobweave.plans import loading
 from jobweave.plans.changes import snapshot_differences, with_merge_status
-from jobweave.plans.companies import company_sites
 from jobweave.plans.loading import EVENTS, OFFERS, STATIONS, Target
 from jobweave.schemas import INTEGRATED_TABLES
 from jobweave.scratch import materialize, scratch_scope
@@ -101,10 +100,10 @@ def upsert_offers(delivery: Delivery, store: Store) -> None:
     """
     with scratch_scope(), store.update() as update:
         delivered = materialize(loading.loaded_rows(delivery.offers(), OFFERS))
-        judged = with_merge_status(delivered, update.read("offres"))
+        compared = with_merge_status(delivered, update.read("offres"))
         writes = [
             partial(update.merge, "offres", delivered, ["id"], rewrite=True),
-            partial(update.replace, MERGE_REPORT, judged.select("id", "status")),
+            partial(update.replace, MERGE_REPORT, compared.select("id", "status")),
         ]
         run_concurrently(store.spark, writes)
 
@@ -124,7 +123,7 @@ def expose_sources(delivery: Delivery, run_date: date) -> dict[str, DataFrame]:
     """
     records = {target: read(delivery) for target, read in _RECORDS.items()}
     tables = {target.name: loading.loaded_rows(records[target], target) for target in records}
-    tables["entreprise"] = company_sites(loading.company_mentions(records[OFFERS]))
+    tables["entreprise"] = loading.loaded_companies(records[OFFERS])
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     return name_views(define_views(delivery.spark, tables.get, run_date))
@@ -142,6 +141,11 @@ def quarantine_table(target: Target) -> str:
     return f"{target.name}_quarantine"
 
 
+def duplicates_table(target: Target) -> str:
+    """The table of the keys that several records claimed in a target's last load."""
+    return f"{target.name}_duplicate_keys"
+
+
 def origins_table(target: Target) -> str:
     """The table in which a streaming load notes where each of a target's rows came from."""
     return f"{target.name}_origins"
@@ -150,42 +154,39 @@ def origins_table(target: Target) -> str:
 def _write_tables(
     update: Update, delivery: Delivery, names: Collection[str], on_duplicate: OnDuplicate
 ) -> None:
-    def load(target: Target) -> None:
-        with_companies = target is OFFERS and "entreprise" in names
-        if target.name not in names and not with_companies:
-            return
-        records = _RECORDS[target](delivery)
-        writes = []
-        if target.name in names:
-            # Parsing is the dearest step, and several outputs need its result.
-            records = materialize(records)
-            update.forget(origins_table(target))
-            outputs = _keyed_outputs(update, records, target, on_duplicate)
-            writes = [partial(update.replace, name, rows) for name, rows in outputs.items()]
-        if with_companies:
-            companies = company_sites(loading.company_mentions(records))
-            writes.append(partial(replace_companies, update, companies))
+    def write_companies(offer_records: DataFrame) -> None:
+        replace_companies(update, loading.loaded_companies(offer_records))
+
+    def write_keyed_table(target: Target) -> None:
+        # Parsing is the dearest step, and several outputs need its result.
+        records = materialize(_RECORDS[target](delivery))
+        update.forget(origins_table(target), duplicates_table(target))
+        outputs = _keyed_outputs(records, target, on_duplicate)
+        writes = [partial(update.replace, name, rows) for name, rows in outputs.items()]
+        if target is OFFERS and "entreprise" in names:
+            writes.append(partial(write_companies, records))
         run_concurrently(update.spark, writes)
 
+    loads = [partial(write_keyed_table, target) for target in _RECORDS if target.name in names]
+    if "entreprise" in names and OFFERS.name not in names:
+        loads.append(partial(write_companies, delivery.offers()))
     with scratch_scope():
-        run_concurrently(update.spark, (partial(load, target) for target in _RECORDS))
+        run_concurrently(update.spark, loads)
 
 
 def _keyed_outputs(
-    update: Update, records: DataFrame, target: Target, on_duplicate: OnDuplicate
+    records: DataFrame, target: Target, on_duplicate: OnDuplicate
 ) -> dict[str, DataFrame]:
     """A keyed table with its quarantine and, as the policy says, its report of repeated keys."""
     outputs = {
         target.name: loading.loaded_rows(records, target),
         quarantine_table(target): loading.refused_records(records, target),
     }
-    report, duplicates = f"{target.name}_duplicate_keys", loading.duplicate_keys(records, target)
+    duplicates = loading.duplicate_keys(records, target)
     if on_duplicate is OnDuplicate.FAIL and (example := duplicates.first()):
         raise DuplicateKeyError(
             f"{example.n_records} records for {target.name} have the key {example.key_value!r}"
         )
     if on_duplicate is OnDuplicate.REPORT:
-        outputs[report] = duplicates
-    else:
-        update.forget(report)
+        outputs[duplicates_table(target)] = duplicates
     return outputs

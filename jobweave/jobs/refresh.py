@@ -87,6 +87,14 @@ def register_views(store: Store) -> dict[str, DataFrame]:
     return name_views(copies)
 
 
+def register_store(store: Store) -> None:
+    """Make all tables and views of one version of a store readable by name in its session."""
+    snapshot = store.snapshot()
+    for name in snapshot.names():
+        rows = snapshot.read(name)
+        (VIEWS[name].ordered(rows) if name in VIEWS else rows).createOrReplaceTempView(name)
+
+
 def define_views(
     spark: SparkSession, read: Callable[[str], DataFrame], run_date: date
 ) -> dict[str, DataFrame]:

@@ -2,32 +2,33 @@
 
 Most offers get one application or none, which is too little for matrix factorisation. What
 repeats is the *segment*: people apply again in the same trade and town, or to the same company.
-An offer's score sums, over its segments, the seeker's interest in the segment times the offer's
-share of the segment's applications. How much each kind of segment counts is learnt from how well
-it explains each application from the others.
+A segment speaks for an offer by the seeker's interest in the segment times the offer's share of
+its applications. How much each kind of segment counts is learnt from how well it explains each
+application from the others.
+
+An offer's score is that of its strongest segment. Within a segment, offers rank alike for all
+seekers, so the top of each segment's chart holds every seeker's best offers exactly.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.functions.text import padded, plain_form
 from jobweave.learning.holdout import Learned
 from jobweave.operators.containment import with_contained_terms
 from jobweave.operators.joins import lookup
-from jobweave.operators.ranking import first_per_group, top_per_group
+from jobweave.operators.ranking import top_per_group
 from jobweave.scratch import materialize
 from jobweave.session import run_concurrently
 
-# The last kind has a single segment, of all offers.
-_SEGMENT_KINDS = (("trade", "town"), ("town",), ("trade",), ("company",), ())
+# The first kind has one segment of all offers, which stands for plain popularity.
+_SEGMENT_KINDS = ((), ("trade",), ("town",), ("trade", "town"), ("company",))
 # A saved search shows as much interest as this many applications.
 _SEARCH_WEIGHT = 2
 # Applications imagined for every offer, so that new ones can be recommended too.
 _PRIOR_APPLICATIONS = 0.5
-# A segment proposes this many offers for each recommendation asked for.
-_PROPOSALS_PER_PLACE = 2
 
 
 def recommend_from_applications(seekers: DataFrame, offers: DataFrame, count: int = 10) -> Learned:
@@ -36,97 +37,86 @@ def recommend_from_applications(seekers: DataFrame, offers: DataFrame, count: in
     The report hides the last application of each seeker who has three or more, and tells how
     often it is then recommended, by the model and by popularity alone.
     """
-    listed = seekers.select("seeker_id", F.posexplode("candidatures").alias("place", "id"))
-    known = lookup(listed, offers.select("id"), "id", "semi").groupBy("seeker_id", "id")
+    spark = offers.sparkSession
     searches = seekers.select("seeker_id", _segments(_town(), F.lit(None)).alias("segments"))
-    inputs = [_offer_segments(offers, seekers), known.agg(F.min("place").alias("place")), searches]
-    catalogue, applications, searches = run_concurrently(
-        offers.sparkSession, (partial(materialize, rows) for rows in inputs)
+    inputs = [searches, _offer_segments(offers, seekers), _applications(seekers, offers)]
+    searches, catalogue, applications = run_concurrently(
+        spark, (partial(materialize, rows) for rows in inputs)
     )
 
-    regulars = applications.groupBy("seeker_id").count().where("count >= 3")
-    last = first_per_group(applications, ["seeker_id"], [F.desc("place")])
-    hidden = materialize(last.join(regulars, "seeker_id", "semi").select("seeker_id", "id"))
+    histories = applications.groupBy("seeker_id").agg(
+        F.max_by("id", "place").alias("id"), F.count("*").alias("length")
+    )
+    hidden = materialize(histories.where("length >= 3").drop("length"))
     earlier = applications.join(hidden, ["seeker_id", "id"], "anti")
     runs = [
-        partial(_recommend, searches, catalogue, applications, count),
-        partial(_recommend, searches.join(hidden, "seeker_id", "semi"), catalogue, earlier, count),
+        partial(_candidates, searches, catalogue, applications, count),
+        partial(_candidates, searches.join(hidden, "seeker_id", "semi"), catalogue, earlier, count),
     ]
-    (best, _), (trial, popular) = run_concurrently(offers.sparkSession, runs)
-
-    outcomes = hidden
-    for name, picks in (("by_model", trial), ("by_popularity", popular)):
-        picked = picks.select("seeker_id", "id", F.lit(1).alias(name))
-        outcomes = outcomes.join(picked, ["seeker_id", "id"], "left").fillna(0, name)
-    report = outcomes.agg(
-        F.count("*").alias("n_held_out"),
-        F.avg("by_model").alias("hit_rate"),
-        F.avg("by_popularity").alias("popularity_hit_rate"),
-    )
-    return Learned(best.selectExpr("seeker_id", "rank", "id AS offre_id", "score"), report)
+    candidates, trial = run_concurrently(spark, runs)
+    best = _best(candidates, count).selectExpr("seeker_id", "rank", "id AS offre_id", "score")
+    return Learned(best, _hit_rates(trial, hidden, count))
 
 
-def _recommend(
+def _candidates(
     searches: DataFrame, catalogue: DataFrame, applications: DataFrame, count: int
-) -> tuple[DataFrame, DataFrame]:
-    """The best new offers for each seeker in `searches`: by the model, and by popularity."""
-    popularity = applications.groupBy("id").count()
-    offers = catalogue.join(popularity, "id", "left").select(
-        "id", "segments", (F.coalesce("count", F.lit(0)) + _PRIOR_APPLICATIONS).alias("appeal")
-    )
-    members = _per_segment(offers)
+) -> DataFrame:
+    """For each seeker in `searches` and each of their segments, its best new offers, scored."""
+    appeal = F.coalesce("count", F.lit(0)) + _PRIOR_APPLICATIONS
+    offers = catalogue.join(applications.groupBy("id").count(), "id", "left")
+    members = _per_segment(offers.select("id", "segments", appeal.alias("appeal")))
     totals = members.groupBy("segment").agg(F.sum("appeal").alias("total"))
     members = materialize(lookup(members, totals, "segment"))
 
     applied = lookup(applications.join(searches, "seeker_id", "semi"), members, "id", "inner")
-    signs = applied.select("seeker_id", "segment", F.lit(1).alias("weight")).union(
-        _per_segment(searches).select("seeker_id", "segment", F.lit(_SEARCH_WEIGHT))
+    signs = applied.unionByName(_per_segment(searches), allowMissingColumns=True)
+    # A chart is read so deep that `count` offers remain when the applied ones are taken out.
+    interests = signs.groupBy("seeker_id", "segment").agg(
+        F.sum(F.nvl2("id", F.lit(1), F.lit(_SEARCH_WEIGHT))).alias("interest"),
+        (F.count("id") + count).alias("depth"),
     )
-    interests = signs.groupBy("seeker_id", "segment").agg(F.sum("weight").alias("interest"))
-    kinds = _kind_weights(lookup(applied, interests, ["seeker_id", "segment"]))
+    interests = materialize(interests)
+    deepest = interests.agg(F.max("depth")).first()[0] or count
+    charts = top_per_group(members, ["segment"], [F.desc("appeal"), "id"], deepest)
 
-    leaders = top_per_group(
-        members, ["segment"], [F.desc("appeal"), "id"], count * _PROPOSALS_PER_PLACE
-    )
+    places = interests.withColumn("rank", F.expr("explode(sequence(1, depth))"))
+    listed = lookup(places, charts, ["segment", "rank"], "inner")
     # There is one weight per kind of segment, so five rows are broadcast.
-    weighted = leaders.join(F.broadcast(kinds), "kind", "left").fillna(1.0, "kind_weight")
-    proposals = lookup(interests, weighted, "segment", "inner").selectExpr(
-        "seeker_id", "id", "appeal", "kind_weight * interest * appeal / total AS score"
-    )
-    fallback = _most_popular(searches, offers, applications, count).withColumn("score", F.lit(0.0))
-
-    def best_new(candidates: DataFrame) -> DataFrame:
-        new = candidates.join(applications, ["seeker_id", "id"], "anti")
-        scored = new.groupBy("seeker_id", "id", "appeal").agg(F.sum("score").alias("score"))
-        order = [F.desc("score"), F.desc("appeal"), "id"]
-        return top_per_group(scored, ["seeker_id"], order, count)
-
-    return best_new(proposals.unionByName(fallback)), best_new(fallback)
+    kinds = F.broadcast(_kind_weights(applied.join(interests, ["seeker_id", "segment"])))
+    score = "coalesce(weight, 1) * interest * appeal / total AS score"
+    scored = listed.join(kinds, "kind", "left").selectExpr("seeker_id", "id", "kind", score)
+    return scored.join(applications, ["seeker_id", "id"], "anti")
 
 
 def _kind_weights(applied: DataFrame) -> DataFrame:
-    """Per kind of segment, its mean share in explaining an application that is left out."""
+    """Per kind of segment, its smoothed mean share in explaining a left-out application."""
     chances = applied.withColumn("chance", F.expr("(interest - 1) * (appeal - 1) / (total - 1)"))
     # An application has one row per kind, so these partitions are tiny.
-    share = F.expr("try_divide(chance, sum(chance) OVER (PARTITION BY seeker_id, id))")
-    shares = chances.withColumn("share", share)
-    return shares.groupBy("kind").agg(F.avg("share").alias("kind_weight"))
+    share = F.expr("chance / sum(chance) OVER (PARTITION BY seeker_id, id)")
+    weight = (F.sum("share") + 1) / (F.count("*") + 1)
+    return chances.withColumn("share", share).groupBy("kind").agg(weight.alias("weight"))
 
 
-def _most_popular(
-    searches: DataFrame, offers: DataFrame, applications: DataFrame, count: int
-) -> DataFrame:
-    """For each seeker, so many of the most applied-to offers that `count` must be new to them."""
-    depths = searches.join(applications.groupBy("seeker_id").count(), "seeker_id", "left").select(
-        "seeker_id", (F.coalesce("count", F.lit(0)) + count).alias("depth")
-    )
-    deepest = depths.agg(F.max("depth")).first()[0] or 0
-    # The chart is hardly longer than one seeker's list of applications, so one task can number it.
-    order = [F.desc("appeal"), "id"]
-    chart = offers.select("id", "appeal").orderBy(*order).limit(deepest)
-    chart = chart.withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    places = depths.selectExpr("seeker_id", "explode(sequence(1, depth)) AS place")
-    return lookup(places, chart, "place", "inner").select("seeker_id", "id", "appeal")
+def _best(candidates: DataFrame, count: int) -> DataFrame:
+    scored = candidates.groupBy("seeker_id", "id").agg(F.max("score").alias("score"))
+    return top_per_group(scored, ["seeker_id"], [F.desc("score"), "id"], count)
+
+
+def _hit_rates(candidates: DataFrame, hidden: DataFrame, count: int) -> DataFrame:
+    contestants = {"hit_rate": candidates, "popularity_hit_rate": candidates.where("kind = 0")}
+    outcomes = hidden
+    for name, own in contestants.items():
+        picks = _best(own, count).select("seeker_id", "id", F.lit(1).alias(name))
+        outcomes = outcomes.join(picks, ["seeker_id", "id"], "left").fillna(0, name)
+    rates = (F.avg(name).alias(name) for name in contestants)
+    return outcomes.agg(F.count("*").alias("n_held_out"), *rates)
+
+
+def _applications(seekers: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each seeker's distinct applications to known offers, with the `place` of the first."""
+    listed = seekers.select("seeker_id", F.posexplode("candidatures").alias("place", "id"))
+    known = lookup(listed, offers.select("id"), "id", "semi")
+    return known.groupBy("seeker_id", "id").agg(F.min("place").alias("place"))
 
 
 def _offer_segments(offers: DataFrame, seekers: DataFrame) -> DataFrame:

@@ -5,19 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+_LARGEST_EARLY_LIMIT = 1000
+_SALTS = 4096
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
     """The first `count` rows of each group, with their `rank` from 1.
 
-    Spark applies such a rank filter before the shuffle as well (for counts up to
-    `spark.sql.optimizer.windowGroupLimitThreshold`), so a hot group sends at most `count` rows
-    per input partition. Give a total order, or retried tasks may pick other rows.
+    Spark applies a rank filter before the shuffle as well, so a hot group sends at most `count`
+    rows per input partition. It does not for large counts; groups are then thinned out in salted
+    parts first. Give a total order, or retried tasks may pick other rows.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    first = rows.withColumn("rank", place).where(F.col("rank") <= count)
-    return first.withColumn("rank", F.col("rank").cast("long"))
+    if count > _LARGEST_EARLY_LIMIT:
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))
+        rows = _ranked(rows, [*keys, salt], order, count)
+    return _ranked(rows, keys, order, count).withColumn("rank", F.col("rank").cast("long"))
 
 
 def first_per_group(
@@ -25,3 +30,10 @@ def first_per_group(
 ) -> DataFrame:
     """The first row of each group, whole."""
     return top_per_group(rows, keys, order, 1).drop("rank")
+
+
+def _ranked(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", place).where(F.col("rank") <= count)

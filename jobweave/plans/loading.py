@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobweave.functions.text import fingerprint
 from jobweave.operators.joins import lookup
 from jobweave.operators.ranking import first_per_group
+from jobweave.plans.companies import company_sites
 from jobweave.schemas import EVENT_COLUMNS, OFFER_COLUMNS, STATION_COLUMNS
 from jobweave.sources.offer_files import AGENCY, BOARD
 from jobweave.sources.records import ORIGIN, is_record
@@ -85,6 +86,11 @@ def company_mentions(offer_records: DataFrame) -> DataFrame:
     )
 
 
+def loaded_companies(offer_records: DataFrame) -> DataFrame:
+    """The company table: one row per name, with a site if any record gives one."""
+    return company_sites(company_mentions(offer_records))
+
+
 def source_completeness(offer_records: DataFrame) -> DataFrame:
     """Per offer source and column: how many values are null, empty and distinct."""
     cells = offer_records.where(is_record()).unpivot(

@@ -1,4 +1,4 @@
-"""Offers judged on the geographic, economic and social criteria together."""
+"""Offers weighed on the geographic, economic and social criteria together."""
 
 from dataclasses import dataclass
 from datetime import date

@@ -122,6 +122,7 @@ class View:
         return self.plan(*inputs, run_date) if self.takes_run_date else self.plan(*inputs)
 
     def ordered(self, rows: DataFrame) -> DataFrame:
+        """The view's rows, built or stored, in the order for reading."""
         if not self.largest_first:
             return rows
         return rows.orderBy(*map(F.desc_nulls_last, self.largest_first), *self.tie_break)
@@ -157,6 +158,7 @@ VIEWS = {
 
 
 def view_named(name: str) -> View:
+    """The view of that name; an unknown name raises ValueError."""
     if name not in VIEWS:
         raise ValueError(f"unknown view {name!r}; the views are {', '.join(VIEWS)}")
     return VIEWS[name]

@@ -278,7 +278,7 @@ WHERE agency.source = 'agency' AND board.source = 'board' GROUP BY 1, 2, 3"""
 
 
 def source_code_correspondences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which board wording goes with each agency code, judging by the jobs that both carry."""
+    """Which board wording goes with each agency code, going by the jobs that both carry."""
     costs = read_table(spark, data_dir, "living_costs")
     return linkage.code_correspondences(Delivery(spark, data_dir).offers(), costs)
 

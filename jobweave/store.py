@@ -71,6 +71,7 @@ class Store:
         return Snapshot(self)
 
     def read(self, name: str) -> DataFrame:
+        """One table as of the last commit. Use a snapshot to read several consistently."""
         return self.snapshot().read(name)
 
     @contextmanager

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from jobweave import cli
 from jobweave.sources.delimited_files import EVENTS, STATIONS
@@ -52,6 +53,9 @@ def test_load_change_and_ask(spark, jobweave, loose_files, tmp_path):
     request = json.dumps({"view": "offres_transport_view", "columns": ["intitule", "station"]})
     assert "|Grutier|GARE|" in jobweave("ask", request, "--input", root).replace(" ", "")
 
+    statement = "SELECT action, intitule FROM trigger_log, offres_view WHERE offres_view.id = 'A1'"
+    assert "|UPDATE|Grutier|" in jobweave("sql", statement, "--store", root).replace(" ", "")
+
     add_part(loose_files, "offre_changes", [change(2, "1", "DELETE")])
     jobweave("stream", "apply-changes", "--input", loose_files, "--store", root)
     jobweave("refresh", "--store", root, "--only", "offres_view")
@@ -75,3 +79,11 @@ def test_the_run_date_decides_which_events_are_recent(jobweave, loose_files):
 def test_an_unknown_query_is_refused(jobweave, tmp_path):
     with pytest.raises(SystemExit):
         jobweave("query", "no_such_query", "--input", tmp_path)
+
+
+@pytest.mark.parametrize("name", cli.STREAMS)
+def test_every_stream_can_be_set_up(jobweave, awkward_dir, tmp_path, monkeypatch, name):
+    writers = []
+    monkeypatch.setattr(cli, "drain", writers.append)
+    jobweave("stream", name, "--input", awkward_dir, "--store", tmp_path, "--seed", awkward_dir)
+    assert list(map(type, writers)) == [DataStreamWriter]

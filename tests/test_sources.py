@@ -82,7 +82,7 @@ def test_delivered_files_are_read_as_python_reads_them(spark, request, folder, t
 
 
 @pytest.mark.parametrize("source", [BOARD, AGENCY], ids=lambda source: source.name)
-def test_any_one_character_of_damage_to_json_is_judged_as_python_does(spark, source):
+def test_any_one_character_of_damage_to_json_is_read_as_python_reads_it(spark, source):
     objects = [{"id": "a", "salaire": {"commentaire": "b"}, "x": [{}, True]}, {"entreprise": None}]
     whole = json.dumps({"resultats": objects, "total": 2} if source.envelope else objects)
     places = range(len(whole) + 1)
