@@ -2,7 +2,7 @@
 
 import inspect
 import json
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -89,8 +89,8 @@ def _check(spark: SparkSession, options: Namespace) -> None:
 
 def _ask(spark: SparkSession, options: Namespace) -> None:
     """Answer a request to a view, given as JSON."""
-    request = Request.from_mapping(options.request)
-    _deliver(mediate(request, table_reader(spark, options.input), options.run_date), options)
+    read = table_reader(spark, options.input)
+    _deliver(mediate(options.request, read, options.run_date), options)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -162,6 +162,13 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
         rows.show(options.rows, truncate=False)
 
 
+def _request(text: str) -> Request:
+    try:
+        return Request.from_mapping(dict(json.loads(text)))
+    except (TypeError, ValueError) as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> ArgumentParser:
     source, loose, store, dated, output = (ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("--input", required=True, help="data folder to read")
@@ -192,7 +199,7 @@ def _parser() -> ArgumentParser:
     command("apply-changes", _apply_changes, source, store, dated)
     command("refresh", _refresh, store, dated).add_argument("--only", nargs="+", choices=VIEWS)
     command("check", _check, store, dated)
-    command("ask", _ask, source, dated, output).add_argument("request", type=json.loads)
+    command("ask", _ask, source, dated, output).add_argument("request", type=_request)
     command("sql", _sql, store, output).add_argument("statement")
     command("query", _query, source, dated, output).add_argument("name", choices=all_queries())
     streaming = command("stream", _stream, source, store, dated)

@@ -3,8 +3,14 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame without rows, which the optimizer knows to be empty."""
+    return spark.range(0).select().limit(0).to(schema.toNullable())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

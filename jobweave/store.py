@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobweave.folders import Folder
-from jobweave.operators.frames import union_all
+from jobweave.operators.frames import empty_frame, union_all
 from jobweave.operators.joins import lookup
 from jobweave.operators.ranking import first_per_group
 from jobweave.schemas import DELETED, STORED_TABLES, TABLE_SCHEMAS
@@ -116,6 +116,8 @@ class Snapshot:
         return self._tables[name]
 
     def _scan(self, table: _Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, table.row_type())
         return self.spark.read.schema(table.row_type()).parquet(*folders)
 
     def _net_patch(self, table: _Table) -> DataFrame:

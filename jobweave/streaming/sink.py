@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from jobweave.operators.frames import empty_frame
 from jobweave.scratch import scratch_scope
 from jobweave.store import Store, Update
 
@@ -47,7 +48,7 @@ def declare_table(store: Store, table: str, like: DataFrame) -> None:
 
 def no_rows(stream: DataFrame) -> DataFrame:
     """An empty batch of a stream."""
-    return stream.sparkSession.read.schema(stream.schema).parquet()
+    return empty_frame(stream.sparkSession, stream.schema)
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -23,7 +23,7 @@ def either_plan(request, configure):
 
 def random_texts_and_terms():
     rng = random.Random(5)
-    texts = ["".join(rng.choices("aab é%_\\\n🎯", k=rng.randrange(70))) for _ in range(150)]
+    texts = ["".join(rng.choices("aab é%_\\\n\0🎯", k=rng.randrange(70))) for _ in range(150)]
     terms = [text[rng.randrange(9) :][: rng.randrange(45)] for text in rng.choices(texts, k=90)]
     near_misses = [term + "b" for term in terms]
     return [None, "", *texts, *texts[:9]], [None, "", *terms, *near_misses]

@@ -171,6 +171,11 @@ def test_announcing_companies(run_roughly, empty_store, expected):
     assert bag(announced) <= expected("SELECT entreprise_nom, id FROM offres")
 
 
+def test_companies_of_one_batch_are_announced_with_their_least_id(spark, awkward_dir, expected):
+    least = "SELECT entreprise_nom, min(id) FROM offres WHERE entreprise_nom IS NOT NULL GROUP BY 1"
+    assert bag(streams.stream_first_seen_companies(spark, awkward_dir)) == expected(least)
+
+
 def test_an_announcement_names_an_offer_of_the_first_batch_and_stays(spark, inbox, empty_store):
     for batch in ({"9": "A"}, {"1": "A", "2": "a"}):
         add_part(inbox, "offres", [offer(i, entreprise_nom=name) for i, name in batch.items()])

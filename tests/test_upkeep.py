@@ -2,6 +2,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from jobweave.jobs import companies, load, upkeep
 from jobweave.jobs.refresh import refresh_views
@@ -172,3 +173,21 @@ def test_a_patched_station_view_equals_a_rebuilt_one(awkward, awkward_store, fee
 
     assert upkeep.patch_transport_view(feed_of(feed), awkward_store).isEmpty()
     assert bag(refresh_views(awkward_store, RUN_DATE, [view])[view]) == patched
+
+
+def test_tasks_that_die_halfway_and_are_retried_apply_nothing_twice(
+    awkward, awkward_dir, awkward_store, feed_of
+):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("simulated loss of an executor")
+
+    feed = feed_of(awkward["offre_changes"]).repartition(3)
+    upkeep.maintain_companies(feed.mapInArrow(dying_once, feed.schema), awkward_store)
+    entries = upkeep.log_changes(feed.mapInArrow(dying_once, feed.schema), awkward_store)
+
+    done = contents(awkward_store)
+    assert done["offres"] == run_sql(awkward_dir, queries.REPLAYED_OFFERS_SQL)[1]
+    assert done["entreprise"] == run_sql(awkward_dir, queries.MAINTAINED_COMPANIES_SQL)[1]
+    assert bag(entries) == run_sql(awkward_dir, queries.NEW_LOG_ENTRIES_SQL)[1]
