@@ -1,5 +1,7 @@
 """Every query with a fixed result returns exactly the rows of its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from jobweave.queries import changes, companies, loading, offers, seekers
@@ -7,16 +9,31 @@ from tests.query_sql import QUERY_SQL
 from tests.tables import bag, physical_plan, run_sql, write_tables
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected queries, run four at a time; on small data they mostly plan, on one core."""
+
+    def run(query, data_dir):
+        result = query(spark, data_dir)
+        return result, bag(result)
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    calls = [(case["query"], request.getfixturevalue(case["folder"])) for case in cases]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {call: pool.submit(run, *call) for call in calls}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 @pytest.mark.parametrize("query", QUERY_SQL, ids=lambda query: query.__name__)
-def test_query_returns_the_rows_of_its_sql(spark, request, query, folder):
+def test_query_returns_the_rows_of_its_sql(runs, request, query, folder):
     data_dir = request.getfixturevalue(folder)
     columns, expected = run_sql(data_dir, QUERY_SQL[query])
 
-    result = query(spark, data_dir)
+    result, rows = runs[query, data_dir].result()
 
     assert result.columns == columns
-    assert bag(result) == expected
+    assert rows == expected
     plan = physical_plan(result)
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
