@@ -23,14 +23,15 @@ def test_lookup_matches_null_keys_only_on_request(spark, nulls_match, for_null):
     assert dict(found.collect()) == {"a": "A", "": None, None: for_null}
 
 
-def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure):
+@pytest.mark.parametrize("partitions", ["40", "2500"])
+def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure, partitions):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.shuffle.partitions": "40",
+            "spark.sql.shuffle.partitions": partitions,
         }
     )
     rows = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
