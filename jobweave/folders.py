@@ -41,14 +41,18 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str, draft_name: str) -> None:
-        """Make a new file appear whole or not at all, by renaming a finished draft."""
-        draft = self.hadoop_path(draft_name)
-        stream = self.file_system.create(draft, False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a file that does not exist yet."""
+        stream = self.file_system.create(self.hadoop_path(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str, draft_name: str) -> None:
+        """Make a new file appear whole or not at all, by renaming a finished draft."""
+        self.write_bytes(draft_name, text.encode())
+        draft = self.hadoop_path(draft_name)
         if self.exists(name) or not self.file_system.rename(draft, self.hadoop_path(name)):
             raise FileExistsError(self.path(name))
 

@@ -1,5 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -24,20 +26,25 @@ def shared_folder(spark: SparkSession) -> str:
     location = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if location:
         return location
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="jobweave-"))
+    made = tempfile.mkdtemp(prefix="jobweave-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 
-def new_scratch_folder(spark: SparkSession) -> str:
-    """Make an empty folder that lasts until the enclosing `scratch_scope`, or Spark, ends."""
+def new_scratch_folder(spark: SparkSession, *, outlive_scope: bool = False) -> str:
+    """Make an empty folder that lasts until the enclosing `scratch_scope`, or Spark, ends.
+
+    Files that executors fetch when they start must `outlive_scope`.
+    """
     parent = Folder(spark, shared_folder(spark))
     name = f"jobweave-{uuid.uuid4().hex}"
     made = parent.hadoop_path(name)
     parent.file_system.mkdirs(made)
     scope = _cleanup.get()
-    if scope is None:
+    if scope is None or outlive_scope:
         parent.file_system.deleteOnExit(made)
     else:
         scope.callback(parent.file_system.delete, made, True)
