@@ -20,7 +20,7 @@ from jobweave.llm.blocks import flat_bytes, joined_lists, map_blocks, offsets_of
 from jobweave.llm.expressions import text_of
 from jobweave.llm.lexicon import Lexicon, compile_lexicon
 from jobweave.llm.vocabulary import LONGEST_ORDINARY_WORD, Vocabulary
-from jobweave.scratch import new_scratch_folder
+from jobweave.scratch import materialize, new_scratch_folder
 
 LEXICON_WORDS = 100_000
 
@@ -57,12 +57,7 @@ def build_lexicon(counts: DataFrame, vocabulary: Vocabulary, size: int = LEXICON
     The file lies in the shared folder. Each executor fetches it once, also one that starts later.
     """
     spark = counts.sparkSession
-    frequent = (
-        counts.where((F.col("n") > 1) & (F.octet_length("word") <= LONGEST_ORDINARY_WORD))
-        .orderBy(F.desc("n"), "word")
-        .limit(size)
-    )
-    words = frequent.select("word").toArrow()["word"].combine_chunks()
+    words = _most_frequent(counts, size).toArrow()["word"].combine_chunks()
     content = compile_lexicon(zip(words.to_pylist(), vocabulary.merge(words).to_pylist()))
     folder = Folder(spark, new_scratch_folder(spark, outlive_scope=True))
     name = f"{uuid.uuid4().hex}.lexicon"
@@ -120,6 +115,18 @@ def decode(
     return with_computed(rows, [F.col(ids_column)], "decoded string", compute)
 
 
+def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The top words. A histogram first finds the count that they need, so that few are sorted."""
+    short = F.octet_length("word") <= LONGEST_ORDINARY_WORD
+    repeated = materialize(counts.where((F.col("n") > 1) & short))
+    level = F.floor(F.log2("n") * 8)
+    least, reached = 0, 0
+    for least, words in sorted(repeated.groupBy(level).count().collect(), reverse=True):
+        if (reached := reached + words) >= size:
+            break
+    return repeated.where(level >= least).orderBy(F.desc("n"), "word").limit(size).select("word")
+
+
 def _encode(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> pa.ListArray:
     text_chunks = pc.ascii_split_whitespace(texts)
     chunks = text_chunks.values.dictionary_encode()

@@ -154,7 +154,10 @@ def _features(text: bytes, classes: np.ndarray) -> list[float]:
 
 
 def _sample(rows: DataFrame, size: int) -> np.ndarray:
-    chosen = rows.select("features").orderBy(F.xxhash64("features")).limit(size)
+    """The `size` rows with the least hashes. All but about twice as many are dropped unsorted."""
+    lot = F.xxhash64("features") / 2.0**64 + 0.5
+    likely = rows.select("features").where(lot <= 2 * size / rows.count())
+    chosen = likely.orderBy(lot, "features").limit(size)
     return _matrix(chosen.toArrow()["features"].combine_chunks())
 
 
