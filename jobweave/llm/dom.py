@@ -41,6 +41,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _TELLING = re.compile(r"\b(?:class|id|role|hidden|style)\b", re.IGNORECASE)
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as "has-sidebar" describes the layout around an element, not the element.
+_LAYOUT_HINT = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{32,};?")
 
 
@@ -52,7 +54,6 @@ class Node:
     parent: "Node | None" = None
     words: tuple[str, ...] = ()
     is_furniture: bool = False
-    is_declared_main: bool = False
     has_headline: bool = False
     children: list["Node"] = field(default_factory=list)
     blocks: list[tuple[int, str]] = field(default_factory=list)
@@ -163,7 +164,7 @@ class _Builder:
             is_furniture = marked or not (in_article or {"article", "entry", "post"} & set(words))
         else:
             is_furniture = marked or tag in _FURNITURE
-        node = Node(tag, parent, words, is_furniture, tag in ("article", "main"))
+        node = Node(tag, parent, words, is_furniture)
         parent.children.append(node)
         self.nodes.append(node)
         return node
@@ -173,5 +174,6 @@ def _described(attributes: str) -> tuple[tuple[str, ...], bool]:
     """The words of an element's class, id and role, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = _LAYOUT_HINT.sub("", names)
     hidden = "hidden" in values or bool(_HIDING.search(values.get("style", "")))
     return tuple(word.lower() for word in _NAME_WORD.findall(names)), hidden

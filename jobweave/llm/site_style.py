@@ -11,12 +11,13 @@ or comment therefore has no importance whatever its entropy.
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from jobweave.llm.blocks import map_blocks, with_computed
 from jobweave.llm.dom import Node, parse
@@ -31,6 +32,8 @@ MAX_BROADCAST_NODES = 200_000
 _ATTENUATION = 0.9
 # Entropy that every node is credited with, so that few pages are weak evidence of a template.
 _PRIOR_NATS = 0.5
+# Text under a headline is taken for the article before a rival of up to this many times its length.
+_HEADLINE_FACTOR = 4
 _UNSEEN = (1.0, 1.0)
 _HOST = re.compile(r"\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)", re.IGNORECASE)
 
@@ -53,33 +56,30 @@ def extract_main_text(
     `pages` is read twice. It is shuffled only if the trees exceed `max_broadcast_nodes`.
     """
     html, url = text_of(html_column), text_of(url_column)
-    page_key = F.xxhash64(html, url)
-    outlines = materialize(_outlines(pages.select(html.alias("html"), url.alias("url"), page_key)))
+    outlines = materialize(_outlines(pages, html, url))
     tree = materialize(_style_tree(outlines))
 
+    # Until it is computed, the column `text` carries the nodes that come with a page.
     if tree.count() <= max_broadcast_nodes:
         shared = _by_path(tree.toArrow().to_pylist())
-        own_nodes = F.lit(None).cast(f"array<{tree.schema.simpleString()}>")
-        rows = pages
+        rows = pages.withColumn("text", F.lit(None).cast(ArrayType(tree.schema)))
     else:
         shared = {}
         paths = outlines.select("page", F.explode("nodes.path").alias("path"))
-        by_page = lookup(paths, tree, "path", "inner").groupBy("page")
-        by_page = materialize(by_page.agg(F.collect_set(F.struct(*tree.columns)).alias("nodes")))
-        own_nodes = by_page["nodes"]
-        rows = pages.withColumn("text", page_key)
-        rows = rows.join(by_page, rows["text"] == by_page["page"], "left")
-        rows = rows.withColumn("text", own_nodes).drop(by_page["page"], own_nodes)
-        own_nodes = F.col("text")
+        own = lookup(paths, tree, "path", "inner").groupBy("page")
+        own = materialize(own.agg(F.collect_set(F.struct(*tree.columns)).alias("nodes")))
+        keyed = pages.select(F.xxhash64(html, url).alias("page"), F.struct("*").alias("row"))
+        row = F.col("row").withField("text", F.col("nodes"))
+        rows = lookup(keyed, own, "page").select(row.alias("row")).select("row.*")
 
     def extract(htmls: pa.Array, urls: pa.Array, nodes: pa.Array):
         texts = []
-        for source, address, own in zip(htmls.to_pylist(), urls.to_pylist(), nodes.to_pylist()):
-            page = _Page(source, address)
-            texts.append(page.main_text(_by_path(own) if own else shared, min_importance))
+        for source, address, given in zip(htmls.to_pylist(), urls.to_pylist(), nodes.to_pylist()):
+            importances = _by_path(given) if given else shared
+            texts.append(_Page(source, address).main_text(importances, min_importance))
         return [texts]
 
-    return with_computed(rows, [html, url, own_nodes], "text string", extract)
+    return with_computed(rows, [html, url, F.col("text")], "text string", extract)
 
 
 def site_style_tree(
@@ -89,11 +89,10 @@ def site_style_tree(
 
     Nodes that only one page has are left out; both their values are 1.
     """
-    html, url = text_of(html_column).alias("html"), text_of(url_column).alias("url")
-    return _style_tree(_outlines(pages.select(html, url, F.lit(0).cast("long"))))
+    return _style_tree(_outlines(pages, text_of(html_column), text_of(url_column)))
 
 
-def _outlines(pages: DataFrame) -> DataFrame:
+def _outlines(pages: DataFrame, html: Column, url: Column) -> DataFrame:
     """Per page, a digest of what it says, and hashes of each node's place, layout and text."""
 
     def outline(htmls: pa.Array, urls: pa.Array, keys: pa.Array):
@@ -101,7 +100,8 @@ def _outlines(pages: DataFrame) -> DataFrame:
         yield keys, [_hash(repr(page)) for page in nodes], nodes
 
     schema = "page long, digest long, nodes array<struct<path: long, layout: long, text: long>>"
-    return map_blocks(pages, schema, outline)
+    keyed = pages.select(html, url, F.xxhash64(html, url)).toDF("html", "url", "page")
+    return map_blocks(keyed, schema, outline)
 
 
 def _style_tree(outlines: DataFrame) -> DataFrame:
@@ -129,12 +129,24 @@ def _hash(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(errors="replace"), seed) >> 1
 
 
+def _bulk(node: Node) -> int:
+    return node.chars * (_HEADLINE_FACTOR if node.has_headline and len(node.blocks) > 1 else 1)
+
+
 def _lineage(node: Node | None) -> Iterator[Node]:
     while node:
         yield node
         node = node.parent
 
 
+def _with_ancestors(nodes: list[Node], is_chosen: Callable[[Node], bool]) -> set[Node]:
+    found = set()
+    for node in reversed(nodes):
+        if node in found or is_chosen(node):
+            found |= {node, node.parent or node}
+    return found
+
+
 class _Page:
     """The nodes of a page that are no furniture, each with its path in the host's tree."""
 
@@ -162,10 +174,10 @@ class _Page:
         own, composite = self._importances(tree)
         declared = self._declared_article()
         candidates = self._branch(declared or self._nodes[0])
-        core = max(candidates, key=lambda node: (own[node] >= threshold, node.chars * own[node]))
+        core = max(candidates, key=lambda node: (own[node] >= threshold, _bulk(node) * own[node]))
         if not declared and own[core] < threshold:
             return ""
-        top = declared or self._article_around(core, [n for n in candidates if own[n] >= threshold])
+        top = declared or self._article_around(core, {n for n in candidates if own[n] >= threshold})
 
         trunk, blocks, waiting = set(_lineage(core)), [], [top]
         while waiting:
@@ -178,27 +190,16 @@ class _Page:
     @staticmethod
     def _drop_furniture(nodes: list[Node]) -> None:
         """Unlink marked branches, but for wrappers such as a form around the whole article."""
-        sizes, holding_main, holding_title = Counter(), set(), set()
+        sizes = Counter()
         for node in reversed(nodes):
             sizes[node] += node.chars
             sizes[node.parent] += sizes[node]
-            if node.tag == "main" or node in holding_main:
-                holding_main |= {node, node.parent}
-            if node.has_headline or node in holding_title:
-                holding_title |= {node, node.parent}
-        has_article = any(node.is_declared_main for node in nodes)
-        around_article = set()
-        for node in reversed(nodes):
-            if node in around_article or (node.is_declared_main and node in holding_title):
-                around_article |= {node, node.parent}
-
-        def is_wrapper(node: Node) -> bool:
-            if has_article:
-                return node in holding_main or node in around_article
-            return node in holding_title and 2 * sizes[node] > sizes[nodes[0]]
-
+        titled = _with_ancestors(nodes, lambda node: node.has_headline)
+        wrappers = _with_ancestors(
+            nodes, lambda node: node.tag == "main" or (node.tag == "article" and node in titled)
+        ) or {node for node in titled if 2 * sizes[node] > sizes[nodes[0]]}
         for node in nodes:
-            node.children = [c for c in node.children if not c.is_furniture or is_wrapper(c)]
+            node.children = [c for c in node.children if not c.is_furniture or c in wrappers]
 
     def _place_children(self, node: Node) -> None:
         styles = [child.style for child in node.children]
@@ -241,22 +242,21 @@ class _Page:
                 return best
         return None
 
-    def _article_around(self, core: Node, important: list[Node]) -> Node:
+    def _article_around(self, core: Node, important: set[Node]) -> Node:
         """The smallest branch with the core, its headline, and the sections that resemble it."""
-        trunk = set(_lineage(core))
-        first_block = core.blocks[0][0]
-        titles = [n for n in important if n.has_headline and n.blocks[0][0] <= first_block]
-        if titles:
-            return next(node for node in _lineage(titles[-1]) if node in trunk)
-        holding = set(important)
-        for node in reversed(self._nodes):
-            if node in holding:
-                holding.add(node.parent)
-        top = core
-        while top.parent and (
-            top.parent in important
-            or sum(c.style == top.style and c in holding for c in top.parent.children) > 1
-        ):
+        trunk, start = set(_lineage(core)), core.blocks[0]
+        titles = [node for node in important if node.has_headline and node.blocks[0] <= start]
+        title = max(titles, key=lambda node: node.blocks[0], default=None)
+        top = next(node for node in _lineage(title or core) if node in trunk)
+        holding = _with_ancestors(self._nodes, important.__contains__)
+
+        def continues(node: Node) -> bool:
+            alike = sum(c.style == node.style and c in holding for c in node.parent.children) > 1
+            if title:
+                return alike and node.style not in ("div", "td")
+            return alike or node.parent in important
+
+        while top.parent and continues(top):
             top = top.parent
         return top
 
