@@ -20,8 +20,8 @@ from jobweave.operators.ranking import top_per_group
 TREES = 128
 TARGET_RECALL = 0.98
 PROBES = 128
-SHARD_SIZE = 8192
-BLOCK_SIZE = 8192
+SHARD_SIZE = 16_384
+BLOCK_SIZE = 16_384
 
 # From a shard's unit vectors, those of the queries and the depth to find: each query's candidates.
 _Search = Callable[[np.ndarray, np.ndarray, int], Iterable[np.ndarray]]
@@ -109,7 +109,7 @@ def _nearest(
     asking = dealt(queries, "block", blocks, "shard", shards).withColumn("asks", F.lit(True))
     cells = indexed.unionByName(asking).withColumn("width", F.size("vector"))
     # A cell is small but takes long, so cells must not be merged into fewer tasks for their size.
-    tasks = max(min(2 * shards * blocks, _shuffle_partitions(cells)), 1)
+    tasks = min(2 * shards * blocks, _shuffle_partitions(cells))
     found = (
         cells.repartition(tasks, "shard", "block", "width")
         .groupBy("shard", "block", "width")

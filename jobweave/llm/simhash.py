@@ -79,9 +79,10 @@ def drop_near_duplicates(
     """Keep of each component one row, that of its least id. Rows with a null id go."""
     groups = near_duplicate_groups(docs, id_column, text_column, shingle_words, max_distance)
     firsts = groups.where(F.col(id_column) == F.col("component_id")).select(id_column)
-    kept = docs.join(firsts, id_column, "semi").select(F.col(id_column), F.struct("*"))
-    # The join has brought the rows of an id together, so choosing among them shuffles nothing.
-    return kept.toDF("id", "row").groupBy("id").agg(F.min("row").alias("row")).select("row.*")
+    rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
+    # The join and the choice among repeated rows share one shuffle.
+    kept = rows.join(firsts.toDF("id"), "id", "semi").groupBy("id")
+    return kept.agg(F.min_by("row", F.xxhash64(F.col("row")[text_column])).alias("row")).select("row.*")
 
 
 def fingerprint_groups(
