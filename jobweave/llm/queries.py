@@ -4,6 +4,8 @@ Long outputs such as token ids are reported as SHA-256 digests, so that two runs
 be compared row by row.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,32 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_WORDS_SQL = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH texts AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+places AS (
+    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place
+                                           ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)),
+windows AS (
+    SELECT item_id::VARCHAR AS item, words[start:start + 9] AS phrase
+    FROM (SELECT item_id, words, unnest(generate_series(1, greatest(len(words) - 9, 1))) AS start
+          FROM (SELECT item_id, {_WORDS_SQL} AS words FROM benchmark) WHERE len(words) > 0)),
+hits AS (
+    SELECT doc_id, item, unnest(range(place, place + size)) AS hit
+    FROM (SELECT doc_id, place, size, ahead[:size] AS phrase
+          FROM places, (SELECT DISTINCT len(phrase) AS size FROM windows) WHERE len(ahead) >= size)
+    JOIN windows USING (phrase))
+SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words"""
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in benchmark passages, and from which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
