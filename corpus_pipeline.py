@@ -4,12 +4,15 @@ Each stage takes the documents that the one before it kept. All but the last ret
 same columns, so a stage can be left out or rerun from a stored table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobweave.llm import bpe, decontamination, language, secret_scan, simhash
 from jobweave.llm.tables import read_corpus_table, read_for_all_cores
-from jobweave.scratch import materialize
+from jobweave.scratch import new_scratch_folder, scratch_scope
+from jobweave.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +55,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`, writing each result to the shared folder."""
-    docs = read_for_all_cores(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _result_of(STAGES, spark, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline over a data folder, and write the token ids to a new folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the result, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.input).write.parquet(options.output)
+
+
+def _result_of(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last stage's table. What it was made from is removed once it is written."""
+    if not stages:
+        return read_for_all_cores(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
+    folder = new_scratch_folder(spark)
+    with scratch_scope():
+        result = stage(spark, _result_of(earlier, spark, sf_dir), sf_dir)
+        result.write.mode("append").parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -65,3 +86,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _kept(wrapped: DataFrame) -> DataFrame:
     return wrapped.select("document.*")
+
+
+if __name__ == "__main__":
+    main()
