@@ -8,10 +8,16 @@ measures the terms to choose between them:
 * Otherwise each term is filed under its rarest n-gram, the distinct texts are cut into n-grams,
   and only the pairs that meet in an equi-join on the n-gram are tested.
 
+A term whose row is too long to broadcast takes the second way alone.
+
 Containment is literal and case-sensitive; callers fold both sides as they need. Empty text is
 contained in any text, and null matches nothing.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,6 +39,18 @@ _MAX_BROADCAST_CHARACTERS = 2_000_000
 # A term is cut into n-grams of the greatest of these widths that fits into it.
 _GRAM_WIDTHS = (0, 1, 2, 4, 8, 16, 32)
 
+_may_measure: ContextVar[bool] = ContextVar("containment_may_measure", default=True)
+
+
+@contextmanager
+def unmeasured_plans() -> Iterator[None]:
+    """Inside the block, plans start no Spark job and join on n-grams, for views that may go unused."""
+    token = _may_measure.set(False)
+    try:
+        yield
+    finally:
+        _may_measure.reset(token)
+
 
 def with_contained_terms(
     rows: DataFrame, text: Column, terms: DataFrame, into: str, *, row_id: str | None = None
@@ -44,12 +62,14 @@ def with_contained_terms(
     `rows` as `row_id`; the n-gram plan then ships that id with each n-gram, not the text.
     """
     terms = terms.where(F.col("term").isNotNull())
-    few_terms = _fetch_if_small(terms)
-    if few_terms is None:
-        found = _join_on_grams(rows, text, terms, into, row_id)
-    else:
-        found = rows.withColumn(into, _scan(text, terms, few_terms))
-    return found.withColumn(into, F.coalesce(into, F.array()))
+    fetched = _fetch_if_small(terms) if _may_measure.get() else None
+    if fetched is None or 0 < fetched.null_count == len(fetched):
+        return _join_on_grams(rows, text, terms, into, row_id)
+    scanned = F.coalesce(_scan(text, terms, fetched.drop_null()), F.array())
+    if not fetched.null_count:
+        return rows.withColumn(into, scanned)
+    joined = _join_on_grams(rows, text, terms.where(~_is_short(terms)), "_long_terms", row_id)
+    return joined.withColumn(into, F.concat(scanned, "_long_terms")).drop("_long_terms")
 
 
 def containment_join(left: DataFrame, text: Column, right: DataFrame, term: Column) -> DataFrame:
@@ -80,16 +100,17 @@ def pattern_join(left: DataFrame, text: Column, right: DataFrame, pattern: Colum
 
 
 def _fetch_if_small(terms: DataFrame) -> pa.StructArray | None:
-    """All term rows if they are within the broadcast limits, else None. The fetch is bounded."""
+    """The term rows, long ones as null, or None beyond the broadcast limits. The fetch is bounded."""
     setting = terms.sparkSession.conf.get(MAX_BROADCAST_TERMS_SETTING, str(_MAX_BROADCAST_TERMS))
     max_terms = int(setting)
-    row = F.struct("*")
-    row_or_null = F.when(F.octet_length(F.to_json(row)) <= _MAX_BYTES_PER_TERM_ROW, row)
+    row_or_null = F.when(_is_short(terms), F.struct("*").cast(terms.schema.toNullable()))
     fetched = terms.select(row_or_null).limit(max_terms + 1).toArrow().column(0).combine_chunks()
-    if len(fetched) > max_terms or fetched.null_count:
-        return None
-    characters = sum(map(len, fetched.field("term").to_pylist()))
-    return fetched if characters <= _MAX_BROADCAST_CHARACTERS else None
+    characters = sum(map(len, fetched.drop_null().field("term").to_pylist()))
+    return fetched if len(fetched) <= max_terms and characters <= _MAX_BROADCAST_CHARACTERS else None
+
+
+def _is_short(terms: DataFrame) -> Column:
+    return F.octet_length(F.to_json(F.struct(*terms.columns))) <= _MAX_BYTES_PER_TERM_ROW
 
 
 def _scan(text: Column, terms: DataFrame, term_rows: pa.StructArray) -> Column:
@@ -122,13 +143,17 @@ def _scan(text: Column, terms: DataFrame, term_rows: pa.StructArray) -> Column:
 def _join_on_grams(
     rows: DataFrame, text: Column, terms: DataFrame, into: str, row_id: str | None
 ) -> DataFrame:
-    index = materialize(_by_rarest_gram(terms))
-    widths = [row[0] for row in index.select(F.length("_gram")).distinct().collect()]
+    index, shortest_by_width = _by_rarest_gram(terms), {width: width for width in _GRAM_WIDTHS}
+    if _may_measure.get():
+        index = materialize(index)
+        lengths = index.groupBy(F.length("_gram")).agg(F.min(F.length("_term_row.term")))
+        shortest_by_width = dict(lengths.collect()) or {0: 0}
     key = row_id or "_text"
     keyed = rows.withColumn("_text", text)
-    texts = keyed.select(row_id, "_text") if row_id else keyed.select("_text").distinct()
+    texts = keyed.where(F.length("_text") >= min(shortest_by_width.values()))
+    texts = texts.select(row_id, "_text") if row_id else texts.select("_text").distinct()
 
-    grams = F.concat(*(_grams("_text", width) for width in sorted(widths) or [0]))
+    grams = F.concat(*(_grams("_text", width) for width in sorted(shortest_by_width)))
     candidates = texts.select(key, F.explode(grams).alias("_gram")).join(index, "_gram")
     if row_id:
         candidates = candidates.join(texts, row_id)
@@ -138,7 +163,7 @@ def _join_on_grams(
         .groupBy(key)
         .agg(F.collect_list("_term_row").alias(into))
     )
-    return lookup(keyed, found, key).drop("_text")
+    return lookup(keyed, found, key).drop("_text").withColumn(into, F.coalesce(into, F.array()))
 
 
 def _by_rarest_gram(terms: DataFrame) -> DataFrame:

@@ -86,6 +86,16 @@ def test_a_term_too_long_to_broadcast_is_matched_whole(spark):
     assert "ArrowEvalPython" not in physical_plan(found)
 
 
+def test_a_long_term_leaves_the_others_to_the_automaton(spark):
+    rows = spark.createDataFrame([(1, "ab" * 3000), (2, "cab"), (3, None)], "i long, text string")
+    terms = spark.createDataFrame([("ab" * 2500,), ("ab",)], "term string").groupBy("term").count()
+
+    found = with_contained_terms(rows, F.col("text"), terms, "found").select("i", F.size("found"))
+
+    assert bag(found) == bag([(1, 2), (2, 1), (3, 0)])
+    assert "ArrowEvalPython" in physical_plan(found)
+
+
 @pytest.mark.parametrize("query", [offers.offer_transport_access, offers.offer_living_cost])
 def test_offers_meet_few_towns_without_a_shuffle_or_unused_columns(spark, small_dir, query):
     plan = physical_plan(query(spark, small_dir))
