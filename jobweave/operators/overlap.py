@@ -6,7 +6,9 @@ among the first items that have the very subset of terms which the two share. So
 are found once per wanted subset, and a search only reads the lists of its own subsets.
 
 A search with many terms has too many subsets. Only its commonest terms, its *head*, are served
-that way. The items that have one of its other, rarer terms are found by a join on those.
+that way, which tells how many hits an item needs at least. An item with that many must have
+several of the search's rarest terms together, so only the items with such a combination are
+looked at. The more items there are, the higher the bar and the rarer the combinations.
 """
 
 from pyspark.sql import DataFrame
@@ -18,6 +20,9 @@ from jobweave.operators.joins import lookup
 from jobweave.operators.ranking import top_per_group
 from jobweave.scratch import materialize
 
+# A search is looked up under at most so many combinations, or else under single terms.
+_MAX_COMBINATIONS = 1024
+
 
 def best_overlaps(
     searches: DataFrame, items: DataFrame, count: int, head_size: int = 8
@@ -37,32 +42,69 @@ def best_overlaps(
     if longest <= head_size:
         found = _by_subsets(searches.withColumn("head", F.col("search")), items, count, longest)
     else:
-        split = materialize(_with_head_and_tail(searches, items, head_size))
-        found = _by_subsets(split, items, count, head_size).union(_by_tails(split, items, count))
+        split = materialize(_with_head(searches, items, head_size))
+        by_head = materialize(_best(_by_subsets(split, items, count, head_size), count))
+        longer = split.where(F.size("search") > head_size)
+        found = by_head.drop("rank").union(_by_rare_terms(longer, by_head, items, count))
+    return _best(found, count)
+
+
+def _best(found: DataFrame, count: int) -> DataFrame:
     hits = found.groupBy("search", "item").agg(F.max("hits").alias("hits"))
     return top_per_group(hits, ["search"], [F.desc("hits"), "item"], count)
 
 
-def _with_head_and_tail(searches: DataFrame, items: DataFrame, head_size: int) -> DataFrame:
+def _with_head(searches: DataFrame, items: DataFrame, head_size: int) -> DataFrame:
+    """Add `rarest_first`, the search's terms by how few items have them, and its `head`."""
     frequencies = items.select(F.explode("terms").alias("term")).groupBy("term").count()
     # A digest stands for the long array wherever a search is spread over many rows.
     named = searches.withColumn("digest", fingerprint("search"))
     terms = lookup(named.select("digest", F.explode("search").alias("term")), frequencies, "term")
-    commonest = top_per_group(terms, ["digest"], [F.desc("count"), "term"], head_size)
-    heads = commonest.groupBy("digest").agg(F.sort_array(F.collect_list("term")).alias("head"))
-    return named.join(heads, "digest").withColumn("tail", F.array_except("search", "head"))
-
-
-def _by_tails(searches: DataFrame, items: DataFrame, count: int) -> DataFrame:
-    """For each search, the best of the items that have a term of its tail."""
-    held = items.withColumn("term", F.explode("terms"))
-    pairs = held.join(searches.withColumn("term", F.explode("tail")), "term")
-    head_hits = F.size(F.array_intersect("head", "terms"))
-    hits = pairs.groupBy("digest", "item").agg(
-        (F.count("*").cast("int") + F.max(head_hits)).alias("hits")
+    in_order = F.sort_array(F.collect_list(F.struct("count", "term")))["term"]
+    ordered = named.join(terms.groupBy("digest").agg(in_order.alias("rarest_first")), "digest")
+    return ordered.withColumn("head", F.sort_array(F.slice(F.reverse("rarest_first"), 1, head_size)))
+
+
+def _by_rare_terms(
+    searches: DataFrame, by_head: DataFrame, items: DataFrame, count: int
+) -> DataFrame:
+    """For each search, the best of the items that have a term beyond its head."""
+    bars = by_head.where(F.col("rank") == count).select("search", F.col("hits").alias("bar"))
+    combinations = materialize(_combinations(searches.join(bars, "search", "left").fillna({"bar": 1})))
+    depth = combinations.agg(F.max(F.size("subset"))).first()[0]
+    prefixes = combinations.selectExpr("subset", "explode(sequence(1, size(subset))) AS length")
+    wanted = prefixes.groupBy(F.slice("subset", 1, F.col("length")).alias("subset")).agg(
+        F.max(F.col("length") < F.size("subset")).alias("can_grow")
+    )
+    whole_items = items.withColumn("item", F.struct("item", "terms"))
+    holders = _wanted_subsets(whole_items, materialize(wanted), depth)
+
+    pairs = lookup(holders, combinations, "subset", "inner").select("digest", "item").distinct()
+    hits = lookup(pairs, searches.select("digest", "search"), "digest").select(
+        "search", "item.item", F.size(F.array_intersect("search", "item.terms")).alias("hits")
+    )
+    return top_per_group(hits, ["search"], [F.desc("hits"), "item"], count).drop("rank")
+
+
+def _combinations(searches: DataFrame) -> DataFrame:
+    """Subsets of which an item has one, if it has `bar` terms and not all of them in the head.
+
+    Such an item lacks at most `spare` terms, so it has k of the `spare` + k rarest for any k up
+    to `bar`. The largest k is taken whose number of choices is within the limit.
+    """
+    choices = "aggregate(sequence(1, k), 1D, (ways, n) -> ways * (spare + n) / n)"
+    places = """aggregate(
+        filter(sequence(1, k), n -> n > 1),
+        transform(sequence(1, least(spare + 1, size(search) - size(head))), first -> array(first)),
+        (begun, n) -> flatten(transform(begun, chosen -> transform(
+            sequence(element_at(chosen, -1) + 1, spare + n), next -> concat(chosen, array(next))))))"""
+    widest = f"greatest(size(filter(sequence(1, bar), k -> {choices} <= {_MAX_COMBINATIONS})), 1)"
+    return (
+        searches.withColumn("spare", F.size("search") - F.col("bar"))
+        .withColumn("k", F.expr(widest))
+        .selectExpr("digest", "rarest_first", f"explode({places}) AS places")
+        .selectExpr("digest", "sort_array(transform(places, n -> rarest_first[n - 1])) AS subset")
     )
-    best = top_per_group(hits, ["digest"], [F.desc("hits"), "item"], count)
-    return best.join(searches, "digest").select("search", "item", "hits")
 
 
 def _by_subsets(searches: DataFrame, items: DataFrame, count: int, depth: int) -> DataFrame:

@@ -1,13 +1,17 @@
-"""The first rows of each group."""
+"""The first rows of each group, and the place of each row in a sorted table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobweave.operators.joins import lookup
+from jobweave.scratch import materialize
+
 # The default of spark.sql.optimizer.windowGroupLimitThreshold.
-_LARGEST_EARLY_LIMIT = 1000
-_SALTS = 4096
+LARGEST_EARLY_LIMIT = 1000
+# A monotonically increasing id has the number of its partition above so many bits.
+_ROW_BITS = 33
 
 
 def top_per_group(
@@ -16,13 +20,15 @@ def top_per_group(
     """The first `count` rows of each group, with their `rank` from 1.
 
     Spark applies a rank filter before the shuffle as well, so a hot group sends at most `count`
-    rows per input partition. It does not for large counts; groups are then thinned out in salted
-    parts first. Give a total order, or retried tasks may pick other rows.
+    rows per input partition. It does not for large counts, which go through `with_rank`. Give a
+    total order, or retried tasks may pick other rows.
     """
-    if count > _LARGEST_EARLY_LIMIT:
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))
-        rows = _ranked(rows, [*keys, salt], order, count)
-    return _ranked(rows, keys, order, count).withColumn("rank", F.col("rank").cast("long"))
+    if count > LARGEST_EARLY_LIMIT:
+        ranked = with_rank(rows, keys, order)
+    else:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        ranked = rows.withColumn("rank", place)
+    return ranked.where(F.col("rank") <= count).withColumn("rank", F.col("rank").cast("long"))
 
 
 def first_per_group(
@@ -32,8 +38,21 @@ def first_per_group(
     return top_per_group(rows, keys, order, 1).drop("rank")
 
 
-def _ranked(
-    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int
-) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", place).where(F.col("rank") <= count)
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's `rank` from 1 in its group, or without `keys` in the whole table.
+
+    The table is sorted by ranges and stored, so a group of any size is spread over many tasks.
+    A row's place is that in its partition plus the sizes of the partitions before it.
+    """
+    placed = rows.orderBy(*keys, *order).withColumn("rank", F.monotonically_increasing_id())
+    placed = materialize(placed).withColumn("_part", F.shiftright("rank", _ROW_BITS))
+    parts = placed.groupBy("_part").agg(F.count("*").alias("size"), F.max("rank").alias("last"))
+    # This window has one row for each partition.
+    shift = F.sum("size").over(Window.orderBy("_part")) - F.col("last")
+    shifts = parts.select("_part", shift.alias("_shift"))
+    ranked = placed.join(shifts, "_part").withColumn("rank", F.col("rank") + F.col("_shift"))
+    if keys:
+        ranked = lookup(
+            ranked, ranked.groupBy(*keys).agg(F.min("rank").alias("_first")), keys, nulls_match=True
+        ).withColumn("rank", F.col("rank") - F.col("_first") + 1)
+    return ranked.drop("_part", "_shift", "_first")

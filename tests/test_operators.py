@@ -10,7 +10,7 @@ from jobweave.operators.frames import row_counts, spread
 from jobweave.operators.graphs import connected_components, follow_chains, hop_counts
 from jobweave.operators.joins import lookup
 from jobweave.operators.overlap import best_overlaps
-from jobweave.operators.ranking import top_per_group
+from jobweave.operators.ranking import top_per_group, with_rank
 from jobweave.operators.running import after, before, with_running
 from tests.tables import bag, physical_plan
 
@@ -126,6 +126,35 @@ def test_hop_counts_take_short_cuts_and_skip_the_unreachable(spark):
     assert dict(hops.collect()) == {99: 0} | {n: n if n < 5 else n - 2 for n in range(15)}
 
 
+def test_a_hot_group_is_ranked_over_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(4000).selectExpr("id", "if(id < 3000, NULL, id % 2) AS key")
+
+    ranked = with_rank(rows, ["key"], [F.desc("id")])
+
+    assert len(ranked.inputFiles()) == 8
+    for number, key, rank in ranked.collect():
+        assert rank == (3000 - number if key is None else (4001 - number) // 2)
+
+
+def test_searches_of_many_common_terms_stay_exact(spark):
+    rng, terms = random.Random(12), [f"t{n:02}" for n in range(18)]
+    searches = {tuple(sorted(rng.sample(terms, rng.choice((12, 12, 16))))) for _ in range(25)}
+    items = [(n, sorted(rng.sample(terms, rng.randint(1, 8)))) for n in range(600)]
+
+    found = best_overlaps(
+        spark.createDataFrame([(list(search),) for search in searches], "search array<string>"),
+        spark.createDataFrame(items, "item long, terms array<string>"),
+        count=5,
+    )
+
+    assert {(tuple(row.search), row.rank): (-row.hits, row.item) for row in found.collect()} == {
+        (search, rank): best
+        for search in searches
+        for rank, best in enumerate(sorted((-len({*search} & {*has}), n) for n, has in items)[:5], 1)
+    }
+
+
 @pytest.mark.parametrize("head_size", [1, 3, 8])
 def test_best_overlaps_equal_comparing_all_pairs(spark, head_size):
     rng = random.Random(11)
