@@ -19,7 +19,7 @@ from jobweave.functions.text import padded, plain_form
 from jobweave.learning.holdout import Learned
 from jobweave.operators.containment import with_contained_terms
 from jobweave.operators.joins import lookup
-from jobweave.operators.ranking import top_per_group
+from jobweave.operators.ranking import top_per_group, with_rank
 from jobweave.scratch import materialize
 from jobweave.session import run_concurrently
 
@@ -29,6 +29,8 @@ _SEGMENT_KINDS = ((), ("trade",), ("town",), ("trade", "town"), ("company",))
 _SEARCH_WEIGHT = 2
 # Applications imagined for every offer, so that new ones can be recommended too.
 _PRIOR_APPLICATIONS = 0.5
+# Up to this depth, a chart is merged in one task from the best rows of each partition.
+_SHALLOW_CHART = 128
 
 
 def recommend_from_applications(seekers: DataFrame, offers: DataFrame, count: int = 10) -> Learned:
@@ -76,8 +78,7 @@ def _candidates(
         (F.count("id") + count).alias("depth"),
     )
     interests = materialize(interests)
-    deepest = interests.agg(F.max("depth")).first()[0] or count
-    charts = top_per_group(members, ["segment"], [F.desc("appeal"), "id"], deepest)
+    charts = _charts(members, interests)
 
     places = interests.withColumn("rank", F.expr("explode(sequence(1, depth))"))
     listed = lookup(places, charts, ["segment", "rank"], "inner")
@@ -88,6 +89,22 @@ def _candidates(
     return scored.join(applications, ["seeker_id", "id"], "anti")
 
 
+def _charts(members: DataFrame, interests: DataFrame) -> DataFrame:
+    """The offers of each segment by appeal, as deep as any seeker reads that segment.
+
+    A busy seeker deepens only their own segments, which are ranked over many tasks.
+    """
+    order = [F.desc("appeal"), "id"]
+    deepest = interests.agg(F.max("depth")).first()[0] or 1
+    if deepest <= _SHALLOW_CHART:
+        return top_per_group(members, ["segment"], order, deepest)
+    depths = interests.groupBy("segment").agg(F.max("depth").alias("deepest"))
+    members = lookup(members, materialize(depths.where(F.col("deepest") > _SHALLOW_CHART)), "segment")
+    shallow = top_per_group(members.where("deepest IS NULL"), ["segment"], order, _SHALLOW_CHART)
+    deep = with_rank(members.where("deepest IS NOT NULL"), ["segment"], order)
+    return shallow.unionByName(deep.where("rank <= deepest")).drop("deepest")
+
+
 def _kind_weights(applied: DataFrame) -> DataFrame:
     """Per kind of segment, its smoothed mean share in explaining a left-out application."""
     chances = applied.withColumn("chance", F.expr("(interest - 1) * (appeal - 1) / (total - 1)"))

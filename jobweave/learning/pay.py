@@ -23,12 +23,15 @@ from jobweave.session import run_concurrently
 _WORDED_COLUMNS = ("intitule", "secteur", "experience_exige", "type_contrat")
 _HASHED_FEATURES = 1024
 _RIDGE = 1e-4
-# Labels further than this many interquartile ranges from the quartiles are taken for slips.
-_FENCE = 3
 
 
-def estimate_pay(offers: DataFrame, living_costs: DataFrame) -> Learned:
-    """Rows (`id`, `estimated_pay`), in euros a year, for the offers without a stated pay."""
+def estimate_pay(offers: DataFrame, living_costs: DataFrame, fence: float | None = 3.0) -> Learned:
+    """Rows (`id`, `estimated_pay`), in euros a year, for the offers without a stated pay.
+
+    A stated pay more than `fence` interquartile ranges beyond the quartiles, on a log scale, is
+    taken for a slip and not learnt from, and estimates stay within those bounds. With no `fence`,
+    or if the quartiles are equal, all stated pays count and their range bounds the estimates.
+    """
     described = with_living_cost(offers, living_costs).select(
         "id",
         F.log(yearly_pay()).alias("label"),
@@ -37,7 +40,7 @@ def estimate_pay(offers: DataFrame, living_costs: DataFrame) -> Learned:
     )
     described = materialize(described)
     labelled, held_out = described.where("label IS NOT NULL"), is_held_out("id")
-    fits = [partial(_fit, labelled), partial(_fit, labelled.where(~held_out))]
+    fits = [partial(_fit, examples, fence) for examples in (labelled, labelled.where(~held_out))]
     predict, predict_unseen = run_concurrently(offers.sparkSession, fits)
 
     predictions = predict(described.where("label IS NULL")).select("id", "estimated_pay")
@@ -50,14 +53,16 @@ def estimate_pay(offers: DataFrame, living_costs: DataFrame) -> Learned:
     return Learned(predictions, report)
 
 
-def _fit(examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _fit(examples: DataFrame, fence: float | None) -> Callable[[DataFrame], DataFrame]:
     """A function that adds `estimated_pay` to described offers; null without any example."""
-    quartiles = examples.agg(F.percentile_approx("label", [0.25, 0.75])).first()[0]
-    first, third = quartiles or (None, None)
-    if first == third:
-        return lambda rows: rows.withColumn("estimated_pay", F.exp(F.lit(first).cast("double")))
+    quartiles = F.percentile_approx("label", [0.25, 0.75])
+    low, high, quartiles = examples.agg(F.min("label"), F.max("label"), quartiles).first()
+    if low == high:
+        return lambda rows: rows.withColumn("estimated_pay", F.exp(F.lit(low).cast("double")))
 
-    low, high = first - _FENCE * (third - first), third + _FENCE * (third - first)
+    first, third = quartiles
+    if fence is not None and first < third:
+        low, high = first - fence * (third - first), third + fence * (third - first)
     plausible = examples.where(F.col("label").between(low, high))
     # Each task yields a matrix of 4 MB; a deep tree adds them up on the executors.
     regression = LinearRegression(solver="normal", regParam=_RIDGE, aggregationDepth=4)

@@ -2,89 +2,124 @@
 
 Both are reduced to word stems, which evens out case, accents, plurals and word order. The offers
 then supply the meaning: a category word that offers use mostly within one sector, as
-'plaidoirie' in 'Droit des affaires', also stands for that sector's stems.
+'plaidoirie' in 'Droit des affaires', also stands for that sector's stems. A stem weighs the less,
+the more sector names have it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.functions.text import plain_form, words_of
+from jobweave.learning.holdout import Learned, is_held_out
 from jobweave.learning.sectors import word_sectors
 from jobweave.operators.joins import lookup
 from jobweave.operators.overlap import best_overlaps
+from jobweave.operators.ranking import top_per_group
 from jobweave.scratch import materialize
 
-# French function words of three letters or more; shorter words are always dropped.
-_FUNCTION_WORDS = ("aux", "avec", "dans", "des", "les", "par", "pour", "sans", "sur", "une")
+# French function words, without accents.
+_FUNCTION_WORDS = "a au aux avec d dans de des du en et l la le les ou par pour sans sur un une"
 # French endings, without accents, that vary among the words of one family.
-_ENDINGS = ("e", "el", "elle", "ement", "eur", "euse", "ier", "iere", "ique")
+_ENDINGS = "e el elle ement eur euse ier iere ique"
 
 # A word stands for a sector if more than this share of its offers lie in it.
 _MIN_PURITY = 0.6
-# A stem in more than this share of all sector names, and in more than ten, tells none apart.
-_MAX_SECTOR_SHARE = 0.25
 
 
-def align_sectors(offers: DataFrame, events: DataFrame, count: int = 3) -> DataFrame:
+def align_sectors(offers: DataFrame, events: DataFrame, count: int = 3) -> Learned:
     """For each lower-cased sector, the `count` closest event categories, if any is related.
 
-    Categories rank by shared stems, then by having few others, then by their number of events.
-    `similarity` is the cosine of the two sets of stems.
+    `similarity` is the geometric mean of two shares: of the sector's weight that the category
+    has, and of the category's stems that the sector has. Ties go to the category with more events.
+    Candidates are the best matches for the sector's rarest stem, its two rarest, and so on.
+
+    The report takes the words of held-out offers that are not in their sector's name. It tells for
+    how many of them a meaning was learnt, and how often that is the offer's true sector.
     """
-    sectors = materialize(_named_by(offers, "secteur", "n_offres"))
+    sectors = materialize(_weighted(materialize(_named_by(offers, "secteur", "n_offres"))))
     categories = materialize(_named_by(events, "categorie", "n_events"))
-
-    sector_stems = sectors.select("secteur", "n_offres", F.explode("stems").alias("word"))
-    too_many = max(10, _MAX_SECTOR_SHARE * sectors.count())
-    vague = sector_stems.groupBy("word").count().where(F.col("count") > too_many)
-    telling = lookup(sector_stems, vague, "word", "anti").groupBy("secteur", "n_offres")
-    searches = materialize(telling.agg(_sorted_words().alias("search")))
+    uses = materialize(_stem_uses(offers))
 
     own = categories.select("categorie", "n_events", F.explode("stems").alias("word"))
-    own = lookup(own, vague, "word", "anti")
-    meanings = _meanings(offers, own.select("word").distinct(), searches)
-    with_implied = F.array_prepend(F.coalesce("search", F.array()), F.col("word"))
+    meanings = lookup(_meanings(uses, "in_all"), sectors, "secteur").select("word", "stems")
+    with_implied = F.array_prepend(F.coalesce("stems.word", F.array()), F.col("word"))
     expanded = lookup(own, meanings, "word").withColumn("word", F.explode(with_implied))
-    items = expanded.groupBy("categorie", "n_events").agg(_sorted_words().alias("terms"))
-    item = F.expr("struct(size(terms) AS n_stems, -n_events AS busiest_first, categorie, n_events)")
+    terms = F.sort_array(F.collect_set("word")).alias("terms")
+    items = expanded.groupBy("categorie", "n_events").agg(terms)
+    item = F.expr("struct(size(terms) AS n_stems, -n_events AS busiest_first, categorie, terms)")
 
+    rarest = "explode(transform(stems, (stem, n) -> sort_array(slice(stems.word, 1, n + 1))))"
+    searches = sectors.withColumn("search", F.expr(rarest))
     best = best_overlaps(searches, items.withColumn("item", item), count)
-    return lookup(searches, best, "search", "inner").selectExpr(
+    shared = F.filter("stems", lambda stem: F.array_contains("item.terms", stem["word"]))
+    shares = _total_weight(shared) / _total_weight("stems") * F.size(shared) / F.col("item.n_stems")
+    scored = lookup(searches, best, "search", "inner").select(
         "secteur",
-        "rank",
         "item.categorie",
-        "hits / sqrt(size(search) * item.n_stems) AS similarity",
+        F.sqrt(shares).alias("similarity"),
         "n_offres",
-        "item.n_events",
+        (-F.col("item.busiest_first")).alias("n_events"),
     )
+    order = [F.desc("similarity"), F.desc("n_events"), "categorie"]
+    ranked = top_per_group(scored.distinct(), ["secteur"], order, count)
+    return Learned(ranked.select("secteur", "rank", *scored.columns[1:]), _report(uses))
+
+
+def _weighted(sectors: DataFrame) -> DataFrame:
+    """Replace `stems` by structs of `weight` and `word`, the heaviest first."""
+    stems = sectors.select("secteur", "n_offres", F.explode("stems").alias("word"))
+    weight = F.log1p(sectors.count() / F.count("*")).alias("weight")
+    weighted = lookup(stems, stems.groupBy("word").agg(weight), "word").groupBy("secteur", "n_offres")
+    return weighted.agg(F.sort_array(F.collect_list(F.struct("weight", "word")), False).alias("stems"))
 
 
-def _meanings(offers: DataFrame, words: DataFrame, searches: DataFrame) -> DataFrame:
-    """Those of `words` that stand for a sector, each with that sector's stems as `search`."""
+def _total_weight(stems: Column | str) -> Column:
+    return F.aggregate(stems, F.lit(0.0), lambda total, stem: total + stem["weight"])
+
+
+def _stem_uses(offers: DataFrame) -> DataFrame:
+    """How often the offers of each sector (`label`) use a stem: all, and those not held out."""
     spellings = F.array_distinct(words_of(F.concat_ws(" ", "intitule", "description")))
     used = offers.where("secteur <> ''").select(
-        F.lower("secteur").alias("label"), F.explode(spellings).alias("spelling")
+        "id", F.lower("secteur").alias("label"), F.explode(spellings).alias("spelling")
     )
     # Counting first leaves far fewer words to stem.
-    counted = used.groupBy("label", "spelling").count()
+    counted = used.groupBy("label", "spelling").agg(
+        F.count("*").alias("in_all"), F.count_if(~is_held_out("id")).alias("in_trial")
+    )
     stemmed = counted.withColumn("word", F.explode(_stems(F.col("spelling"))))
-    uses = lookup(stemmed, words, "word", "semi").groupBy("word", "label")
-    sectors = word_sectors(uses.agg(F.sum("count").alias("count")), "count")
-    typical = sectors.where(F.col("purity") > _MIN_PURITY)
-    named = typical.withColumnRenamed("sector", "secteur")
-    return lookup(named, searches, "secteur", "inner").select("word", "search")
+    return stemmed.groupBy("word", "label").agg(
+        F.sum("in_all").alias("in_all"), F.sum("in_trial").alias("in_trial")
+    )
+
+
+def _meanings(uses: DataFrame, count: str) -> DataFrame:
+    """The stems (`word`) that stand for a `secteur`."""
+    typical = word_sectors(uses, count).where(F.col("purity") > _MIN_PURITY)
+    return typical.select("word", F.col("sector").alias("secteur"))
+
+
+def _report(uses: DataFrame) -> DataFrame:
+    hidden = uses.withColumn("n", F.col("in_all") - F.col("in_trial")).where(F.col("n") > 0)
+    unnamed = hidden.where(~F.array_contains(_stems(F.col("label")), F.col("word")))
+    judged = lookup(unnamed, _meanings(uses, "in_trial"), "word")
+    understood = F.sum(F.when(F.col("secteur").isNotNull(), F.col("n")))
+    right = F.sum(F.when(F.col("secteur") == F.col("label"), F.col("n")).otherwise(0))
+    return judged.agg(
+        F.sum("n").alias("n_held_out"),
+        understood.alias("n_understood"),
+        (right / understood).alias("accuracy"),
+    )
 
 
 def _named_by(rows: DataFrame, column: str, count_name: str) -> DataFrame:
+    """Each name with its count and `stems`. A name without any is its own stem."""
     names = rows.where(F.col(column) != "").groupBy(F.lower(column).alias(column))
-    return names.agg(F.count("*").alias(count_name)).withColumn("stems", _stems(F.col(column)))
+    stems = F.coalesce(F.nullif(_stems(F.col(column)), F.array()), F.array(column))
+    return names.agg(F.count("*").alias(count_name)).withColumn("stems", stems)
 
 
 def _stems(text: Column) -> Column:
-    skipped, endings = "|".join(_FUNCTION_WORDS), "|".join(_ENDINGS)
-    word = rf"\b(?!(?:{skipped})\b)(\w{{3,}}?)(?:{endings})?[sx]?\b"
+    skipped, endings = _FUNCTION_WORDS.replace(" ", "|"), _ENDINGS.replace(" ", "|")
+    word = rf"\b(?!(?:{skipped})\b)(\w{{3,}}?|\w+)(?:{endings})?[sx]?\b"
     return F.array_distinct(F.regexp_extract_all(plain_form(text), F.lit(word), 1))
-
-
-def _sorted_words() -> Column:
-    return F.sort_array(F.collect_set("word"))

@@ -1,4 +1,4 @@
-"""Learnt results. They have no SQL; the three predictors report their quality on held-out data."""
+"""Learnt results. They have no SQL; each reports its quality on held-out data."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +33,8 @@ def learned_offer_recommendations(spark: SparkSession, data_dir: str) -> DataFra
 
 def align_sectors_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sector, the three event categories that are closest in meaning."""
-    return align_sectors(_offers(spark, data_dir), read_table(spark, data_dir, "networking"))
+    learned = align_sectors(_offers(spark, data_dir), read_table(spark, data_dir, "networking"))
+    return publish_learned(Store.temporary(spark), "sector_categories", learned)
 
 
 def _offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,7 +160,7 @@ def test_sectors_align_by_stems_and_by_the_words_of_their_offers(spark):
 
     aligned = align_sectors(frame(spark, "offres", offers), frame(spark, "networking", events))
 
-    rows = aligned.collect()
+    rows = aligned.predictions.collect()
     assert bag([row[:3] for row in rows]) == bag(
         [
             ("droit des affaires", 1, "concours de plaidoiries"),
@@ -183,3 +183,49 @@ def test_niche_sectors_stay_within_their_trade(spark, medium_dir):
     alignable = {name for name in sectors if trade(name) in set(map(trade, categories))}
     right = {row.secteur for row in best if trade(row.secteur) == trade(row.categorie)}
     assert len(right) >= 0.95 * len(alignable) > len(sectors & categories)
+
+
+def test_short_and_common_words_still_align(spark):
+    sectors = ["RH", "IT", "Vente", "販売", *(f"Vente – rayon{n}x" for n in range(30))]
+    offers = [offer(str(n), secteur=name) for n, name in enumerate(sectors)]
+    categories = ["Forum RH", "it", "Ventes", "販売", "Rayon7x"]
+    events = [{"id": str(n), "categorie": name} for n, name in enumerate(categories)]
+
+    aligned = align_sectors(frame(spark, "offres", offers), frame(spark, "networking", events))
+
+    best = dict(aligned.predictions.where("rank = 1").select("secteur", "categorie").collect())
+    assert len(best) == len(sectors)
+    wanted = {"rh": "forum rh", "it": "it", "vente": "ventes", "販売": "販売"}
+    assert best.items() >= (wanted | {"vente – rayon7x": "rayon7x"}).items()
+
+
+def test_learnt_meanings_hold_for_hidden_offers(spark, medium_dir):
+    tables = (read_table(spark, medium_dir, name) for name in ("offres", "networking"))
+    report = align_sectors(*tables).report.first()
+    assert report.n_understood > 100 and report.accuracy > 0.6
+
+
+def test_pay_is_still_fitted_when_the_quartiles_are_equal(spark):
+    def paid(prefix, count, title, pay):
+        return [offer(f"{prefix}{n}", intitule=title, salaire_libelle=pay) for n in range(count)]
+
+    offers = paid("a", 90, "Cariste", "20000 € par an") + paid("b", 10, "Pilote", "80000 € par an")
+    offers += [offer("low", intitule="Cariste"), offer("high", intitule="Pilote")]
+
+    learned = estimate_pay(frame(spark, "offres", offers), frame(spark, "living_costs", []))
+
+    assert dict(learned.predictions.collect()) == pytest.approx({"low": 2e4, "high": 8e4}, rel=0.02)
+
+
+def test_a_very_busy_seeker_gets_exact_charts_without_one_large_task(spark, monkeypatch):
+    offers = [offer(f"{n:05}", secteur=f"métier{n % 3}x") for n in range(6000)]
+    seekers = [{"seeker_id": 0, "candidatures": [one["id"] for one in offers[:5000]]}]
+    seekers += [{"seeker_id": n, "candidatures": [f"{5990 + n:05}"]} for n in range(1, 6)]
+    inputs = frame(spark, "seekers", seekers), frame(spark, "offres", offers)
+
+    spread_out = bag(recommend_from_applications(*inputs).predictions.drop("score"))
+    monkeypatch.setattr("jobweave.learning.applications._SHALLOW_CHART", 10**6)
+    monkeypatch.setattr("jobweave.operators.ranking.LARGEST_EARLY_LIMIT", 10**6)
+
+    assert spread_out.total() == 60
+    assert spread_out == bag(recommend_from_applications(*inputs).predictions.drop("score"))
