@@ -10,14 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from jobweave.jobs import load, refresh, upkeep
+from jobweave.jobs import catalog, load, merge, refresh, upkeep
 from jobweave.operators.frames import row_counts
 from jobweave.plans.mediator import Request, mediate
 from jobweave.plans.views import VIEWS
 from jobweave.queries import all_queries
 from jobweave.schemas import INTEGRATED_TABLES
 from jobweave.session import build_session
-from jobweave.sources.delivery import Delivery
+from jobweave.sources.delivery import Delivery, Layout
 from jobweave.sources.tables import read_table, stream_table, table_reader
 from jobweave.store import Store
 from jobweave.streaming import monitors, tables, views
@@ -27,7 +27,6 @@ from jobweave.streaming.sink import drain
 _PLAIN_STREAMS = {
     "load-events": (tables.load_events, "event_files"),
     "apply-changes": (tables.apply_changes, "offre_changes"),
-    "maintain-companies": (tables.maintain_companies, "offre_changes"),
     "count-log-entries": (monitors.count_log_entries, "trigger_log"),
     "count-hourly-changes": (monitors.count_hourly_changes, "offre_changes"),
     "announce-companies": (monitors.announce_companies, "offres"),
@@ -51,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load the delivered files, replacing the tables and the views."""
-    delivery, store = Delivery(spark, options.input, options.loose), _store(spark, options)
+    delivery, store = _delivery(spark, options), _store(spark, options)
     if options.only:
         load.load_tables(delivery, store, options.only, options.on_duplicate)
     else:
@@ -60,15 +59,27 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 
 def _upsert(spark: SparkSession, options: Namespace) -> None:
-    """Merge the delivered offers into the stored ones."""
+    """Merge the delivered offers into the stored ones, log them and maintain the companies."""
     store = _store(spark, options)
-    load.upsert_offers(Delivery(spark, options.input, options.loose), store)
-    store.read(load.MERGE_REPORT).groupBy("status").count().show()
+    merge.upsert_offers(_delivery(spark, options), store)
+    store.read(merge.MERGE_REPORT).groupBy("status").count().show()
+
+
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge a delivery of all four sources into the tables, and rebuild the views."""
+    delivery, store = _delivery(spark, options), _store(spark, options)
+    print(merge.merge_delivery_and_refresh(delivery, store, options.run_date))
+
+
+def _publish_jobs(spark: SparkSession, options: Namespace) -> None:
+    """Publish the catalog with one record per real job; the input holds the living costs."""
+    costs = read_table(spark, options.input, "living_costs")
+    catalog.publish_job_catalog(_store(spark, options), costs).groupBy("disputed").count().show()
 
 
 def _direct(spark: SparkSession, options: Namespace) -> None:
     """Show offers with recent events straight from the delivered files."""
-    load.query_sources_directly(Delivery(spark, options.input, options.loose), options.run_date)
+    load.query_sources_directly(_delivery(spark, options), options.run_date)
 
 
 def _apply_changes(spark: SparkSession, options: Namespace) -> None:
@@ -151,6 +162,10 @@ def _stream_writer(spark: SparkSession, options: Namespace) -> DataStreamWriter:
     return views.append_view_rows(follow("offres"), store, name, f"live_{name}", run_date)
 
 
+def _delivery(spark: SparkSession, options: Namespace) -> Delivery:
+    return Delivery(spark, options.input, options.layout)
+
+
 def _store(spark: SparkSession, options: Namespace) -> Store:
     return Store(spark, options.store, options.seed)
 
@@ -172,7 +187,10 @@ def _request(text: str) -> Request:
 def _parser() -> ArgumentParser:
     source, loose, store, dated, output = (ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("--input", required=True, help="data folder to read")
-    loose.add_argument("--loose", action="store_true", help="the input holds JSON and CSV files")
+    layouts = loose.add_mutually_exclusive_group()
+    layout = partial(layouts.add_argument, action="store_const", dest="layout", default=Layout.TABLES)
+    layout("--loose", const=Layout.FILES, help="the input holds JSON and CSV files")
+    layout("--lines", const=Layout.LINES, help="the same, of any size, with a record on each line")
     store.add_argument("--store", required=True, help="root of the store")
     store.add_argument("--seed", help="data folder with the tables that a new store starts from")
     dated.add_argument(
@@ -195,6 +213,8 @@ def _parser() -> ArgumentParser:
         "--on-duplicate", choices=list(map(str, load.OnDuplicate)), default=load.OnDuplicate.REPORT
     )
     command("upsert", _upsert, source, loose, store)
+    command("merge", _merge, source, loose, store, dated)
+    command("publish-jobs", _publish_jobs, source, store)
     command("direct", _direct, source, loose, dated)
     command("apply-changes", _apply_changes, source, store, dated)
     command("refresh", _refresh, store, dated).add_argument("--only", nargs="+", choices=VIEWS)

@@ -1,8 +1,21 @@
 """Small-file access on any file system that Spark can reach (HDFS, object stores, local)."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    path: str
+    size: int
+    changed_millis: int
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
 class Folder:
     """A folder whose entries are addressed by relative names."""
 
@@ -25,6 +38,14 @@ class Folder:
         """Bytes in all files at or below this location."""
         return self.file_system.getContentSummary(self._new_path(self.location)).getLength()
 
+    def files(self) -> Iterator[File]:
+        """The files in this folder, hidden ones too. Its location may also be a file or a glob."""
+        for match in self.file_system.globStatus(self._new_path(self.location)) or []:
+            for entry in self.file_system.listStatus(match.getPath()):
+                if entry.isFile():
+                    path = entry.getPath().toString()
+                    yield File(path, entry.getLen(), entry.getModificationTime())
+
     def names(self, pattern: str) -> list[str]:
         """Last path parts of the entries that match a glob pattern, in sorted order."""
         return [entry.getPath().getName() for entry in self._matching(pattern)]

@@ -1,32 +1,41 @@
-"""Jobs that keep the company table in step with the offers."""
+"""Jobs that keep the company table in step with the offers.
+
+The table is *in step* once it has the column `n_offres`: one row for each company of the offers.
+From then on a change writes only the rows that it affects. A job that breaks this leaves the
+column out, and the next upkeep counts anew.
+
+A late rename belongs in the middle of a chain, so sites are derived from a baseline and all
+renames seen since. A load, a delivery or a prune starts a new baseline. The renames seen until
+then are *settled*: every job still knows them, and none applies them again.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobweave.jobs.refresh import expire_views
 from jobweave.plans import companies as plans
 from jobweave.plans.reach import merged_summaries, reach_estimates, reach_summaries
 from jobweave.scratch import materialize
-from jobweave.store import Store, Update
+from jobweave.store import Snapshot, Store, Update
 
-# A late rename belongs in the middle of a chain. So the company table is always derived anew,
-# from the table as it stood before the feed and from all renames seen since.
 BASELINE = "entreprise_baseline"
 RENAMES = "entreprise_renames"
+SETTLED_RENAMES = "entreprise_settled_renames"
+# The site, or null, of every name that the renames since the baseline mention.
+MOVED_SITES = "entreprise_moved_sites"
 
 REACH_SUMMARIES = "company_reach_summaries"
 
 
-def replace_companies(update: Update, rows: DataFrame) -> None:
-    """Replace the company table, and have later upkeep start out from it."""
-    update.replace("entreprise", rows)
-    update.forget(BASELINE, RENAMES)
-
-
 def insert_missing_companies(feed: DataFrame, store: Store) -> DataFrame:
     """Append the unlisted companies of inserted offers; returns the added rows."""
     with store.update() as update:
-        added = materialize(plans.missing_companies(update.read("entreprise"), feed))
-        update.append("entreprise", added)
+        listed = update.read("entreprise").select("nom", "url")
+        added = materialize(plans.missing_companies(listed, feed))
+        if not is_in_step(update):
+            update.append("entreprise", added)
+        elif not added.isEmpty():
+            update.replace("entreprise", listed.union(added))
     return added
 
 
@@ -40,34 +49,24 @@ def prune_companies(store: Store, cautious: bool = False) -> DataFrame:
         flagged = materialize(
             plans.with_prune_flags(update.read("entreprise"), update.read("offres"))
         )
-        replace_companies(update, flagged.where(~goes).select("nom", "url"))
+        if not flagged.where(goes).isEmpty():
+            update.replace("entreprise", flagged.where(~goes).select("nom", "url"))
+            settle_renames(update)
     return flagged.where(goes).drop("unused")
 
 
 def rename_companies(feed: DataFrame, store: Store) -> DataFrame:
-    """Carry the feed's renames into the company table; returns each row with both names."""
+    """Carry the renames that no job has seen into the table; returns each row with both names."""
     with store.update() as update:
-        renamed = materialize(
-            plans.renamed_companies(update.read("entreprise"), plans.company_renames(feed))
-        )
-        replace_companies(update, renamed.drop("old_nom"))
+        renames = _unseen_renames(update, feed)
+        renamed = materialize(plans.renamed_companies(update.read("entreprise"), renames))
+        if not renames.isEmpty():
+            _record(update, renames)
+            update.replace("entreprise", renamed.drop("old_nom"))
+            expire_views(update)
     return renamed
 
 
-def record_renames(update: Update, feed: DataFrame) -> DataFrame:
-    """Add the feed's renames to those seen before; returns the company rows after all of them.
-
-    Renames may come in any order and more than once, within one call or across calls.
-    """
-    if not update.has(BASELINE):
-        update.copy("entreprise", BASELINE)
-    renames = plans.company_renames(feed)
-    if update.has(RENAMES):
-        renames = renames.union(update.read(RENAMES)).distinct()
-    update.replace(RENAMES, renames)
-    return plans.renamed_companies(update.read(BASELINE), update.read(RENAMES))
-
-
 def add_reach_summaries(offers: DataFrame, store: Store, load_id: str) -> DataFrame:
     """Merge a load's offers into the company summaries; returns the estimates for all loads.
 
@@ -82,3 +81,90 @@ def add_reach_summaries(offers: DataFrame, store: Store, load_id: str) -> DataFr
             update.replace(REACH_SUMMARIES, summaries)
             update.marks[mark] = update.version + 1
     return reach_estimates(update.read(REACH_SUMMARIES))
+
+
+def is_in_step(tables: Snapshot) -> bool:
+    return tables.has("entreprise") and "n_offres" in tables.read("entreprise").columns
+
+
+def settle_renames(update: Update) -> None:
+    """Have later upkeep start out from the company table as the update leaves it."""
+    if update.has(RENAMES):
+        update.append(SETTLED_RENAMES, update.read(RENAMES).select("change_id"))
+    update.forget(BASELINE, RENAMES, MOVED_SITES)
+
+
+def follow_renames(update: Update, feed: DataFrame) -> bool:
+    """Record the feed's new renames and move the sites; tells whether there was any to follow.
+
+    Renames may come in any order and more than once, within one call or across calls.
+    """
+    _keep_baseline(update)
+    renames = _unseen_renames(update, feed)
+    if not renames.isEmpty():
+        _record(update, renames)
+    if update.has(MOVED_SITES) or not update.has(RENAMES):
+        return False
+    update.replace(MOVED_SITES, plans.moved_sites(update.read(BASELINE), update.read(RENAMES)))
+    return True
+
+
+def follow_feed(update: Update, moves: DataFrame, renamed: bool) -> DataFrame | None:
+    """Bring the table in step after `follow_renames`. Returns what `write_companies` does."""
+    sites = update.read(BASELINE)
+    moved = update.read(MOVED_SITES) if update.has(MOVED_SITES) else sites.limit(0)
+    sites = plans.overridden_sites(sites, moved)
+    return write_companies(update, moves, sites, moved if renamed else moved.limit(0))
+
+
+def follow_delivery(update: Update, moves: DataFrame, delivered: DataFrame) -> None:
+    """Bring the table in step after merging a delivery, whose own sites win.
+
+    `moves` also has an `action`, and a `change_id` that gives the order within the delivery.
+    """
+    listed = update.read("entreprise")
+    renames = materialize(plans.company_renames(moves))
+    moved = listed.limit(0) if renames.isEmpty() else plans.moved_sites(listed, renames)
+    moved = materialize(plans.overridden_sites(moved, delivered.where("url IS NOT NULL")))
+    was_in_step = is_in_step(update)
+    written = write_companies(update, moves, plans.overridden_sites(listed, moved), moved)
+    if not was_in_step or not written.isEmpty():
+        settle_renames(update)
+
+
+def write_companies(
+    update: Update, moves: DataFrame, sites: DataFrame, resited: DataFrame
+) -> DataFrame | None:
+    """Match the table to the update's offers, given the offers' `old_row` and `new_row` in `moves`.
+
+    `sites` holds all sites, and `resited` the names whose site may have changed. Returns the rows
+    that were written, with their `stored_url`, or None if the whole table was.
+    """
+    if not is_in_step(update):
+        update.replace("entreprise", plans.hiring_companies(sites, update.read("offres")))
+        expire_views(update)
+        return None
+    patch = materialize(plans.company_patch(update.read("entreprise"), moves, sites, resited))
+    if not patch.isEmpty():
+        update.merge("entreprise", patch, ["nom"])
+        expire_views(update)
+    return patch
+
+
+def _unseen_renames(update: Update, feed: DataFrame) -> DataFrame:
+    renames = materialize(plans.company_renames(feed), update.spark)
+    for seen in (update.read(name) for name in (RENAMES, SETTLED_RENAMES) if update.has(name)):
+        again = seen.select("change_id").join(renames, "change_id", "semi")
+        renames = materialize(renames.join(again, "change_id", "anti"))
+    return renames
+
+
+def _record(update: Update, renames: DataFrame) -> None:
+    _keep_baseline(update)
+    update.append(RENAMES, renames)
+    update.forget(MOVED_SITES)
+
+
+def _keep_baseline(update: Update) -> None:
+    if not update.has(BASELINE):
+        update.copy("entreprise", BASELINE)

@@ -1,4 +1,4 @@
-"""Loading delivered files into a store, in full or as a merge, and querying them in place."""
+"""Loading delivered files into a store, in full, and querying them in place."""
 
 from collections.abc import Collection
 from datetime import date
@@ -8,22 +8,30 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobweave.jobs.companies import replace_companies
-from jobweave.jobs.refresh import define_views, name_views, register_views, write_views
+from jobweave.jobs.companies import is_in_step, settle_renames
+from jobweave.jobs.refresh import (
+    define_views,
+    expire_views,
+    name_views,
+    register_views,
+    write_views,
+)
+from jobweave.operators.containment import unmeasured_plans
 from jobweave.operators.frames import union_all
+from jobweave.operators.joins import lookup
 from jobweave.plans import loading
-from jobweave.plans.changes import snapshot_differences, with_merge_status
+from jobweave.plans.changes import snapshot_differences
+from jobweave.plans.companies import hiring_companies
 from jobweave.plans.loading import EVENTS, OFFERS, STATIONS, Target
 from jobweave.schemas import INTEGRATED_TABLES
 from jobweave.scratch import materialize, scratch_scope
 from jobweave.session import run_concurrently
-from jobweave.sources.delivery import Delivery, source_records
+from jobweave.sources.delivery import Delivery
 from jobweave.store import Store, Update
 
-MERGE_REPORT = "offres_merge_report"
 CAPTURED_CHANGES = "offres_captured_changes"
 
-_RECORDS = {OFFERS: Delivery.offers, EVENTS: Delivery.events, STATIONS: Delivery.stations}
+RECORDS = {OFFERS: Delivery.offers, EVENTS: Delivery.events, STATIONS: Delivery.stations}
 
 
 class OnDuplicate(StrEnum):
@@ -44,7 +52,8 @@ def integrate_sources(
 ) -> dict[str, DataFrame]:
     """The full load: replace the four tables and the eight views in one commit.
 
-    The change log is left as it is. Returns the published views.
+    The change log is left as it is, and so is the record of applied changes: running an earlier
+    feed again alters nothing. Returns the published views.
     """
     with store.update() as update:
         _write_tables(update, delivery, INTEGRATED_TABLES, OnDuplicate(on_duplicate))
@@ -66,18 +75,18 @@ def quarantine_delivery(delivery: Delivery, store: Store) -> DataFrame:
     """Write what a load would refuse, without loading anything; returns the quarantine."""
 
     def write(target: Target) -> None:
-        records = materialize(_RECORDS[target](delivery))
+        records = materialize(RECORDS[target](delivery))
         update.replace(quarantine_table(target), loading.refused_records(records, target))
 
     with scratch_scope(), store.update() as update:
-        run_concurrently(store.spark, (partial(write, target) for target in _RECORDS))
-    return union_all(update.read(quarantine_table(target)) for target in _RECORDS)
+        run_concurrently(store.spark, (partial(write, target) for target in RECORDS))
+    return union_all(update.read(quarantine_table(target)) for target in RECORDS)
 
 
 def find_duplicate_keys(delivery: Delivery) -> DataFrame:
     """The repeated keys of all three keyed tables, to be looked at before a load."""
     return union_all(
-        loading.duplicate_keys(records(delivery), target) for target, records in _RECORDS.items()
+        loading.duplicate_keys(records(delivery), target) for target, records in RECORDS.items()
     )
 
 
@@ -87,25 +96,10 @@ def report_deliveries(delivery: Delivery) -> DataFrame:
 
     def report(source: str) -> DataFrame:
         files = delivery.files(source)
-        days = loading.daily_deliveries(files, source_records(source, files), targets[source])
+        days = loading.daily_deliveries(files, delivery.records(source, files), targets[source])
         return days.select(F.lit(source).alias("source"), "*")
 
-    return union_all(map(report, targets))
-
-
-def upsert_offers(delivery: Delivery, store: Store) -> None:
-    """Merge delivered offers into the stored ones, and report each delivered id's `status`.
-
-    The other tables and the published views stay as they are.
-    """
-    with scratch_scope(), store.update() as update:
-        delivered = materialize(loading.loaded_rows(delivery.offers(), OFFERS))
-        compared = with_merge_status(delivered, update.read("offres"))
-        writes = [
-            partial(update.merge, "offres", delivered, ["id"], rewrite=True),
-            partial(update.replace, MERGE_REPORT, compared.select("id", "status")),
-        ]
-        run_concurrently(store.spark, writes)
+    return loading.with_silent_days(materialize(union_all(map(report, targets))), list(targets))
 
 
 def capture_offer_changes(delivery: Delivery, store: Store) -> DataFrame:
@@ -119,14 +113,16 @@ def capture_offer_changes(delivery: Delivery, store: Store) -> DataFrame:
 def expose_sources(delivery: Delivery, run_date: date) -> dict[str, DataFrame]:
     """Name the four tables and eight views in the session, straight over the delivered files.
 
-    Nothing is loaded: every query parses the files anew. Returns the views.
+    Nothing is loaded, and no view is computed before it is asked for: every query parses the files
+    anew. Returns the views.
     """
-    records = {target: read(delivery) for target, read in _RECORDS.items()}
+    records = {target: read(delivery) for target, read in RECORDS.items()}
     tables = {target.name: loading.loaded_rows(records[target], target) for target in records}
     tables["entreprise"] = loading.loaded_companies(records[OFFERS])
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-    return name_views(define_views(delivery.spark, tables.get, run_date))
+    with unmeasured_plans():
+        return name_views(define_views(delivery.spark, tables.get, run_date))
 
 
 def query_sources_directly(delivery: Delivery, run_date: date) -> DataFrame:
@@ -147,7 +143,7 @@ def duplicates_table(target: Target) -> str:
 
 
 def origins_table(target: Target) -> str:
-    """The table in which a streaming load notes where each of a target's rows came from."""
+    """The table of where each of a target's rows came from, against which late files are ranked."""
     return f"{target.name}_origins"
 
 
@@ -155,34 +151,44 @@ def _write_tables(
     update: Update, delivery: Delivery, names: Collection[str], on_duplicate: OnDuplicate
 ) -> None:
     def write_companies(offer_records: DataFrame) -> None:
-        replace_companies(update, loading.loaded_companies(offer_records))
+        update.replace("entreprise", loading.loaded_companies(offer_records))
 
     def write_keyed_table(target: Target) -> None:
         # Parsing is the dearest step, and several outputs need its result.
-        records = materialize(_RECORDS[target](delivery))
-        update.forget(origins_table(target), duplicates_table(target))
+        records = materialize(RECORDS[target](delivery))
+        update.forget(duplicates_table(target))
         outputs = _keyed_outputs(records, target, on_duplicate)
         writes = [partial(update.replace, name, rows) for name, rows in outputs.items()]
         if target is OFFERS and "entreprise" in names:
             writes.append(partial(write_companies, records))
         run_concurrently(update.spark, writes)
 
-    loads = [partial(write_keyed_table, target) for target in _RECORDS if target.name in names]
+    loads = [partial(write_keyed_table, target) for target in RECORDS if target.name in names]
     if "entreprise" in names and OFFERS.name not in names:
         loads.append(partial(write_companies, delivery.offers()))
     with scratch_scope():
         run_concurrently(update.spark, loads)
+    if OFFERS.name in names and is_in_step(update):
+        listed, offers = update.read("entreprise"), update.read(OFFERS.name)
+        update.replace("entreprise", hiring_companies(listed, offers))
+    if {OFFERS.name, "entreprise"} & set(names):
+        settle_renames(update)
+    expire_views(update)
 
 
 def _keyed_outputs(
     records: DataFrame, target: Target, on_duplicate: OnDuplicate
 ) -> dict[str, DataFrame]:
-    """A keyed table with its quarantine and, as the policy says, its report of repeated keys."""
+    """A keyed table with its origins, its quarantine and, by the policy, its repeated keys."""
+    keys = materialize(loading.key_origins(records, target))
+    repeated = materialize(keys.where("n_records > 1"))
     outputs = {
-        target.name: loading.loaded_rows(records, target),
-        quarantine_table(target): loading.refused_records(records, target),
+        target.name: loading.kept_records(records, target, repeated).select(*target.columns),
+        origins_table(target): keys.drop("n_records"),
+        quarantine_table(target): loading.refused_records(records, target, repeated),
     }
-    duplicates = loading.duplicate_keys(records, target)
+    contested = lookup(records, repeated.select(target.key), target.key, "semi")
+    duplicates = loading.duplicate_keys(contested, target)
     if on_duplicate is OnDuplicate.FAIL and (example := duplicates.first()):
         raise DuplicateKeyError(
             f"{example.n_records} records for {target.name} have the key {example.key_value!r}"

@@ -1,6 +1,6 @@
 """Publishing the views: stored copies in the store, and names in the Spark session."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from functools import cache, partial
 from typing import NamedTuple
@@ -8,13 +8,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobweave.plans.change_log import OFFER_TABLE
+from jobweave.jobs import log
+from jobweave.operators.joins import lookup
 from jobweave.plans.views import VIEWS, view_named
-from jobweave.schemas import TABLE_SCHEMAS
+from jobweave.schemas import DELETED
+from jobweave.scratch import materialize
 from jobweave.session import run_concurrently
-from jobweave.store import Store, Update
+from jobweave.store import Snapshot, Store, Update
 
-CONSUMED_ENTRIES = "trigger_log_consumed"
+# The run date of the stored views, for as long as they reflect the tables.
+_CURRENT_VIEWS = "views/run_date"
 
 
 class Check(NamedTuple):
@@ -35,38 +38,35 @@ def refresh_views(
     return register_views(store)
 
 
-def publish_missing_views(store: Store, run_date: date) -> None:
-    """Build the views of which the store has no copy yet, as when no change has ever come."""
-    published = store.snapshot()
-    if missing := [name for name in VIEWS if not published.has(name)]:
-        refresh_views(store, run_date, missing)
+def refresh_stale_views(store: Store, run_date: date) -> None:
+    """Rebuild the views if they are missing, for another date, or older than a table."""
+    if not views_are_current(store.snapshot(), run_date):
+        refresh_views(store, run_date)
 
 
 def check_and_refresh(store: Store, run_date: date) -> Check:
     """Rebuild the views if the log holds offer changes that no rebuild has consumed yet.
 
-    The new views and the consumed ids are committed together. Ids are recorded one by one,
-    because a high-water mark would pass over an entry that reaches the log late.
+    The new views and the consumed ids are committed together. A check that finds the log as the
+    last job left it starts no Spark job.
     """
     with store.update() as update:
-        log = change_log(update)
-        if update.has(CONSUMED_ENTRIES):
-            log = log.join(update.read(CONSUMED_ENTRIES), "id", "anti")
-        is_pending = F.col("table_name") == OFFER_TABLE
-        pending, last_id, others = log.agg(
-            F.count_if(is_pending), F.max(F.when(is_pending, F.col("id"))), F.count_if(~is_pending)
-        ).first()
-        if pending:
-            write_views(update, run_date)
-            update.append(CONSUMED_ENTRIES, log.where(is_pending).select("id"))
+        pending = log.pending_entries(update)
+        if pending.count:
+            steps = [partial(write_views, update, run_date), partial(log.consume, update, pending.ids)]
+            run_concurrently(store.spark, steps)
+        others = log.totals(update).other_entries
     register_views(store)
-    return Check(pending, last_id, len(VIEWS) if pending else 0, others)
+    return Check(pending.count, pending.last_id, len(VIEWS) if pending.count else 0, others)
 
 
-def change_log(update: Update) -> DataFrame:
-    """The store's change log, which starts out empty."""
-    update.declare("trigger_log", TABLE_SCHEMAS["trigger_log"])
-    return update.read("trigger_log")
+def views_are_current(tables: Snapshot, run_date: date) -> bool:
+    return tables.marks.get(_CURRENT_VIEWS) == run_date.isoformat()
+
+
+def expire_views(update: Update) -> None:
+    """Note that a table which the views read has changed."""
+    update.marks.pop(_CURRENT_VIEWS, None)
 
 
 def write_views(update: Update, run_date: date, names: Iterable[str] = tuple(VIEWS)) -> None:
@@ -78,6 +78,42 @@ def write_views(update: Update, run_date: date, names: Iterable[str] = tuple(VIE
         update.replace(name, views[name].build(read, run_date))
 
     run_concurrently(update.spark, (partial(write, name) for name in views))
+    _note_written(update, run_date, views)
+
+
+def patch_views(
+    update: Update,
+    run_date: date,
+    moves: DataFrame,
+    resited: DataFrame | None = None,
+    names: Collection[str] = tuple(VIEWS),
+) -> None:
+    """Bring up to date views that were current before some offers changed, writing only their rows.
+
+    `moves` has the `offre_id`, `old_row` and `new_row` of those offers, and `resited` the names
+    (`nom`) of the companies whose site has changed.
+    """
+    read = cache(update.read)
+    old, new = (
+        moves.where(F.col(image).isNotNull()).select(F.col("offre_id").alias("id"), f"{image}.*")
+        for image in ("old_row", "new_row")
+    )
+
+    def patch(name: str) -> None:
+        view, offers = VIEWS[name], new
+        if resited is not None and "entreprise" in view.tables and not resited.isEmpty():
+            hit = lookup(read("offres"), resited.toDF("entreprise_nom"), "entreprise_nom", "semi")
+            offers = materialize(new.unionByName(hit.join(new, "id", "anti")))
+        keys = materialize(old.unionByName(offers).select(view.key).distinct())
+        if view.key != "id":
+            offers = lookup(read("offres"), keys, view.key, "semi", nulls_match=True)
+        rows = view.build(lambda table: offers if table == "offres" else read(table), run_date)
+        removals = keys.withColumn(DELETED, F.lit(True))
+        rows = rows.withColumn(DELETED, F.lit(False)).unionByName(removals, allowMissingColumns=True)
+        update.merge(name, rows, [view.key])
+
+    run_concurrently(update.spark, (partial(patch, name) for name in names))
+    _note_written(update, run_date, names)
 
 
 def register_views(store: Store) -> dict[str, DataFrame]:
@@ -109,3 +145,10 @@ def name_views(views: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for name, rows in ordered.items():
         rows.createOrReplaceTempView(name)
     return ordered
+
+
+def _note_written(update: Update, run_date: date, names: Collection[str]) -> None:
+    if VIEWS.keys() <= set(names):
+        update.marks[_CURRENT_VIEWS] = run_date.isoformat()
+    elif not views_are_current(update, run_date):
+        expire_views(update)

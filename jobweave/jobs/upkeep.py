@@ -1,19 +1,19 @@
-"""Jobs that apply a feed of offer changes to a store. All can be run again on the same feed."""
+"""Jobs that apply a feed of offer changes to a store. All can be run again on the same feed.
+
+Whatever writes offers also logs the write and, if the store has a company table, keeps that in
+step, in the same commit. The next check therefore rebuilds the views.
+"""
 
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobweave.jobs.companies import BASELINE, record_renames
-from jobweave.jobs.refresh import Check, change_log, check_and_refresh, publish_missing_views
+from jobweave.jobs import companies, log, refresh
 from jobweave.operators.joins import lookup_few
-from jobweave.operators.ranking import first_per_group
 from jobweave.plans import changes as plans
-from jobweave.plans.change_log import new_log_entries
-from jobweave.plans.companies import hiring_companies
-from jobweave.schemas import DELETED
 from jobweave.scratch import materialize, scratch_scope
 from jobweave.session import run_concurrently
 from jobweave.store import Store, Update
@@ -25,97 +25,101 @@ LAST_APPLIED = "offres_last_change"
 HISTORY = "offres_history"
 TRANSPORT_VIEW = "offres_transport_view"
 
+# A batch job writes the offer table anew if its feed touches more than this share of the rows.
+_REWRITE_SHARE = 0.05
 
-def apply_changes_and_refresh(feed: DataFrame, store: Store, run_date: date) -> Check:
-    """The upkeep job: merge the changes, maintain the companies, log, and rebuild the views.
 
-    Offers, companies and log are committed together. If the job stops before the views are
-    committed as well, the next run finds the log entries unconsumed and finishes the work.
+class Written(NamedTuple):
+    """What a feed did to a store.
+
+    `moves` has each changed offer's `old_row` and `new_row`, and `entries` its log entries.
+    `companies` has the company rows that changed, or is None if all were written.
     """
-    with scratch_scope(), store.update() as update:
-        steps = [
-            partial(write_offers_and_companies, update, feed, rewrite=True),
-            partial(write_log_entries, update, feed),
-        ]
-        run_concurrently(store.spark, steps)
-    check = check_and_refresh(store, run_date)
-    publish_missing_views(store, run_date)
-    return check
 
+    moves: DataFrame
+    entries: DataFrame
+    companies: DataFrame | None
 
-def replay_changes(feed: DataFrame, store: Store) -> None:
-    """Merge the changes into the offer table alone."""
-    with scratch_scope(), store.update() as update:
-        write_offers(update, feed, rewrite=True)
 
+def apply_changes_and_refresh(feed: DataFrame, store: Store, run_date: date) -> refresh.Check:
+    """The upkeep job: merge the changes, maintain the companies, log, and rebuild the views.
 
-def maintain_companies(feed: DataFrame, store: Store) -> None:
-    """Merge the changes into the offers, then rename, add and drop companies to match."""
-    with scratch_scope(), store.update() as update:
-        write_offers_and_companies(update, feed)
+    If the job stops before the views are committed, the next run finds the log entries unconsumed
+    and finishes the work.
+    """
+    apply_changes(feed, store)
+    check = refresh.check_and_refresh(store, run_date)
+    refresh.refresh_stale_views(store, run_date)
+    return check
 
 
-def log_changes(feed: DataFrame, store: Store) -> DataFrame:
-    """Append an entry for each change that is not logged yet; returns the new entries."""
-    with store.update() as update:
-        return write_log_entries(update, feed)
+def apply_changes(feed: DataFrame, store: Store) -> None:
+    """Merge the changes into the offers, rename, add and drop companies to match, and log."""
+    with scratch_scope(), store.update() as update:
+        write_changes(update, feed, may_rewrite=True)
 
 
 def write_history(feed: DataFrame, store: Store) -> DataFrame:
     """Write all versions of the offers, from the stored ones on; returns the history table."""
-    with store.update() as update:
+    with scratch_scope(), store.update() as update:
         update.replace(HISTORY, plans.version_history(update.read("offres"), feed))
     return update.read(HISTORY)
 
 
-def patch_transport_view(feed: DataFrame, store: Store) -> DataFrame:
-    """Merge the changes into the offers and their effect into the stored offer-station view.
+def patch_transport_view(feed: DataFrame, store: Store, run_date: date) -> DataFrame:
+    """Apply the changes, and merge their effect into the stored offer-station view.
 
-    The view is not rebuilt: only its changed rows are written. Returns these, with `delta`.
+    Only the changed offers' rows are written. Returns the rows removed and added, with `delta`.
     """
     with store.update() as update:
         if not update.has(TRANSPORT_VIEW):
             raise LookupError(f"publish {TRANSPORT_VIEW} before patching it")
-        fresh = _unapplied(update, feed)
-        delta = materialize(
-            plans.transport_view_delta(update.read("offres"), fresh, update.read("transports"))
-        )
-        key = ["id", "station"]
-        net = first_per_group(delta, key, [F.desc("delta")])
-        patch = net.withColumn(DELETED, F.col("delta") < 0).drop("delta")
-        writes = [partial(update.merge, TRANSPORT_VIEW, patch, key), partial(_apply, update, fresh)]
-        run_concurrently(store.spark, writes)
-    return delta
-
-
-def write_offers(update: Update, feed: DataFrame, *, rewrite: bool = False) -> None:
-    """Merge into the offers each offer's last change, unless a later one was applied before."""
-    fresh = _unapplied(update, feed)
-    if not fresh.isEmpty():
-        _apply(update, fresh, rewrite)
+        offers = update.read("offres")
+        moves = write_changes(update, feed).moves
+        refresh.patch_views(update, run_date, moves, names=[TRANSPORT_VIEW])
+    return plans.transport_view_delta(offers, moves, update.read("transports"))
 
 
-def write_offers_and_companies(update: Update, feed: DataFrame, *, rewrite: bool = False) -> None:
-    """Apply a feed to both tables. Companies get one row per name, with their number of offers.
+def write_changes(update: Update, feed: DataFrame, *, may_rewrite: bool = False) -> Written:
+    """Apply each offer's last change, unless a later one was applied before.
 
-    The first call brings the company table into that form even if the feed is empty.
+    The first call brings the company table in step even if the feed is empty.
     """
-    if update.has(BASELINE) and plans.known_changes(feed).isEmpty():
-        return
-    steps = [
-        partial(record_renames, update, feed),
-        partial(write_offers, update, feed, rewrite=rewrite),
-    ]
-    renamed, _ = run_concurrently(update.spark, steps)
-    update.replace("entreprise", hiring_companies(renamed, update.read("offres")))
-
-
-def write_log_entries(update: Update, feed: DataFrame) -> DataFrame:
-    """Add to an update the entries that the log lacks; returns them."""
-    entries = materialize(new_log_entries(change_log(update), feed))
-    if not entries.isEmpty():
-        update.append("trigger_log", entries)
-    return entries
+    has_companies = update.has("entreprise")
+    steps = [partial(_write_offers, update, feed, may_rewrite), partial(log.log_feed, update, feed)]
+    if has_companies:
+        steps.append(partial(companies.follow_renames, update, feed))
+    moves, entries, *renamed = run_concurrently(update.spark, steps)
+    if companies.is_in_step(update):
+        moves = materialize(moves)
+    written = companies.follow_feed(update, moves, *renamed) if has_companies else None
+    return Written(moves, entries, written)
+
+
+def write_changes_and_views(update: Update, feed: DataFrame, run_date: date) -> None:
+    """Apply a feed and bring the views up to date. Views that were current are only patched."""
+    were_current = refresh.views_are_current(update, run_date)
+    written = write_changes(update, feed, may_rewrite=not were_current)
+    if not were_current or written.companies is None:
+        refresh.write_views(update, run_date)
+    elif not refresh.views_are_current(update, run_date):
+        resited = written.companies.where("NOT url <=> stored_url").select("nom")
+        refresh.patch_views(update, run_date, written.moves, resited)
+    log.consume(update, written.entries)
+
+
+def _write_offers(update: Update, feed: DataFrame, may_rewrite: bool) -> DataFrame:
+    stored, changes = update.read("offres"), _unapplied(update, feed)
+    if count := changes.count():
+        rewrite = may_rewrite and count > _REWRITE_SHARE * stored.count()
+        applied = changes.select("offre_id", "change_id")
+        writes = [
+            partial(update.merge, "offres", plans.offer_patch(changes), ["id"], rewrite=rewrite),
+            partial(update.merge, LAST_APPLIED, applied, ["offre_id"]),
+        ]
+        run_concurrently(update.spark, writes)
+        refresh.expire_views(update)
+    return plans.with_true_images(changes, stored)
 
 
 def _unapplied(update: Update, feed: DataFrame) -> DataFrame:
@@ -123,13 +127,5 @@ def _unapplied(update: Update, feed: DataFrame) -> DataFrame:
     if not update.has(LAST_APPLIED):
         return changes
     applied = update.read(LAST_APPLIED).withColumnRenamed("change_id", "applied")
-    newer = lookup_few(changes, applied, "offre_id").where("applied IS NULL OR change_id > applied")
-    return materialize(newer.drop("applied"))
-
-
-def _apply(update: Update, changes: DataFrame, rewrite: bool = False) -> None:
-    writes = [
-        partial(update.merge, "offres", plans.offer_patch(changes), ["id"], rewrite=rewrite),
-        partial(update.merge, LAST_APPLIED, changes.select("offre_id", "change_id"), ["offre_id"]),
-    ]
-    run_concurrently(update.spark, writes)
+    is_newer = F.col("applied").isNull() | (F.col("change_id") > F.col("applied"))
+    return materialize(lookup_few(changes, applied, "offre_id").where(is_newer).drop("applied"))

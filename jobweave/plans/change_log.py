@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.operators.running import before, with_running
-from jobweave.plans.changes import known_changes
 
 OFFER_TABLE = "offres"
 
 
-def new_log_entries(log: DataFrame, feed: DataFrame) -> DataFrame:
-    """One entry per change that the log lacks. Ids continue the log's, in `change_id` order."""
-    changes = known_changes(feed).select("change_id", "action", "changed_at").distinct()
-    unlogged = changes.join(log.select("change_id").dropna(), "change_id", "anti")
+def unlogged_changes(log: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that no entry of the log names."""
+    return changes.join(log.select("change_id").dropna(), "change_id", "anti")
+
+
+def numbered_entries(changes: DataFrame, order: str, last_id: int) -> DataFrame:
+    """One entry per change. Ids continue after `last_id`, by the unique integer column `order`."""
     one = F.lit(1).cast("long")
-    entries = unlogged.withColumn("table_name", F.lit(OFFER_TABLE))
-    numbered = with_running(entries, [], "change_id", {"earlier": before(F.sum, one)})
-    last_id = log.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    return numbered.select(
+    entries = changes.withColumn("table_name", F.lit(OFFER_TABLE))
+    return with_running(entries, [], order, {"earlier": before(F.sum, one)}).select(
         "change_id",
-        (last_id + F.coalesce("earlier", F.lit(0)) + 1).alias("id"),
+        (F.coalesce("earlier", F.lit(0)) + last_id + 1).alias("id"),
         "table_name",
         "action",
         F.col("changed_at").alias("trigger_time"),

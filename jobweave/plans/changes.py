@@ -52,16 +52,13 @@ def snapshot_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed.withColumn("n_changed", F.when(F.col("action") == "UPDATE", n_changed))
 
 
-def with_merge_status(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add to delivered offers the `status` of merging them: inserted, updated or unchanged."""
-    image = F.struct(*OFFER_FIELDS)
-    status = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("stored") == image, "unchanged")
-        .otherwise("updated")
-    )
-    compared = lookup_few(delivered, stored.select("id", image.alias("stored")), "id")
-    return compared.withColumn("status", status).drop("stored")
+def with_true_images(changes: DataFrame, offers: DataFrame) -> DataFrame:
+    """At most one change per offer, with `old_row` and `new_row` as they are before and after it.
+
+    A feed's own old image may be stale. An image is null exactly where there is no such offer.
+    """
+    new_row = F.when(~_deletes(), F.struct("new_row.*"))
+    return lookup_few(changes.withColumn("new_row", new_row), _images(offers, "old_row"), "offre_id")
 
 
 def feed_conflicts(offers: DataFrame, feed: DataFrame) -> DataFrame:
@@ -78,7 +75,7 @@ def feed_conflicts(offers: DataFrame, feed: DataFrame) -> DataFrame:
         F.when(~_deletes(), fingerprint("new_row.*")).alias("state"),
     )
     # A stored offer enters as a change without an id, which sorts first.
-    stored = _touched(offers, feed, "semi").select(
+    stored = offers.join(_changed_ids(feed), "id", "semi").select(
         F.col("id").alias("offre_id"), fingerprint(*OFFER_FIELDS).alias("state")
     )
     steps = materialize(changes.distinct().unionByName(stored, allowMissingColumns=True))
@@ -101,7 +98,7 @@ def version_history(offers: DataFrame, feed: DataFrame) -> DataFrame:
     """Every `version` of every offer, valid from its change until the offer's next one.
 
     The stored version has no `valid_from`, the current one no `valid_to`. Offers that the feed
-    does not touch bypass the ordering.
+    does not touch bypass the ordering. `offers` and `feed` are read twice each.
     """
     changes = known_changes(feed).select(
         "change_id",
@@ -110,14 +107,15 @@ def version_history(offers: DataFrame, feed: DataFrame) -> DataFrame:
         F.col("changed_at").alias("valid_from"),
         (~_deletes()).alias("is_version"),
     )
-    stored = _touched(offers, feed, "semi").withColumn("is_version", F.lit(True))
+    touched = materialize(_changed_ids(feed))
+    stored = offers.join(touched, "id", "semi").withColumn("is_version", F.lit(True))
     steps = changes.dropDuplicates(["change_id"]).unionByName(stored, allowMissingColumns=True)
     neighbours = {
         "earlier_versions": before(F.sum, F.col("is_version").cast("long")),
         "next": after(F.min, F.struct("change_id", "valid_from")),
     }
-    changed = with_running(steps, ["id"], "change_id", neighbours).where("is_version")
-    versions = changed.unionByName(_touched(offers, feed, "anti"), allowMissingColumns=True)
+    changed = with_running(materialize(steps), ["id"], "change_id", neighbours).where("is_version")
+    versions = changed.unionByName(offers.join(touched, "id", "anti"), allowMissingColumns=True)
     return versions.select(
         "id",
         (F.coalesce("earlier_versions", F.lit(0)) + 1).alias("version"),
@@ -149,7 +147,5 @@ def _images(offers: DataFrame, name: str) -> DataFrame:
     return offers.select(F.col("id").alias("offre_id"), F.struct(*OFFER_FIELDS).alias(name))
 
 
-def _touched(offers: DataFrame, feed: DataFrame, how: str) -> DataFrame:
-    """The offers that the feed changes ('semi') or leaves alone ('anti')."""
-    changed_ids = known_changes(feed).select(F.col("offre_id").alias("id")).distinct()
-    return offers.join(changed_ids, "id", how)
+def _changed_ids(feed: DataFrame) -> DataFrame:
+    return known_changes(feed).select(F.col("offre_id").alias("id")).distinct()

@@ -13,9 +13,10 @@ from jobweave.functions.arrays import array_total
 from jobweave.functions.text import trimmed_lower
 from jobweave.operators.containment import with_contained_terms
 from jobweave.operators.graphs import connected_components, follow_chains
-from jobweave.operators.joins import lookup
+from jobweave.operators.joins import lookup, lookup_few
 from jobweave.operators.running import after, with_running
 from jobweave.plans.events import begins_from, dated, offers_per_company
+from jobweave.schemas import DELETED
 from jobweave.scratch import materialize
 
 
@@ -69,6 +70,42 @@ def renamed_companies(companies: DataFrame, renames: DataFrame) -> DataFrame:
     return moved.select("old_nom", name.alias("nom"), "url")
 
 
+def moved_sites(companies: DataFrame, renames: DataFrame) -> DataFrame:
+    """The site, or null, that each name which the renames mention has after all of them."""
+    names = renames.select(F.explode(F.array("old_nom", "new_nom")).alias("nom"))
+    mentioned = lookup(companies.where("url IS NOT NULL"), names.distinct(), "nom", "semi")
+    renamed = renamed_companies(mentioned, renames).drop("old_nom")
+    return company_sites(renamed.unionByName(names, allowMissingColumns=True))
+
+
+def overridden_sites(companies: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The rows (`nom`, `url`) of `overrides`, and those of `companies` for all other names."""
+    others = lookup(companies, overrides.select("nom"), "nom", "anti")
+    return others.select("nom", "url").union(overrides.select("nom", "url"))
+
+
+def company_patch(
+    counted: DataFrame, moves: DataFrame, sites: DataFrame, resited: DataFrame
+) -> DataFrame:
+    """The rows of `hiring_companies` that change, each with its `stored_url` in `counted`.
+
+    Counts are adjusted by the offers that `moves` takes from `old_row` to `new_row`. Only their
+    companies and the names in `resited` are looked up, in `counted` and in the new `sites`.
+    """
+    steps = moves.selectExpr(
+        "stack(2, old_row.entreprise_nom, -1, new_row.entreprise_nom, 1) AS (nom, gain)"
+    )
+    steps = steps.union(resited.select("nom", F.lit(0))).where("nom IS NOT NULL")
+    gains = materialize(steps.groupBy("nom").agg(F.sum("gain").alias("gain")))
+    new_sites = company_sites(lookup(sites, gains.select("nom"), "nom", "semi"))
+    rows = lookup_few(gains, counted.withColumnRenamed("url", "stored_url"), "nom")
+    rows = rows.join(new_sites, "nom", "left").where(
+        "gain <> 0 OR (n_offres IS NOT NULL AND NOT url <=> stored_url)"
+    )
+    count = F.coalesce("n_offres", F.lit(0)) + F.col("gain")
+    return rows.select("nom", "url", count.alias("n_offres"), (count == 0).alias(DELETED), "stored_url")
+
+
 def hiring_companies(companies: DataFrame, offers: DataFrame) -> DataFrame:
     """One row (`nom`, `url`, `n_offres`) per company of `offers`, listed in `companies` or not."""
     sites = company_sites(companies.where("url IS NOT NULL"))

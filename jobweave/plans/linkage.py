@@ -56,10 +56,21 @@ def same_jobs(offers: DataFrame, living_costs: DataFrame) -> DataFrame:
 
     Case and outer spaces are ignored. An offer that lacks one of the three stands alone.
     """
-    keyed = materialize(_with_job_key(offers, living_costs).select("id", *_JOB_KEY))
+    return with_job_id(with_job_key(offers, living_costs))
+
+
+def with_job_key(offers: DataFrame, living_costs: DataFrame) -> DataFrame:
+    """Add the title, company and town by which offers are taken for the same job."""
+    parts = {"title": trimmed_lower("intitule"), "company": trimmed_lower("entreprise_nom")}
+    return with_living_cost(offers, living_costs).withColumns(parts)
+
+
+def with_job_id(keyed: DataFrame, *carried: str) -> DataFrame:
+    """The `id`, `job_id`, `n_ids` and `carried` columns of offers from `with_job_key`."""
+    keyed = materialize(keyed.select(*dict.fromkeys(("id", *_JOB_KEY, *carried))))
     jobs = keyed.groupBy(*_JOB_KEY).agg(F.min("id").alias("job_id"), F.count("*").alias("n_ids"))
     return lookup(keyed, jobs.where(f"n_ids > 1 AND {_HAS_JOB_KEY}"), _JOB_KEY).selectExpr(
-        "id", "coalesce(job_id, id) AS job_id", "coalesce(n_ids, 1) AS n_ids"
+        "id", "coalesce(job_id, id) AS job_id", "coalesce(n_ids, 1) AS n_ids", *carried
     )
 
 
@@ -69,7 +80,7 @@ def code_correspondences(offer_records: DataFrame, living_costs: DataFrame) -> D
     `share` is the part of an agency code's jobs that have the board value; above one half, it
     suggests a translation. A job counts once, and only if each source agrees with itself on it.
     """
-    jobs = _with_job_key(offer_records, living_costs).where(_HAS_JOB_KEY)
+    jobs = with_job_key(offer_records, living_costs).where(_HAS_JOB_KEY)
     codes = jobs.unpivot([*_JOB_KEY, "source"], _CODED_COLUMNS, "column_name", "value")
 
     def sole_value(source: JsonSource) -> Column:
@@ -83,8 +94,3 @@ def code_correspondences(offer_records: DataFrame, living_costs: DataFrame) -> D
     return lookup(pairs, totals, code).selectExpr(
         *code, "board_value", "count AS n_jobs", "count / total AS share"
     )
-
-
-def _with_job_key(offers: DataFrame, living_costs: DataFrame) -> DataFrame:
-    parts = {"title": trimmed_lower("intitule"), "company": trimmed_lower("entreprise_nom")}
-    return with_living_cost(offers, living_costs).withColumns(parts)

@@ -1,12 +1,13 @@
 """From source records to integrated tables: which records are kept, which refused, and why."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.functions.text import fingerprint
-from jobweave.operators.joins import lookup
+from jobweave.operators.joins import lookup, lookup_few
 from jobweave.operators.ranking import first_per_group
 from jobweave.plans.companies import company_sites
 from jobweave.schemas import EVENT_COLUMNS, OFFER_COLUMNS, STATION_COLUMNS
@@ -44,21 +45,46 @@ def first_records(records: DataFrame, target: Target) -> DataFrame:
     return first_per_group(sound, [target.key], ORIGIN)
 
 
+def with_merge_status(delivered: DataFrame, stored: DataFrame, target: Target) -> DataFrame:
+    """Add the `stored` row and the `status` of merging each row: inserted, updated or unchanged."""
+    row = F.struct(*target.columns)
+    stored = stored.select(target.key, row.alias("stored"))
+    status = (
+        F.when(F.col("stored").isNull(), "inserted")
+        # A stored table may keep its dates as text.
+        .when(F.col("stored") == row.cast(stored.schema["stored"].dataType.toNullable()), "unchanged")
+        .otherwise("updated")
+    )
+    return lookup_few(delivered, stored, target.key).withColumn("status", status)
+
+
 def defective_records(records: DataFrame, target: Target) -> DataFrame:
     """Quarantine rows for the unreadable files and for records without key or name."""
     return _quarantined(records, target, _defect(target))
 
 
-def refused_records(records: DataFrame, target: Target) -> DataFrame:
-    """Quarantine rows for all that `loaded_rows` leaves out, repeated keys included."""
-    origin = F.struct(*ORIGIN)
-    repeated = (
-        records.where(_defect(target).isNull())
-        .groupBy(target.key)
-        .agg(F.min(origin).alias("kept_origin"), F.count("*").alias("n_records"))
-        .where("n_records > 1")
+def key_origins(records: DataFrame, target: Target) -> DataFrame:
+    """Per key, the `origin` of the record that is loaded, and the `n_records` that claim it."""
+    sound = records.where(_defect(target).isNull())
+    return sound.groupBy(target.key).agg(
+        F.min(F.struct(*ORIGIN)).alias("origin"), F.count("*").alias("n_records")
     )
-    reason = F.coalesce(_defect(target), F.when(origin > F.col("kept_origin"), "duplicate"))
+
+
+def kept_records(records: DataFrame, target: Target, repeated: DataFrame) -> DataFrame:
+    """`first_records` by the `key_origins` of the `repeated` keys; if few, without a shuffle."""
+    compared = lookup(records.where(_defect(target).isNull()), repeated, target.key)
+    return compared.where(F.col("origin").isNull() | (F.col("origin") == F.struct(*ORIGIN)))
+
+
+def refused_records(
+    records: DataFrame, target: Target, repeated: DataFrame | None = None
+) -> DataFrame:
+    """Quarantine rows for all that `loaded_rows` leaves out, repeated keys included."""
+    if repeated is None:
+        repeated = key_origins(records, target).where("n_records > 1")
+    is_later = F.struct(*ORIGIN) > F.col("origin")
+    reason = F.coalesce(_defect(target), F.when(is_later, "duplicate"))
     return _quarantined(lookup(records, repeated, target.key), target, reason)
 
 
@@ -134,6 +160,14 @@ def daily_deliveries(files: DataFrame, records: DataFrame, target: Target) -> Da
     ).fillna(0)
 
 
+def with_silent_days(days: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Add zeros for each source and day without files, from the first to the last day of all."""
+    span = days.agg(F.sequence(F.min("fetch_day"), F.max("fetch_day")).alias("all_days"))
+    expected = span.select(F.explode(F.lit(list(sources))).alias("source"), "all_days")
+    expected = expected.select("source", F.explode("all_days").alias("fetch_day"))
+    return expected.join(days, ["source", "fetch_day"], "left").fillna(0)
+
+
 def _defect(target: Target) -> Column:
     """Why a row cannot be loaded whatever the other rows are; null if it can."""
     defect = F.when(~is_record(), "unreadable").when(F.col(target.key).isNull(), "no_key")

@@ -5,6 +5,7 @@ nothing in a request is ever read as query text.
 """
 
 import operator
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -14,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from jobweave.operators.ranking import with_rank
 from jobweave.plans.views import view_named
 
-# A limited answer is ranked in one task. Ask without a limit to get more rows than this.
-MAX_LIMIT = 1_000_000
+# Up to this limit, Spark keeps the best rows of each partition and merges them in one task.
+_LARGEST_MERGED_LIMIT = 10_000
 
 _TESTS: dict[str, Callable[..., Column]] = {
     "equals": operator.eq,
@@ -82,8 +84,8 @@ class Request:
 
     def __post_init__(self):
         view_named(self.view)
-        if self.limit is not None and not 0 <= self.limit <= MAX_LIMIT:
-            raise ValueError(f"the limit must lie between 0 and {MAX_LIMIT}")
+        if self.limit is not None and not (isinstance(self.limit, int) and self.limit >= 0):
+            raise ValueError("the limit must be a whole number from 0")
 
     @classmethod
     def from_mapping(cls, fields: Mapping[str, Any]) -> "Request":
@@ -111,10 +113,18 @@ def answer(request: Request, view_rows: DataFrame) -> DataFrame:
     rows, columns = view_rows, list(request.columns or view_rows.columns)
     for wanted in request.filters:
         rows = rows.where(wanted.condition(rows))
-    keys = [order.key() for order in request.order]
-    rows = rows.orderBy(*keys) if keys else view_named(request.view).ordered(rows)
+    asked = [order.key() for order in request.order]
+    keys = asked or view_named(request.view).order()
     if request.limit is None:
-        return rows.select(*columns)
-    if keys:
-        columns.insert(0, F.row_number().over(Window.orderBy(*keys)).cast("long").alias("rank"))
-    return rows.limit(request.limit).select(*columns)
+        return (rows.orderBy(*keys) if keys else rows).select(*columns)
+    return _first_rows(rows, keys, request.limit).select(*(["rank"] if asked else []), *columns)
+
+
+def _first_rows(rows: DataFrame, keys: Sequence[Column | str], limit: int) -> DataFrame:
+    if limit > _LARGEST_MERGED_LIMIT:
+        ranked = with_rank(rows, [], [*keys, *rows.columns])
+        return ranked.where(F.col("rank") <= min(limit, sys.maxsize)).orderBy("rank")
+    if not keys:
+        return rows.limit(limit)
+    rank = F.row_number().over(Window.orderBy(*keys)).cast("long")
+    return rows.orderBy(*keys).limit(limit).withColumn("rank", rank)

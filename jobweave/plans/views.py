@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.operators.containment import containment_join
@@ -106,12 +106,16 @@ def company_reach(offers: DataFrame) -> DataFrame:
 class View:
     """A view's plan, the tables that it reads, and its order for reading.
 
+    The rows with one value of `key` depend only on the offers with that value, so a change of a
+    few offers can be patched in.
+
     `tie_break` follows the descending `largest_first` columns. Besides making the order
     repeatable, it lets Spark cut a run of equal values into several sort partitions.
     """
 
     plan: Callable[..., DataFrame]
     tables: tuple[str, ...]
+    key: str = "id"
     takes_run_date: bool = False
     largest_first: tuple[str, ...] = ()
     tie_break: tuple[str, ...] = ()
@@ -121,11 +125,13 @@ class View:
         inputs = [read(table) for table in self.tables]
         return self.plan(*inputs, run_date) if self.takes_run_date else self.plan(*inputs)
 
+    def order(self) -> list[Column | str]:
+        """The sort keys for reading; none if the view has no order."""
+        return [*map(F.desc_nulls_last, self.largest_first), *self.tie_break]
+
     def ordered(self, rows: DataFrame) -> DataFrame:
         """The view's rows, built or stored, in the order for reading."""
-        if not self.largest_first:
-            return rows
-        return rows.orderBy(*map(F.desc_nulls_last, self.largest_first), *self.tie_break)
+        return rows.orderBy(*self.order()) if self.largest_first else rows
 
 
 VIEWS = {
@@ -137,10 +143,13 @@ VIEWS = {
         largest_first=("trafic",),
         tie_break=("station", "id"),
     ),
-    "recrutement_networking_view": View(hiring_by_company_event, ("offres", "networking")),
+    "recrutement_networking_view": View(
+        hiring_by_company_event, ("offres", "networking"), key="entreprise_nom"
+    ),
     "sector_networking_view": View(
         sector_pair_counts,
         ("offres", "networking"),
+        key="secteur",
         largest_first=("nombre_offres", "nombre_evenements"),
         tie_break=("secteur",),
     ),
@@ -150,6 +159,7 @@ VIEWS = {
     "company_sector_city_view": View(
         company_reach,
         ("offres",),
+        key="entreprise_nom",
         largest_first=("nombre_villes", "nombre_secteurs"),
         tie_break=("entreprise_nom",),
     ),

@@ -12,14 +12,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from jobweave.queries import changes, companies, learning, loading, offers, seekers, streams, views
+from jobweave.queries import (
+    changes,
+    companies,
+    learning,
+    loading,
+    offers,
+    operations,
+    seekers,
+    streams,
+    views,
+)
+
+_MODULES = (loading, views, changes, operations, companies, offers, seekers, streams, learning)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of this package's modules, by name."""
     return {
         name: function
-        for module in (loading, views, changes, companies, offers, seekers, streams, learning)
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

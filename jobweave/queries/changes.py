@@ -5,9 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobweave.jobs import companies, refresh, upkeep
+from jobweave.jobs import companies, log, refresh, upkeep
 from jobweave.operators.frames import row_counts
-from jobweave.plans import change_log, changes
+from jobweave.plans import change_log, changes, market
 from jobweave.plans.views import VIEWS
 from jobweave.queries.common import CHANGES, FIELD_LIST, RUN_DATE, image
 from jobweave.queries.views import OFFER_STATIONS_SQL, VIEW_SIZES_SQL
@@ -25,8 +25,8 @@ QUALIFY change_id = max(change_id) OVER (PARTITION BY offre_id) AND action <> 'D
 
 def replay_offer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the offer table up to date with its change feed; returns the merged table."""
-    feed, store = _feed_and_store(spark, data_dir)
-    upkeep.replay_changes(feed, store)
+    feed, store = _feed_and_store(spark, data_dir, "offres")
+    upkeep.apply_changes(feed, store)
     return store.read("offres")
 
 
@@ -82,8 +82,8 @@ WHERE entreprise_nom IS NOT NULL GROUP BY 1"""
 
 def company_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rename, add and drop companies to match the offers after the feed; returns the table."""
-    feed, store = _feed_and_store(spark, data_dir)
-    upkeep.maintain_companies(feed, store)
+    feed, store = _feed_and_store(spark, data_dir, "offres", "entreprise")
+    upkeep.apply_changes(feed, store)
     return store.read("entreprise")
 
 
@@ -97,7 +97,7 @@ FROM {CHANGES}"""
 
 def append_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every insert, update and delete of the feed once; returns the new entries."""
-    return upkeep.log_changes(*_feed_and_store(spark, data_dir))
+    return log.log_changes(*_feed_and_store(spark, data_dir))
 
 
 DAILY_COUNTS_SQL = """
@@ -153,9 +153,34 @@ UNION ALL SELECT *, 1 FROM (FROM now EXCEPT FROM was)"""
 
 def transport_view_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patch a stored offer-station view for a feed; returns the rows removed and added."""
-    feed, store = _feed_and_store(spark, data_dir)
+    feed, store = _feed_and_store(spark, data_dir, "offres", "transports")
     refresh.refresh_views(store, RUN_DATE, [upkeep.TRANSPORT_VIEW])
-    return upkeep.patch_transport_view(feed, store)
+    return upkeep.patch_transport_view(feed, store, RUN_DATE)
+
+
+OPEN_OFFERS_SQL = f"""
+WITH days AS (SELECT day, lag(day, 1, DATE '-infinity') OVER (ORDER BY day) AS day_before
+              FROM (SELECT DISTINCT changed_at::DATE AS day FROM offre_changes)),
+states AS (
+    SELECT day, is_today, id, lower(secteur) AS secteur
+    FROM (SELECT day, day AS up_to, true AS is_today FROM days
+          UNION ALL SELECT day, day_before, false FROM days)
+    JOIN (SELECT offre_id AS id, new_row.secteur, change_id, action, changed_at::DATE AS dated
+          FROM {CHANGES}
+          UNION ALL SELECT id, secteur, NULL, 'STORED', DATE '-infinity' FROM offres)
+    ON dated <= up_to
+    QUALIFY row_number() OVER (PARTITION BY day, is_today, id ORDER BY change_id DESC NULLS LAST) = 1
+            AND action <> 'DELETE')
+SELECT day, secteur, count(*) FILTER (today) AS n_open, count(*) FILTER (NOT earlier) AS n_entered,
+       count(*) FILTER (NOT today) AS n_left
+FROM (SELECT day, secteur, id, bool_or(is_today) AS today, bool_or(NOT is_today) AS earlier
+      FROM states GROUP BY ALL)
+GROUP BY ALL"""
+
+
+def open_offers_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the change feed and sector, how many offers stand open, came and went."""
+    return market.open_offers_by_day(*read_tables(spark, data_dir, "offres", "offre_changes"))
 
 
 _SIZES_SQL = f"""{VIEW_SIZES_SQL}
@@ -193,5 +218,5 @@ def apply_changes_and_refresh(
     return before.toDF("name", "rows_before").join(after.toDF("name", "rows_after"), "name")
 
 
-def _feed_and_store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Store]:
-    return read_table(spark, data_dir, "offre_changes"), Store.temporary(spark, data_dir)
+def _feed_and_store(spark: SparkSession, data_dir: str, *only: str) -> tuple[DataFrame, Store]:
+    return read_table(spark, data_dir, "offre_changes"), Store.temporary(spark, data_dir, *only)

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobweave.jobs import load
-from jobweave.operators.frames import row_counts
+from jobweave.jobs import load, merge
+from jobweave.operators.frames import row_counts, union_all
 from jobweave.plans import linkage, loading
 from jobweave.queries.common import OFFER_LIST, RUN_DATE, image
 from jobweave.queries.offers import SAME_JOBS_SQL
@@ -14,6 +14,7 @@ from jobweave.queries.views import RECENT_SECTOR_EVENTS_SQL, VIEW_SIZES_SQL
 from jobweave.schemas import EVENT_COLUMNS, INTEGRATED_TABLES, OFFER_COLUMNS, STATION_COLUMNS
 from jobweave.sources.delimited_files import EVENTS, STATIONS, DelimitedSource
 from jobweave.sources.delivery import Delivery
+from jobweave.sources.fields import field_inventory
 from jobweave.sources.offer_files import AGENCY, BOARD, JsonSource, json_records
 from jobweave.sources.records import is_record
 from jobweave.sources.tables import read_table
@@ -84,7 +85,7 @@ def read_agency_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wrapped(Delivery(spark, data_dir).files("agency"), AGENCY)
 
 
-_OFFER_RECORDS = f"""(
+OFFER_RECORDS = f"""(
     SELECT 'board' AS source, * FROM ({BOARD_RECORDS_SQL})
     UNION ALL SELECT 'agency', *, NULL FROM ({AGENCY_RECORDS_SQL}))"""
 
@@ -101,7 +102,7 @@ _STATION_RECORDS = f"""(
     FROM ({_delimited_records_sql("station_files", STATIONS)}))"""
 
 LOADED_OFFERS_SQL = f"""
-SELECT {OFFER_LIST} FROM {_OFFER_RECORDS} WHERE id IS NOT NULL
+SELECT {OFFER_LIST} FROM {OFFER_RECORDS} WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY source = 'agency', file_id, record_no) = 1"""
 
 
@@ -112,7 +113,7 @@ def load_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOADED_COMPANIES_SQL = f"""
 SELECT entreprise_nom AS nom, max(entreprise_url) AS url
-FROM {_OFFER_RECORDS} WHERE entreprise_nom IS NOT NULL GROUP BY ALL"""
+FROM {OFFER_RECORDS} WHERE entreprise_nom IS NOT NULL GROUP BY ALL"""
 
 
 def load_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +174,7 @@ def query_sources_directly(
 
 
 COMPANY_URL_PAIRS_SQL = f"""
-SELECT DISTINCT entreprise_nom AS nom, entreprise_url AS url FROM {_OFFER_RECORDS}"""
+SELECT DISTINCT entreprise_nom AS nom, entreprise_url AS url FROM {OFFER_RECORDS}"""
 
 
 def company_url_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +185,7 @@ def company_url_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 _ALL_RECORDS = f"""(
     SELECT 'offres' AS target, source, file_id, record_no, id AS key_value, true AS named,
            [{OFFER_LIST}] AS content
-    FROM {_OFFER_RECORDS}
+    FROM {OFFER_RECORDS}
     UNION ALL SELECT 'networking', 'events', file_id, record_no, id, nom IS NOT NULL,
                      [{", ".join(f"{name}::VARCHAR" for name in EVENT_COLUMNS)}]
     FROM {_EVENT_RECORDS}
@@ -234,7 +235,7 @@ SELECT source, column_name, count(file_id) AS n_records, count(file_id) - count(
        count(*) FILTER (value = '') AS n_empty, count(DISTINCT value) AS n_distinct
 FROM (SELECT source, file_id, unnest({list(OFFER_COLUMNS)}) AS column_name,
              unnest([{OFFER_LIST}]) AS value
-      FROM (VALUES ('board'), ('agency')) sources(source) LEFT JOIN {_OFFER_RECORDS} USING (source))
+      FROM (VALUES ('board'), ('agency')) sources(source) LEFT JOIN {OFFER_RECORDS} USING (source))
 GROUP BY ALL"""
 
 
@@ -243,7 +244,36 @@ def source_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.source_completeness(Delivery(spark, data_dir).offers())
 
 
-DAILY_DELIVERIES_SQL = f"""
+def _fields_sql(table: str, source: JsonSource) -> str:
+    return f"""
+        WITH RECURSIVE fields(file_id, record_no, path, value) AS (
+            SELECT file_id, record_no, NULL::VARCHAR, record
+            FROM {_unnested(_json_files_sql(table, source))}
+            UNION ALL
+            SELECT file_id, record_no, concat_ws('.', fields.path, member.key), member.value
+            FROM fields, json_each(fields.value) member WHERE json_type(fields.value) = 'OBJECT')
+        SELECT '{source.name}' AS source, path,
+               CASE coalesce(json_type(value), 'NULL')
+                    WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END
+               AS json_type,
+               count(DISTINCT (file_id, record_no)) AS n_records, count(DISTINCT file_id) AS n_files,
+               min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
+               path IN {tuple(source.paths.values())} AS mapped
+        FROM fields JOIN {table} USING (file_id) WHERE path IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+FIELD_INVENTORY_SQL = f"""
+({_fields_sql("board_files", BOARD)}) UNION ALL ({_fields_sql("agency_files", AGENCY)})"""
+
+
+def source_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that the JSON sources deliver, to notice new, vanished, retyped and unused ones."""
+    delivery = Delivery(spark, data_dir)
+    return union_all(field_inventory(delivery.files(each.name), each) for each in (BOARD, AGENCY))
+
+
+_DAYS_WITH_FILES = f"""
 SELECT source, fetched_at::DATE AS fetch_day, count(DISTINCT file_id) AS n_files,
        count(reason) AS n_unreadable, count(*) - count(record_no) - count(reason) AS n_empty,
        count(record_no) AS n_records,
@@ -256,15 +286,23 @@ LEFT JOIN (SELECT source, file_id, reason FROM ({QUARANTINE_SQL}) WHERE reason =
 USING (source, file_id)
 GROUP BY 1, 2"""
 
+DAILY_DELIVERIES_SQL = f"""
+WITH busy AS ({_DAYS_WITH_FILES}),
+     days AS (SELECT unnest(generate_series(min(fetch_day), max(fetch_day), INTERVAL 1 DAY))::DATE
+                     AS fetch_day FROM busy)
+SELECT source, fetch_day, coalesce(COLUMNS('^n_'), 0)
+FROM (SELECT unnest(['board', 'agency', 'events', 'stations']) AS source, fetch_day FROM days)
+LEFT JOIN busy USING (source, fetch_day)"""
+
 
 def delivery_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source and day: the files fetched, the unreadable and empty ones, and their records."""
+    """Per source and day, silent ones too: its files, the unreadable and empty ones, its records."""
     return load.report_deliveries(Delivery(spark, data_dir))
 
 
 CODE_CORRESPONDENCES_SQL = f"""
 WITH offres AS (SELECT * REPLACE (concat_ws('/', source, file_id, record_no) AS id)
-                FROM {_OFFER_RECORDS}),
+                FROM {OFFER_RECORDS}),
 sides AS (
     SELECT job_id, column_name, source, min(value) AS value
     FROM (SELECT id, source, unnest(['type_contrat', 'experience_exige']) AS column_name,
@@ -295,9 +333,9 @@ UNION ALL SELECT *, 'kept' FROM offres ANTI JOIN delivered USING (id)"""
 
 def upsert_delivered_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered offers into the stored ones; returns each with what happened to it."""
-    store = Store.temporary(spark, data_dir)
-    load.upsert_offers(Delivery(spark, data_dir), store)
-    merged = store.read("offres").join(store.read(load.MERGE_REPORT), "id", "left")
+    store = Store.temporary(spark, data_dir, "offres")
+    merge.upsert_offers(Delivery(spark, data_dir), store)
+    merged = store.read("offres").join(store.read(merge.MERGE_REPORT), "id", "left")
     return merged.fillna("kept", "status")
 
 

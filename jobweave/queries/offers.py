@@ -4,11 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobweave.plans import economy, linkage, scoring, transport
+from jobweave.jobs import catalog as catalog_job
+from jobweave.plans import catalog, economy, linkage, scoring, transport
 from jobweave.plans.scoring import SearchLimits
 from jobweave.queries.common import PAID_OFFERS, RECENT_EVENTS, RUN_DATE, holds
 from jobweave.schemas import LINE_COLUMNS
 from jobweave.sources.tables import read_table, read_tables
+from jobweave.store import Store
 
 _IN_LABEL = holds("lieu_travail_libelle", "ville")
 _LINES = f"list_distinct([{', '.join(LINE_COLUMNS)}])"
@@ -225,3 +227,44 @@ WINDOW job AS (PARTITION BY title, company, ville,
 def same_job_across_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the offers that describe one job under different ids."""
     return linkage.same_jobs(*read_tables(spark, data_dir, "offres", "living_costs"))
+
+
+HARMONIZED_OFFERS_SQL = """
+SELECT *, coalesce(contrat NOT IN ('cdi', 'cdd', 'stage', 'alternance', 'intérim', 'saisonnier')
+                   OR experience NOT IN ('débutant', 'confirmé', 'senior'), false) AS has_unknown
+FROM (SELECT * REPLACE (
+          CASE contrat WHEN 'mis' THEN 'intérim' WHEN 'sai' THEN 'saisonnier' ELSE contrat END
+          AS contrat,
+          CASE experience WHEN 'd' THEN 'débutant' WHEN 's' THEN 'confirmé' WHEN 'e' THEN 'senior'
+                          ELSE experience END AS experience)
+      FROM (SELECT *, nullif(lower(trim(type_contrat, ' ')), '') AS contrat,
+                   nullif(lower(trim(experience_exige, ' ')), '') AS experience FROM offres))"""
+
+
+def harmonized_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers with the codes of both sources in one vocabulary, so that one filter finds both."""
+    return catalog.harmonized(read_table(spark, data_dir, "offres"))
+
+
+_FUSED = ("contrat", "experience", "secteur", "entreprise_url", "yearly_pay", "real_pay")
+
+JOB_CATALOG_SQL = f"""
+SELECT job_id, count(*) AS n_ids, first(intitule ORDER BY id) AS intitule,
+       first(entreprise_nom ORDER BY id) AS entreprise_nom, first(ville ORDER BY id) AS ville,
+       first(n_stations ORDER BY id) AS n_stations,
+       {", ".join(f"arg_min(facts.{name}, id) AS {name}" for name in _FUSED)},
+       {" OR ".join(f"count(DISTINCT facts.{name}) > 1" for name in _FUSED)} AS disputed
+FROM (SELECT id, job_id, intitule, entreprise_nom, ville, n_stations, contrat, experience,
+             nullif(lower(secteur), '') AS secteur, yearly_pay, real_pay,
+             (SELECT nullif(max(url), '') FROM entreprise WHERE nom = entreprise_nom)
+             AS entreprise_url
+      FROM ({HARMONIZED_OFFERS_SQL})
+      JOIN ({SAME_JOBS_SQL}) USING (id) JOIN ({LIVING_COST_SQL}) USING (id)
+      JOIN ({TRANSPORT_ACCESS_SQL}) USING (id) JOIN ({YEARLY_PAY_SQL}) USING (id)) facts
+GROUP BY job_id"""
+
+
+def publish_job_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one record per real job, fused from its offers and flagged where they disagree."""
+    store = Store.temporary(spark, data_dir)
+    return catalog_job.publish_job_catalog(store, read_table(spark, data_dir, "living_costs"))

@@ -85,18 +85,19 @@ def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the offer table current from changes that may come late or twice."""
-    store = Store.temporary(spark, data_dir)
+    store = Store.temporary(spark, data_dir, "offres")
     drain(tables.apply_changes(stream_table(spark, data_dir, "offre_changes"), store))
     return store.read("offres")
 
 
 def stream_company_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the company table in step with a stream of offer changes."""
-    store, feed = Store.temporary(spark, data_dir), stream_table(spark, data_dir, "offre_changes")
-    drain(tables.maintain_companies(feed, store))
+    store = Store.temporary(spark, data_dir, "offres", "entreprise")
+    feed = stream_table(spark, data_dir, "offre_changes")
+    drain(tables.apply_changes(feed, store))
     if not store.snapshot().marks:
         # No batch has come, so the table is still the stored one, with its repeats.
-        upkeep.maintain_companies(no_rows(feed), store)
+        upkeep.apply_changes(no_rows(feed), store)
     return store.read("entreprise")
 
 
@@ -117,7 +118,7 @@ def stream_refresh_on_change(
     """Refresh the views whenever offer changes arrive; returns their final sizes."""
     store, feed = Store.temporary(spark, data_dir), stream_table(spark, data_dir, "offre_changes")
     drain(tables.refresh_on_change(feed, store, run_date))
-    refresh.publish_missing_views(store, run_date)
+    refresh.refresh_stale_views(store, run_date)
     return row_counts(refresh.register_views(store))
 
 

@@ -3,6 +3,7 @@
 Spark's CSV reader binds one schema to all files by position and does not number records. These
 files move their columns around, and the place of a record decides which repeat is kept. So each
 file goes through Python's CSV parser, in Arrow batches, and is read by its own header.
+Exports with one record on each line are parsed line by line instead, by Spark itself.
 """
 
 import csv
@@ -13,11 +14,16 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from jobweave.functions.dates import iso_date
+from jobweave.operators.joins import lookup
+from jobweave.scratch import materialize
 from jobweave.sources.records import unfold
 
+# Whole cells, then a quoted one that the line ends in.
+_OPEN_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^{separator}]*+{separator})*+"(?:[^"]++|"")*+\z'
+
 
 @dataclass(frozen=True)
 class DelimitedSource:
@@ -57,29 +63,64 @@ STATIONS = DelimitedSource(
 )
 
 
-def event_records(files: DataFrame) -> DataFrame:
+def event_records(files: DataFrame, by_line: bool = False) -> DataFrame:
     """The records of event exports; a start date in any form but yyyy-MM-dd becomes null."""
-    return delimited_records(files, EVENTS).withColumn("date_debut", iso_date(F.col("date_debut")))
+    records = delimited_records(files, EVENTS, by_line)
+    return records.withColumn("date_debut", iso_date(F.col("date_debut")))
 
 
-def station_records(files: DataFrame) -> DataFrame:
+def station_records(files: DataFrame, by_line: bool = False) -> DataFrame:
     """The records of station files; traffic is a number or null, and line names stay text."""
     traffic = F.col("trafic")
     as_number = F.when(traffic.rlike(r"\A[0-9]{1,18}\z"), traffic.try_cast("long"))
-    return delimited_records(files, STATIONS).withColumn("trafic", as_number)
+    return delimited_records(files, STATIONS, by_line).withColumn("trafic", as_number)
 
 
-def delimited_records(files: DataFrame, source: DelimitedSource) -> DataFrame:
+def delimited_records(
+    files: DataFrame, source: DelimitedSource, by_line: bool = False
+) -> DataFrame:
     """The records of delivered files, as text. Works on streams too.
 
     Quoted cells may hold separators, line breaks and doubled quotes. Blank lines are skipped,
     and empty or missing cells give null. A file whose header lacks a column is unreadable.
     """
-    parsed = files.withColumn("records", _parser(source)("body"))
+    if by_line:
+        parsed = _parsed_lines(files, source)
+    else:
+        parsed = files.withColumn("records", _parser(source)("body"))
     columns = {column: F.get("record", place) for place, column in enumerate(source.headers)}
     return unfold(parsed, source.name).withColumns(columns).drop("record")
 
 
+def _parsed_lines(lines: DataFrame, source: DelimitedSource) -> DataFrame:
+    """Add `records` to the lines below each file's header. A line with an open quote has none."""
+
+    def cells(text: Column, count: int) -> Column:
+        schema = StructType([StructField(f"cell_{n}", StringType()) for n in range(count)])
+        options = {"sep": source.separator, "escape": '"', "maxColumns": "1000000"}
+        row = F.array(F.from_csv(text, schema.simpleString(), options))
+        return F.transform(row, lambda parsed: F.array(*(parsed[name] for name in schema.names)))[0]
+
+    firsts = lines.groupBy("path").agg(F.min(F.struct("file_id", "body")).alias("first"))
+    firsts = materialize(firsts.select("path", "first.*"))
+    separators = F.length("body") - F.length(F.replace("body", F.lit(source.separator)))
+    width = (firsts.agg(F.max(separators)).first()[0] or 0) + 1
+    titles = cells(F.ltrim("body", F.lit("\N{BYTE ORDER MARK}")), width)
+    places = F.array(*(F.array_position("titles", title) for title in source.headers.values()))
+    headers = firsts.withColumn("titles", titles).select(
+        "path", F.col("file_id").alias("header_line"), places.cast("array<int>").alias("places")
+    )
+    headers = materialize(headers.where(F.array_min("places") > 0))
+
+    below = lookup(lines, headers, "path").where("NOT file_id <=> header_line")
+    record = F.transform(
+        F.array(cells(F.col("body"), width)),
+        lambda row: F.transform("places", lambda place: F.when(row[place - 1] != "", row[place - 1])),
+    )
+    is_closed = ~F.col("body").rlike(_OPEN_QUOTE.format(separator=source.separator))
+    return below.withColumn("records", F.when(F.col("places").isNotNull() & is_closed, record))
+
+
 def _parser(source: DelimitedSource) -> Callable[[str], Column]:
     """A column function from a file's text to the wanted cells of each of its records."""
     # Only plain values are captured, so executors need not import this package.

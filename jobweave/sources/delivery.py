@@ -1,14 +1,16 @@
-"""A delivery: the files of all four sources, one file per row."""
+"""A delivery: the files of all four sources."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from enum import StrEnum
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from jobweave.operators.frames import spread
 from jobweave.sources.delimited_files import event_records, station_records
-from jobweave.sources.offer_files import AGENCY, BOARD, json_records, offer_records
+from jobweave.sources.offer_files import AGENCY, BOARD, json_records
+from jobweave.sources.real_files import read_lines, read_loose_files
 from jobweave.sources.tables import read_table
 
 # The file table and the wrapper of each source.
@@ -20,54 +22,51 @@ _SOURCES = {
 }
 
 
+class Layout(StrEnum):
+    """How the files of a delivery are kept."""
+
+    # Four Parquet tables with one file in each row.
+    TABLES = "tables"
+    # Four folders of JSON and CSV files, each of which is parsed whole.
+    FILES = "files"
+    # Four folders of exports of any size, with one record or result page on each line. Every line
+    # is a file of its own, with its number as `file_id`, so a broken one harms no other.
+    LINES = "lines"
+
+
 @dataclass(frozen=True)
 class Delivery:
-    """Where delivered files are read from.
+    """Where delivered files are read from. A source is only opened when it is asked for.
 
-    `location` holds the four file tables as Parquet or, if `loose`, four folders of the same
-    names with the JSON and CSV files themselves. A source is only opened when it is asked for.
+    `location` holds `board_files`, `agency_files`, `event_files` and `station_files`. For real
+    files, `paths` may give a source's own file, folder or glob instead.
     """
 
     spark: SparkSession
     location: str
-    loose: bool = False
+    layout: Layout = Layout.TABLES
+    paths: Mapping[str, str] = field(default_factory=dict)
 
     def files(self, source: str) -> DataFrame:
         """Rows (`file_id`, `fetched_at`, `body`) of one source, spread out for parsing."""
         table, _ = _SOURCES[source]
-        if self.loose:
-            return read_loose_files(self.spark, f"{self.location}/{table}")
-        return spread(read_table(self.spark, self.location, table), "file_id")
+        if self.layout == Layout.TABLES:
+            return spread(read_table(self.spark, self.location, table), "file_id")
+        read = read_lines if self.layout == Layout.LINES else read_loose_files
+        return read(self.spark, self.paths.get(source, f"{self.location}/{table}"))
+
+    def records(self, source: str, files: DataFrame | None = None) -> DataFrame:
+        """The records in the files of the named source, or in some of those `files`."""
+        _, wrapper = _SOURCES[source]
+        files = self.files(source) if files is None else files
+        return wrapper(files, by_line=self.layout == Layout.LINES)
 
     def offers(self) -> DataFrame:
-        return offer_records(self.files("board"), self.files("agency"))
+        """The records of both offer sources; only the board knows company sites."""
+        return self.records("board").unionByName(self.records("agency"), allowMissingColumns=True)
 
     def events(self) -> DataFrame:
-        return event_records(self.files("events"))
+        return self.records("events")
 
     def stations(self) -> DataFrame:
-        return station_records(self.files("stations"))
-
-
-def source_records(source: str, files: DataFrame) -> DataFrame:
-    """The records in the files of the named source."""
-    _, wrapper = _SOURCES[source]
-    return wrapper(files)
-
-
-def read_loose_files(spark: SparkSession, path: str) -> DataFrame:
-    """UTF-8 files under a path or glob as a file table, with their `path` as a further column.
-
-    `file_id` follows the time of last change, to the second, then the path. Files are numbered
-    from their listing alone; their contents take no part in the sort.
-    """
-    files = spark.read.format("binaryFile").load(path)
-    second = F.unix_seconds("modificationTime")
-    place_in_second = F.row_number().over(Window.partitionBy(second).orderBy("path"))
-    ids = files.select("path", (second * 1_000_000_000 + place_in_second).alias("file_id"))
-    return files.join(ids, "path").select(
-        "file_id",
-        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-        "path",
-    )
+        return self.records("stations")

@@ -63,13 +63,25 @@ def offer_records(board_files: DataFrame, agency_files: DataFrame) -> DataFrame:
     return board.unionByName(agency, allowMissingColumns=True)
 
 
-def json_records(files: DataFrame, source: JsonSource) -> DataFrame:
+def json_records(files: DataFrame, source: JsonSource, by_line: bool = False) -> DataFrame:
     """The records of delivered JSON files, as text. Works on streams too.
 
     A file is read whole or not at all: one that is cut off, has trailing text or has another
     shape is marked unreadable. Missing keys and missing parent objects give null.
     """
-    document: DataType = ArrayType(_object_type(source.paths.values()))
+    rows = unfold(with_objects(files, source, by_line), source.name)
+    columns = {column: F.col(f"record.{path}") for column, path in source.paths.items()}
+    return rows.withColumns(columns).drop("record")
+
+
+def with_objects(files: DataFrame, source: JsonSource, by_line: bool = False) -> DataFrame:
+    """Add `records`: the objects of each file, or null if it is unreadable.
+
+    In an export that is read `by_line`, a source without envelope has one bare object on a line.
+    """
+    is_bare = by_line and not source.envelope
+    record = _object_type(source.paths.values())
+    document: DataType = record if is_bare else ArrayType(record)
     if source.envelope:
         document = StructType([StructField(source.envelope, document)])
 
@@ -79,12 +91,10 @@ def json_records(files: DataFrame, source: JsonSource) -> DataFrame:
     as_second = F.expr("concat('[null,', body, ']')")
     parsed = files.withColumn("pair", F.from_json(as_first, ArrayType(document), _STRICT_JSON))
     objects = F.get("pair", 0)[source.envelope] if source.envelope else F.get("pair", 0)
+    objects = F.array(objects) if is_bare else objects
     is_one_value = (F.size("pair") == 2) & (F.json_array_length(as_second) == 2)
     whole = is_one_value & F.forall(objects, F.isnotnull)
-
-    rows = unfold(parsed.withColumn("records", F.when(whole, objects)), source.name)
-    columns = {column: F.col(f"record.{path}") for column, path in source.paths.items()}
-    return rows.withColumns(columns).drop("record")
+    return parsed.withColumn("records", F.when(whole, objects)).drop("pair")
 
 
 def _object_type(paths: Iterable[str]) -> StructType:

@@ -12,15 +12,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobweave.folders import Folder
 from jobweave.operators.frames import empty_frame, union_all
 from jobweave.operators.joins import lookup
-from jobweave.operators.ranking import first_per_group
 from jobweave.schemas import DELETED, STORED_TABLES, TABLE_SCHEMAS
 from jobweave.scratch import new_scratch_folder
 
@@ -59,9 +59,13 @@ class Store:
         self.seed = self.root if seed is None else Folder(spark, seed)
 
     @classmethod
-    def temporary(cls, spark: SparkSession, seed: str | None = None) -> "Store":
-        """A new store in scratch space, for running a job only to see its result."""
-        return cls(spark, new_scratch_folder(spark), seed)
+    def temporary(cls, spark: SparkSession, seed: str | None = None, *only: str) -> "Store":
+        """A new store in scratch space, to see a job's result; it may take `only` some tables."""
+        store = cls(spark, new_scratch_folder(spark), seed)
+        if only:
+            with store.update() as update:
+                update.forget(*set(update.names()).difference(only))
+        return store
 
     def has_commits(self) -> bool:
         return self.root.exists("manifests")
@@ -83,14 +87,14 @@ class Store:
 
 
 class Snapshot:
-    """One version of a store. `marks` records how far each stream has been applied to it."""
+    """One version of a store. In `marks`, streams and jobs note how far they have come."""
 
     def __init__(self, store: Store):
         self.spark = store.spark
         self._root = store.root
         manifest = _latest_manifest(store.root) or _first_manifest(store.seed)
         self.version: int = manifest["version"]
-        self.marks: dict[str, int] = manifest["marks"]
+        self.marks: dict[str, Any] = manifest["marks"]
         self._tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
 
     def names(self) -> list[str]:
@@ -126,7 +130,8 @@ class Snapshot:
         if len(patches) == 1:
             return patches[0]
         stacked = union_all(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(patches))
-        return first_per_group(stacked, table.key, [F.desc("_layer")]).drop("_layer")
+        age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_layer")))
+        return stacked.withColumn("_layer", age).where("_layer = 1").drop("_layer")
 
 
 class Update(Snapshot):
@@ -163,7 +168,7 @@ class Update(Snapshot):
     def merge(
         self, name: str, rows: DataFrame, key: Sequence[str], *, rewrite: bool = False
     ) -> None:
-        """Insert or replace one row per `key`, or delete it where the column `DELETED` is true.
+        """Put `rows` in place of all that share a `key` with them; `DELETED` rows only remove.
 
         Only the given rows are written, as a patch that readers apply, until the patches have
         grown to a fair share of the table. With `rewrite`, the merged table is written at once,

@@ -1,7 +1,7 @@
 """Running counts, announcements and alerts.
 
 None of these streams has a watermark, since no row may be dropped for being late. Their state
-grows with the distinct keys, so give them the RocksDB state store on a cluster.
+grows with the distinct keys, and is kept in RocksDB.
 """
 
 from functools import partial
@@ -81,6 +81,6 @@ def alert_seekers(feed: DataFrame, seekers: DataFrame, store: Store) -> DataStre
     inserts = feed.where(F.col("action") == "INSERT").select(
         "change_id", "offre_id", "new_row.secteur", "new_row.lieu_travail_libelle"
     )
-    new, alerts = first_arrivals(inserts, inserts.columns), partial(seeker_alerts, seekers)
+    new, alerts = inserts.dropDuplicates(["change_id"]), partial(seeker_alerts, seekers)
     combine = {"n_alerts": F.sum, "newest": F.max}
     return into_totals(new, store, SEEKER_ALERTS, alerts, ["seeker_id"], combine)

@@ -9,6 +9,14 @@ from jobweave.operators.frames import empty_frame
 from jobweave.scratch import scratch_scope
 from jobweave.store import Store, Update
 
+# State grows with the distinct keys, so it must lie on disk and be checkpointed by its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def into_store(
     stream: DataFrame, store: Store, name: str, apply: Callable[[Update, DataFrame], object]
@@ -19,8 +27,12 @@ def into_store(
     skipped; if not, none of its writes became visible. The stream's checkpoint lies in the
     store, under `name`. Of an aggregate, a batch holds the rows that changed.
 
-    The caller picks a trigger and starts the writer, or calls `drain`.
+    The caller picks a trigger and starts the writer, or calls `drain`. State is kept in RocksDB,
+    unless the session names another provider.
     """
+    settings = stream.sparkSession.conf
+    for setting, value in _STATE_SETTINGS.items():
+        settings.set(setting, settings.get(setting, value))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(), store.update() as update:

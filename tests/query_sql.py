@@ -1,6 +1,15 @@
 """Which SQL states the result of which query."""
 
-from jobweave.queries import changes, companies, loading, offers, seekers, streams, views
+from jobweave.queries import (
+    changes,
+    companies,
+    loading,
+    offers,
+    operations,
+    seekers,
+    streams,
+    views,
+)
 
 QUERY_SQL = {
     loading.read_board_offers: loading.BOARD_RECORDS_SQL,
@@ -19,6 +28,12 @@ QUERY_SQL = {
     loading.source_code_correspondences: loading.CODE_CORRESPONDENCES_SQL,
     loading.upsert_delivered_offers: loading.MERGED_OFFERS_SQL,
     loading.capture_offer_changes: loading.SNAPSHOT_DIFFERENCES_SQL,
+    loading.source_field_inventory: loading.FIELD_INVENTORY_SQL,
+    operations.merge_delivery_and_refresh: operations.MERGED_SIZES_SQL,
+    operations.operate_kept_store: operations.STAGE_FIGURES_SQL,
+    changes.open_offers_over_time: changes.OPEN_OFFERS_SQL,
+    offers.harmonized_offers: offers.HARMONIZED_OFFERS_SQL,
+    offers.publish_job_catalog: offers.JOB_CATALOG_SQL,
     views.offres_view: views.OFFERS_WITH_SITE_SQL,
     views.offres_networking_view: views.SECTOR_EVENTS_SQL,
     views.offres_transport_view: views.OFFER_STATIONS_SQL,

@@ -1,8 +1,9 @@
 """Building rows and Parquet tables for tests, and comparing results."""
 
 import io
+import uuid
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -92,6 +93,19 @@ def physical_plan(rows):
     return text.getvalue()
 
 
+@contextmanager
+def jobs_started(spark):
+    """A list that, after the block, holds the ids of the Spark jobs started inside it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def contents(store):
     """All rows of all tables in a store."""
     snapshot = store.snapshot()

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from jobweave.jobs import load, upkeep
+from jobweave.jobs import load, merge, upkeep
 from jobweave.plans.views import VIEWS
 from jobweave.schemas import INTEGRATED_TABLES
 from jobweave.sources.delivery import Delivery
@@ -45,7 +45,7 @@ def test_keeping_the_first_loads_the_same_rows_and_leaves_no_stale_report(repeat
     reported = bag(empty_store.read("offres"))
     load.load_tables(repeats, empty_store, ["offres"], "first")
     assert bag(empty_store.read("offres")) == reported
-    assert empty_store.snapshot().names() == ["offres", "offres_quarantine"]
+    assert empty_store.snapshot().names() == ["offres", "offres_origins", "offres_quarantine"]
 
 
 def test_failing_on_a_repeated_key_loads_nothing(repeats, empty_store):
@@ -91,12 +91,12 @@ def test_sources_queried_in_place_equal_the_loaded_ones(spark, awkward_dir, empt
 
 
 def test_merging_the_same_delivery_again_changes_nothing(spark, awkward_dir, awkward_store):
-    load.upsert_offers(Delivery(spark, awkward_dir), awkward_store)
+    merge.upsert_offers(Delivery(spark, awkward_dir), awkward_store)
     merged = bag(awkward_store.read("offres"))
-    load.upsert_offers(Delivery(spark, awkward_dir), awkward_store)
+    merge.upsert_offers(Delivery(spark, awkward_dir), awkward_store)
 
     assert bag(awkward_store.read("offres")) == merged
-    assert {row.status for row in awkward_store.read(load.MERGE_REPORT).collect()} == {"unchanged"}
+    assert {row.status for row in awkward_store.read(merge.MERGE_REPORT).collect()} == {"unchanged"}
 
 
 def test_captured_changes_turn_the_old_offers_into_the_new(
@@ -106,7 +106,8 @@ def test_captured_changes_turn_the_old_offers_into_the_new(
     load.load_tables(delivery, empty_store, ["offres"])
 
     captured = load.capture_offer_changes(delivery, awkward_store)
-    upkeep.replay_changes(captured.withColumn("change_id", F.xxhash64("offre_id")), awkward_store)
+    feed = captured.withColumns({"change_id": F.xxhash64("offre_id"), "changed_at": F.localtimestamp()})
+    upkeep.apply_changes(feed, awkward_store)
 
     assert bag(awkward_store.read("offres")) == bag(empty_store.read("offres"))
 

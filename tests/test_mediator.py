@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from jobweave.plans.mediator import MAX_LIMIT, Filter, Order, Request, mediate
+from jobweave.plans.mediator import Filter, Order, Request, mediate
 from jobweave.plans.scoring import SearchLimits
 from jobweave.plans.views import VIEWS
 from jobweave.queries.offers import mediator_cross_search
@@ -65,6 +65,15 @@ def test_a_json_request_filters_dates_and_is_ranked(ask):
     assert "TakeOrderedAndProject" in physical_plan(rows)
 
 
+@pytest.mark.parametrize("limit", [20_000, 10**12])
+def test_a_limit_of_any_size_keeps_the_rank(ask, limit):
+    def first(count):
+        request = {"view": "offres_view", "order": [{"column": "id", "descending": True}]}
+        return ask(Request.from_mapping(request | {"limit": count})).collect()
+
+    assert first(limit) == first(1000)
+
+
 def test_without_an_order_the_views_own_applies(ask):
     rows = ask(Request("offres_transport_view", [Filter("id", "equals", "1")], ["trafic"]))
     assert [row.trafic for row in rows.collect()] == [100, 9, None]
@@ -93,7 +102,7 @@ def test_every_view_can_be_asked(ask, view):
         {"view": "offres_view", "filters": [{"column": "id", "test": "one_of", "value": "12"}]},
         {"view": "offres_view", "filters": [{"column": "id", "test": "equals", "value": {}}]},
         {"view": "offres_view", "limit": -1},
-        {"view": "offres_view", "limit": MAX_LIMIT + 1},
+        {"view": "offres_view", "limit": 2.5},
     ],
 )
 def test_malformed_requests_are_refused(ask, request_fields):

@@ -6,7 +6,7 @@ import pytest
 
 from jobweave.queries import changes, companies, loading, offers, seekers
 from tests.query_sql import QUERY_SQL
-from tests.tables import bag, physical_plan, run_sql, write_tables
+from tests.tables import bag, offer, physical_plan, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +58,35 @@ def test_the_awkward_data_leaves_no_result_empty(awkward_dir):
 def test_empty_tables_give_empty_results_or_zeros(spark, tmp_path, query):
     data_dir = write_tables(tmp_path)
     assert bag(query(spark, data_dir)) == run_sql(data_dir, QUERY_SQL[query])[1]
+
+
+@pytest.fixture(scope="module")
+def long_terms_dir(awkward, tmp_path_factory):
+    """The awkward tables with a keyword, an event name and a town of 5,000 characters."""
+    term = " ".join(f"mot{n:06}" for n in range(500))
+    added = {
+        "offres": offer("long", description=term, lieu_travail_libelle=term, entreprise_nom=term),
+        "networking": {"id": "long", "nom": term, "date_debut": "2025-07-01"},
+        "transports": {"station": "long", "trafic": 1, "correspondance1": "Z", "ville": term},
+        "seekers": {"seeker_id": 10**9, "mots_cles": [term], "candidatures": ["long"]},
+    }
+    grown = {name: [*awkward[name], row] for name, row in added.items()}
+    return write_tables(tmp_path_factory.mktemp("long"), **awkward | grown)
+
+
+@pytest.mark.parametrize("folder", ["long_terms_dir"])
+@pytest.mark.parametrize(
+    "query",
+    [
+        seekers.keyword_offer_search,
+        seekers.recommend_events,
+        companies.company_profile,
+        offers.offer_transport_access,
+        offers.offer_town_resolution,
+        offers.offer_busiest_stations,
+        offers.offers_per_line,
+    ],
+)
+def test_very_long_terms_are_matched_like_any_other(runs, request, query, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert runs[query, data_dir].result()[1] == run_sql(data_dir, QUERY_SQL[query])[1]

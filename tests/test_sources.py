@@ -17,8 +17,8 @@ from jobweave.sources.delimited_files import (
     event_records,
     station_records,
 )
-from jobweave.sources.delivery import read_loose_files
 from jobweave.sources.offer_files import AGENCY, BOARD, json_records
+from jobweave.sources.real_files import read_loose_files
 from jobweave.sources.tables import read_table
 from tests.tables import bag, files, frame
 

@@ -3,19 +3,21 @@
 import random
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from jobweave.jobs.refresh import refresh_views
 from jobweave.plans.views import VIEWS
 from jobweave.queries import changes, loading, streams
 from jobweave.queries import views as view_queries
 from jobweave.queries.common import RUN_DATE
 from jobweave.sources.tables import read_table, stream_table
-from jobweave.store import Update
+from jobweave.store import Store, Update
 from jobweave.streaming import monitors, tables, views
 from jobweave.streaming.sink import drain
 from tests.query_sql import QUERY_SQL
-from tests.tables import add_part, bag, change, offer, run_sql, stop_once_at, write_tables
+from tests.tables import add_part, bag, change, image, offer, run_sql, stop_once_at, write_tables
 
 
 @pytest.fixture
@@ -76,11 +78,10 @@ def test_loading_events_over_stored_ones(run_roughly, awkward_store, expected):
 
 def test_applying_changes(run_roughly, awkward_store, expected):
     run_roughly(partial(tables.apply_changes, store=awkward_store), "offre_changes")
-    assert bag(awkward_store.read("offres")) == expected(changes.REPLAYED_OFFERS_SQL)
-
 
-def test_maintaining_companies(run_roughly, awkward_store, expected):
-    run_roughly(partial(tables.maintain_companies, store=awkward_store), "offre_changes")
+    logged = awkward_store.read("trigger_log").select("change_id").dropna()
+    assert bag(logged) == expected(f"SELECT change_id FROM ({changes.NEW_LOG_ENTRIES_SQL})")
+    assert bag(awkward_store.read("offres")) == expected(changes.REPLAYED_OFFERS_SQL)
     assert bag(awkward_store.read("entreprise")) == expected(changes.MAINTAINED_COMPANIES_SQL)
 
 
@@ -92,6 +93,28 @@ def test_refreshing_on_change(run_roughly, awkward_store, expected):
     sites = awkward_store.read("offres_view").groupBy("entreprise_nom", "entreprise_url").count()
     assert bag(sizes) == expected(streams.FINAL_VIEW_SIZES_SQL)
     assert bag(sites.dropna(subset="entreprise_nom")) == expected(changes.MAINTAINED_COMPANIES_SQL)
+    patched = {name: bag(awkward_store.read(name)) for name in VIEWS}
+    assert patched == {name: bag(rows) for name, rows in refresh_views(awkward_store, RUN_DATE).items()}
+
+
+def test_one_change_writes_only_the_rows_that_it_affects(spark, inbox, small_dir, tmp_path):
+    store = Store(spark, tmp_path / "store", small_dir)
+
+    def rows_written_for(one_change):
+        known = set((tmp_path / "store").rglob("*.parquet"))
+        add_part(inbox, "offre_changes", [one_change])
+        drain(tables.refresh_on_change(stream_table(spark, inbox, "offre_changes"), store, RUN_DATE))
+        written = set((tmp_path / "store").rglob("*.parquet")) - known
+        return sum(pq.read_metadata(path).num_rows for path in written)
+
+    assert rows_written_for(change(1, "a", "INSERT", new=image(entreprise_nom="Alpha"))) > 1000
+    assert rows_written_for(change(2, "b", "INSERT", new=image(entreprise_nom="Beta"))) < 25
+    assert store.read("offres_view").where("entreprise_nom = 'Beta'").count() == 1
+
+
+def test_state_is_kept_in_rocksdb_with_changelogs(spark, awkward_dir, empty_store, tmp_path):
+    drain(monitors.announce_companies(stream_table(spark, awkward_dir, "offres"), empty_store))
+    assert list(tmp_path.rglob("*.changelog")) and not list(tmp_path.rglob("*.delta"))
 
 
 def test_a_batch_without_changes_refreshes_nothing(spark, inbox, awkward_store):

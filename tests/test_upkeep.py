@@ -4,7 +4,7 @@ from datetime import date
 import pytest
 from pyspark import TaskContext
 
-from jobweave.jobs import companies, load, upkeep
+from jobweave.jobs import companies, load, log, upkeep
 from jobweave.jobs.refresh import refresh_views
 from jobweave.plans.companies import company_renames, renamed_companies
 from jobweave.queries import changes as queries
@@ -74,25 +74,25 @@ def test_the_rename_job_writes_the_table(store_of, feed_of):
 def test_a_name_still_in_use_returns_without_its_site(store_of, feed_of):
     offers = [offer("renamed", entreprise_nom="A"), offer("stays", entreprise_nom="A")]
     store = store_of(offres=offers, entreprise=listed("A", "Unused"))
-    upkeep.maintain_companies(feed_of([rename(1, "A", "Z")]), store)
+    upkeep.apply_changes(feed_of([rename(1, "A", "Z")]), store)
     assert bag(store.read("entreprise")) == bag([("A", None, 1), ("Z", "https://A.example/", 1)])
 
 
 def test_a_late_rename_takes_its_place_in_the_chain(store_of, feed_of):
     store = store_of(offres=[offer("renamed", entreprise_nom="A")], entreprise=listed("A"))
-    upkeep.maintain_companies(feed_of([rename(2, "B", "C")]), store)
+    upkeep.apply_changes(feed_of([rename(2, "B", "C")]), store)
     assert bag(store.read("entreprise")) == bag([("C", None, 1)])
-    upkeep.maintain_companies(feed_of([rename(1, "A", "B")]), store)
+    upkeep.apply_changes(feed_of([rename(1, "A", "B")]), store)
     assert bag(store.read("entreprise")) == bag([("C", "https://A.example/", 1)])
 
 
 def test_upkeep_after_a_reload_starts_from_the_reloaded_sites(spark, store_of, feed_of):
     body = '[{"id": "1", "companyName": "A", "companyUrl": "https://new.example/"}]'
     store = store_of(entreprise=listed("A"), board_files=files(body))
-    upkeep.maintain_companies(feed_of([rename(1, "A", "B")]), store)
+    upkeep.apply_changes(feed_of([rename(1, "A", "B")]), store)
 
     load.load_tables(Delivery(spark, store.root.location), store, ["offres", "entreprise"])
-    upkeep.maintain_companies(feed_of([hired_by("A", change_id=2)]), store)
+    upkeep.apply_changes(feed_of([hired_by("A", change_id=2)]), store)
 
     assert bag(store.read("entreprise")) == bag([("A", "https://new.example/", 2)])
 
@@ -129,8 +129,8 @@ def test_pruning_with_and_without_caution_about_nulls(store_of, employers, cauti
 
 def test_the_log_takes_each_change_once_and_late_ones_at_its_end(empty_store, feed_of):
     first = [change(30, "a", "DELETE"), change(20, "a", "INSERT"), change(25, "a", "MERGE")]
-    upkeep.log_changes(feed_of(first * 2), empty_store)
-    added = upkeep.log_changes(feed_of([*first, change(10, "b", "UPDATE")]), empty_store)
+    log.log_changes(feed_of(first * 2), empty_store)
+    added = log.log_changes(feed_of([*first, change(10, "b", "UPDATE")]), empty_store)
 
     assert bag(added.select("change_id", "id")) == bag([(10, 3)])
     assert dict(empty_store.read("trigger_log").select("change_id", "id").collect()) == {
@@ -164,14 +164,14 @@ def test_the_upkeep_job_survives_a_stop_and_repeated_feeds(
 def test_a_patched_station_view_equals_a_rebuilt_one(awkward, awkward_store, feed_of):
     feed, view = awkward["offre_changes"], upkeep.TRANSPORT_VIEW
     with pytest.raises(LookupError):
-        upkeep.patch_transport_view(feed_of(feed), awkward_store)
+        upkeep.patch_transport_view(feed_of(feed), awkward_store, RUN_DATE)
 
     refresh_views(awkward_store, RUN_DATE, [view])
-    upkeep.patch_transport_view(feed_of(feed[:60]), awkward_store)
-    upkeep.patch_transport_view(feed_of(feed[50:]), awkward_store)
+    upkeep.patch_transport_view(feed_of(feed[:60]), awkward_store, RUN_DATE)
+    upkeep.patch_transport_view(feed_of(feed[50:]), awkward_store, RUN_DATE)
     patched = bag(awkward_store.read(view))
 
-    assert upkeep.patch_transport_view(feed_of(feed), awkward_store).isEmpty()
+    assert upkeep.patch_transport_view(feed_of(feed), awkward_store, RUN_DATE).isEmpty()
     assert bag(refresh_views(awkward_store, RUN_DATE, [view])[view]) == patched
 
 
@@ -184,8 +184,8 @@ def test_tasks_that_die_halfway_and_are_retried_apply_nothing_twice(
             raise ConnectionError("simulated loss of an executor")
 
     feed = feed_of(awkward["offre_changes"]).repartition(3)
-    upkeep.maintain_companies(feed.mapInArrow(dying_once, feed.schema), awkward_store)
-    entries = upkeep.log_changes(feed.mapInArrow(dying_once, feed.schema), awkward_store)
+    entries = log.log_changes(feed.mapInArrow(dying_once, feed.schema), awkward_store)
+    upkeep.apply_changes(feed.mapInArrow(dying_once, feed.schema), awkward_store)
 
     done = contents(awkward_store)
     assert done["offres"] == run_sql(awkward_dir, queries.REPLAYED_OFFERS_SQL)[1]
