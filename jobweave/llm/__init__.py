@@ -2,7 +2,8 @@
 
 Nothing else in the library depends on this package. Unless its docstring says otherwise, an
 operator keeps every row and column of its input and adds its own columns, which replace any of
-the same name. A null text counts as empty, and an empty table gives an empty result.
+the same name. A null text counts as empty, texts of any length are processed whole, repeated rows
+get equal results, and an empty table gives an empty result.
 """
 
 import sys

@@ -78,7 +78,8 @@ def encode(
 
     The ids are an array, or if `packed` the little-endian 32-bit integers that training jobs read.
     Special tokens in a text get their ids; none is added. A null, empty or blank text has no ids.
-    Without a `lexicon` from `build_lexicon`, one is built from `docs`.
+    All rows stay, repeated ones too, and only columns of these two names are replaced. Without a
+    `lexicon` from `build_lexicon`, one is built from `docs`; for an empty table it is empty.
     """
     lexicon = lexicon or build_lexicon(word_counts(docs, vocabulary, text_column), vocabulary)
 
@@ -91,7 +92,11 @@ def encode(
 
 
 def decode(
-    rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids", *, readable: bool = False
+    rows: DataFrame,
+    vocabulary: Vocabulary,
+    ids_column: str = "token_ids",
+    *,
+    readable: bool = False,
 ) -> DataFrame:
     """Add `decoded`: the tokens of packed or plain ids, spelt as in the vocabulary, with spaces.
 

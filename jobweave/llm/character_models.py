@@ -25,7 +25,7 @@ class Grams(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, order: int) -> "Grams":
-        """Letters count in lower case, and each run of anything but letters and marks as a space."""
+        """Letters count in lower case, and any run of other characters but marks as a space."""
         characters, starts = _normalised(texts, order - 1)
         windows = np.lib.stride_tricks.sliding_window_view(characters, order)
         inside = np.ones(len(windows), bool)

@@ -40,7 +40,7 @@ PART_TYPE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _PART_FIELDS
 def part(kind: str, **fields: Column) -> Column:
     """A content part of PART_TYPE. The fields that are not given are null."""
     given = fields | {"type": F.lit(kind)}
-    return record(**{name: given.get(name, F.lit(None)).cast(t) for name, t in _PART_FIELDS.items()})
+    return record(**{name: F.lit(given.get(name)).cast(t) for name, t in _PART_FIELDS.items()})
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ def format_conversations(
     trained_role: str = "assistant",
     segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
-    """Format rows of `conv_id`, `turn` and `role` whose content is `parts`, by default their `text`.
+    """Format rows of `conv_id`, `turn` and `role` with the content `parts`, or else their `text`.
 
     Returns these columns and no others:
 
@@ -115,7 +115,8 @@ def format_conversations(
     - `attachments` in order (`type`, `uri`, `tokens`, `start`, `end`), and `attachment_tokens`.
 
     Turns go by number, null last, then by role and content; repeated rows all stay. A null role,
-    text or list of parts is empty. Rows with a null `conv_id` form one conversation.
+    text or list of parts is empty. Rows with a null `conv_id` form one conversation, and an
+    empty table gives no row.
     """
     parts = F.array(part("text", text=F.col("text"))) if parts is None else parts
     parts = F.coalesce(parts, F.array().cast(f"array<{PART_TYPE}>"))
@@ -135,12 +136,13 @@ def format_conversations(
 
 
 def parse_turns(formatted: Column) -> Column:
-    """Read the turns (`role`, `text`) back from a formatted string. Placeholders stay in the text."""
+    """Read the turns (`role`, `text`) back from a formatted string. Placeholders stay."""
 
     def parse(turn: Column) -> Column:
         role = F.substring_index(turn, "\n", 1)
         text = F.substr(turn, F.length(role) + 2)
-        role = F.replace(F.replace(role, F.lit(TURN_START)), F.lit(_LINE_BREAK_IN_ROLE), F.lit("\n"))
+        role = F.replace(role, F.lit(TURN_START))
+        role = F.replace(role, F.lit(_LINE_BREAK_IN_ROLE), F.lit("\n"))
         return record(role=unescape(role), text=unescape(text))
 
     turns = F.split(formatted, TURN_END.replace("|", r"\|"))

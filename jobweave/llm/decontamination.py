@@ -49,8 +49,10 @@ def find_contamination(
     - `passages`: the maximal runs of hit words, by word (`first_word`, `end_word`) and by code
       point (`start`, `end`), from 0, the ends excluded.
 
-    Null texts have no words, on either side. The benchmark is broadcast in parts of about
-    `benchmark_bytes`, and each further part costs another pass over the corpus.
+    Null and empty texts have no words, on either side, and an empty benchmark hits nothing. A text
+    longer than a shard is indexed whole. All rows stay, repeated ones too, and only columns of
+    these names are replaced. The benchmark is broadcast in parts of about `benchmark_bytes`, and
+    each further part costs another pass over the corpus.
     """
     found = docs.withColumns(
         {"passages": F.array().cast(_PASSAGES), "item_ids": F.array().cast("array<string>")}

@@ -55,7 +55,7 @@ def fit_language_model(
 
     All n-grams are counted. The models store about `max_grams` at most, an equal share for each
     language; the counts of rarer ones go to the backoff weights. Texts like the training texts
-    are rejected at `false_rejection_rate` at most. With under five texts to calibrate on, none is.
+    are rejected at about `false_rejection_rate` or less; with under five to calibrate on, none is.
     """
     text = text_of(text_column)
     labelled = docs.select(
@@ -72,13 +72,16 @@ def fit_language_model(
     return LanguageModel(order, final, {lang: usual.get(lang, fallback) for lang in final}, margin)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add `lang_pred`, `score`, `cross_entropy` in nats a character, and `rejected`.
 
     A rejected text keeps its nearest language. The score, from 0 to 1, is that language's share
     of the likelihood times how well the text fits it; the fit is under a half if it is rejected.
     Ties go to the first language in sorted order. A text that is null or has no letter, and any
-    text if no language was learnt, is `und`, scores 0 and is rejected.
+    text if no language was learnt, is `und`, scores 0 and is rejected. Long texts are scored
+    whole. All rows stay, repeated ones too, and only columns of these names are replaced.
     """
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
     return with_computed(docs, [text_of(text_column)], schema, lambda t: _identify(t, model))
@@ -121,7 +124,8 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
         counted = pc.value_counts(np.repeat(groups << 32, np.diff(grams.offsets)) | grams.indices)
         group, gram = np.divmod(counted.field("values").to_numpy(), 1 << 32)
         spellings = pa.array(grams.spellings().tolist(), pa.string()).take(gram)
-        yield languages.dictionary.take(group // 2), spellings, group % 2 == 1, counted.field("counts")
+        names = languages.dictionary.take(group // 2)
+        yield names, spellings, group % 2 == 1, counted.field("counts")
 
     counts = map_blocks(labelled, "lang string, gram string, calibrates boolean, n long", count)
     counts = counts.groupBy("lang", "gram").agg(
@@ -135,7 +139,7 @@ def _gram_weights(counts: DataFrame, order: int, max_grams: int) -> DataFrame:
     """The Kneser-Ney `weight` of the grams of all lengths that the models store."""
     # A shorter gram counts the distinct characters that it follows.
     suffixes = F.array(*(F.right("gram", F.lit(length)) for length in range(2, order + 1)))
-    followed = counts.select("trial", "lang", F.explode(suffixes.cast("array<string>")).alias("gram"))
+    followed = counts.drop("n").withColumn("gram", F.explode(suffixes.cast("array<string>")))
     shorter = followed.distinct().groupBy("trial", "lang", F.substr("gram", F.lit(2)).alias("gram"))
     grams = counts.unionByName(shorter.agg(F.count("*").alias("n")))
 

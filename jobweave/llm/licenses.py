@@ -55,7 +55,8 @@ def find_licenses(
     A template of under ten words must stand there exactly. A longer one needs `min_score`, may
     gain or lose `max_shift` words at a time, and yields to one that fits the passage better.
     Exact occurrences are all reported, also if they overlap. A null or empty text gives no row,
-    and repeated rows count once.
+    repeated rows count once, rows with a null id count as one document, and other columns are
+    ignored.
     """
     sizes = [len(re.findall(_WORD, template.text.lower())) for template in templates]
     gram_sizes = sorted({min(gram_words, size) for size in sizes if size} or {gram_words})
@@ -111,7 +112,7 @@ def _template_places(
 
 
 def _diagonals(hits: DataFrame) -> DataFrame:
-    """The `votes` on each diagonal, of which there are at most as many as the template has words."""
+    """The `votes` on each diagonal: at most as many as the template has words."""
     diagonal = (F.col("place") - F.col("template_place")).alias("diagonal")
     vote = record(place=F.col("place"), template_place=F.col("template_place"))
     voted = hits.groupBy("id", "template", "length", "k", diagonal)
@@ -151,7 +152,8 @@ def _verified(bands: DataFrame, min_score: float) -> DataFrame:
     extent = F.greatest(F.col("end_word") - F.col("first_word"), F.col("length"))
     scored = aligned.withColumn("score", F.col("agreed") / extent)
 
-    nearby = Window.partitionBy("id").orderBy("first_word").rangeBetween(-_RIVAL_WORDS, _RIVAL_WORDS)
+    by_start = Window.partitionBy("id").orderBy("first_word")
+    nearby = by_start.rangeBetween(-_RIVAL_WORDS, _RIVAL_WORDS)
     best_notice = F.max(F.when(F.col("length") >= _SHORTEST_INEXACT, F.col("score"))).over(nearby)
     scored = scored.where(F.col("score") >= min_score).withColumn("rival", best_notice)
     return scored.where(F.col("score") >= F.coalesce("rival", F.lit(0.0)))

@@ -44,7 +44,9 @@ def nearest_neighbours(
 
     The score is the cosine in double precision, and ties go to the smaller integer id. A query
     never finds its own id, nor vectors of another length. Rows take no part if their id is null,
-    or their vector is null, zero or has a null or non-finite component. Repeated rows count once.
+    or their vector is null, zero or has a null or non-finite component. Repeated rows count once,
+    other columns are ignored, and with either table empty there is no row.
+
     Each shard tunes its search to `target_recall` on `probes` of its rows, and indexes them all.
     """
 
@@ -54,7 +56,8 @@ def nearest_neighbours(
         return (forest.candidates(query, max(needed, count + 1)) for query in forest.hashes(asked))
 
     sides = (_usable(rows, id_column, vector_column) for rows in (vectors, queries))
-    return _nearest(*sides, count, search, shard_size, block_size).withColumnRenamed("id", id_column)
+    found = _nearest(*sides, count, search, shard_size, block_size)
+    return found.withColumnRenamed("id", id_column)
 
 
 def exact_neighbours(
@@ -126,7 +129,8 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 def _search_cell(cell: pa.Table, count: int, search: Callable) -> pa.Table:
     cell = cell.sort_by("id")
     ids, asks = cell["id"].to_numpy(), cell["asks"].to_numpy()
-    matrix = cell["vector"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(ids), -1)
+    components = cell["vector"].combine_chunks().flatten().to_numpy()
+    matrix = components.astype(float).reshape(len(ids), -1)
     # Scaling by a power of two is exact, and keeps the squares of extreme doubles finite.
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     norms = np.sqrt((matrix * matrix).sum(axis=1))
@@ -138,7 +142,9 @@ def _search_cell(cell: pa.Table, count: int, search: Callable) -> pa.Table:
         for query, candidates in zip(queries, search(units[held], units[queries])):
             rows = held[candidates]
             rows = rows[ids[rows] != ids[query]]
-            scores = np.einsum("ij,j->i", matrix[rows], matrix[query]) / (norms[rows] * norms[query])
+            # Unlike a matrix product, this gives equal rows equal results wherever they stand.
+            products = np.einsum("ij,j->i", matrix[rows], matrix[query])
+            scores = products / (norms[rows] * norms[query])
             best = _highest(scores, count)
             found.append((np.full(len(best), ids[query]), ids[rows[best]], scores[best]))
     return pa.table([np.concatenate(part) for part in zip(*found)], ["query_id", "id", "score"])

@@ -66,9 +66,10 @@ class QualityModel:
 def with_quality_features(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add `features`: measures of each whole text's characters, words and repetition.
 
-    They come from the text alone. A null text has those of an empty one.
+    They come from the text alone. A null, empty or blank text has all zeros. All rows stay,
+    repeated ones too, and only a column `features` is replaced.
     """
-    classes = np.array([[byte in members for members in _BYTE_CLASSES] for byte in range(256)], float)
+    classes = np.array([[byte in each for each in _BYTE_CLASSES] for byte in range(256)], float)
 
     def compute(texts: pa.Array):
         return [[_features(text, classes) for text in texts.cast(pa.binary()).to_pylist()]]

@@ -109,7 +109,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page, its main text and the number of code points in it."""
     extracted = site_style.extract_main_text(read_for_all_cores(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    size = F.length("text").cast("long")
+    return extracted.select("page_id", "url", "text", size.alias("n_chars"))
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the places of the key phrases, the labels of all licenses and the best score."""
+    """Per document, the places of the key phrases, all license labels and the best score."""
     docs = _documents(spark, data_dir)
     is_key = F.col("template").isin([TEMPLATES.index(phrase) for phrase in KEY_PHRASES])
 
@@ -158,7 +159,8 @@ def conversation_digests(turns: DataFrame, segment_turns: int = chat.SEGMENT_TUR
     def digest(text: Column) -> Column:
         cut = F.when(~F.col("is_whole"), record(segment=F.col("segment"), text=text))
         rejoined = F.array_join(F.sort_array(F.collect_list(cut))["text"], "")
-        return F.coalesce(F.max(F.when(F.col("is_whole"), F.sha2(text, 256))), F.sha2(rejoined, 256))
+        uncut = F.max(F.when(F.col("is_whole"), F.sha2(text, 256)))
+        return F.coalesce(uncut, F.sha2(rejoined, 256))
 
     return segments.groupBy("conv_id").agg(
         F.sum(F.size("parsed")).alias("n_turns"),
@@ -179,13 +181,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = materialize(rows.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left"))
     scored = quality.with_quality_scores(rows, quality.fit_quality_model(rows, F.col("trusted")))
     predicted = (F.col("score") >= GOOD_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its language as learnt from the documents outside a held-out quarter."""
     docs, held_out = _documents(spark, data_dir), _fold(4) == 2
-    identified = language.identify_language(docs, language.fit_language_model(docs.where(~held_out)))
+    model = language.fit_language_model(docs.where(~held_out))
+    identified = language.identify_language(docs, model)
     return identified.select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected"
     )

@@ -63,7 +63,8 @@ def find_secrets(
       that are dismissed, `false_discovery_rate` at most are expected to be truly random.
 
     Spans of one kind never overlap; those of different kinds may. Positions are code points from
-    0, the end excluded. A null or empty text has no spans. `docs` is read twice.
+    0, the end excluded. A null or empty text has no spans, and a long one has all of them. All
+    rows stay, repeated ones too, and only a column `secrets` is replaced. `docs` is read twice.
     """
     text = text_of(text_column)
     bars = dismissal_levels(docs, text_column, false_discovery_rate)

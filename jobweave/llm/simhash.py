@@ -7,7 +7,7 @@ only enough links to connect what it found. The sample decides the balance, neve
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, islice, repeat
+from itertools import batched, chain, groupby, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ _SEED = 42
 _SAMPLES_PER_SHARD = 64
 _LEAF_SIZE = 128
 _SHINGLES_AT_ONCE = 1 << 15
+_ROUTED_AT_ONCE = 1 << 19
+_PARCELS_AT_ONCE = 256
 _PROBES_AT_ONCE = 8192
 _LINKS_AT_ONCE = 1 << 20
 
@@ -41,7 +43,7 @@ def with_fingerprints(
     """Add `fingerprint`: the bits that are set in over half the XXH64 hashes of the shingles.
 
     Words lie between ASCII white space, with A-Z in lower case. A text of fewer words than a
-    shingle is one shingle, and a text without words has the fingerprint 0.
+    shingle is one shingle, and a null text or one without words has the fingerprint 0.
     """
 
     def compute(texts: pa.Array):
@@ -62,7 +64,8 @@ def near_duplicate_groups(
 
     Fingerprints link at `max_distance` differing bits or fewer, and a component is named after
     the least id that its links reach. Texts without words form one component like any other
-    copies. A row with a null id links others but names no component.
+    copies, null texts among them. A row with a null id links others but names no component.
+    Repeated rows each keep their row, and an empty table gives none.
     """
     marked = with_fingerprints(docs, text_column, shingle_words)
     marked = materialize(marked.select(F.col(id_column).alias("id"), "fingerprint"))
@@ -76,13 +79,17 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """Keep of each component one row, that of its least id. Rows with a null id go."""
+    """Keep of each component one row, that of its least id, with all its columns unchanged.
+
+    Of repeated rows one stays. Rows with a null id go.
+    """
     groups = near_duplicate_groups(docs, id_column, text_column, shingle_words, max_distance)
     firsts = groups.where(F.col(id_column) == F.col("component_id")).select(id_column)
     rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
     # The join and the choice among repeated rows share one shuffle.
     kept = rows.join(firsts.toDF("id"), "id", "semi").groupBy("id")
-    return kept.agg(F.min_by("row", F.xxhash64(F.col("row")[text_column])).alias("row")).select("row.*")
+    chosen = F.min_by("row", F.xxhash64(F.col("row")[text_column]))
+    return kept.agg(chosen.alias("row")).select("row.*")
 
 
 def fingerprint_groups(
@@ -133,9 +140,10 @@ def _spanning_links(
     trees = [VantageTree(sample, field, max_distance, _SAMPLES_PER_SHARD) for field in fields]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if parcels := list(_parcels(_unsigned(batch["fingerprint"]), trees)):
-                names = ["tree", "shard", "visiting", "points"]
+        names = ["tree", "shard", "visiting", "points"]
+        arriving = (_unsigned(batch["fingerprint"]) for batch in batches)
+        for points in _gathered(arriving, _ROUTED_AT_ONCE):
+            for parcels in batched(_parcels(points, trees), _PARCELS_AT_ONCE):
                 yield pa.record_batch([pa.array(column) for column in zip(*parcels)], names)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,6 +52,8 @@ def extract_main_text(
     Character references are decoded, and white space in a block becomes one space. A null page,
     or one without an article, gives the empty text. Pages without a url count as one host, and
     pages of a host that say the same count once, so copies do not make their article a template.
+    Pages of any length are read whole, and of equally good articles the first is taken. All rows
+    stay, repeated ones too, and only a column `text` is replaced.
 
     `pages` is read twice. It is shuffled only if the trees exceed `max_broadcast_nodes`.
     """
@@ -238,7 +240,8 @@ class _Page:
             }
             best = max(merits, key=merits.get, default=None)
             # An <article> without a headline, beside much more text, is a teaser of another page.
-            if best and (merits[best][0] or 4 * merits[best][1] >= max(n.chars for n in self._nodes)):
+            longest = max(node.chars for node in self._nodes)
+            if best and (merits[best][0] or _HEADLINE_FACTOR * merits[best][1] >= longest):
                 return best
         return None
 

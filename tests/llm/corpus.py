@@ -43,7 +43,8 @@ def prose(seed, words, syllables="ta ko mi ren sol du ve lan ir os"):
     sentences = []
     while words > 0:
         length = min(rng.randint(4, 14), words)
-        sentence = ["".join(rng.choices(parts, k=rng.choice((1, 1, 2, 3, 4)))) for _ in range(length)]
+        sizes = (rng.choice((1, 1, 2, 3, 4)) for _ in range(length))
+        sentence = ["".join(rng.choices(parts, k=size)) for size in sizes]
         sentences.append(" ".join(sentence).capitalize() + rng.choice((". ", ". ", ", ", ".\n")))
         words -= length
     return "".join(sentences).rstrip(", .\n") + "."

@@ -97,7 +97,8 @@ def test_ids_decode_to_the_normalised_words_and_other_columns_stay(spark, vocabu
 def test_null_and_unknown_ids_are_skipped(spark, vocabulary):
     lists = [(0, None), (1, []), (2, [None, 320, 10**6, -1, 320])]
     rows = spark.createDataFrame(lists, "id long, token_ids array<int>")
-    assert [row.decoded for row in in_order(bpe.decode(rows, vocabulary))] == ["", "", "a</w> a</w>"]
+    decoded = [row.decoded for row in in_order(bpe.decode(rows, vocabulary))]
+    assert decoded == ["", "", "a</w> a</w>"]
 
 
 def test_another_kind_of_tokenizer_is_refused():

@@ -70,7 +70,8 @@ def test_typed_parts_become_placeholders_with_references_and_token_counts(spark)
         F.lit(None).cast(chat.PART_TYPE),
     )
     answered = F.array(text("é"), chat.part("video"), text("Cat."))
-    turns = spark.createDataFrame([(1, 1, "assistant", ""), (1, 0, "user", ""), (1, 2, "tool", "")], TURNS)
+    roles = [(1, 1, "assistant", ""), (1, 0, "user", ""), (1, 2, "tool", "")]
+    turns = spark.createDataFrame(roles, TURNS)
     parts = F.when(F.col("turn") == 0, asked).when(F.col("turn") == 1, answered)
 
     row = chat.format_conversations(turns, parts).first()

@@ -37,7 +37,9 @@ def overlaps(texts, items, size):
         yield len(words), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("length, letters", [(0, 1), (1, 1), (63, 1), (127, 2), (700, 3), (700, 300)])
+@pytest.mark.parametrize(
+    "length, letters", [(0, 1), (1, 1), (63, 1), (127, 2), (700, 3), (700, 300)]
+)
 def test_the_index_finds_every_occurrence(length, letters):
     rng = np.random.default_rng(length)
     text = rng.integers(1, letters + 1, length).tolist()

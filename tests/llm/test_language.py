@@ -83,7 +83,8 @@ def test_strange_texts_are_rejected_and_texts_without_letters_are_undetermined(s
 def test_small_models_still_tell_languages_apart_and_a_single_text_is_learnt(spark, training):
     docs = spark.createDataFrame(table("documents", [*training, (999, "αβγ αβδ γδα", "three")]))
     small = language.fit_language_model(docs, order=3, max_grams=600)
-    assert all(row.lang == row.lang_pred for row in language.identify_language(docs, small).collect())
+    identified = language.identify_language(docs, small).collect()
+    assert all(row.lang == row.lang_pred for row in identified)
 
 
 def test_held_out_documents_are_predicted_and_never_learnt_from(spark, small_dir, tmp_path):

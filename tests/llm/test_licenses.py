@@ -61,7 +61,8 @@ def test_neighbouring_diagonals_are_merged_and_verified(spark):
     docs = documents(spark, map(" ".join, cases))
     docs = docs.union(docs).withColumns(dict.fromkeys(("id", "hash", "label"), F.lit("clash")))
 
-    found = licenses.find_licenses(docs, [Template("none", "..."), Template("own", " ".join(words))])
+    templates = [Template("none", "..."), Template("own", " ".join(words))]
+    found = licenses.find_licenses(docs, templates)
 
     assert sorted(found.collect()) == [
         (0, 1, "own", 2, 42, 1.0),
@@ -72,7 +73,7 @@ def test_neighbouring_diagonals_are_merged_and_verified(spark):
 
 
 def test_each_edited_notice_gets_its_own_label_only(spark):
-    edited = [notice.text.replace(" of ", " OF THE ", 1).replace(", ", ",\n * ") for notice in NOTICES]
+    edited = [text.replace(" of ", " OF THE ", 1).replace(", ", ",\n * ") for _, text in NOTICES]
     found = licenses.find_licenses(documents(spark, edited), NOTICES)
     assert [(row.doc_id, row.label) for row in in_order(found)] == [
         (n, notice.label) for n, notice in enumerate(NOTICES)

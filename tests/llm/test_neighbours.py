@@ -58,7 +58,7 @@ def test_many_shards_and_blocks_with_a_third_of_the_rows_equal(spark):
     found = neighbours.nearest_neighbours(vectors, asked, shard_size=700, block_size=50)
 
     rows = found.collect()
-    assert sorted(row[1:3] for row in rows if row.query_id == 60) == list(enumerate(range(0, 15, 3), 1))
+    assert [row.vec_id for row in sorted(rows) if row.query_id == 60] == [0, 3, 6, 9, 12]
     exact = neighbours.exact_neighbours(vectors, asked)
     assert neighbours.recall(spark.createDataFrame(rows), exact) >= 0.9
 

@@ -72,7 +72,8 @@ def test_documents_equal_brute_force(spark, tmp_path, small_dir):
     texts += [*ODD_TEXTS, prose(1, 70_000), prose(1, 70_000).upper() + " and a few more words"]
     points = [fingerprint(text) for text in texts]
 
-    rows = in_order(queries.near_duplicates(spark, write_corpus(tmp_path, documents=enumerate(texts))))
+    data_dir = write_corpus(tmp_path, documents=enumerate(texts))
+    rows = in_order(queries.near_duplicates(spark, data_dir))
 
     assert [row.fingerprint for row in rows] == [f"{point:016x}" for point in points]
     assert [row.component_id for row in rows] == components(points, 4)
@@ -86,4 +87,5 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
     kept = simhash.drop_near_duplicates(docs.withColumns(clashing))
 
-    assert bag(kept) == bag([(*row, *["mine"] * 4) for row in [(3, "A  b"), (8, None), (1, "other")]])
+    firsts = [(3, "A  b"), (8, None), (1, "other")]
+    assert bag(kept) == bag([(*row, *["mine"] * 4) for row in firsts])

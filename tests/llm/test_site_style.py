@@ -51,7 +51,8 @@ def unlabelled_page(site, number):
     blocks = [line(f"{site}{number}/{n}", 12) for n in range(2 + number % 3)]
     article = "".join(f"<p>{block}</p>" for block in blocks)
     return (
-        f"<div>{line(site, 80)}</div><div class=c{number}>{article}<p class=k>Read us daily.</p></div>"
+        f"<div>{line(site, 80)}</div>"
+        f"<div class=c{number}>{article}<p class=k>Read us daily.</p></div>"
         f"<div><div>{line(site * 2, 60)}</div><div>Served in {number} ms</div></div>",
         "\n".join(blocks),
     )
