@@ -1,7 +1,8 @@
 """From raw documents to token ids: a training-data pipeline of five stages.
 
 Each stage takes the documents that the one before it kept. All but the last return them with the
-same columns, so a stage can be left out or rerun from a stored table.
+same columns, so a stage can be left out or rerun from a stored table. Further columns pass through
+whatever their names, texts of any length are processed whole, and an empty table stays empty.
 """
 
 from argparse import ArgumentParser
@@ -16,25 +17,38 @@ from jobweave.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those that fit none of the corpus's languages."""
+    """Drop null texts, those without a letter, and those that fit none of the corpus's languages.
+
+    Documents without a `lang` are judged like the others, but if none has one, all go. Repeated
+    rows stay or go together.
+    """
     model = language.fit_language_model(docs)
     return _kept(language.identify_language(_wrapped(docs), model).where(~F.col("rejected")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each group of near copies the document with the least id."""
+    """Keep of each group of near copies one row, that of the least id.
+
+    Null and blank texts form one group. Rows with a null id go.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item, since its answer tends to stand nearby."""
+    """Drop the documents that quote a benchmark item, since its answer tends to stand nearby.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     found = decontamination.find_contamination(_wrapped(docs), benchmark)
     return _kept(found.where(F.col("n_hit") == 0))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and keep `n_chars` true to the text."""
+    """Replace credentials by a placeholder, and keep `n_chars` true to the text.
+
+    Every row stays. A null text stays null, and so does its `n_chars`.
+    """
     redacted = secret_scan.redact_secrets(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
