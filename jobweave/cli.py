@@ -188,7 +188,8 @@ def _parser() -> ArgumentParser:
     source, loose, store, dated, output = (ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("--input", required=True, help="data folder to read")
     layouts = loose.add_mutually_exclusive_group()
-    layout = partial(layouts.add_argument, action="store_const", dest="layout", default=Layout.TABLES)
+    loose.set_defaults(layout=Layout.TABLES)
+    layout = partial(layouts.add_argument, action="store_const", dest="layout")
     layout("--loose", const=Layout.FILES, help="the input holds JSON and CSV files")
     layout("--lines", const=Layout.LINES, help="the same, of any size, with a record on each line")
     store.add_argument("--store", required=True, help="root of the store")

@@ -19,7 +19,7 @@ def publish_job_catalog(
     contracts: Vocabulary = CONTRACTS,
     experience_levels: Vocabulary = EXPERIENCE_LEVELS,
 ) -> DataFrame:
-    """Replace the catalog and the list of each job's offers, and name the catalog in the session."""
+    """Replace the catalog and the list of each job's offers, and name it in the session."""
     with scratch_scope(), store.update() as update:
         tables = map(update.read, ("offres", "entreprise", "transports"))
         offers = materialize(job_offers(*tables, living_costs, contracts, experience_levels))

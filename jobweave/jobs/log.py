@@ -47,10 +47,12 @@ def log_feed(update: Update, feed: DataFrame) -> DataFrame:
     """Add to an update the entries that the log lacks, in `change_id` order; returns them."""
     columns = ("change_id", "action", "changed_at")
     changes = materialize(known_changes(feed).select(*columns).distinct(), update.spark)
-    first, last = changes.agg(F.min("change_id"), F.max("change_id")).first()
-    # Parquet's statistics let the scan skip all that was logged for other feeds.
-    nearby = _log(update).where(F.col("change_id").between(first, last))
-    return log_writes(update, unlogged_changes(nearby, changes), "change_id")
+    if totals(update).offer_entries:
+        first, last = changes.agg(F.min("change_id"), F.max("change_id")).first()
+        # Parquet's statistics let the scan skip all that was logged for other feeds.
+        nearby = _log(update).where(F.col("change_id").between(first, last))
+        changes = unlogged_changes(nearby, changes)
+    return log_writes(update, changes, "change_id")
 
 
 def log_writes(update: Update, changes: DataFrame, order: str) -> DataFrame:
@@ -111,7 +113,8 @@ def _totals(update: Update, table: str, entries: DataFrame) -> Totals:
     if update.marks.get(f"{table}/files") == _digest(entries):
         return Totals(*update.marks[f"{table}/totals"])
     for_offers = F.col("table_name") == OFFER_TABLE
-    counted = Totals(*entries.agg(F.count_if(for_offers), F.count_if(~for_offers), F.max("id")).first())
+    sums = entries.agg(F.count_if(for_offers), F.count_if(~for_offers), F.max("id"))
+    counted = Totals(*sums.first()) if entries.inputFiles() else Totals(0, 0, None)
     _remember(update, table, counted)
     return counted
 

@@ -53,7 +53,8 @@ def check_and_refresh(store: Store, run_date: date) -> Check:
     with store.update() as update:
         pending = log.pending_entries(update)
         if pending.count:
-            steps = [partial(write_views, update, run_date), partial(log.consume, update, pending.ids)]
+            consume = partial(log.consume, update, pending.ids)
+            steps = [partial(write_views, update, run_date), consume]
             run_concurrently(store.spark, steps)
         others = log.totals(update).other_entries
     register_views(store)
@@ -109,7 +110,7 @@ def patch_views(
             offers = lookup(read("offres"), keys, view.key, "semi", nulls_match=True)
         rows = view.build(lambda table: offers if table == "offres" else read(table), run_date)
         removals = keys.withColumn(DELETED, F.lit(True))
-        rows = rows.withColumn(DELETED, F.lit(False)).unionByName(removals, allowMissingColumns=True)
+        rows = rows.unionByName(removals, allowMissingColumns=True).fillna({DELETED: False})
         update.merge(name, rows, [view.key])
 
     run_concurrently(update.spark, (partial(patch, name) for name in names))

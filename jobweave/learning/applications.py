@@ -99,7 +99,8 @@ def _charts(members: DataFrame, interests: DataFrame) -> DataFrame:
     if deepest <= _SHALLOW_CHART:
         return top_per_group(members, ["segment"], order, deepest)
     depths = interests.groupBy("segment").agg(F.max("depth").alias("deepest"))
-    members = lookup(members, materialize(depths.where(F.col("deepest") > _SHALLOW_CHART)), "segment")
+    depths = materialize(depths.where(F.col("deepest") > _SHALLOW_CHART))
+    members = lookup(members, depths, "segment")
     shallow = top_per_group(members.where("deepest IS NULL"), ["segment"], order, _SHALLOW_CHART)
     deep = with_rank(members.where("deepest IS NOT NULL"), ["segment"], order)
     return shallow.unionByName(deep.where("rank <= deepest")).drop("deepest")

@@ -69,8 +69,9 @@ def _weighted(sectors: DataFrame) -> DataFrame:
     """Replace `stems` by structs of `weight` and `word`, the heaviest first."""
     stems = sectors.select("secteur", "n_offres", F.explode("stems").alias("word"))
     weight = F.log1p(sectors.count() / F.count("*")).alias("weight")
-    weighted = lookup(stems, stems.groupBy("word").agg(weight), "word").groupBy("secteur", "n_offres")
-    return weighted.agg(F.sort_array(F.collect_list(F.struct("weight", "word")), False).alias("stems"))
+    weighted = lookup(stems, stems.groupBy("word").agg(weight), "word")
+    heaviest_first = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)
+    return weighted.groupBy("secteur", "n_offres").agg(heaviest_first.alias("stems"))
 
 
 def _total_weight(stems: Column | str) -> Column:

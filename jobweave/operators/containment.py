@@ -44,7 +44,7 @@ _may_measure: ContextVar[bool] = ContextVar("containment_may_measure", default=T
 
 @contextmanager
 def unmeasured_plans() -> Iterator[None]:
-    """Inside the block, plans start no Spark job and join on n-grams, for views that may go unused."""
+    """Inside the block, plans start no job and join on n-grams; for views that may go unused."""
     token = _may_measure.set(False)
     try:
         yield
@@ -100,13 +100,14 @@ def pattern_join(left: DataFrame, text: Column, right: DataFrame, pattern: Colum
 
 
 def _fetch_if_small(terms: DataFrame) -> pa.StructArray | None:
-    """The term rows, long ones as null, or None beyond the broadcast limits. The fetch is bounded."""
+    """The term rows, long ones as null; None beyond the broadcast limits. The fetch is bounded."""
     setting = terms.sparkSession.conf.get(MAX_BROADCAST_TERMS_SETTING, str(_MAX_BROADCAST_TERMS))
     max_terms = int(setting)
     row_or_null = F.when(_is_short(terms), F.struct("*").cast(terms.schema.toNullable()))
     fetched = terms.select(row_or_null).limit(max_terms + 1).toArrow().column(0).combine_chunks()
     characters = sum(map(len, fetched.drop_null().field("term").to_pylist()))
-    return fetched if len(fetched) <= max_terms and characters <= _MAX_BROADCAST_CHARACTERS else None
+    fits = len(fetched) <= max_terms and characters <= _MAX_BROADCAST_CHARACTERS
+    return fetched if fits else None
 
 
 def _is_short(terms: DataFrame) -> Column:

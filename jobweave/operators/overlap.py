@@ -62,7 +62,8 @@ def _with_head(searches: DataFrame, items: DataFrame, head_size: int) -> DataFra
     terms = lookup(named.select("digest", F.explode("search").alias("term")), frequencies, "term")
     in_order = F.sort_array(F.collect_list(F.struct("count", "term")))["term"]
     ordered = named.join(terms.groupBy("digest").agg(in_order.alias("rarest_first")), "digest")
-    return ordered.withColumn("head", F.sort_array(F.slice(F.reverse("rarest_first"), 1, head_size)))
+    commonest = F.slice(F.reverse("rarest_first"), 1, head_size)
+    return ordered.withColumn("head", F.sort_array(commonest))
 
 
 def _by_rare_terms(
@@ -70,7 +71,8 @@ def _by_rare_terms(
 ) -> DataFrame:
     """For each search, the best of the items that have a term beyond its head."""
     bars = by_head.where(F.col("rank") == count).select("search", F.col("hits").alias("bar"))
-    combinations = materialize(_combinations(searches.join(bars, "search", "left").fillna({"bar": 1})))
+    barred = searches.join(bars, "search", "left").fillna({"bar": 1})
+    combinations = materialize(_combinations(barred))
     depth = combinations.agg(F.max(F.size("subset"))).first()[0]
     prefixes = combinations.selectExpr("subset", "explode(sequence(1, size(subset))) AS length")
     wanted = prefixes.groupBy(F.slice("subset", 1, F.col("length")).alias("subset")).agg(
@@ -97,7 +99,7 @@ def _combinations(searches: DataFrame) -> DataFrame:
         filter(sequence(1, k), n -> n > 1),
         transform(sequence(1, least(spare + 1, size(search) - size(head))), first -> array(first)),
         (begun, n) -> flatten(transform(begun, chosen -> transform(
-            sequence(element_at(chosen, -1) + 1, spare + n), next -> concat(chosen, array(next))))))"""
+            sequence(element_at(chosen, -1) + 1, spare + n), next -> chosen || array(next)))))"""
     widest = f"greatest(size(filter(sequence(1, bar), k -> {choices} <= {_MAX_COMBINATIONS})), 1)"
     return (
         searches.withColumn("spare", F.size("search") - F.col("bar"))

@@ -40,9 +40,9 @@ def harmonized(
     in lower case, and sets `has_unknown`.
     """
     contract, odd_contract = _translated("type_contrat", contracts)
-    experience, odd_experience = _translated("experience_exige", experience_levels)
+    level, odd_level = _translated("experience_exige", experience_levels)
     return offers.withColumns(
-        {"contrat": contract, "experience": experience, "has_unknown": odd_contract | odd_experience}
+        {"contrat": contract, "experience": level, "has_unknown": odd_contract | odd_level}
     )
 
 

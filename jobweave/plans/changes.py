@@ -58,7 +58,8 @@ def with_true_images(changes: DataFrame, offers: DataFrame) -> DataFrame:
     A feed's own old image may be stale. An image is null exactly where there is no such offer.
     """
     new_row = F.when(~_deletes(), F.struct("new_row.*"))
-    return lookup_few(changes.withColumn("new_row", new_row), _images(offers, "old_row"), "offre_id")
+    stored = _images(offers, "old_row")
+    return lookup_few(changes.withColumn("new_row", new_row), stored, "offre_id")
 
 
 def feed_conflicts(offers: DataFrame, feed: DataFrame) -> DataFrame:

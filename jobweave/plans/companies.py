@@ -103,7 +103,7 @@ def company_patch(
         "gain <> 0 OR (n_offres IS NOT NULL AND NOT url <=> stored_url)"
     )
     count = F.coalesce("n_offres", F.lit(0)) + F.col("gain")
-    return rows.select("nom", "url", count.alias("n_offres"), (count == 0).alias(DELETED), "stored_url")
+    return rows.withColumns({"n_offres": count, DELETED: count == 0}).drop("gain")
 
 
 def hiring_companies(companies: DataFrame, offers: DataFrame) -> DataFrame:

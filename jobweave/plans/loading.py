@@ -49,10 +49,11 @@ def with_merge_status(delivered: DataFrame, stored: DataFrame, target: Target) -
     """Add the `stored` row and the `status` of merging each row: inserted, updated or unchanged."""
     row = F.struct(*target.columns)
     stored = stored.select(target.key, row.alias("stored"))
+    # A stored table may keep its dates as text.
+    stored_type = stored.schema["stored"].dataType.toNullable()
     status = (
         F.when(F.col("stored").isNull(), "inserted")
-        # A stored table may keep its dates as text.
-        .when(F.col("stored") == row.cast(stored.schema["stored"].dataType.toNullable()), "unchanged")
+        .when(F.col("stored") == row.cast(stored_type), "unchanged")
         .otherwise("updated")
     )
     return lookup_few(delivered, stored, target.key).withColumn("status", status)

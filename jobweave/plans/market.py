@@ -40,7 +40,7 @@ def open_offers_by_day(offers: DataFrame, feed: DataFrame) -> DataFrame:
     last = F.when(F.col("n_open") > 0, F.col("until") - 1).otherwise(F.col("since"))
     daily = spells.withColumn("rank", F.explode(F.sequence("since", last)))
     moved = F.col("rank") == F.col("since")
-    counts = (F.when(moved, F.col(name)).otherwise(0).alias(name) for name in ("n_entered", "n_left"))
+    counts = (F.when(moved, F.col(n)).otherwise(0).alias(n) for n in ("n_entered", "n_left"))
     return lookup(daily, days, "rank", "inner").select("day", "secteur", "n_open", *counts)
 
 

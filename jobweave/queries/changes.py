@@ -169,7 +169,8 @@ states AS (
           FROM {CHANGES}
           UNION ALL SELECT id, secteur, NULL, 'STORED', DATE '-infinity' FROM offres)
     ON dated <= up_to
-    QUALIFY row_number() OVER (PARTITION BY day, is_today, id ORDER BY change_id DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY day, is_today, id
+                               ORDER BY change_id DESC NULLS LAST) = 1
             AND action <> 'DELETE')
 SELECT day, secteur, count(*) FILTER (today) AS n_open, count(*) FILTER (NOT earlier) AS n_entered,
        count(*) FILTER (NOT today) AS n_left

@@ -254,10 +254,12 @@ def _fields_sql(table: str, source: JsonSource) -> str:
             FROM fields, json_each(fields.value) member WHERE json_type(fields.value) = 'OBJECT')
         SELECT '{source.name}' AS source, path,
                CASE coalesce(json_type(value), 'NULL')
-                    WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                    WHEN 'NULL' THEN 'null'
+                    WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
                     WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END
                AS json_type,
-               count(DISTINCT (file_id, record_no)) AS n_records, count(DISTINCT file_id) AS n_files,
+               count(DISTINCT (file_id, record_no)) AS n_records,
+               count(DISTINCT file_id) AS n_files,
                min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
                path IN {tuple(source.paths.values())} AS mapped
         FROM fields JOIN {table} USING (file_id) WHERE path IS NOT NULL GROUP BY 1, 2, 3"""
@@ -268,7 +270,7 @@ FIELD_INVENTORY_SQL = f"""
 
 
 def source_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that the JSON sources deliver, to notice new, vanished, retyped and unused ones."""
+    """The fields of the JSON sources, to notice new, vanished, retyped and unused ones."""
     delivery = Delivery(spark, data_dir)
     return union_all(field_inventory(delivery.files(each.name), each) for each in (BOARD, AGENCY))
 
@@ -296,7 +298,7 @@ LEFT JOIN busy USING (source, fetch_day)"""
 
 
 def delivery_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source and day, silent ones too: its files, the unreadable and empty ones, its records."""
+    """Per source and day, silent ones too: files, unreadable and empty ones, and records."""
     return load.report_deliveries(Delivery(spark, data_dir))
 
 

@@ -242,7 +242,7 @@ FROM (SELECT * REPLACE (
 
 
 def harmonized_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offers with the codes of both sources in one vocabulary, so that one filter finds both."""
+    """The offers with both sources' codes in one vocabulary, so that one filter finds both."""
     return catalog.harmonized(read_table(spark, data_dir, "offres"))
 
 

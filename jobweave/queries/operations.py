@@ -40,7 +40,8 @@ SELECT row_number() OVER (ORDER BY source = 'agency', file_id, record_no) AS cha
        delivered.id AS offre_id, if(offres.id IS NULL, 'INSERT', 'UPDATE') AS action,
        {_image("offres")} AS old_row, {_image("delivered")} AS new_row
 FROM (FROM {OFFER_RECORDS} WHERE id IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY id ORDER BY source = 'agency', file_id, record_no) = 1)
+      QUALIFY row_number() OVER (PARTITION BY id
+                                 ORDER BY source = 'agency', file_id, record_no) = 1)
      delivered
 LEFT JOIN offres ON delivered.id = offres.id
 WHERE offres.id IS NULL OR old_row IS DISTINCT FROM new_row"""
@@ -92,7 +93,8 @@ def merge_delivery_and_refresh(
     before, _ = run_concurrently(spark, [sizes_before, job])
     kept = store.snapshot()
     after = _sizes({name: kept.read(name) for name in (*STORED_TABLES, *VIEWS)})
-    return before.toDF("name", "rows_before").join(after.toDF("name", "rows_after", "with_url"), "name")
+    after = after.toDF("name", "rows_after", "with_url")
+    return before.toDF("name", "rows_before").join(after, "name")
 
 
 def _stage_sql(stage: str, pending: str, logged: str) -> str:

@@ -115,7 +115,7 @@ def _parsed_lines(lines: DataFrame, source: DelimitedSource) -> DataFrame:
     below = lookup(lines, headers, "path").where("NOT file_id <=> header_line")
     record = F.transform(
         F.array(cells(F.col("body"), width)),
-        lambda row: F.transform("places", lambda place: F.when(row[place - 1] != "", row[place - 1])),
+        lambda row: F.transform("places", lambda n: F.when(row[n - 1] != "", row[n - 1])),
     )
     is_closed = ~F.col("body").rlike(_OPEN_QUOTE.format(separator=source.separator))
     return below.withColumn("records", F.when(F.col("places").isNotNull() & is_closed, record))

@@ -28,9 +28,9 @@ def read_loose_files(spark: SparkSession, path: str) -> DataFrame:
     files = files.union(_passed_over(spark, path))
     listed = files.select("path", F.unix_seconds("changed").alias("second"))
     file_id = F.col("second") * 1_000_000_000 + F.col("rank")
-    ids = materialize(with_rank(listed, ["second"], ["path"]).select("path", file_id.alias("file_id")))
+    ids = with_rank(listed, ["second"], ["path"]).select("path", file_id.alias("file_id"))
     fetched_at = F.col("changed").cast("timestamp_ntz").alias("fetched_at")
-    return files.join(ids, "path").select("file_id", fetched_at, "body", "path")
+    return files.join(materialize(ids), "path").select("file_id", fetched_at, "body", "path")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -51,7 +51,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     # Stored, so that both readings below see the same places.
     lines = materialize(scanned.union(unread))
 
-    splits = lines.groupBy("path", "split").agg(F.min("place").alias("start"), F.count("*").alias("n"))
+    extent = F.min("place").alias("start"), F.count("*").alias("n")
+    splits = lines.groupBy("path", "split").agg(*extent)
     splits = materialize(with_rank(splits, [], ["path", "split"]))
     earlier = {"earlier": before(F.sum, F.col("n"))}
     splits = materialize(with_running(splits, [], "rank", earlier, order_bits=40))
@@ -73,4 +74,4 @@ def _passed_over(spark: SparkSession, path: str) -> DataFrame:
     ]
     listed = spark.createDataFrame(rows, "path string, millis long").limit(len(rows))
     notice = F.concat(F.lit("empty or hidden file: "), "path")
-    return listed.select("path", F.timestamp_millis("millis").alias("changed"), notice.alias("body"))
+    return listed.select("path", F.timestamp_millis("millis"), notice)

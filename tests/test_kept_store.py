@@ -82,7 +82,7 @@ def test_neither_a_prune_nor_the_rename_job_lets_a_rename_apply_twice(store_of,
         assert sites(store) == bag([("B", "a")])
 
 
-def test_a_late_agency_file_does_not_replace_a_batch_loaded_board_record(spark, empty_store, tmp_path):
+def test_a_late_agency_file_yields_to_a_batch_loaded_board_record(spark, empty_store, tmp_path):
     inbox = write_tables(tmp_path / "in", board_files=files('[{"id": "1", "title": "board"}]'))
 
     def stream():
@@ -136,7 +136,8 @@ def test_defining_the_views_over_the_sources_starts_no_job(spark, awkward_dir):
 
 
 def test_the_history_is_put_together_from_one_scan_of_the_offers(spark, awkward_dir):
-    plan = physical_plan(version_history(*read_tables(spark, awkward_dir, "offres", "offre_changes")))
+    history = version_history(*read_tables(spark, awkward_dir, "offres", "offre_changes"))
+    plan = physical_plan(history)
     assert plan.count("FileScan parquet [id#") <= 2 and "new_row" not in plan
 
 
@@ -168,7 +169,7 @@ class Model:
 
     def upsert(self, records):
         written = [(i, name) for i, name, _ in records if self.offers.get(i) != name]
-        renames = [(n, self.offers[i], name) for n, (i, name) in enumerate(written) if i in self.offers]
+        renames = [(n, self.offers.get(i, "none"), name) for n, (i, name) in enumerate(written)]
         given = {name: url for _, name, url in sorted(records, key=lambda record: record[2])}
         kept = [row for row in self._renamed(self.listed, renames) if row[0] not in given]
         self.offers |= dict(written)
@@ -206,7 +207,8 @@ class Model:
 
 def test_jobs_in_random_order_agree_with_a_plain_model(spark, store_of, delivery_of, tmp_path):
     rng, names, ids = random.Random(4), "ABCDE", "123456"
-    model = Model({i: rng.choice(names) for i in ids}, [(name, name.lower()) for name in names + "F"])
+    listed = [(name, name.lower()) for name in names + "F"]
+    model = Model({i: rng.choice(names) for i in ids}, listed)
     store = store_of(
         offres=[offer(i, entreprise_nom=name) for i, name in model.offers.items()],
         entreprise=[{"nom": name, "url": url} for name, url in model.listed],
@@ -228,7 +230,8 @@ def test_jobs_in_random_order_agree_with_a_plain_model(spark, store_of, delivery
                 model.apply(feed)
             case "stream":
                 add_part(tmp_path / "inbox", "offre_changes", rows)
-                drain(tables.apply_changes(stream_table(spark, tmp_path / "inbox", "offre_changes"), store))
+                arriving = stream_table(spark, tmp_path / "inbox", "offre_changes")
+                drain(tables.apply_changes(arriving, store))
                 model.apply(feed)
             case "rename":
                 companies.rename_companies(frame(spark, "offre_changes", rows), store)

@@ -106,7 +106,8 @@ def test_captured_changes_turn_the_old_offers_into_the_new(
     load.load_tables(delivery, empty_store, ["offres"])
 
     captured = load.capture_offer_changes(delivery, awkward_store)
-    feed = captured.withColumns({"change_id": F.xxhash64("offre_id"), "changed_at": F.localtimestamp()})
+    stamps = {"change_id": F.xxhash64("offre_id"), "changed_at": F.localtimestamp()}
+    feed = captured.withColumns(stamps)
     upkeep.apply_changes(feed, awkward_store)
 
     assert bag(awkward_store.read("offres")) == bag(empty_store.read("offres"))

@@ -151,7 +151,8 @@ def test_searches_of_many_common_terms_stay_exact(spark):
     assert {(tuple(row.search), row.rank): (-row.hits, row.item) for row in found.collect()} == {
         (search, rank): best
         for search in searches
-        for rank, best in enumerate(sorted((-len({*search} & {*has}), n) for n, has in items)[:5], 1)
+        for ranked in [sorted((-len({*search} & {*held}), n) for n, held in items)]
+        for rank, best in enumerate(ranked[:5], 1)
     }
 
 

@@ -58,7 +58,7 @@ def test_every_key_and_header_reaches_its_column(deliver, empty_store, layout):
 
     load.load_tables(delivery, empty_store, INTEGRATED_TABLES)
 
-    assert {name: sorted(map(tuple, empty_store.read(name).collect())) for name in INTEGRATED_TABLES} == {
+    assert {name: sorted(empty_store.read(name).collect()) for name in INTEGRATED_TABLES} == {
         "offres": [
             ("a1", "a2", "a3", "a4", "a5", "a6", "a7", "a8", "a9"),
             ("b1", "b2", "b3", "b4", "b5", "b6", "b7", "b8", "b9"),
@@ -85,7 +85,7 @@ def test_files_that_spark_passes_over_are_quarantined(deliver, empty_store, layo
 
 
 def test_one_large_file_is_read_in_splits_and_its_lines_are_numbered(spark, configure, tmp_path):
-    lines = ["" if n % 7 == 0 else json.dumps({"id": n, "title": "é" * (n % 50)}) for n in range(3000)]
+    lines = [json.dumps({"id": n, "title": "é" * (n % 50)}) if n % 7 else "" for n in range(3000)]
     (tmp_path / "export.jsonl").write_text("\r\n".join(lines))
     configure({"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "1"})
 

@@ -94,7 +94,8 @@ def test_refreshing_on_change(run_roughly, awkward_store, expected):
     assert bag(sizes) == expected(streams.FINAL_VIEW_SIZES_SQL)
     assert bag(sites.dropna(subset="entreprise_nom")) == expected(changes.MAINTAINED_COMPANIES_SQL)
     patched = {name: bag(awkward_store.read(name)) for name in VIEWS}
-    assert patched == {name: bag(rows) for name, rows in refresh_views(awkward_store, RUN_DATE).items()}
+    rebuilt = refresh_views(awkward_store, RUN_DATE)
+    assert patched == {name: bag(rows) for name, rows in rebuilt.items()}
 
 
 def test_one_change_writes_only_the_rows_that_it_affects(spark, inbox, small_dir, tmp_path):
@@ -103,7 +104,8 @@ def test_one_change_writes_only_the_rows_that_it_affects(spark, inbox, small_dir
     def rows_written_for(one_change):
         known = set((tmp_path / "store").rglob("*.parquet"))
         add_part(inbox, "offre_changes", [one_change])
-        drain(tables.refresh_on_change(stream_table(spark, inbox, "offre_changes"), store, RUN_DATE))
+        feed = stream_table(spark, inbox, "offre_changes")
+        drain(tables.refresh_on_change(feed, store, RUN_DATE))
         written = set((tmp_path / "store").rglob("*.parquet")) - known
         return sum(pq.read_metadata(path).num_rows for path in written)
 

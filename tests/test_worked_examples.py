@@ -151,7 +151,8 @@ def test_feed_conflicts(spark, feed):
 
 def test_version_history(spark, feed):
     history = changes.offer_version_history(spark, feed)
-    assert sorted(history.select("id", "version", "secteur", "valid_from", "valid_to").collect()) == [
+    shown = history.select("id", "version", "secteur", "valid_from", "valid_to")
+    assert sorted(shown.collect()) == [
         ("a", 1, "X", None, may(1)),
         ("a", 2, "Y", may(1), may(4)),
         ("a", 3, "Z", may(4), may(2)),
