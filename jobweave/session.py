@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Otherwise the long form of a plan is written out at each of its adaptive steps.
+    "spark.sql.ui.explainMode": "simple",
     # A refresh generates more than the default 100 classes, and would compile them anew each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes plans several times slower to build.

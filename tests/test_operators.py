@@ -54,11 +54,11 @@ def test_top_per_group_is_cut_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in physical_plan(top)
 
 
-def test_top_per_group_salts_groups_for_counts_that_spark_does_not_cut_early(spark):
+def test_top_per_group_spreads_groups_for_counts_that_spark_does_not_cut_early(spark):
     rows = spark.range(50_000).selectExpr("id", "id > 0 AS key")
     top = top_per_group(rows, ["key"], ["id"], 1500)
     assert bag(top) == bag([(0, False, 1), *((n, True, n) for n in range(1, 1501))])
-    assert "xxhash64" in physical_plan(top)
+    assert "row_number" not in physical_plan(top)
 
 
 @pytest.mark.parametrize("order_bits", [20, 32, 64])
