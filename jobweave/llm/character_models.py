@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from jobweave.llm.blocks import offsets_of
 
@@ -27,9 +28,9 @@ class Grams(NamedTuple):
     def of(cls, texts: pa.Array, order: int) -> "Grams":
         """Letters count in lower case, and any run of other characters but marks as a space."""
         characters, starts = _normalised(texts, order - 1)
-        windows = np.lib.stride_tricks.sliding_window_view(characters, order)
+        windows = sliding_window_view(np.pad(characters, (0, order - 1)), order)
         inside = np.ones(len(windows), bool)
-        inside[starts[1:-1, None] - np.arange(1, order)] = False
+        inside[starts[1:, None] - np.arange(1, order)] = False
         indices, hashes = pd.factorize(gram_hashes(windows)[inside], size_hint=1 << 15)
         examples = np.empty(len(hashes), np.int64)
         examples[indices] = np.flatnonzero(inside)

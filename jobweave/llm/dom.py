@@ -119,6 +119,8 @@ class _Builder:
                 self.close(self._stack[-1].block_tag)
         elif tag == "a":
             self.close("a")
+            if "href" not in attributes.lower():
+                return
         if tag in _VOID or (not is_block and attributes.endswith("/") and tag != "a"):
             return
 

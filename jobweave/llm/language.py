@@ -57,6 +57,8 @@ def fit_language_model(
     language; the counts of rarer ones go to the backoff weights. Texts like the training texts
     are rejected at about `false_rejection_rate` or less; with under five to calibrate on, none is.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     text = text_of(text_column)
     labelled = docs.select(
         text.alias("text"),

@@ -177,7 +177,7 @@ class _Page:
         declared = self._declared_article()
         candidates = self._branch(declared or self._nodes[0])
         core = max(candidates, key=lambda node: (own[node] >= threshold, _bulk(node) * own[node]))
-        if not declared and own[core] < threshold:
+        if not declared and not (core.blocks and own[core] >= threshold):
             return ""
         top = declared or self._article_around(core, {n for n in candidates if own[n] >= threshold})
 

@@ -31,6 +31,7 @@ LONE_PAGES = {
     "<div><h1>Title</h1><p>A short article</div><div>A reader answers at greater length</div>": (
         "Title\nA short article"
     ),
+    "<a name=top><p>An anchor is no link": "An anchor is no link",
     "<div><section><p>First part</section><section><p>The second part</section></div>": (
         "First part\nThe second part"
     ),
