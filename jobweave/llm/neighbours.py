@@ -53,7 +53,7 @@ def nearest_neighbours(
     def search(units: np.ndarray, asked: np.ndarray, depth: int) -> Iterable[np.ndarray]:
         forest = PrefixForest(units, trees)
         needed = _candidates_for_recall(forest, units, depth, target_recall, probes)
-        return (forest.candidates(query, max(needed, count + 1)) for query in forest.hashes(asked))
+        return forest.candidates(forest.hashes(asked), max(needed, count + 1))
 
     sides = (_usable(rows, id_column, vector_column) for rows in (vectors, queries))
     found = _nearest(*sides, count, search, shard_size, block_size)
@@ -110,12 +110,13 @@ def _nearest(
 
     indexed = dealt(vectors, "shard", shards, "block", blocks).withColumn("asks", F.lit(False))
     asking = dealt(queries, "block", blocks, "shard", shards).withColumn("asks", F.lit(True))
-    cells = indexed.unionByName(asking).withColumn("width", F.size("vector"))
-    # A cell is small but takes long, so cells must not be merged into fewer tasks for their size.
-    tasks = min(2 * shards * blocks, _shuffle_partitions(cells))
+    cells = indexed.unionByName(asking).withColumns(
+        {"cell": F.col("shard") * blocks + F.col("block"), "width": F.size("vector")}
+    )
+    # A cell is small but takes long, so cells are dealt out in turn, not by hash or by size.
     found = (
-        cells.repartition(tasks, "shard", "block", "width")
-        .groupBy("shard", "block", "width")
+        cells.repartitionById(min(shards * blocks, _shuffle_partitions(cells)), "cell")
+        .groupBy("cell", "width")
         .applyInArrow(search_cell, "query_id long, id long, score double")
     )
     best = top_per_group(found, ["query_id"], [F.desc("score"), "id"], count)
@@ -138,14 +139,14 @@ def _search_cell(cell: pa.Table, count: int, search: Callable) -> pa.Table:
 
     found = [(ids[:0], ids[:0], norms[:0])]
     if len(held) and len(queries):
-        units = matrix / norms[:, None]
+        units = (matrix / norms[:, None]).astype(np.float32)
         for query, candidates in zip(queries, search(units[held], units[queries])):
             rows = held[candidates]
-            rows = rows[ids[rows] != ids[query]]
+            rows = _contenders(units, rows[ids[rows] != ids[query]], query, count)
             # Unlike a matrix product, this gives equal rows equal results wherever they stand.
             products = np.einsum("ij,j->i", matrix[rows], matrix[query])
             scores = products / (norms[rows] * norms[query])
-            best = _highest(scores, count)
+            best = np.argsort(-scores, kind="stable")[:count]
             found.append((np.full(len(best), ids[query]), ids[rows[best]], scores[best]))
     return pa.table([np.concatenate(part) for part in zip(*found)], ["query_id", "id", "score"])
 
@@ -155,11 +156,13 @@ def _distinct(ids: np.ndarray, matrix: np.ndarray, chosen: np.ndarray) -> np.nda
     return np.fromiter(rows.values(), np.int64)
 
 
-def _highest(scores: np.ndarray, count: int) -> np.ndarray:
-    """The places of the `count` highest scores; of equal ones, the earliest."""
-    bar = np.partition(scores, -count)[-count] if len(scores) > count else -np.inf
-    contenders = np.flatnonzero(scores >= bar)
-    return contenders[np.argsort(-scores[contenders], kind="stable")[:count]]
+def _contenders(units: np.ndarray, rows: np.ndarray, query: int, count: int) -> np.ndarray:
+    """The rows that may be among the `count` nearest, allowing for single-precision rounding."""
+    if len(rows) <= count:
+        return rows
+    rough = units.take(rows, axis=0) @ units[query]
+    rounding = 2 * (units.shape[1] + 2) * np.finfo(np.float32).eps
+    return rows[rough >= np.partition(rough, -count)[-count] - rounding]
 
 
 def _candidates_for_recall(
@@ -169,9 +172,9 @@ def _candidates_for_recall(
     chosen = np.arange(0, len(units), math.ceil(len(units) / probes))
     needs = []
     for probe, strings in zip(chosen, forest.hashes(units[chosen])):
-        missing = np.setdiff1d(_highest(units @ units[probe], depth + 1), probe)
-        enough = 1
-        for reached in forest.ascend(strings):
+        nearest = np.argpartition(units @ -units[probe], min(depth, len(units) - 1))[: depth + 1]
+        missing, enough = nearest[nearest != probe], 1
+        for reached in forest.ascent(strings):
             needs += [enough] * np.count_nonzero(reached[missing])
             missing, enough = missing[~reached[missing]], np.count_nonzero(reached) + 1
             if not len(missing):

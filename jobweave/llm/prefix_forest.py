@@ -13,7 +13,7 @@ from jobweave.llm.blocks import ranges
 
 HASH_BITS = 48
 
-_HASHED_AT_ONCE = 512
+_AT_ONCE = 512
 
 
 class PrefixForest:
@@ -30,38 +30,49 @@ class PrefixForest:
     def hashes(self, units: np.ndarray) -> np.ndarray:
         """Each vector's string in each tree."""
         strings = np.zeros((len(units), self._trees, 8), np.uint8)
-        for start in range(0, len(units), _HASHED_AT_ONCE):
-            part = slice(start, start + _HASHED_AT_ONCE)
+        for start in range(0, len(units), _AT_ONCE):
+            part = slice(start, start + _AT_ONCE)
             bits = np.packbits(units[part].astype(np.float32) @ self._planes > 0, axis=1)
             strings[part, :, -HASH_BITS // 8 :] = bits.reshape(len(bits), self._trees, -1)
         return strings.view(">u8")[..., 0] | np.arange(self._trees, dtype=np.uint64) << HASH_BITS
 
-    def candidates(self, strings: np.ndarray, wanted: int) -> np.ndarray:
-        """At least `wanted` rows, if there are that many: all that share a long enough prefix."""
-        for reached in self.ascend(strings):
-            if np.count_nonzero(reached) >= wanted:
-                break
-        return np.flatnonzero(reached)
+    def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
+        """Per query's strings, all rows that share the longest prefix which `wanted` rows share."""
+        for start in range(0, len(queries), _AT_ONCE):
+            part = queries[start : start + _AT_ONCE]
+            for strings, length in zip(part, self._descend(part, wanted).tolist()):
+                for reached in self._ascend(strings, length):
+                    if np.count_nonzero(reached) >= wanted:
+                        break
+                yield np.flatnonzero(reached)
 
-    def ascend(self, strings: np.ndarray) -> Iterator[np.ndarray]:
-        """Shorten the prefix in all trees in step; yields the growing mask of the rows reached."""
+    def ascent(self, strings: np.ndarray) -> Iterator[np.ndarray]:
+        """The growing mask of the rows reached, from one query's longest match up to the root."""
+        return self._ascend(strings, int(self._descend(strings[None], 1)[0]))
+
+    def _descend(self, queries: np.ndarray, entries: int) -> np.ndarray:
+        """By bisection, each query's longest prefix under which all trees have so many entries."""
+        lengths = np.zeros(len(queries), np.uint64)
+        for step in reversed(range(HASH_BITS.bit_length())):
+            longer = np.minimum(lengths + 2**step, HASH_BITS)
+            low, high = self._range(np.ascontiguousarray(queries.T), longer)
+            lengths = np.where((high - low).sum(axis=0) >= entries, longer, lengths)
+        return lengths
+
+    def _ascend(self, strings: np.ndarray, length: int) -> Iterator[np.ndarray]:
+        """Shorten the prefix in all trees in step, passing over lengths that would add nothing."""
         reached = np.zeros(self._size, bool)
-        low = high = np.searchsorted(self._strings, strings)
-        for length in range(self._longest_match(strings, low), -1, -1):
-            tail = np.uint64(2 ** (HASH_BITS - length) - 1)
-            if not self._can_widen(strings, low, high, tail):
-                continue
-            lower = np.searchsorted(self._strings, strings & ~tail)
-            higher = np.searchsorted(self._strings, strings | tail, "right")
-            added = ranges(np.append(lower, high), np.append(low - lower, higher - high))
-            reached[self._rows[added]] = True
-            low, high = lower, higher
+        while length >= 0:
+            low, high = self._range(strings, np.uint64(length))
+            reached[self._rows[ranges(low, high - low)]] = True
             yield reached
+            outside = np.stack((low - 1, high))
+            differences = self._strings.take(outside, mode="clip") ^ strings
+            exists = (outside >= 0) & (outside < len(self._strings))
+            length = HASH_BITS - int(differences[exists].min(initial=2**HASH_BITS)).bit_length()
 
-    def _longest_match(self, strings: np.ndarray, places: np.ndarray) -> int:
-        """Descend: in sorted order, the longest shared prefix is that with a neighbour."""
-        neighbours = self._strings.take([places - 1, places], mode="clip")
-        return HASH_BITS - int((neighbours ^ strings).min()).bit_length()
-
-    def _can_widen(self, strings: np.ndarray, low: np.ndarray, high: np.ndarray, tail) -> bool:
-        return (self._strings.take([low - 1, high], mode="clip") ^ strings).min() <= tail
+    def _range(self, strings: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the entries that share so long a prefix with the strings begin and end."""
+        tails = (np.uint64(1) << HASH_BITS - lengths) - 1
+        low = np.searchsorted(self._strings, strings & ~tails)
+        return low, np.searchsorted(self._strings, strings | tails, "right")

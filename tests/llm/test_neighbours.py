@@ -23,16 +23,18 @@ def test_the_ascent_reaches_rows_in_the_order_of_their_longest_shared_prefix():
     query, *held = forest.hashes(vectors)
     shared = np.array([HASH_BITS - int((query ^ row).min()).bit_length() for row in held])
 
-    stages = {tuple(np.flatnonzero(reached)) for reached in forest.ascend(query)}
+    stages = {tuple(np.flatnonzero(reached)) for reached in forest.ascent(query)}
 
     assert stages == {tuple(np.flatnonzero(shared >= length)) for length in shared}
+    [found] = forest.candidates(query[None], wanted=50)
+    assert tuple(found) == min((stage for stage in stages if len(stage) >= 50), key=len)
 
 
 def test_clustered_vectors_need_few_candidates():
     vectors = units(clustered(4000))
     forest = PrefixForest(vectors, neighbours.TREES)
     for probe in range(0, 4000, 200):
-        found = forest.candidates(forest.hashes(vectors[[probe]])[0], wanted=30)
+        [found] = forest.candidates(forest.hashes(vectors[[probe]]), wanted=30)
         assert len(found) < 100 and set(np.argsort(-vectors @ vectors[probe])[:6]) <= set(found)
 
 
