@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 2 << 20
 _ROW_OVERHEAD_BYTES = 32
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def with_computed(
@@ -26,6 +27,7 @@ def with_computed(
 
     Only the inputs travel to Python. Blocks are measured by the first of them.
     """
+    _prefer_small_batches(rows)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -68,6 +70,7 @@ def map_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Replace each block of rows by the batches of columns that `compute` yields for it."""
+    _prefer_small_batches(rows)
     fields = pa.schema(to_arrow_type(StructType.fromDDL(schema)))
 
     def compute_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,6 +114,12 @@ def joined_lists(lists: pa.ListArray, offsets: np.ndarray | pa.Array) -> pa.List
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
 
 
+def _prefer_small_batches(rows: DataFrame) -> None:
+    """Unless the session says otherwise; a batch lies several times outside the executor's heap."""
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, str(2 * BLOCK_BYTES)))
+
+
 def _byte_sizes(values: pa.Array) -> np.ndarray:
     if pa.types.is_list(values.type):
         width = values.type.value_type.byte_width
