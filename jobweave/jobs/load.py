@@ -27,6 +27,7 @@ from jobweave.schemas import INTEGRATED_TABLES
 from jobweave.scratch import materialize, scratch_scope
 from jobweave.session import run_concurrently
 from jobweave.sources.delivery import Delivery
+from jobweave.sources.records import ORIGIN
 from jobweave.store import Store, Update
 
 CAPTURED_CHANGES = "offres_captured_changes"
@@ -180,11 +181,11 @@ def _keyed_outputs(
     records: DataFrame, target: Target, on_duplicate: OnDuplicate
 ) -> dict[str, DataFrame]:
     """A keyed table with its origins, its quarantine and, by the policy, its repeated keys."""
-    keys = materialize(loading.key_origins(records, target))
-    repeated = materialize(keys.where("n_records > 1"))
+    repeated = materialize(loading.repeated_keys(records, target))
+    kept = loading.kept_records(records, target, repeated)
     outputs = {
-        target.name: loading.kept_records(records, target, repeated).select(*target.columns),
-        origins_table(target): keys.drop("n_records"),
+        target.name: kept.select(*target.columns),
+        origins_table(target): kept.select(target.key, F.struct(*ORIGIN).alias("origin")),
         quarantine_table(target): loading.refused_records(records, target, repeated),
     }
     contested = lookup(records, repeated.select(target.key), target.key, "semi")

@@ -64,16 +64,15 @@ def defective_records(records: DataFrame, target: Target) -> DataFrame:
     return _quarantined(records, target, _defect(target))
 
 
-def key_origins(records: DataFrame, target: Target) -> DataFrame:
-    """Per key, the `origin` of the record that is loaded, and the `n_records` that claim it."""
-    sound = records.where(_defect(target).isNull())
-    return sound.groupBy(target.key).agg(
-        F.min(F.struct(*ORIGIN)).alias("origin"), F.count("*").alias("n_records")
-    )
+def repeated_keys(records: DataFrame, target: Target) -> DataFrame:
+    """The keys that several records claim, each with the `origin` of the one that is loaded."""
+    claims = records.where(_defect(target).isNull()).groupBy(target.key)
+    firsts = claims.agg(F.min(F.struct(*ORIGIN)).alias("origin"), F.count("*").alias("n_records"))
+    return firsts.where("n_records > 1").drop("n_records")
 
 
 def kept_records(records: DataFrame, target: Target, repeated: DataFrame) -> DataFrame:
-    """`first_records` by the `key_origins` of the `repeated` keys; if few, without a shuffle."""
+    """`first_records`, given the `repeated_keys`; if those are few, without a shuffle."""
     compared = lookup(records.where(_defect(target).isNull()), repeated, target.key)
     return compared.where(F.col("origin").isNull() | (F.col("origin") == F.struct(*ORIGIN)))
 
@@ -82,8 +81,7 @@ def refused_records(
     records: DataFrame, target: Target, repeated: DataFrame | None = None
 ) -> DataFrame:
     """Quarantine rows for all that `loaded_rows` leaves out, repeated keys included."""
-    if repeated is None:
-        repeated = key_origins(records, target).where("n_records > 1")
+    repeated = repeated_keys(records, target) if repeated is None else repeated
     is_later = F.struct(*ORIGIN) > F.col("origin")
     reason = F.coalesce(_defect(target), F.when(is_later, "duplicate"))
     return _quarantined(lookup(records, repeated, target.key), target, reason)
