@@ -139,11 +139,11 @@ def _secrets(text: Column, bars: Mapping[str, int]) -> Column:
     bar_of = bar_of.cast("map<string, long>")
 
     def is_random(match: Column) -> Column:
-        verdict = let(
+        survives = let(
             assessment(match["value"]),
             lambda found: found["level"] < F.try_element_at(bar_of, found["stratum"]),
         )
-        return F.coalesce(verdict, F.lit(True))
+        return F.coalesce(survives, F.lit(True))
 
     assigned = _matches(text, "assign", _ASSIGNMENT, value_group=2)
     found = F.concat(
