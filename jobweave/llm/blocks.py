@@ -57,10 +57,10 @@ def blocks(batches: Iterable[pa.StructArray], size: int = BLOCK_BYTES) -> Iterat
             room -= reached[stop] - reached[start]
             start = stop
             if room <= 0:
-                yield pa.concat_arrays(pending)
+                yield from _block_of(pending)
                 pending, room = [], size
     if pending:
-        yield pa.concat_arrays(pending)
+        yield from _block_of(pending)
 
 
 def map_blocks(
@@ -114,6 +114,12 @@ def joined_lists(lists: pa.ListArray, offsets: np.ndarray | pa.Array) -> pa.List
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
 
 
+def _block_of(parts: list[pa.StructArray]) -> Iterator[pa.StructArray]:
+    yield pa.concat_arrays(parts)
+    # Workers outlive their tasks, and Arrow would keep all that the work on a block has freed.
+    pa.default_memory_pool().release_unused()
+
+
 def _prefer_small_batches(rows: DataFrame) -> None:
     """Unless the session says otherwise; a batch lies several times outside the executor's heap."""
     settings = rows.sparkSession.conf
