@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from jobweave.llm.expressions import let, record, running, span, span_texts, text_of
 from jobweave.operators.joins import lookup
+from jobweave.operators.ranking import with_rank
 from jobweave.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -108,8 +109,8 @@ def format_conversations(
 
     Returns these columns and no others:
 
-    - `conv_id`, `segment` and `is_whole`. A conversation of over `segment_turns` turns is cut by
-      turn number into segments of about that many, so that none has to fit into one task.
+    - `conv_id`, `segment` and `is_whole`. A conversation of over `segment_turns` turns is cut
+      into segments of that many, however they are numbered, so that none has to fit into one task.
     - `formatted`, and `n_turns` in it;
     - `loss_spans`: where the texts of `trained_role` stand, in code points, without markers;
     - `attachments` in order (`type`, `uri`, `tokens`, `start`, `end`), and `attachment_tokens`.
@@ -127,7 +128,7 @@ def format_conversations(
         content=F.transform(parts, lambda content: visitor.visit(content)),
     )
     segments = (
-        _segmented(turns.select("conv_id", "turn", turn.alias("visited")), segment_turns)
+        _segmented(turns.select("conv_id", turn.alias("visited")), segment_turns)
         .groupBy("conv_id", "segment", "is_whole")
         .agg(F.count("*").alias("n_turns"), F.collect_list("visited").alias("turns"))
     )
@@ -155,16 +156,21 @@ def loss_text(formatted: Column, loss_spans: Column) -> Column:
 
 
 def _segmented(turns: DataFrame, segment_turns: int) -> DataFrame:
-    number = F.col("turn").cast("double")
-    extents = turns.groupBy("conv_id").agg(
-        F.count("*").alias("n"), F.min(number).alias("low"), F.max(number).alias("high")
-    )
-    long_ones = materialize(extents.where(F.col("n") > segment_turns))
-    share = (F.coalesce(number, "high") - F.col("low")) / (F.col("high") - F.col("low") + 1)
-    segment = F.floor(share * F.ceil(F.col("n") / segment_turns))
-    return lookup(turns, long_ones, "conv_id", nulls_match=True).withColumns(
-        {"segment": F.coalesce(segment, F.lit(0)), "is_whole": F.col("n").isNull()}
+    """Add `segment` and `is_whole`. Only the turns of long conversations are ranked for that."""
+    sizes = turns.groupBy("conv_id").count()
+    long_ones = materialize(sizes.where(F.col("count") > segment_turns).select("conv_id"))
+    whole = lookup(turns, long_ones, "conv_id", "anti", nulls_match=True)
+    whole = whole.withColumns({"segment": F.lit(0).cast("long"), "is_whole": F.lit(True)})
+    if long_ones.isEmpty():
+        return whole
+
+    cut = lookup(turns, long_ones, "conv_id", "semi", nulls_match=True)
+    # The serial spreads equal turns over tasks. It is stored, so that a retry sees the same one.
+    cut = materialize(cut.withColumn("serial", F.monotonically_increasing_id()))
+    cut = with_rank(cut, ["conv_id"], ["visited", "serial"]).withColumns(
+        {"segment": F.floor((F.col("rank") - 1) / segment_turns), "is_whole": F.lit(False)}
     )
+    return whole.union(cut.select(whole.columns))
 
 
 def _piece(text: Column, is_text: bool = False, attachment: Column | None = None) -> Column:

@@ -57,6 +57,24 @@ def test_a_long_conversation_is_cut_into_bounded_segments(spark):
     assert sum(row.n_turns for row in segments) == 1000 and max(r.n_turns for r in segments) <= 101
 
 
+@pytest.mark.parametrize(
+    ("number", "text"),
+    [("if(id = 0, 1e15, id)", "id"), ("1", "id"), ("NULL", "id"), ("1", "'same'")],
+    ids=["outlier", "tied", "null", "repeated"],
+)
+def test_segments_are_bounded_and_in_order_however_turns_are_numbered(spark, number, text):
+    turns = spark.range(950).selectExpr(
+        "1L AS conv_id", f"bigint({number}) AS turn", "'user' AS role", f"string({text}) AS text"
+    )
+
+    segments = chat.format_conversations(turns, segment_turns=100).orderBy("segment").collect()
+
+    assert [row.n_turns for row in segments] == [100] * 9 + [50]
+    ordered = sorted(turns.collect(), key=lambda row: (row.turn or 0, row.text))
+    expected = "".join(f"<|im_start|>user\n{row.text}<|im_end|>\n" for row in ordered)
+    assert "".join(row.formatted for row in segments) == expected
+
+
 def test_typed_parts_become_placeholders_with_references_and_token_counts(spark):
     def text(words):
         return chat.part("text", text=F.lit(words))
