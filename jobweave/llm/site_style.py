@@ -34,6 +34,10 @@ _ATTENUATION = 0.9
 _PRIOR_NATS = 0.5
 # Text under a headline is taken for the article before a rival of up to this many times its length.
 _HEADLINE_FACTOR = 4
+# A node is a frame of the template if its layout has under this share of a child's importance.
+_FRAME_SHARE = 0.5
+# Siblings of these styles look alike whatever they hold.
+_PLAIN_STYLES = ("div", "td")
 _UNSEEN = (1.0, 1.0)
 _HOST = re.compile(r"\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)", re.IGNORECASE)
 
@@ -179,7 +183,8 @@ class _Page:
         core = max(candidates, key=lambda node: (own[node] >= threshold, _bulk(node) * own[node]))
         if not declared and not (core.blocks and own[core] >= threshold):
             return ""
-        top = declared or self._article_around(core, {n for n in candidates if own[n] >= threshold})
+        important = {node for node in candidates if own[node] >= threshold}
+        top = declared or self._article_around(core, important, tree)
 
         trunk, blocks, waiting = set(_lineage(core)), [], [top]
         while waiting:
@@ -245,7 +250,7 @@ class _Page:
                 return best
         return None
 
-    def _article_around(self, core: Node, important: set[Node]) -> Node:
+    def _article_around(self, core: Node, important: set[Node], tree: Importances) -> Node:
         """The smallest branch with the core, its headline, and the sections that resemble it."""
         trunk, start = set(_lineage(core)), core.blocks[0]
         titles = [node for node in important if node.has_headline and node.blocks[0] <= start]
@@ -253,11 +258,16 @@ class _Page:
         top = next(node for node in _lineage(title or core) if node in trunk)
         holding = _with_ancestors(self._nodes, important.__contains__)
 
+        def presentation(node: Node) -> float:
+            return tree.get(self._paths[node], _UNSEEN)[0]
+
         def continues(node: Node) -> bool:
             alike = sum(c.style == node.style and c in holding for c in node.parent.children) > 1
-            if title:
-                return alike and node.style not in ("div", "td")
-            return alike or node.parent in important
+            # The other slots of a frame hold adverts or teasers, though their text varies too.
+            framed = presentation(node.parent) < _FRAME_SHARE * presentation(core)
+            if node.style in _PLAIN_STYLES and (title or framed):
+                alike = False
+            return alike or (not title and node.parent in important)
 
         while top.parent and continues(top):
             top = top.parent

@@ -2,6 +2,9 @@
 
 import html
 import re
+from collections import Counter
+from itertools import chain
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,16 +62,48 @@ def unlabelled_page(site, number):
     )
 
 
-def test_sample_pages_give_their_article(spark, small_dir):
-    def article(page):
-        blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
-        return page["page_id"], page["url"], text, len(text)
+def article(page):
+    blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
+    text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+    return page["page_id"], page["url"], text, len(text)
+
 
+def test_sample_pages_give_their_article(spark, small_dir):
     expected = sorted(map(article, read_rows(small_dir, "pages")))
     assert in_order(queries.page_texts(spark, small_dir)) == expected
 
 
+def test_the_tree_finds_the_same_articles_without_telling_tags_and_classes(spark, medium_dir):
+    def unlabelled(page):
+        plain = re.sub("<(/?)(?:nav|article|footer|div)[^>]*>", r"<\1div>", page["html"])
+        return page["page_id"], page["url"], plain.replace("h1>", "p>")
+
+    pages = read_rows(medium_dir, "pages")
+    sizes = Counter(urlsplit(page["url"]).hostname for page in pages)
+    pages = [page for page in pages if sizes[urlsplit(page["url"]).hostname] >= 5]
+
+    rows = spark.createDataFrame(table("pages", map(unlabelled, pages)))
+    extracted = in_order(site_style.extract_main_text(rows))
+
+    assert len(pages) > 50
+    assert [row.text for row in extracted] == [text for *_, text, _ in sorted(map(article, pages))]
+
+
+def test_plain_sections_stay_together_where_their_number_varies(spark):
+    def sections(page):
+        counts = [1 + (page + n) % 3 for n in range(2 + page % 4)]
+        return [[line(f"{page}/{n}/{i}", 15) for i in range(k)] for n, k in enumerate(counts)]
+
+    def markup(page):
+        body = "".join(f"<div><p>{'<p>'.join(blocks)}</div>" for blocks in sections(page))
+        return f"<div>{line(f'advert {page}', 8)}</div><div>{body}</div>"
+
+    rows = spark.createDataFrame(table("pages", [(n, "//a.example", markup(n)) for n in range(24)]))
+
+    expected = ["\n".join(chain.from_iterable(sections(n))) for n in range(24)]
+    assert [row.text for row in in_order(site_style.extract_main_text(rows))] == expected
+
+
 def test_pages_that_are_alone_on_their_host(spark):
     rows = [(n, f"http://h{n}.example/" if n else None, page) for n, page in enumerate(LONE_PAGES)]
     extracted = site_style.extract_main_text(spark.createDataFrame(table("pages", rows)))
