@@ -21,6 +21,12 @@ def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def document_key(id_column: str, text_column: str) -> Column:
+    """Tells apart texts that share an `id` or have none. Keys sort by that field, null last."""
+    given = F.col(id_column)
+    return record(unnamed=given.isNull(), id=given, text_hash=F.xxhash64(text_column))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once; inside a lambda Spark would repeat it per item."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -55,8 +55,8 @@ def find_licenses(
     A template of under ten words must stand there exactly. A longer one needs `min_score`, may
     gain or lose `max_shift` words at a time, and yields to one that fits the passage better.
     Exact occurrences are all reported, also if they overlap. A null or empty text gives no row,
-    repeated rows count once, rows with a null id count as one document, and other columns are
-    ignored.
+    repeated rows count once, and other columns are ignored. Rows with the same or no id count as
+    one document; a `document_key` as the id keeps them apart.
     """
     sizes = [len(re.findall(_WORD, template.text.lower())) for template in templates]
     gram_sizes = sorted({min(gram_words, size) for size in sizes if size} or {gram_words})

@@ -21,7 +21,7 @@ from jobweave.llm import (
     simhash,
     site_style,
 )
-from jobweave.llm.expressions import record, text_of
+from jobweave.llm.expressions import document_key, record, text_of
 from jobweave.llm.license_templates import KEY_PHRASES, TEMPLATES
 from jobweave.llm.tables import read_corpus_table, read_for_all_cores
 from jobweave.scratch import materialize
@@ -121,8 +121,11 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the places of the key phrases, all license labels and the best score."""
-    docs = _documents(spark, data_dir)
+    """Per document, the places of the key phrases, all license labels and the best score.
+
+    Every row gets the findings in its own text, also if its id is null or repeated.
+    """
+    docs = _documents(spark, data_dir).withColumn("doc_id", document_key("doc_id", "text"))
     is_key = F.col("template").isin([TEMPLATES.index(phrase) for phrase in KEY_PHRASES])
 
     def listed(label: Column) -> Column:
@@ -139,7 +142,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sizes = docs.select("doc_id", licenses.word_count(text_of("text")).alias("n_words"))
     nothing = {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0}
-    return sizes.join(found, "doc_id", "left").fillna(nothing)
+    reported = sizes.join(found, "doc_id", "left").fillna(nothing)
+    return reported.withColumn("doc_id", F.col("doc_id.id"))
 
 
 def conversation_digests(turns: DataFrame, segment_turns: int = chat.SEGMENT_TURNS) -> DataFrame:

@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     read_rows,
     write_corpus,
 )
-from tests.tables import physical_plan
+from tests.tables import bag, physical_plan
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -48,6 +48,16 @@ def test_key_phrases_equal_brute_force(spark, tmp_path, small_dir):
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", physical_plan(result))
 
 
+def test_rows_with_the_same_or_no_id_keep_their_own_findings(spark, tmp_path):
+    texts = ["All rights reserved", "under CC BY", "under CC BY", "neither", None]
+    rows = [(doc_id, text) for doc_id in (None, 7) for text in texts]
+
+    result = queries.license_findings(spark, write_corpus(tmp_path, documents=rows))
+
+    expected = [(doc_id, *key_phrases(text)) for doc_id, text in rows]
+    assert bag(result.select(result.columns[:6])) == bag(expected)
+
+
 def test_neighbouring_diagonals_are_merged_and_verified(spark):
     words = [f"w{n}" for n in range(40)]
     cases = [
