@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.llm.blocks import with_computed
-from jobweave.llm.expressions import text_of
+from jobweave.llm.expressions import document_key, text_of
 from jobweave.llm.vantage import Metric, VantageTree, field_metrics
 from jobweave.operators.graphs import connected_components
 from jobweave.operators.joins import lookup
@@ -60,7 +60,7 @@ def near_duplicate_groups(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """One row per document: its integer id, `fingerprint` and `component_id`; no other column.
+    """One row per document: its id, `fingerprint` and `component_id`; no other column.
 
     Fingerprints link at `max_distance` differing bits or fewer, and a component is named after
     the least id that its links reach. Texts without words form one component like any other
@@ -81,15 +81,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep of each component one row, that of its least id, with all its columns unchanged.
 
-    Of repeated rows one stays. Rows with a null id go.
+    Of repeated rows one stays. A null id counts as the greatest, and different texts under one id
+    are judged apart, so no component is lost. Texts are shuffled only if the keys of the rows that
+    go exceed Spark's limit for a broadcast.
     """
-    groups = near_duplicate_groups(docs, id_column, text_column, shingle_words, max_distance)
-    firsts = groups.where(F.col(id_column) == F.col("component_id")).select(id_column)
-    rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
-    # The join and the choice among repeated rows share one shuffle.
-    kept = rows.join(firsts.toDF("id"), "id", "semi").groupBy("id")
-    chosen = F.min_by("row", F.xxhash64(F.col("row")[text_column]))
-    return kept.agg(chosen.alias("row")).select("row.*")
+    rows = docs.select(document_key(id_column, text_column), text_of(text_column), F.struct("*"))
+    rows = rows.toDF("key", "text", "row")
+    groups = near_duplicate_groups(rows, "key", "text", shingle_words, max_distance)
+    tallies = groups.groupBy("key", (F.col("key") == F.col("component_id")).alias("stays")).count()
+    surplus = materialize(tallies.where(~F.col("stays") | (F.col("count") > 1)))
+
+    kept = lookup(rows, surplus.select("key"), "key", "anti").select("row.*")
+    repeated = surplus.where("stays").select("key")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(lookup(rows, repeated, "key", "semi").dropDuplicates(["key"]).select("row.*"))
 
 
 def fingerprint_groups(

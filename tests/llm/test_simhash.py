@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobweave.llm import queries, simhash
 from jobweave.llm.vantage import VantageTree, field_metrics
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, read_rows, write_corpus
-from tests.tables import bag
+from tests.tables import bag, physical_plan
 
 
 def fingerprint(text):
@@ -87,5 +87,18 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
     kept = simhash.drop_near_duplicates(docs.withColumns(clashing))
 
-    firsts = [(3, "A  b"), (8, None), (1, "other")]
+    firsts = [(3, "A  b"), (8, None), (None, "lone"), (1, "other")]
     assert bag(kept) == bag([(*row, *["mine"] * 4) for row in firsts])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_null_and_shared_ids_cost_no_group_its_row(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    firsts = [(1, "one"), (1, "two"), (None, "three"), (None, "four"), (2, "five")]
+    copies = [(None, "one"), (2, "two")]
+    docs = spark.createDataFrame(firsts + copies, "doc_id long, text string")
+
+    kept = simhash.drop_near_duplicates(docs)
+
+    assert ("Exchange hashpartitioning" in physical_plan(kept)) == (broadcast_limit == "-1")
+    assert bag(kept) == bag(firsts)
