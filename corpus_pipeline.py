@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep of each group of near copies one row, that of the least id.
 
-    Null and blank texts form one group. Rows with a null id go.
+    Null and blank texts form one group. A row with a null id stays only if its group has no id.
     """
     return simhash.drop_near_duplicates(docs)
 
