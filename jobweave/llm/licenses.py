@@ -21,7 +21,10 @@ MAX_SHIFT = 4
 MIN_SCORE = 0.7
 MAX_BROADCAST_WORDS = 200_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The ASCII characters that are no letters or digits. Java looks listed characters up in a table,
+# whereas it tries ranges one after the other, which takes several times as long.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 # Shorter templates are names, in which one word makes another license.
 _SHORTEST_INEXACT = 10
 # Notices that start within so many words of each other are readings of the same passage.
@@ -36,7 +39,7 @@ def words_of(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """The size of `words_of(text)`."""
-    return F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long")
+    return F.regexp_count(text, F.lit(_WORD)).cast("long")
 
 
 def find_licenses(

@@ -33,6 +33,16 @@ def key_phrases(text):
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
+def test_only_ascii_other_than_letters_and_digits_separates_words(spark):
+    texts = [f"A{chr(code)}z" for code in (*range(0x180), 0x2028, 0x212A, 0x1F600)]
+    docs = documents(spark, texts)
+
+    rows = docs.select("doc_id", licenses.words_of(docs.text), licenses.word_count(docs.text))
+
+    expected = [(words, len(words)) for words in map(plain_words, texts)]
+    assert [row[1:] for row in in_order(rows)] == expected
+
+
 def test_key_phrases_equal_brute_force(spark, tmp_path, small_dir):
     texts = [*(row["text"] for row in read_rows(small_dir, "documents")), *ODD_TEXTS]
     texts += ["cc", "CC_BY", "cc by cc by cc by-sa", "all rights", "écc by all\xa0rights reserved"]
