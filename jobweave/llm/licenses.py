@@ -71,7 +71,7 @@ def find_licenses(
     # The words are compared too, so that no vote rests on equal hashes alone.
     agree = F.slice("gram", 1, F.col("k")) == F.col("template_gram")
     hits = _grams(texts, gram_sizes).join(places, "hash").where(agree)
-    spans = _verified(_bands(_diagonals(hits), max_shift), min_score)
+    spans = _verified(_bands(_diagonals(hits), max_shift), max_shift, min_score)
     labels = F.lit([template.label for template in templates]).cast("array<string>")
     return spans.select(
         F.col("id").alias(id_column),
@@ -135,28 +135,41 @@ def _bands(diagonals: DataFrame, max_shift: int) -> DataFrame:
     )
 
 
-def _verified(bands: DataFrame, min_score: float) -> DataFrame:
-    """Score each band by the words that its votes align in order, and keep the good ones."""
+def _aligned(votes: Column, max_shift: int, min_score: float) -> Column:
+    """The spans of a band whose votes, read in order, align enough words with the template.
+
+    Repeated fragments of a template chain distant diagonals into one band. A vote beyond the open
+    span and too far from its diagonal therefore opens the next one.
+    """
+
+    def closed(state: Column) -> Column:
+        extent = F.greatest(state["end"] - state["first"], F.col("length"))
+        last = record(first_word=state["first"], end_word=state["end"], score=state["hit"] / extent)
+        is_good = (state["hit"] > 0) & (last["score"] >= min_score)
+        return F.when(is_good, F.array_append(state["spans"], last)).otherwise(state["spans"])
 
     def align(state: Column, vote: Column) -> Column:
-        end, template_end = vote["place"] + F.col("k"), vote["template_place"] + F.col("k")
-        gained = F.least(F.col("k"), end - state["end"], template_end - state["template_end"])
-        advanced = record(end=end, template_end=template_end, agreed=state["agreed"] + gained)
-        return F.when(gained > 0, advanced).otherwise(state)
-
-    start = record(end=F.lit(0), template_end=F.lit(0), agreed=F.lit(0))
-    aligned = bands.select(
-        "id",
-        "template",
-        "length",
-        F.array_min("votes.place").alias("first_word"),
-        F.inline(F.array(F.aggregate(F.sort_array("votes"), start, align))),
-    ).withColumnRenamed("end", "end_word")
-    extent = F.greatest(F.col("end_word") - F.col("first_word"), F.col("length"))
-    scored = aligned.withColumn("score", F.col("agreed") / extent)
+        k = F.col("k")
+        ends = {"end": vote["place"] + k, "template_end": vote["template_place"] + k}
+        ahead, template_ahead = (end - state[name] for name, end in ends.items())
+        gained = F.least(k, ahead, template_ahead)
+        opens = (state["hit"] == 0) | ((ahead >= k) & (F.abs(ahead - template_ahead) > max_shift))
+        opened = record(first=vote["place"], **ends, hit=k, spans=closed(state))
+        longer = record(first=state["first"], **ends, hit=state["hit"] + gained, spans=state.spans)
+        return F.when(opens, opened).when(gained > 0, longer).otherwise(state)
+
+    zeros = dict.fromkeys(("first", "end", "template_end", "hit"), F.lit(0))
+    none = F.array().cast("array<struct<first_word: int, end_word: int, score: double>>")
+    return F.aggregate(F.sort_array(votes), record(**zeros, spans=none), align, closed)
+
+
+def _verified(bands: DataFrame, max_shift: int, min_score: float) -> DataFrame:
+    """The good spans of all bands, but for those that a nearby notice fits better."""
+    spans = F.inline(_aligned(F.col("votes"), max_shift, min_score))
+    scored = bands.select("id", "template", "length", spans)
 
     by_start = Window.partitionBy("id").orderBy("first_word")
     nearby = by_start.rangeBetween(-_RIVAL_WORDS, _RIVAL_WORDS)
     best_notice = F.max(F.when(F.col("length") >= _SHORTEST_INEXACT, F.col("score"))).over(nearby)
-    scored = scored.where(F.col("score") >= min_score).withColumn("rival", best_notice)
+    scored = scored.withColumn("rival", best_notice)
     return scored.where(F.col("score") >= F.coalesce("rival", F.lit(0.0)))

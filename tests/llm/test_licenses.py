@@ -92,6 +92,29 @@ def test_neighbouring_diagonals_are_merged_and_verified(spark):
     ]
 
 
+def test_repeated_fragments_do_not_hide_the_edited_copies_beside_them(spark):
+    words = [f"w{n}" for n in range(40)]
+    edited, fragments = [*words[:20], "changed", *words[21:]], words[:3] * 30
+    cases = [
+        [*fragments, *edited],
+        [*edited, *words[-3:] * 30],
+        [*edited, *words[-3:] * 15, *fragments, *edited],
+        [*words[:20], *words[16:]],
+        fragments,
+    ]
+
+    docs = documents(spark, map(" ".join, cases))
+    found = licenses.find_licenses(docs, [Template("own", " ".join(words))])
+
+    assert sorted(found.select("doc_id", "first_word", "end_word").collect()) == [
+        (0, 90, 130),
+        (1, 0, 40),
+        (2, 0, 40),
+        (2, 175, 215),
+        (3, 0, 44),
+    ]
+
+
 def test_each_edited_notice_gets_its_own_label_only(spark):
     edited = [text.replace(" of ", " OF THE ", 1).replace(", ", ",\n * ") for _, text in NOTICES]
     found = licenses.find_licenses(documents(spark, edited), NOTICES)
