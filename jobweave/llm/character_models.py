@@ -50,7 +50,14 @@ class _Table(NamedTuple):
     hashes: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def of(cls, hashes: np.ndarray, values: np.ndarray) -> "_Table":
+        order = np.argsort(hashes)
+        return cls(hashes[order], values[order])
+
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), default)
         places = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
         return np.where(self.hashes[places] == hashes, self.values[places], default)
 
@@ -58,23 +65,14 @@ class _Table(NamedTuple):
 class CharacterModel:
     """P(c | h) = weight(hc) + backoff(h) * P(c | h without its first character).
 
-    A gram's weight is its discounted share of its context's count. The backoff is all that the
-    stored grams leave, so the model sums to 1 also where rare grams were left out.
+    An entry is the weight of a gram or the backoff of a context. A model that has only the entries
+    which some texts look up gives those texts the same probabilities as the whole one.
     """
 
-    def __init__(self, grams: Sequence[str], weights: np.ndarray):
-        hashes, contexts = np.empty((2, len(grams)), np.uint64)
-        spellings = np.array(grams)
-        characters = spellings.view(np.uint32).reshape(len(grams), -1)
-        lengths = np.count_nonzero(characters, axis=1)
-        for length in np.unique(lengths):
-            chosen = characters[lengths == length, :length]
-            hashes[lengths == length] = gram_hashes(chosen)
-            contexts[lengths == length] = gram_hashes(chosen[:, :-1])
-        order = np.argsort(hashes)
-        self._weights = _Table(hashes[order], weights[order])
-        contexts, members = np.unique(contexts[order], return_inverse=True)
-        self._backoffs = _Table(contexts, (1 - np.bincount(members, weights[order])).clip(1e-15))
+    def __init__(self, hashes: np.ndarray, values: np.ndarray, is_context: np.ndarray):
+        hashes = hashes.view(np.uint64)
+        self._weights = _Table.of(hashes[~is_context], values[~is_context])
+        self._backoffs = _Table.of(hashes[is_context], values[is_context])
 
     def probabilities(self, grams: "GramKeys") -> np.ndarray:
         """The probability of each gram's last character after the others."""
@@ -96,6 +94,20 @@ class GramKeys:
             self.levels.append((hashes, gram_hashes(suffixes[firsts, :-1]), self.places[firsts]))
             self.places = places
 
+    def hashes(self) -> np.ndarray:
+        """The distinct hashes of the grams and contexts of all lengths."""
+        return pd.unique(np.concatenate([part for level in self.levels for part in level[:2]]))
+
+
+def spelling_hashes(grams: Sequence[str], order: int) -> np.ndarray:
+    """The `gram_hashes` of strings of up to `order` characters."""
+    characters = np.array(grams, f"<U{order}").view(np.uint32).reshape(len(grams), order)
+    lengths = np.count_nonzero(characters, axis=1)
+    hashes = np.empty(len(grams), np.uint64)
+    for length in np.unique(lengths):
+        hashes[lengths == length] = gram_hashes(characters[lengths == length, :length])
+    return hashes
+
 
 def gram_hashes(grams: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of code points."""

@@ -8,6 +8,7 @@ a tenth of the training texts, by trial models that have not seen them.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobweave.llm.blocks import map_blocks, with_computed
-from jobweave.llm.character_models import CharacterModel, GramKeys, Grams
+from jobweave.llm.character_models import CharacterModel, GramKeys, Grams, spelling_hashes
 from jobweave.llm.expressions import text_of
+from jobweave.llm.model_sets import ModelSet, model_set
 from jobweave.scratch import materialize
 
 UNDETERMINED = "und"
 ORDER = 4
-MAX_GRAMS = 500_000
+# In weights and backoffs, of which each takes 16 bytes in every Python worker.
+BROADCAST_LIMIT = 2_000_000
 FALSE_REJECTION_RATE = 0.001
 
 _CALIBRATION_FOLDS = 10
@@ -38,7 +41,7 @@ class LanguageModel:
     """The models by language, their `usual` cross-entropy, and the `margin` allowed above it."""
 
     order: int
-    models: Mapping[str, CharacterModel]
+    models: ModelSet
     usual: Mapping[str, float]
     margin: float
 
@@ -48,14 +51,14 @@ def fit_language_model(
     text_column: str = "text",
     language_column: str = "lang",
     order: int = ORDER,
-    max_grams: int = MAX_GRAMS,
+    broadcast_limit: int = BROADCAST_LIMIT,
     false_rejection_rate: float = FALSE_REJECTION_RATE,
 ) -> LanguageModel:
     """Learn from all documents that have a language and a letter. `docs` is read twice.
 
-    All n-grams are counted. The models store about `max_grams` at most, an equal share for each
-    language; the counts of rarer ones go to the backoff weights. Texts like the training texts
-    are rejected at about `false_rejection_rate` or less; with under five to calibrate on, none is.
+    Every n-gram is kept. `broadcast_limit` changes the plan, never the result: larger models stay
+    in a scratch table, and last as long as it does. Texts like the training texts are rejected at
+    about `false_rejection_rate` or less; with under five to calibrate on, none is.
     """
     if order < 2:
         raise ValueError("order must be 2 or more")
@@ -66,12 +69,16 @@ def fit_language_model(
         (F.crc32(text.cast("binary")) % _CALIBRATION_FOLDS == 0).alias("calibrates"),
     ).where(F.col("lang").isNotNull())
 
-    weights = _gram_weights(_gram_counts(labelled, order), order, max_grams).toArrow()
-    final, trial = (_models(weights.filter(pc.field("trial") == flag)) for flag in (False, True))
-    held_out = labelled.where(F.col("calibrates") & F.col("lang").isin(list(trial)))
+    entries = materialize(_entries(_gram_counts(labelled, order), order))
+    final, trial = (
+        model_set(entries.where(F.col("trial") == flag).drop("trial"), order, broadcast_limit)
+        for flag in (False, True)
+    )
+    held_out = labelled.where(F.col("calibrates") & F.col("lang").isin(trial.languages))
     usual, margin = _calibration(held_out, trial, order, false_rejection_rate)
     fallback = max(usual.values(), default=np.inf)
-    return LanguageModel(order, final, {lang: usual.get(lang, fallback) for lang in final}, margin)
+    usual = {lang: usual.get(lang, fallback) for lang in final.languages}
+    return LanguageModel(order, final, usual, margin)
 
 
 def identify_language(
@@ -86,24 +93,31 @@ def identify_language(
     whole. All rows stay, repeated ones too, and only columns of these names are replaced.
     """
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return with_computed(docs, [text_of(text_column)], schema, lambda t: _identify(t, model))
-
-
-def _identify(texts: pa.Array, model: LanguageModel) -> tuple:
-    if not model.models:
+    identify = partial(_identify, order=model.order, usual_of=model.usual, margin=model.margin)
+    return model.models.with_computed(docs, [text_of(text_column)], schema, identify)
+
+
+def _identify(
+    models: Mapping[str, CharacterModel],
+    texts: pa.Array,
+    order: int,
+    usual_of: Mapping[str, float],
+    margin: float,
+) -> tuple:
+    if not models:
         return tuple([value] * len(texts) for value in (UNDETERMINED, 0.0, None, True))
-    entropies, lengths = _cross_entropies(texts, model.models, model.order)
+    entropies, lengths = _cross_entropies(texts, models, order)
     best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
     likelihood_share = 1 / np.exp((lowest - entropies) * lengths).sum(axis=0)
-    usual = np.array([model.usual[language] for language in model.models])[best]
+    usual = np.array([usual_of[language] for language in models])[best]
     excess = (lowest - usual) / np.sqrt(1 + _SHORT_TEXT / np.maximum(lengths, 1))
-    fit = 0.5 + 0.5 * np.tanh(3 * (1 - excess / model.margin))
+    fit = 0.5 + 0.5 * np.tanh(3 * (1 - excess / margin))
     lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(False)
     return (
-        np.where(lettered, np.array(list(model.models), object)[best], UNDETERMINED),
+        np.where(lettered, np.array(list(models), object)[best], UNDETERMINED),
         np.where(lettered, likelihood_share * fit, 0.0),
         pa.array(lowest, mask=~lettered),
-        ~lettered | (excess > model.margin),
+        ~lettered | (excess > margin),
     )
 
 
@@ -137,68 +151,52 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
     return materialize(counts).selectExpr("lang", "gram", both).where(F.col("n").isNotNull())
 
 
-def _gram_weights(counts: DataFrame, order: int, max_grams: int) -> DataFrame:
-    """The Kneser-Ney `weight` of the grams of all lengths that the models store."""
+def _entries(counts: DataFrame, order: int) -> DataFrame:
+    """By `hash`, the Kneser-Ney weight of every gram and the backoff of every context.
+
+    A weight is the gram's discounted share of its context's count. The discounts make the backoff.
+    """
     # A shorter gram counts the distinct characters that it follows.
     suffixes = F.array(*(F.right("gram", F.lit(length)) for length in range(2, order + 1)))
     followed = counts.drop("n").withColumn("gram", F.explode(suffixes.cast("array<string>")))
     shorter = followed.distinct().groupBy("trial", "lang", F.substr("gram", F.lit(2)).alias("gram"))
     grams = counts.unionByName(shorter.agg(F.count("*").alias("n")))
 
-    # A context's group has a row for each character at most.
-    context = Window.partitionBy("trial", "lang", F.left("gram", F.length("gram") - 1))
-    grams = materialize(
-        grams.withColumns(
-            {
-                "total": F.sum("n").over(context),
-                "length": F.length("gram"),
-                "magnitude": F.ceil(F.log2("n")),
-            }
-        )
-    )
-    classes = ["trial", "lang", "length", "magnitude"]
-    stored = grams.join(materialize(_stored_classes(grams, max_grams)), classes)
-    weight = (F.col("n") - F.col("discount")) / F.col("total")
-    return stored.select("trial", "lang", "gram", weight.alias("weight"))
-
-
-def _stored_classes(grams: DataFrame, max_grams: int) -> DataFrame:
-    """The classes of length and count that fit into the models, with their `discount`."""
-    sizes = grams.groupBy("trial", "lang", "length", "magnitude").count()
-    of_length = Window.partitionBy("trial", "lang", "length")
-    once, twice = (
-        F.sum(F.when(F.col("magnitude") == magnitude, F.col("count")).otherwise(0)).over(of_length)
-        for magnitude in (0, 1)
-    )
-    by_use = Window.partitionBy("trial", "lang").orderBy(
-        F.col("length") > 1, F.desc("magnitude"), "length"
-    )
-    room = max_grams / max(grams.select("lang").distinct().count(), 1)
-    sizes = sizes.withColumns(
-        {"discount": (once + 1) / (once + 2 * twice + 2), "filled": F.sum("count").over(by_use)}
-    )
-    return sizes.where((F.col("filled") <= room) | (F.col("filled") == F.col("count")))
+    grams = grams.withColumn("length", F.length("gram"))
+    context = F.left("gram", F.col("length") - 1)
+    # A context's group has a row for each character at most. One of them carries its `followers`.
+    group = Window.partitionBy("trial", "lang", context)
+    followers = F.when(F.col("gram") == F.min("gram").over(group), F.count("*").over(group))
+    total = F.sum("n").over(group)
+    grams = materialize(grams.withColumns({"total": total, "followers": followers}))
+
+    level = ["trial", "lang", "length"]
+    once, twice = (F.count_if(F.col("n") == n) for n in (1, 2))
+    discounts = grams.groupBy(level).agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
+    both = """stack(2, false, gram, (n - discount) / total,
+        true, context, followers * discount / total) AS (is_context, spelling, value)"""
+    discounted = grams.join(materialize(discounts), level).withColumn("context", context)
+    entries = discounted.selectExpr("trial", "lang", both).where(F.col("value").isNotNull())
 
+    def hashes(spellings: pa.Array) -> list[np.ndarray]:
+        return [spelling_hashes(spellings.to_pylist(), order).view(np.int64)]
 
-def _models(weights: pa.Table) -> dict[str, CharacterModel]:
-    return {
-        language: CharacterModel(rows["gram"].tolist(), rows["weight"].to_numpy())
-        for language, rows in weights.to_pandas().groupby("lang")
-    }
+    return with_computed(entries, [F.col("spelling")], "hash long", hashes).drop("spelling")
 
 
 def _calibration(
-    held_out: DataFrame, models: Mapping[str, CharacterModel], order: int, rate: float
+    held_out: DataFrame, trial: ModelSet, order: int, rate: float
 ) -> tuple[dict[str, float], float]:
     """Each language's median cross-entropy, and the excess that only `rate` of all texts pass."""
 
-    def measure(texts: pa.Array, languages: pa.Array):
+    def measure(models: Mapping[str, CharacterModel], texts: pa.Array, languages: pa.Array):
         entropies, lengths = _cross_entropies(texts, models, order)
         own = pc.index_in(languages, pa.array(models, pa.string())).to_numpy()
-        yield languages, entropies[own, np.arange(len(texts))], lengths
+        return entropies[own, np.arange(len(texts))], lengths
 
-    measured = map_blocks(held_out.select("text", "lang"), "lang string, h double, n long", measure)
-    measured = materialize(measured.where(F.col("n") > 0))
+    inputs = [F.col("text"), F.col("lang")]
+    measured = trial.with_computed(held_out, inputs, "h double, n long", measure)
+    measured = materialize(measured.select("lang", "h", "n").where(F.col("n") > 0))
     # Rounding bounds the number of distinct values that an exact percentile has to count.
     medians = measured.groupBy("lang").agg(F.median(F.round("h", 3)), F.count("*")).collect()
     if sum(count for *_, count in medians) < _FEWEST_CALIBRATION_TEXTS:

@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -7,6 +8,7 @@ import regex
 from pyspark.sql import functions as F
 
 from jobweave.llm import language, queries
+from jobweave.llm.model_sets import BroadcastModels, JoinedModels
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, read_rows, table, write_corpus
 
 SYLLABLES = {"one": "ta ko mi ren sol du ve lan ir os", "two": "schü ber ung ta äch zen pf ig"}
@@ -82,11 +84,38 @@ def test_strange_texts_are_rejected_and_texts_without_letters_are_undetermined(s
 
 def test_small_models_still_tell_languages_apart_and_a_single_text_is_learnt(spark, training):
     docs = spark.createDataFrame(table("documents", [*training, (999, "αβγ αβδ γδα", "three")]))
-    small = language.fit_language_model(docs, order=3, max_grams=600)
+    small = language.fit_language_model(docs, order=3, broadcast_limit=600)
     identified = language.identify_language(docs, small).collect()
     assert all(row.lang == row.lang_pred for row in identified)
 
 
+def test_many_small_languages_take_nothing_from_a_large_one(spark):
+    # Made up for the test: random letters, which have many distinct grams.
+    large = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz ", k=6000))
+    rows = [(0, large, "large"), *((n, "αβγ", f"small{n}") for n in range(1, 300))]
+    fitted = language.fit_language_model(spark.createDataFrame(table("documents", rows)))
+
+    row = language.identify_language(documents(spark, [large[:60]]), fitted).first()
+
+    assert row.lang_pred == "large"
+    assert row.cross_entropy == pytest.approx(kneser_ney_entropy([large], large[:60], fitted.order))
+
+
+def test_models_too_large_to_broadcast_give_the_same_results(spark, training, model, monkeypatch):
+    monkeypatch.setattr("jobweave.llm.model_sets.BLOCK_BYTES", 2000)
+    labelled = spark.createDataFrame(table("documents", training))
+    texts = [text for _, text, _ in training[:30]] * 2 + ["Tako, xyz 日本!", *ODD_TEXTS]
+
+    joined = language.fit_language_model(labelled, broadcast_limit=0)
+
+    assert isinstance(joined.models, JoinedModels) and isinstance(model.models, BroadcastModels)
+    assert (joined.usual, joined.margin) == (model.usual, model.margin)
+    for some in (texts, [None], []):
+        docs = documents(spark, some).withColumns({"score": F.lit("clash"), "block": F.lit(1)})
+        expected = in_order(language.identify_language(docs, model))
+        assert in_order(language.identify_language(docs, joined)) == expected
+
+
 def test_held_out_documents_are_predicted_and_never_learnt_from(spark, small_dir, tmp_path):
     def is_held_out(doc):
         return zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2
