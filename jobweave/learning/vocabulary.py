@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from jobweave.functions.text import plain_form, words_of
 from jobweave.learning.holdout import Learned, is_held_out
 from jobweave.learning.sectors import word_sectors
+from jobweave.operators.frames import spread
 from jobweave.operators.joins import lookup
-from jobweave.operators.overlap import best_overlaps
+from jobweave.operators.overlap import subset_leaders
 from jobweave.operators.ranking import top_per_group
 from jobweave.scratch import materialize
 
@@ -24,6 +25,10 @@ _ENDINGS = "e el elle ement eur euse ier iere ique"
 
 # A word stands for a sector if more than this share of its offers lie in it.
 _MIN_PURITY = 0.6
+# So many of a sector's lightest stems are searched by subsets. It changes only the cost.
+_HEAD_SIZE = 8
+# Keeps rounding from ruling out a category that ties with the bar.
+_TOLERANCE = 1e-9
 
 
 def align_sectors(offers: DataFrame, events: DataFrame, count: int = 3) -> Learned:
@@ -31,7 +36,7 @@ def align_sectors(offers: DataFrame, events: DataFrame, count: int = 3) -> Learn
 
     `similarity` is the geometric mean of two shares: of the sector's weight that the category
     has, and of the category's stems that the sector has. Ties go to the category with more events.
-    Candidates are the best matches for the sector's rarest stem, its two rarest, and so on.
+    The result is that of scoring every category for every sector.
 
     The report takes the words of held-out offers that are not in their sector's name. It tells for
     how many of them a meaning was learnt, and how often that is the offer's true sector.
@@ -48,21 +53,55 @@ def align_sectors(offers: DataFrame, events: DataFrame, count: int = 3) -> Learn
     items = expanded.groupBy("categorie", "n_events").agg(terms)
     item = F.expr("struct(size(terms) AS n_stems, -n_events AS busiest_first, categorie, terms)")
 
-    rarest = "explode(transform(stems, (stem, n) -> sort_array(slice(stems.word, 1, n + 1))))"
-    searches = sectors.withColumn("search", F.expr(rarest))
-    best = best_overlaps(searches, items.withColumn("item", item), count)
+    ranked = _closest(sectors, items.select(item.alias("item"), "terms"), count)
+    columns = ["secteur", "rank", "categorie", "similarity", "n_offres", "n_events"]
+    return Learned(ranked.select(columns), _report(uses))
+
+
+def _closest(sectors: DataFrame, items: DataFrame, count: int) -> DataFrame:
+    """Each sector's `count` most similar items, without scoring all pairs.
+
+    Of the categories that share the same stems with a sector, the shortest are closest. The first
+    for each subset of its lightest stems, its head, thus cover all that share no other stem, and
+    set a bar. The rest are found under their heaviest shared stem, if that lets them reach the bar.
+    """
+    # Categories with equal stems always tie, so only the first of them can win.
+    contenders = top_per_group(items, ["terms"], ["item"], count).drop("rank")
+    items = spread(materialize(contenders), "terms")
+    head = F.sort_array(F.slice(F.reverse("stems.word"), 1, _HEAD_SIZE))
+    searches = sectors.withColumn("search", head)
+    leaders = lookup(searches, subset_leaders(searches, items, count), "search", "inner")
+    by_head = materialize(_ranked(_scored(leaders), count))
+
+    bars = by_head.where(F.col("rank") == count).selectExpr("secteur", "similarity AS bar")
+    longer = lookup(sectors.where(F.size("stems") > _HEAD_SIZE), bars, "secteur").fillna({"bar": 0})
+    beyond_head = F.slice("stems.word", 1, F.greatest(F.size("stems") - _HEAD_SIZE, F.lit(0)))
+    leads = longer.select("*", F.posexplode(beyond_head).alias("place", "word"))
+    remaining = F.slice("stems", F.col("place") + 1, F.size("stems"))
+    at_most = F.sqrt(_total_weight(remaining) / _total_weight("stems"))
+    promising = leads.where(at_most >= F.col("bar") - _TOLERANCE)
+    holders = items.select("item", F.explode("terms").alias("word"))
+    others = _scored(lookup(holders, promising, "word", "inner"), "bar")
+    others = others.where(F.col("similarity") >= F.col("bar")).drop("bar")
+    return _ranked(by_head.drop("rank").unionByName(others).distinct(), count)
+
+
+def _scored(pairs: DataFrame, *kept: str) -> DataFrame:
     shared = F.filter("stems", lambda stem: F.array_contains("item.terms", stem["word"]))
     shares = _total_weight(shared) / _total_weight("stems") * F.size(shared) / F.col("item.n_stems")
-    scored = lookup(searches, best, "search", "inner").select(
+    return pairs.select(
         "secteur",
         "item.categorie",
         F.sqrt(shares).alias("similarity"),
         "n_offres",
         (-F.col("item.busiest_first")).alias("n_events"),
+        *kept,
     )
+
+
+def _ranked(scored: DataFrame, count: int) -> DataFrame:
     order = [F.desc("similarity"), F.desc("n_events"), "categorie"]
-    ranked = top_per_group(scored.distinct(), ["secteur"], order, count)
-    return Learned(ranked.select("secteur", "rank", *scored.columns[1:]), _report(uses))
+    return top_per_group(scored, ["secteur"], order, count)
 
 
 def _weighted(sectors: DataFrame) -> DataFrame:

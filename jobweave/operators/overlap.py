@@ -49,6 +49,18 @@ def best_overlaps(
     return _best(found, count)
 
 
+def subset_leaders(searches: DataFrame, items: DataFrame, count: int) -> DataFrame:
+    """Rows (`search`, `item`) for the first `count` items that have each subset of each search.
+
+    They include the best under any score that rises with every shared term and otherwise follows
+    the order of `item`. Inputs are as for `best_overlaps`; the cost doubles with a search's terms.
+    """
+    searches = materialize(searches.select("search").where(F.size("search") > 0).distinct())
+    longest = searches.agg(F.max(F.size("search"))).first()[0] or 1
+    found = _by_subsets(searches.withColumn("head", F.col("search")), items, count, longest)
+    return found.select("search", "item").distinct()
+
+
 def _best(found: DataFrame, count: int) -> DataFrame:
     hits = found.groupBy("search", "item").agg(F.max("hits").alias("hits"))
     return top_per_group(hits, ["search"], [F.desc("hits"), "item"], count)

@@ -199,6 +199,36 @@ def test_short_and_common_words_still_align(spark):
     assert best.items() >= (wanted | {"vente – rayon7x": "rayon7x"}).items()
 
 
+def test_alignment_equals_scoring_every_category(spark):
+    # Made up for the test: names of numbered words, each of which is its own stem.
+    rng, words = random.Random(2), [f"w{n}" for n in range(16)]
+    names = [" ".join(rng.sample(words, size)) for size in (1, 2, 3, 5, 8, 9, 11, 14)]
+    names += ["k1 k2 k3", " ".join(f"v{n}" for n in range(10))]
+    # Each name comes twice, so that no word stands for a single sector.
+    sectors = {name + mark: set(name.split()) for name in names for mark in ("", " !")}
+    categories = Counter(" ".join(rng.sample(words, rng.randint(1, 12))) for _ in range(150))
+    categories.update(["k1 k2", "v9", *(f"k1 k2 k3 p1 p2 p3 p4 p5 p6 q{n}" for n in range(3))])
+    offers = [offer(str(n), secteur=s, intitule="", description="") for n, s in enumerate(sectors)]
+    events = [{"id": str(n), "categorie": name} for n, name in enumerate(categories.elements())]
+    uses = Counter(stem for stems in sectors.values() for stem in stems)
+
+    def weight(stems):
+        return sum(math.log1p(len(sectors) / uses[stem]) for stem in stems)
+
+    def similarity(stems, category):
+        shared = stems.intersection(category.split())
+        return math.sqrt(weight(shared) / weight(stems) * len(shared) / len(category.split()))
+
+    aligned = align_sectors(frame(spark, "offres", offers), frame(spark, "networking", events))
+
+    rows = aligned.predictions.orderBy("rank").collect()
+    for sector, stems in sectors.items():
+        scores = {name: similarity(stems, name) for name in categories}
+        best = pytest.approx(sorted(filter(None, scores.values()), reverse=True)[:3])
+        found = {row.categorie: row.similarity for row in rows if row.secteur == sector}
+        assert list(found.values()) == best and [scores[name] for name in found] == best
+
+
 def test_learnt_meanings_hold_for_hidden_offers(spark, medium_dir):
     tables = (read_table(spark, medium_dir, name) for name in ("offres", "networking"))
     report = align_sectors(*tables).report.first()
