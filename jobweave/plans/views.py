@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.operators.containment import containment_join
-from jobweave.operators.joins import lookup
+from jobweave.operators.joins import lookup_wide
 from jobweave.plans.companies import company_sites
 from jobweave.plans.events import dated, offers_per_company, recent, with_sector_event_count
 
@@ -22,8 +22,9 @@ TRAINING_CATEGORY_PART = "formation"
 
 def offers_with_site(offers: DataFrame, companies: DataFrame) -> DataFrame:
     """Every offer once, with its company's site, however often the company is listed."""
-    sites = company_sites(companies).toDF("entreprise_nom", "entreprise_url")
-    return lookup(offers, sites, "entreprise_nom").select(
+    sites = company_sites(companies.where("url IS NOT NULL"))
+    sites = sites.toDF("entreprise_nom", "entreprise_url")
+    return lookup_wide(offers, sites, "entreprise_nom").select(
         "id",
         "intitule",
         "description",
@@ -40,9 +41,9 @@ def offers_with_site(offers: DataFrame, companies: DataFrame) -> DataFrame:
 def offers_with_sector_events(offers: DataFrame, events: DataFrame) -> DataFrame:
     """Each offer with each event whose category is its sector."""
     shown = dated(events).selectExpr(
-        "categorie", "nom AS event_name", "url AS event_url", "date_debut"
+        "lower(categorie) AS _sector", "nom AS event_name", "url AS event_url", "date_debut"
     )
-    pairs = offers.join(shown, F.lower("secteur") == F.lower("categorie"))
+    pairs = lookup_wide(offers.withColumn("_sector", F.lower("secteur")), shown, "_sector", "inner")
     return pairs.select("id", "intitule", "secteur", "event_name", "event_url", "date_debut")
 
 

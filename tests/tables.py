@@ -1,6 +1,7 @@
 """Building rows and Parquet tables for tests, and comparing results."""
 
 import io
+import random
 import uuid
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
@@ -106,6 +107,22 @@ def jobs_started(spark):
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def bytes_shuffled(spark, action):
+    """Call `action`; returns the bytes that its Spark jobs wrote to shuffles."""
+    with jobs_started(spark) as jobs:
+        action()
+    context = spark.sparkContext
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    status = context._jsc.sc().statusStore()
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return sum(status.lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+
+
+def noise(seed, length):
+    """Text made up for the tests, which a shuffle cannot compress."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
 def contents(store):
     """All rows of all tables in a store."""
     snapshot = store.snapshot()
