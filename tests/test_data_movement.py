@@ -4,8 +4,10 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from jobweave.jobs import refresh
+from jobweave.operators.containment import MAX_BROADCAST_TERMS_SETTING, containment_join
 from jobweave.operators.joins import lookup, lookup_few, lookup_sparse, lookup_wide
 from jobweave.operators.sieve import sifted
 from jobweave.store import CODEC_SETTING, Store
@@ -83,3 +85,23 @@ def test_tables_are_packed_with_zstandard_by_default(spark, configure, tmp_path,
         update.replace("numbers", spark.range(10, numPartitions=1))
     [written] = tmp_path.rglob("*.parquet")
     assert pq.read_metadata(written).row_group(0).column(0).compression == codec
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_matching_many_terms_shuffles_neither_all_grams_nor_all_rows(
+    spark, configure, monkeypatch, wide_offers, colliding
+):
+    configure({BROADCAST_LIMIT: "-1", MAX_BROADCAST_TERMS_SETTING: "0"})
+    if colliding:
+        monkeypatch.setattr("jobweave.operators.containment._gram_hash", lambda gram: F.lit(0))
+    named = [one | {"entreprise_nom": noise(one["id"], 100)} for one in wide_offers]
+    events = [{"nom": one["entreprise_nom"][30:50]} for one in named[:10]]
+    offers, names = frame(spark, "offres", named), frame(spark, "networking", events).select("nom")
+
+    def match():
+        pairs = containment_join(offers, F.col("entreprise_nom"), names, F.col("nom"))
+        assert bag(pairs.select("description", "nom")) == bag(
+            [(one["description"], event["nom"]) for one, event in zip(named, events)]
+        )
+
+    assert 0 < bytes_shuffled(spark, match) < ALL_TEXTS / 10
