@@ -7,7 +7,8 @@ its applications. How much each kind of segment counts is learnt from how well i
 application from the others.
 
 An offer's score is that of its strongest segment. Within a segment, offers rank alike for all
-seekers, so the top of each segment's chart holds every seeker's best offers exactly.
+seekers, so the top of each segment's chart holds every seeker's best offers exactly. One full
+chart also sets a bar, and what cannot reach it in the seeker's other charts is never listed.
 """
 
 from functools import partial
@@ -41,52 +42,100 @@ def recommend_from_applications(seekers: DataFrame, offers: DataFrame, count: in
     """
     spark = offers.sparkSession
     searches = seekers.select("seeker_id", _segments(_town(), F.lit(None)).alias("segments"))
-    inputs = [searches, _offer_segments(offers, seekers), _applications(seekers, offers)]
-    searches, catalogue, applications = run_concurrently(
+    inputs = [searches, _applications(seekers, offers)]
+    searches, applications = run_concurrently(
         spark, (partial(materialize, rows) for rows in inputs)
     )
 
     histories = applications.groupBy("seeker_id").agg(
         F.max_by("id", "place").alias("id"), F.count("*").alias("length")
     )
-    hidden = materialize(histories.where("length >= 3").drop("length"))
-    earlier = applications.join(hidden, ["seeker_id", "id"], "anti")
+    hidden = materialize(histories.where("length >= 3"))
+    marked = applications.join(hidden, ["seeker_id", "id"], "left")
+    marked = materialize(marked.selectExpr("seeker_id", "id", "length IS NULL AS is_earlier"))
+    catalogue = materialize(_with_appeal(_offer_segments(offers, seekers), marked))
+    sought = catalogue.where(F.col("appeal") > _PRIOR_APPLICATIONS)
+    applied = materialize(lookup(marked, sought, "id", "inner"))
+
+    earlier = (
+        rows.withColumn("appeal", F.col("earlier_appeal"))
+        for rows in (catalogue, applied.where("is_earlier"))
+    )
     runs = [
-        partial(_candidates, searches, catalogue, applications, count),
-        partial(_candidates, searches.join(hidden, "seeker_id", "semi"), catalogue, earlier, count),
+        partial(_candidates, searches, catalogue, applied, count),
+        partial(_candidates, searches.join(hidden, "seeker_id", "semi"), *earlier, count),
     ]
     candidates, trial = run_concurrently(spark, runs)
     best = _best(candidates, count).selectExpr("seeker_id", "rank", "id AS offre_id", "score")
     return Learned(best, _hit_rates(trial, hidden, count))
 
 
+def _with_appeal(catalogue: DataFrame, applications: DataFrame) -> DataFrame:
+    """Add each offer's appeal by all applications and by the earlier ones, and `is_repeated`."""
+    appeals = applications.groupBy("id").agg(
+        (F.count("*") + _PRIOR_APPLICATIONS).alias("appeal"),
+        (F.count_if("is_earlier") + _PRIOR_APPLICATIONS).alias("earlier_appeal"),
+    )
+    offers = catalogue.withColumn("is_repeated", F.expr("count(*) OVER (PARTITION BY id) > 1"))
+    return offers.join(appeals, "id", "left").fillna(_PRIOR_APPLICATIONS, appeals.columns[1:])
+
+
 def _candidates(
     searches: DataFrame, catalogue: DataFrame, applications: DataFrame, count: int
 ) -> DataFrame:
-    """For each seeker in `searches` and each of their segments, its best new offers, scored."""
-    appeal = F.coalesce("count", F.lit(0)) + _PRIOR_APPLICATIONS
-    offers = catalogue.join(applications.groupBy("id").count(), "id", "left")
-    members = _per_segment(offers.select("id", "segments", appeal.alias("appeal")))
-    totals = members.groupBy("segment").agg(F.sum("appeal").alias("total"))
-    members = materialize(lookup(members, totals, "segment"))
-
-    applied = lookup(applications.join(searches, "seeker_id", "semi"), members, "id", "inner")
-    signs = applied.unionByName(_per_segment(searches), allowMissingColumns=True)
+    """For each seeker in `searches`, the new offers that may be their best or the most popular."""
+    members = _per_segment(catalogue)
+    interests = materialize(_interests(searches, members, applications, count))
+    steps = [
+        lambda: materialize(_charts(members.select("segment", "id", "appeal"), interests)),
+        lambda: materialize(_kind_weights(interests.select("*", F.inline("applied")))),
+    ]
+    charts, kinds = run_concurrently(searches.sparkSession, steps)
+    # There is one weight per kind of segment, so five rows are broadcast.
+    interests = interests.join(F.broadcast(kinds), "kind", "left")
+
+    # The first kind has no bar, since popularity alone is reported too.
+    barred = interests.join(_bars(interests, charts), "seeker_id", "left")
+    barred = barred.withColumn("bar", F.expr("if(kind = 0, 0, coalesce(bar, 0))"))
+    contenders = barred.where(_score("peak") >= F.col("bar"))
+    places = contenders.withColumn("rank", F.expr("explode(sequence(1, least(depth, size)))"))
+    listed = lookup(places, charts, ["segment", "rank"], "inner")
+    scored = listed.withColumn("score", _score("appeal")).where("score >= bar")
+    scored = scored.select("seeker_id", "id", "kind", "score")
+    return scored.join(applications, ["seeker_id", "id"], "anti")
+
+
+def _interests(
+    searches: DataFrame, members: DataFrame, applications: DataFrame, count: int
+) -> DataFrame:
+    """One row per seeker and segment of theirs that has offers, with the figures of both."""
+    own = applications.join(searches, "seeker_id", "semi")
+    signs = own.unionByName(searches, allowMissingColumns=True).repartition("seeker_id")
+    by_segment = _per_segment(signs).groupBy("seeker_id", "segment", "kind")
     # A chart is read so deep that `count` offers remain when the applied ones are taken out.
-    interests = signs.groupBy("seeker_id", "segment").agg(
+    interests = by_segment.agg(
         F.sum(F.nvl2("id", F.lit(1), F.lit(_SEARCH_WEIGHT))).alias("interest"),
         (F.count("id") + count).alias("depth"),
+        F.collect_list(F.when(F.col("id").isNotNull(), F.struct("id", "appeal"))).alias("applied"),
+    )
+    segments = members.groupBy("segment").agg(
+        F.sum("appeal").alias("total"),
+        F.max("appeal").alias("peak"),
+        F.count("*").alias("size"),
+        F.max("is_repeated").alias("has_repeats"),
     )
-    interests = materialize(interests)
-    charts = _charts(members, interests)
+    return lookup(interests, segments, "segment", "inner")
 
-    places = interests.withColumn("rank", F.expr("explode(sequence(1, depth))"))
-    listed = lookup(places, charts, ["segment", "rank"], "inner")
-    # There is one weight per kind of segment, so five rows are broadcast.
-    kinds = F.broadcast(_kind_weights(applied.join(interests, ["seeker_id", "segment"])))
-    score = "coalesce(weight, 1) * interest * appeal / total AS score"
-    scored = listed.join(kinds, "kind", "left").selectExpr("seeker_id", "id", "kind", score)
-    return scored.join(applications, ["seeker_id", "id"], "anti")
+
+def _bars(interests: DataFrame, charts: DataFrame) -> DataFrame:
+    """Per seeker, a score that enough new offers reach: the best at the full depth of a chart."""
+    full = interests.where("depth <= size AND NOT has_repeats").withColumnRenamed("depth", "rank")
+    lasts = lookup(full, charts, ["segment", "rank"], "inner")
+    return lasts.groupBy("seeker_id").agg(F.max(_score("appeal")).alias("bar"))
+
+
+def _score(appeal: str) -> Column:
+    return F.expr(f"coalesce(weight, 1) * interest * {appeal} / total")
 
 
 def _charts(members: DataFrame, interests: DataFrame) -> DataFrame:
@@ -95,15 +144,17 @@ def _charts(members: DataFrame, interests: DataFrame) -> DataFrame:
     A busy seeker deepens only their own segments, which are ranked over many tasks.
     """
     order = [F.desc("appeal"), "id"]
-    deepest = interests.agg(F.max("depth")).first()[0] or 1
+    depths = materialize(interests.groupBy("segment").agg(F.max("depth").alias("deepest")))
+    deepest = depths.agg(F.max("deepest")).first()[0] or 1
     if deepest <= _SHALLOW_CHART:
-        return top_per_group(members, ["segment"], order, deepest)
-    depths = interests.groupBy("segment").agg(F.max("depth").alias("deepest"))
-    depths = materialize(depths.where(F.col("deepest") > _SHALLOW_CHART))
-    members = lookup(members, depths, "segment")
-    shallow = top_per_group(members.where("deepest IS NULL"), ["segment"], order, _SHALLOW_CHART)
-    deep = with_rank(members.where("deepest IS NOT NULL"), ["segment"], order)
-    return shallow.unionByName(deep.where("rank <= deepest")).drop("deepest")
+        charts = top_per_group(members, ["segment"], order, deepest).join(depths, "segment")
+    else:
+        busy = materialize(depths.where(F.col("deepest") > _SHALLOW_CHART))
+        others = lookup(members, busy, "segment", "anti")
+        shallow = top_per_group(others, ["segment"], order, _SHALLOW_CHART)
+        deep = with_rank(lookup(members, busy, "segment", "inner"), ["segment"], order)
+        charts = shallow.join(depths, "segment").unionByName(deep)
+    return charts.where("rank <= deepest").drop("deepest")
 
 
 def _kind_weights(applied: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from jobweave.learning.vocabulary import align_sectors
 from jobweave.queries import learning
 from jobweave.queries.offers import YEARLY_PAY_SQL
 from jobweave.sources.tables import read_table
-from tests.tables import bag, frame, offer, run_sql
+from tests.tables import bag, bytes_shuffled, frame, offer, run_sql
 
 
 def rows_of(data_dir, name):
@@ -259,3 +259,28 @@ def test_a_very_busy_seeker_gets_exact_charts_without_one_large_task(spark, monk
 
     assert spread_out.total() == 60
     assert spread_out == bag(recommend_from_applications(*inputs).predictions.drop("score"))
+
+
+def test_charts_that_cannot_reach_a_seekers_best_are_not_listed(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    places = [(f"trade{n % 4}", f"town{n // 4 % 4}") for n in range(1600)]
+    offers = [
+        offer(f"{n:04}", secteur=trade, lieu_travail_libelle=town)
+        for n, (trade, town) in enumerate(places)
+    ]
+    seekers = [
+        {"seeker_id": n, "secteur": trade, "ville": town, "candidatures": [f"{n:04}"]}
+        for n, (trade, town) in enumerate(places)
+    ]
+    inputs, found = (frame(spark, "seekers", seekers), frame(spark, "offres", offers)), []
+
+    def recommend():
+        found.extend(recommend_from_applications(*inputs, 50).predictions.drop("score").collect())
+
+    moved = bytes_shuffled(spark, recommend)
+
+    # All offers have one application, so the first ids of the searched trade and town win.
+    others = {n: [k for k in range(n % 16, 1600, 16) if k != n] for n in range(1600)}
+    best = [(n, rank, f"{k:04}") for n in others for rank, k in enumerate(others[n][:50], 1)]
+    assert bag(found) == bag(best)
+    assert 0 < moved < 65 * len(found)
