@@ -1,5 +1,6 @@
 """Jobs leave wide rows where they lie, also when the other side of a join cannot be broadcast."""
 
+import json
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -10,8 +11,19 @@ from jobweave.jobs import refresh
 from jobweave.operators.containment import MAX_BROADCAST_TERMS_SETTING, containment_join
 from jobweave.operators.joins import lookup, lookup_few, lookup_sparse, lookup_wide
 from jobweave.operators.sieve import sifted
+from jobweave.queries.loading import MERGED_OFFERS_SQL, upsert_delivered_offers
 from jobweave.store import CODEC_SETTING, Store
-from tests.tables import bag, bytes_shuffled, frame, jobs_started, noise, offer, write_tables
+from tests.tables import (
+    bag,
+    bytes_shuffled,
+    files,
+    frame,
+    jobs_started,
+    noise,
+    offer,
+    run_sql,
+    write_tables,
+)
 
 RUN_DATE = date(2025, 6, 1)
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -105,3 +117,15 @@ def test_matching_many_terms_shuffles_neither_all_grams_nor_all_rows(
         )
 
     assert 0 < bytes_shuffled(spark, match) < ALL_TEXTS / 10
+
+
+def test_an_upsert_shuffles_no_offer_that_it_keeps(spark, configure, tmp_path, wide_offers):
+    records = [{"id": offer_id, "title": "delivered"} for offer_id in ("1", "2", "2", "new", None)]
+    data_dir = write_tables(tmp_path, offres=wide_offers, board_files=files(json.dumps(records)))
+    configure({BROADCAST_LIMIT: "-1"})
+
+    def upsert():
+        merged = upsert_delivered_offers(spark, data_dir)
+        assert bag(merged) == run_sql(data_dir, MERGED_OFFERS_SQL)[1]
+
+    assert 0 < bytes_shuffled(spark, upsert) < ALL_TEXTS / 10
