@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from jobweave.jobs import refresh
+from jobweave.jobs import refresh, upkeep
 from jobweave.operators.containment import MAX_BROADCAST_TERMS_SETTING, containment_join
 from jobweave.operators.joins import lookup, lookup_few, lookup_sparse, lookup_wide
 from jobweave.operators.sieve import sifted
@@ -16,8 +16,10 @@ from jobweave.store import CODEC_SETTING, Store
 from tests.tables import (
     bag,
     bytes_shuffled,
+    change,
     files,
     frame,
+    image,
     jobs_started,
     noise,
     offer,
@@ -129,3 +131,19 @@ def test_an_upsert_shuffles_no_offer_that_it_keeps(spark, configure, tmp_path, w
         assert bag(merged) == run_sql(data_dir, MERGED_OFFERS_SQL)[1]
 
     assert 0 < bytes_shuffled(spark, upsert) < ALL_TEXTS / 10
+
+
+def test_upkeep_shuffles_few_descriptions(spark, configure, tmp_path, wide_offers):
+    sites = [{"nom": "firm 7", "url": "site"}]
+    store = Store(spark, write_tables(tmp_path, offres=wide_offers, entreprise=sites))
+    feed = [change(n, str(n), "DELETE") for n in range(10)]
+    new = image(entreprise_nom="firm 7")
+    feed += [change(n, f"new {n}", "INSERT", new=new) for n in range(10, 40)]
+    configure({BROADCAST_LIMIT: "-1"})
+
+    def apply():
+        upkeep.apply_changes_and_refresh(frame(spark, "offre_changes", feed), store, RUN_DATE)
+
+    assert 0 < bytes_shuffled(spark, apply) < ALL_TEXTS / 5
+    view = store.read("offres_view")
+    assert view.agg(F.count("*"), F.count("entreprise_url")).first() == (520, 34)
