@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.functions.text import fingerprint
-from jobweave.operators.joins import lookup_few
-from jobweave.operators.ranking import first_per_group
+from jobweave.operators.joins import lookup, lookup_few, lookup_sparse, without_partners
+from jobweave.operators.ranking import first_per_group, top_per_group
 from jobweave.operators.running import after, before, with_running
+from jobweave.operators.sizes import is_small, may_measure
 from jobweave.plans.views import offers_with_stations
 from jobweave.schemas import DELETED, OFFER_FIELDS
 from jobweave.scratch import materialize
@@ -24,9 +25,31 @@ def known_changes(feed: DataFrame) -> DataFrame:
 
 
 def last_changes(feed: DataFrame) -> DataFrame:
-    """For each offer, the change that decides its final state."""
-    deciding = known_changes(feed).select("change_id", "offre_id", "action", "new_row")
-    return first_per_group(deciding, ["offre_id"], [F.desc("change_id")])
+    """For each offer, the change that decides its final state.
+
+    A large feed is read several times and decided on its ids. Images are then shuffled only for
+    the offers whose last change came more than once.
+    """
+    changes = known_changes(feed).select("change_id", "offre_id", "action", "new_row")
+    by_offer, last_first = ["offre_id"], [F.desc("change_id")]
+    if not may_measure() or is_small(changes):
+        return first_per_group(changes, by_offer, last_first)
+
+    ids = changes.select("offre_id", "change_id")
+    last_two = top_per_group(ids, by_offer, last_first, 2).groupBy(by_offer)
+    last = F.max("change_id")
+    ends = last_two.agg(
+        F.count("*").alias("n"),
+        last.alias("last"),
+        last.eqNullSafe(F.min("change_id")).alias("tied"),
+    )
+    repeated = materialize(ends.where("n > 1").drop("n"))
+    rivals = lookup(ids, repeated, by_offer, "inner", nulls_match=True)
+    contested = rivals.where("tied OR NOT change_id <=> last")
+    tied = repeated.where("tied").select(by_offer)
+    copied = lookup_sparse(changes, tied, by_offer, "semi", nulls_match=True)
+    decided = without_partners(changes, contested, ids.columns)
+    return decided.unionByName(first_per_group(copied, by_offer, last_first))
 
 
 def offer_patch(changes: DataFrame) -> DataFrame:

@@ -72,9 +72,8 @@ def hiring_by_company_event(offers: DataFrame, events: DataFrame) -> DataFrame:
     Both sides are counted first and the counts multiplied, so no pair is ever formed.
     """
     alike = dated(events).groupBy(F.col("nom").alias("event_name"), "date_debut").count()
-    matches = containment_join(
-        offers_per_company(offers), F.lower("entreprise_nom"), alike, F.lower("event_name")
-    )
+    company, name = F.lower("entreprise_nom"), F.lower("event_name")
+    matches = containment_join(offers_per_company(offers), company, alike, name, texts_repeat=False)
     return matches.selectExpr(
         "entreprise_nom", "n_offres * count AS nombres_offres", "event_name", "date_debut"
     )

@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 
 from jobweave.jobs import refresh, upkeep
 from jobweave.operators.containment import MAX_BROADCAST_TERMS_SETTING, containment_join
-from jobweave.operators.joins import lookup, lookup_few, lookup_sparse, lookup_wide
+from jobweave.operators.joins import (
+    lookup,
+    lookup_few,
+    lookup_sparse,
+    lookup_wide,
+    without_partners,
+)
 from jobweave.operators.sieve import sifted
+from jobweave.plans.changes import last_changes
+from jobweave.plans.events import offers_per_company
+from jobweave.plans.views import hiring_by_company_event
 from jobweave.queries.loading import MERGED_OFFERS_SQL, upsert_delivered_offers
 from jobweave.store import CODEC_SETTING, Store
 from tests.tables import (
@@ -147,3 +156,84 @@ def test_upkeep_shuffles_few_descriptions(spark, configure, tmp_path, wide_offer
     assert 0 < bytes_shuffled(spark, apply) < ALL_TEXTS / 5
     view = store.read("offres_view")
     assert view.agg(F.count("*"), F.count("entreprise_url")).first() == (520, 34)
+
+
+def test_upkeep_shuffles_neither_replaced_offers_nor_their_new_images(
+    spark, configure, tmp_path, wide_offers
+):
+    texts = [noise(f"edit {n}", TEXT_LENGTH) for n in range(N_OFFERS)]
+    feed = [
+        change(n, str(n % 400), "UPDATE", new=image(description=text))
+        for n, text in enumerate(texts)
+    ]
+    store = Store(spark, write_tables(tmp_path, offres=wide_offers))
+    configure({BROADCAST_LIMIT: "-1"})
+
+    def apply():
+        upkeep.apply_changes(frame(spark, "offre_changes", feed + feed[-3:]), store)
+
+    assert 0 < bytes_shuffled(spark, apply) < ALL_TEXTS / 5
+    expected = {one["id"]: one["description"] for one in wide_offers}
+    expected |= {str(n % 400): text for n, text in enumerate(texts)}
+    assert bag(store.read("offres").select("id", "description")) == bag(list(expected.items()))
+
+
+def test_compacting_shuffles_no_row_that_a_patch_replaces(spark, configure, tmp_path, wide_offers):
+    store = Store(spark, write_tables(tmp_path, offres=wide_offers))
+    edited = [one | {"intitule": "edited"} for one in wide_offers[:400]]
+    configure({BROADCAST_LIMIT: "-1"})
+    with store.update() as update:
+        update.merge("offres", frame(spark, "offres", edited), ["id"])
+        assert 0 < bytes_shuffled(spark, lambda: update.compact("offres")) < ALL_TEXTS / 10
+    assert bag(store.read("offres")) == bag(frame(spark, "offres", edited + wide_offers[400:]))
+
+
+@pytest.mark.parametrize("limit", ["-1", "8k", "10m"])
+def test_dropping_partners_keeps_the_rows_that_pass_the_sieve_by_chance(spark, configure, limit):
+    configure({BROADCAST_LIMIT: limit})
+    rows = spark.range(40_000).selectExpr("id", "nullif(id % 30000, 1) AS key")
+    table = spark.range(12_000).selectExpr("nullif(id % 10000 * 3, 9) AS key")
+    expected = lookup(rows, table, "key", "anti", nulls_match=True)
+    assert not sifted(expected, table, ["key"]).isEmpty()
+    assert bag(without_partners(rows, table, ["key"])) == bag(expected)
+
+
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_each_offer_has_one_last_change_despite_copies_and_nulls(spark, configure, limit):
+    ids = {"a": [1], "b": [3, 2, 2], "c": [5, 4, 5], "d": [None, 6], "e": [None] * 2, None: [7, 1]}
+    feed = [(n, name, "UPDATE", f"image {n}") for name in ids for n in ids[name]]
+    feed += [(None, "b", "DELETE", None), (8, "a", "TRUNCATE", None)]
+    schema = "change_id long, offre_id string, action string, new_row string"
+    configure({BROADCAST_LIMIT: limit})
+    last = {"a": 1, "b": 3, "c": 5, "d": 6, "e": None, None: 7}
+    assert bag(last_changes(spark.createDataFrame(feed, schema))) == bag(
+        [(n, name, "UPDATE", f"image {n}") for name, n in last.items()]
+    )
+
+
+def test_a_wide_lookup_counts_its_keys_without_shuffling_them(spark, configure, wide_offers):
+    offers = frame(spark, "offres", wide_offers).select("id", "description")
+    table = frame(spark, "offres", wide_offers[:5]).selectExpr("description", "id AS partner")
+    configure({BROADCAST_LIMIT: "-1"})
+
+    def join():
+        found = lookup_wide(offers, table, "description", "inner").select("id", "partner")
+        assert bag(found) == bag([(str(n), str(n)) for n in range(5)])
+
+    assert 0 < bytes_shuffled(spark, join) < ALL_TEXTS / 10
+
+
+def test_hiring_companies_are_grouped_once_to_meet_many_event_names(spark, configure):
+    names = [noise(n, 60) for n in range(5000)]
+    hired = [offer(str(n), entreprise_nom=name) for n, name in enumerate(names + names[:1])]
+    offers = frame(spark, "offres", hired)
+    events = [{"nom": name[30:50].upper()} for name in names[:10]]
+    configure({BROADCAST_LIMIT: "-1", MAX_BROADCAST_TERMS_SETTING: "0"})
+
+    def match():
+        assert bag(hiring_by_company_event(offers, frame(spark, "networking", events))) == bag(
+            [(names[n], 1 if n else 2, event["nom"], None) for n, event in enumerate(events)]
+        )
+
+    one_grouping = bytes_shuffled(spark, offers_per_company(offers).collect)
+    assert 0 < bytes_shuffled(spark, match) < 1.5 * one_grouping
