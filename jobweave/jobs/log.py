Stop repeating passes over the tables in operate_kept_store

Symptom: operate_kept_store read the offers, the change feed and the log many times over.
Evidence: Steps recomputed what an earlier step already knew. A view rebuild scanned 600,000 offers 13 times, five of them only to count companies or sectors; compaction, pruning and consuming the log each repeated a pass; a resubmitted feed was decided in full before it was dismissed.
Fix: The views share one count per company and one per sector, and recent events leave their unused URL out of the join. Compaction reads whole rows once, the prune and the log reuse their first pass, unchanged tables are counted once, and applied changes are recognised by their ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2726 -> 3698 s, shuffle 4.35 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 7.14 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 221 -> 221 MB; at 6 GB of input CPU 15600 -> 10538 s, shuffle 42.32 -> 38.83 GB, spill 0.00 -> 0.00 GB, read 68.64 -> 56.82 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 3698 -> 2219 s, shuffle 4.17 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 7.09 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -84,9 +84,10 @@ def pending_entries(update: Update) -> Pending:
     return found
 
 
-def consume(update: Update, entries: DataFrame) -> None:
+def consume(update: Update, entries: DataFrame | Pending) -> None:
     """Record that the views reflect these entries, none of which was consumed before."""
-    before, new = _consumed_totals(update), _pending(entries.select("id"))
+    before = _consumed_totals(update)
+    new = entries if isinstance(entries, Pending) else _pending(entries.select("id"))
     if new.count:
         update.append(CONSUMED_ENTRIES, new.ids)
         last_id = new.last_id if before.last_id is None else max(before.last_id, new.last_id)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from jobweave.jobs import log
 from jobweave.operators.joins import lookup
-from jobweave.plans.views import VIEWS, view_named
+from jobweave.operators.sizes import is_small, may_measure
+from jobweave.plans.views import VIEWS, View, view_named
 from jobweave.schemas import DELETED
 from jobweave.scratch import materialize, scratch_scope
 from jobweave.session import run_concurrently
@@ -55,7 +56,7 @@ def check_and_refresh(store: Store, run_date: date) -> Check:
     with store.update() as update:
         pending = log.pending_entries(update)
         if pending.count:
-            consume = partial(log.consume, update, pending.ids)
+            consume = partial(log.consume, update, pending)
             steps = [partial(write_views, update, run_date), consume]
             run_concurrently(store.spark, steps)
         others = log.totals(update).other_entries
@@ -81,9 +82,11 @@ def write_views(update: Update, run_date: date, names: Iterable[str] = tuple(VIE
     read = cache(update.read)
 
     def write(name: str) -> None:
-        update.replace(name, views[name].build(read, run_date))
+        view = views[name]
+        update.replace(name, view.build(read, run_date, counts.get(view.counter)))
 
     with scratch_scope():
+        counts = _shared_counts(update.spark, read, views.values())
         run_concurrently(update.spark, (partial(write, name) for name in views))
     _note_written(update, run_date, views)
 
@@ -154,6 +157,22 @@ def name_views(views: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return ordered
 
 
+def _shared_counts(
+    spark: SparkSession, read: Callable[[str], DataFrame], views: Collection[View]
+) -> dict[Callable, DataFrame]:
+    """The result of each `counter` that several of the views would otherwise run on their own."""
+
+    def is_shared(counter: Callable) -> bool:
+        users = [view for view in views if view.counter is counter]
+        # A join with a table that is small enough to broadcast is planned without counts.
+        all_large = (not any(is_small(read(table)) for table in view.tables) for view in users)
+        return len(users) > 1 and may_measure() and any(all_large)
+
+    counters = list(filter(is_shared, {view.counter for view in views if view.counter}))
+    steps = (partial(materialize, counter(read("offres"))) for counter in counters)
+    return dict(zip(counters, run_concurrently(spark, steps)))
+
+
 def _is_heavily_patched(tables: Snapshot, name: str) -> bool:
     return tables.has(name) and tables.patch_share(name) > _COMPACT_SHARE
 

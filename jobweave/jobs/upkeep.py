@@ -9,10 +9,8 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobweave.jobs import companies, log, refresh
-from jobweave.operators.joins import lookup_few
 from jobweave.plans import changes as plans
 from jobweave.scratch import materialize, scratch_scope
 from jobweave.session import run_concurrently
@@ -123,9 +121,5 @@ def _write_offers(update: Update, feed: DataFrame, may_rewrite: bool) -> DataFra
 
 
 def _unapplied(update: Update, feed: DataFrame) -> DataFrame:
-    changes = materialize(plans.last_changes(feed), update.spark)
-    if not update.has(LAST_APPLIED):
-        return changes
-    applied = update.read(LAST_APPLIED).withColumnRenamed("change_id", "applied")
-    is_newer = F.col("applied").isNull() | (F.col("change_id") > F.col("applied"))
-    return materialize(lookup_few(changes, applied, "offre_id").where(is_newer).drop("applied"))
+    applied = update.read(LAST_APPLIED) if update.has(LAST_APPLIED) else None
+    return materialize(plans.last_changes(feed, applied), update.spark)

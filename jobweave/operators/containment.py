@@ -53,12 +53,19 @@ def with_contained_terms(
 
 
 def containment_join(
-    left: DataFrame, text: Column, right: DataFrame, term: Column, *, texts_repeat: bool = True
+    left: DataFrame,
+    text: Column,
+    right: DataFrame,
+    term: Column,
+    *,
+    texts_repeat: bool = True,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """The inner join of the `left` rows to the `right` rows whose `term` is in their `text`.
 
     Unless `texts_repeat`, the n-gram plan matches the rows themselves, in one pass over `left`,
-    instead of matching the distinct texts and joining them back. The result is the same.
+    instead of matching the distinct texts and joining them back. The result is the same. It also
+    needs only one pass given a `summary`: fewer rows, over which `text` has all the same values.
     """
     keyed = right.withColumn("term", term)
     terms = keyed.select("term").dropna().distinct()
@@ -68,7 +75,10 @@ def containment_join(
         matches = candidates.where(F.contains(text, "_term_row.term"))
         by_term = matches.select(*left.columns, "_term_row.term")
     else:
-        found = _with_terms(left, text, terms, fetched, "_found", None)
+        if fetched is None:
+            found = _join_on_grams(left, text, terms, "_found", None, "inner", summary)
+        else:
+            found = _with_terms(left, text, terms, fetched, "_found", None)
         by_term = found.withColumn("term", F.explode("_found.term")).drop("_found")
     return lookup(by_term, keyed, "term", "inner").drop("term")
 
@@ -154,11 +164,18 @@ def _scan(text: Column, terms: DataFrame, term_rows: pa.StructArray) -> Column:
 
 
 def _join_on_grams(
-    rows: DataFrame, text: Column, terms: DataFrame, into: str, row_id: str | None
+    rows: DataFrame,
+    text: Column,
+    terms: DataFrame,
+    into: str,
+    row_id: str | None,
+    how: str = "left",
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     key = row_id or "_text"
     keyed = rows.withColumn("_text", text)
-    texts = keyed.where(F.col("_text").isNotNull())
+    texts = keyed if summary is None else summary.withColumn("_text", text)
+    texts = texts.where(F.col("_text").isNotNull())
     texts = texts.select(row_id, "_text") if row_id else texts.select("_text").distinct()
 
     candidates = _gram_candidates(texts, [key], terms)
@@ -171,9 +188,9 @@ def _join_on_grams(
         .agg(F.collect_list("_term_row").alias(into))
     )
     if may_measure():
-        matched = lookup_sparse(keyed, materialize(found), key)
+        matched = lookup_sparse(keyed, materialize(found), key, how)
     else:
-        matched = lookup(keyed, found, key)
+        matched = lookup(keyed, found, key, how)
     return matched.drop("_text").withColumn(into, F.coalesce(into, F.array()))
 
 

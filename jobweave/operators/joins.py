@@ -71,7 +71,8 @@ def without_partners(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Da
     """An anti join for `rows` that are dear to shuffle, in which null equals null.
 
     Nearly all rows that pass a sieve have a partner, and would be shuffled only to be dropped.
-    Their keys travel instead, to find the few that have none. `rows` is read up to three times.
+    Their keys travel instead, to find the few that have none. `rows` is read once for its keys and
+    once whole, or twice whole if even those few are too many to broadcast.
     """
     keys = table.select(*on)
     if not is_small(keys):
@@ -81,16 +82,25 @@ def without_partners(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Da
     flagged = with_may_match(rows, keys, on, "_doubtful")
     doubtful = flagged.where("_doubtful")
     cleared = materialize(lookup(doubtful.select(*on), keys, on, "anti", nulls_match=True))
+    if is_small(cleared):
+        marks = cleared.distinct().withColumn("_cleared", F.lit(True))
+        marked = lookup(flagged, F.broadcast(marks), on, nulls_match=True)
+        return marked.where("NOT _doubtful OR _cleared").drop("_doubtful", "_cleared")
     kept = lookup_sparse(doubtful, cleared, on, "semi", nulls_match=True)
     return kept.unionByName(flagged.where("NOT _doubtful")).drop("_doubtful")
 
 
-def lookup_wide(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+def lookup_wide(
+    rows: DataFrame, table: DataFrame, on: str, how: str = "left", counts: DataFrame | None = None
+) -> DataFrame:
     """A left or inner `lookup` for `rows` that are dear to shuffle, and whose keys repeat.
 
     The most used part of `table` is broadcast, as far as Spark's size threshold allows. Only the
     rows that may have a partner in the remainder are shuffled. `rows` is read up to three times.
     Keys are texts or integers.
+
+    A caller that has counted `rows` saves one pass by giving `counts`: two columns, a key and a
+    number of rows. It must have every key of `rows` but null, and may have one several times.
     """
     measurable = may_measure() and not (rows.isStreaming or table.isStreaming)
     if not measurable or is_small(table) or is_small(rows):
@@ -98,7 +108,8 @@ def lookup_wide(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -
     # Keys fall into a few dozen classes by their number of rows. They are counted by short hashes,
     # since a collision only overrates a key.
     short = F.hash(F.col(on).cast("string")).alias("_hash")
-    demand = rows.groupBy(short).agg(F.floor(4 * F.log2(F.count("*"))).alias("_demand"))
+    counts = (rows.select(on, F.lit(1)) if counts is None else counts).toDF(on, "_rows")
+    demand = counts.groupBy(short).agg(F.floor(4 * F.log2(F.sum("_rows"))).alias("_demand"))
     used = lookup(table.dropna(subset=on).select("*", short), demand, "_hash", "inner")
     used = materialize(used.drop("_hash").sortWithinPartitions(on), rows.sparkSession)
     if is_small(used.drop("_demand")):

@@ -24,16 +24,20 @@ def known_changes(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("action").isin(*ACTIONS))
 
 
-def last_changes(feed: DataFrame) -> DataFrame:
+def last_changes(feed: DataFrame, applied: DataFrame | None = None) -> DataFrame:
     """For each offer, the change that decides its final state.
 
+    `applied` may give the `change_id` up to which each `offre_id` has come. An offer for which the
+    feed has no later change is then left out.
+
     A large feed is read several times and decided on its ids. Images are then shuffled only for
     the offers whose last change came more than once.
     """
     changes = known_changes(feed).select("change_id", "offre_id", "action", "new_row")
     by_offer, last_first = ["offre_id"], [F.desc("change_id")]
     if not may_measure() or is_small(changes):
-        return first_per_group(changes, by_offer, last_first)
+        lasts = first_per_group(changes, by_offer, last_first)
+        return _with_due_flag(lasts, "change_id", applied).where("due").drop("due")
 
     ids = changes.select("offre_id", "change_id")
     last_two = top_per_group(ids, by_offer, last_first, 2).groupBy(by_offer)
@@ -43,10 +47,17 @@ def last_changes(feed: DataFrame) -> DataFrame:
         last.alias("last"),
         last.eqNullSafe(F.min("change_id")).alias("tied"),
     )
-    repeated = materialize(ends.where("n > 1").drop("n"))
-    rivals = lookup(ids, repeated, by_offer, "inner", nulls_match=True)
-    contested = rivals.where("tied OR NOT change_id <=> last")
-    tied = repeated.where("tied").select(by_offer)
+    ends = _with_due_flag(ends, "last", applied)
+    if applied is None:
+        thinned = materialize(ends.where("n > 1").drop("n"))
+    else:
+        ends = materialize(ends)
+        if ends.where("due").isEmpty():
+            return changes.limit(0)
+        thinned = ends.where("n > 1 OR NOT due")
+    rivals = lookup(ids, thinned, by_offer, "inner", nulls_match=True)
+    contested = rivals.where("NOT due OR tied OR NOT change_id <=> last")
+    tied = thinned.where("due AND tied").select(by_offer)
     copied = lookup_sparse(changes, tied, by_offer, "semi", nulls_match=True)
     decided = without_partners(changes, contested, ids.columns)
     return decided.unionByName(first_per_group(copied, by_offer, last_first))
@@ -163,6 +174,16 @@ def transport_view_delta(offers: DataFrame, feed: DataFrame, stations: DataFrame
     return offers_with_stations(sides.select("id", "shown.*", "delta"), stations, "delta")
 
 
+def _with_due_flag(ends: DataFrame, last: str, applied: DataFrame | None) -> DataFrame:
+    """Add `due` to one row per offer: whether its change `last` is later than the applied one."""
+    if applied is None:
+        return ends.withColumn("due", F.lit(True))
+    reached = applied.withColumnRenamed("change_id", "applied")
+    compared = lookup_few(materialize(ends, applied.sparkSession), reached, "offre_id")
+    is_later = F.coalesce(F.col(last) > F.col("applied"), F.col("applied").isNull())
+    return compared.withColumn("due", is_later).drop("applied")
+
+
 def _deletes() -> Column:
     return F.col("action") == "DELETE"
 

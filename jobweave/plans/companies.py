@@ -40,9 +40,9 @@ def with_prune_flags(companies: DataFrame, offers: DataFrame) -> DataFrame:
     The cautious rule is that of SQL's NOT IN: an offer without a company might belong to any,
     and a row without a name might be meant by any offer.
     """
-    names = offers.select(F.col("entreprise_nom").alias("nom"))
+    names = materialize(offers.select(F.col("entreprise_nom").alias("nom")).distinct())
     no_offers, all_named = names.agg(F.count("*") == 0, F.count("*") == F.count("nom")).first()
-    flagged = lookup(companies, names.distinct().withColumn("used", F.lit(True)), "nom")
+    flagged = lookup(companies, names.withColumn("used", F.lit(True)), "nom")
     unused = F.col("used").isNull()
     certain = F.lit(no_offers) | (F.lit(all_named) & F.col("nom").isNotNull())
     return flagged.select("nom", "url", unused.alias("unused"), (unused & certain).alias("strict"))

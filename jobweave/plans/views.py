@@ -3,11 +3,15 @@
 Sectors, towns and event names are matched in lower case; accents and spaces count. The functions
 return rows in no order. Three views have an order for reading, which `View.ordered` applies, so
 that storing or counting a view never pays for a sort.
+
+Six views need the number of offers per company or per sector, to show it or to plan a join. They
+take it as `counts` from a caller that builds several of them, and otherwise count for themselves.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +24,18 @@ from jobweave.plans.events import dated, offers_per_company, recent, with_sector
 TRAINING_CATEGORY_PART = "formation"
 
 
-def offers_with_site(offers: DataFrame, companies: DataFrame) -> DataFrame:
+def offers_per_sector(offers: DataFrame) -> DataFrame:
+    """Rows (`secteur`, `count`) for the sectors as written, null included."""
+    return offers.groupBy("secteur").count()
+
+
+def offers_with_site(
+    offers: DataFrame, companies: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """Every offer once, with its company's site, however often the company is listed."""
     sites = company_sites(companies.where("url IS NOT NULL"))
     sites = sites.toDF("entreprise_nom", "entreprise_url")
-    return lookup_wide(offers, sites, "entreprise_nom").select(
+    return lookup_wide(offers, sites, "entreprise_nom", counts=counts).select(
         "id",
         "intitule",
         "description",
@@ -38,18 +49,25 @@ def offers_with_site(offers: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def offers_with_sector_events(offers: DataFrame, events: DataFrame) -> DataFrame:
+def offers_with_sector_events(
+    offers: DataFrame, events: DataFrame, counts: DataFrame | None = None, *, with_url: bool = True
+) -> DataFrame:
     """Each offer with each event whose category is its sector."""
     shown = dated(events).selectExpr(
         "lower(categorie) AS _sector", "nom AS event_name", "url AS event_url", "date_debut"
     )
-    pairs = lookup_wide(offers.withColumn("_sector", F.lower("secteur")), shown, "_sector", "inner")
-    return pairs.select("id", "intitule", "secteur", "event_name", "event_url", "date_debut")
+    shown = shown if with_url else shown.drop("event_url")
+    sector = F.lower("secteur")
+    counts = None if counts is None else counts.select(sector, "count")
+    pairs = lookup_wide(offers.withColumn("_sector", sector), shown, "_sector", "inner", counts)
+    return pairs.select("id", "intitule", "secteur", *shown.drop("_sector").columns)
 
 
-def offers_with_recent_events(offers: DataFrame, events: DataFrame, run_date: date) -> DataFrame:
+def offers_with_recent_events(
+    offers: DataFrame, events: DataFrame, run_date: date, counts: DataFrame | None = None
+) -> DataFrame:
     """Each offer with each recent or coming event whose category is its sector."""
-    return offers_with_sector_events(offers, recent(events, run_date)).drop("event_url")
+    return offers_with_sector_events(offers, recent(events, run_date), counts, with_url=False)
 
 
 def offers_with_stations(offers: DataFrame, stations: DataFrame, *carried: str) -> DataFrame:
@@ -58,36 +76,47 @@ def offers_with_stations(offers: DataFrame, stations: DataFrame, *carried: str)
     return pairs.select("id", "intitule", "lieu_travail_libelle", "station", "trafic", *carried)
 
 
-def offers_with_training_events(offers: DataFrame, events: DataFrame) -> DataFrame:
+def offers_with_training_events(
+    offers: DataFrame, events: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """Each offer with each training event whose name occurs in its company's name."""
     trainings = dated(events).where(F.lower("categorie").contains(TRAINING_CATEGORY_PART))
     shown = trainings.selectExpr("nom AS event_name", "date_debut", "url")
-    pairs = containment_join(offers, F.lower("entreprise_nom"), shown, F.lower("event_name"))
+    company, name = F.lower("entreprise_nom"), F.lower("event_name")
+    pairs = containment_join(offers, company, shown, name, summary=counts)
     return pairs.select("id", "intitule", "entreprise_nom", "event_name", "date_debut", "url")
 
 
-def hiring_by_company_event(offers: DataFrame, events: DataFrame) -> DataFrame:
+def hiring_by_company_event(
+    offers: DataFrame, events: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """The number of offer-event pairs per company and event whose name occurs in the company's.
 
     Both sides are counted first and the counts multiplied, so no pair is ever formed.
     """
+    counts = offers_per_company(offers) if counts is None else counts
     alike = dated(events).groupBy(F.col("nom").alias("event_name"), "date_debut").count()
     company, name = F.lower("entreprise_nom"), F.lower("event_name")
-    matches = containment_join(offers_per_company(offers), company, alike, name, texts_repeat=False)
+    matches = containment_join(counts, company, alike, name, texts_repeat=False)
     return matches.selectExpr(
         "entreprise_nom", "n_offres * count AS nombres_offres", "event_name", "date_debut"
     )
 
 
-def sector_counts(offers: DataFrame, events: DataFrame) -> DataFrame:
+def sector_counts(
+    offers: DataFrame, events: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """Per sector as written: its number of offers, and the number of events in that category."""
-    counted = with_sector_event_count(offers.groupBy("secteur").count(), events)
+    counts = offers_per_sector(offers) if counts is None else counts
+    counted = with_sector_event_count(counts, events)
     return counted.selectExpr("secteur", "count AS nombre_offres", "n_events AS nombre_evenements")
 
 
-def sector_pair_counts(offers: DataFrame, events: DataFrame) -> DataFrame:
+def sector_pair_counts(
+    offers: DataFrame, events: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """Per sector, the counts over a left join of offers to events: 2 and 3 give 6 and 6."""
-    return sector_counts(offers, events).selectExpr(
+    return sector_counts(offers, events, counts).selectExpr(
         "secteur",
         "nombre_offres * greatest(nombre_evenements, 1) AS nombre_offres",
         "nombre_offres * nombre_evenements AS nombre_evenements",
@@ -107,7 +136,7 @@ class View:
     """A view's plan, the tables that it reads, and its order for reading.
 
     The rows with one value of `key` depend only on the offers with that value, so a change of a
-    few offers can be patched in.
+    few offers can be patched in. `counter` makes, from the offers, the `counts` that `plan` takes.
 
     `tie_break` follows the descending `largest_first` columns. Besides making the order
     repeatable, it lets Spark cut a run of equal values into several sort partitions.
@@ -117,13 +146,17 @@ class View:
     tables: tuple[str, ...]
     key: str = "id"
     takes_run_date: bool = False
+    counter: Callable[[DataFrame], DataFrame] | None = None
     largest_first: tuple[str, ...] = ()
     tie_break: tuple[str, ...] = ()
 
-    def build(self, read: Callable[[str], DataFrame], run_date: date) -> DataFrame:
+    def build(
+        self, read: Callable[[str], DataFrame], run_date: date, counts: DataFrame | None = None
+    ) -> DataFrame:
         """The view's rows over the tables that `read` returns by name."""
         inputs = [read(table) for table in self.tables]
-        return self.plan(*inputs, run_date) if self.takes_run_date else self.plan(*inputs)
+        plan = self.plan if counts is None else partial(self.plan, counts=counts)
+        return plan(*inputs, run_date) if self.takes_run_date else plan(*inputs)
 
     def order(self) -> list[Column | str]:
         """The sort keys for reading; none if the view has no order."""
@@ -135,8 +168,10 @@ class View:
 
 
 VIEWS = {
-    "offres_view": View(offers_with_site, ("offres", "entreprise")),
-    "offres_networking_view": View(offers_with_sector_events, ("offres", "networking")),
+    "offres_view": View(offers_with_site, ("offres", "entreprise"), counter=offers_per_company),
+    "offres_networking_view": View(
+        offers_with_sector_events, ("offres", "networking"), counter=offers_per_sector
+    ),
     "offres_transport_view": View(
         offers_with_stations,
         ("offres", "transports"),
@@ -144,17 +179,24 @@ VIEWS = {
         tie_break=("station", "id"),
     ),
     "recrutement_networking_view": View(
-        hiring_by_company_event, ("offres", "networking"), key="entreprise_nom"
+        hiring_by_company_event,
+        ("offres", "networking"),
+        key="entreprise_nom",
+        counter=offers_per_company,
     ),
     "sector_networking_view": View(
         sector_pair_counts,
         ("offres", "networking"),
         key="secteur",
+        counter=offers_per_sector,
         largest_first=("nombre_offres", "nombre_evenements"),
         tie_break=("secteur",),
     ),
     "recent_networking_offres_view": View(
-        offers_with_recent_events, ("offres", "networking"), takes_run_date=True
+        offers_with_recent_events,
+        ("offres", "networking"),
+        takes_run_date=True,
+        counter=offers_per_sector,
     ),
     "company_sector_city_view": View(
         company_reach,
@@ -163,7 +205,9 @@ VIEWS = {
         largest_first=("nombre_villes", "nombre_secteurs"),
         tie_break=("entreprise_nom",),
     ),
-    "formation_events_view": View(offers_with_training_events, ("offres", "networking")),
+    "formation_events_view": View(
+        offers_with_training_events, ("offres", "networking"), counter=offers_per_company
+    ),
 }
 
 

@@ -137,12 +137,16 @@ def operate_kept_store(spark: SparkSession, data_dir: str, run_date: date = RUN_
 
     def figures(stage: int, check: refresh.Check) -> DataFrame:
         kept = reopened().snapshot()
+        # As subqueries of one plan, tables that a stage left as they were are counted only once.
+        n_companies, n_entries = (
+            kept.read(name).agg(F.count("*")).scalar() for name in ("entreprise", "trigger_log")
+        )
         return kept.read("offres_view").agg(
             F.lit(stage).alias("stage"),
             F.lit(check.pending).cast("long").alias("pending"),
             F.lit(check.views_rebuilt).alias("views_rebuilt"),
-            F.lit(kept.read("entreprise").count()).cast("long").alias("n_entreprises"),
-            F.lit(kept.read("trigger_log").count()).cast("long").alias("n_log"),
+            n_companies.alias("n_entreprises"),
+            n_entries.alias("n_log"),
             F.count("*").alias("view_rows"),
             F.count("entreprise_url").alias("view_with_url"),
         )

@@ -109,13 +109,23 @@ def jobs_started(spark):
 
 def bytes_shuffled(spark, action):
     """Call `action`; returns the bytes that its Spark jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in stages_run(spark, action))
+
+
+def rows_read(spark, action):
+    """Call `action`; returns the rows that its Spark jobs read from files, scratch tables too."""
+    return sum(stage.inputRecords() for stage in stages_run(spark, action))
+
+
+def stages_run(spark, action):
+    """Call `action`; returns Spark's figures for each stage of its jobs."""
     with jobs_started(spark) as jobs:
         action()
     context = spark.sparkContext
     stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
     status = context._jsc.sc().statusStore()
     known = filter(context.statusTracker().getStageInfo, stages)
-    return sum(status.lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+    return [status.lastStageAttempt(stage) for stage in known]
 
 
 def noise(seed, length):
