@@ -92,7 +92,8 @@ def merge_delivery_and_refresh(
     job = partial(merge.merge_delivery_and_refresh, Delivery(spark, data_dir), store, run_date)
     before, _ = run_concurrently(spark, [sizes_before, job])
     kept = store.snapshot()
-    after = _sizes({name: kept.read(name) for name in (*STORED_TABLES, *VIEWS)})
+    known = kept.known_counts()
+    after = _sizes({name: kept.read(name) for name in (*STORED_TABLES, *VIEWS)}, known)
     after = after.toDF("name", "rows_after", "with_url")
     return before.toDF("name", "rows_before").join(after, "name")
 
@@ -166,11 +167,19 @@ def operate_kept_store(spark: SparkSession, data_dir: str, run_date: date = RUN_
     return union_all(rows)
 
 
-def _sizes(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Per frame, its name, its rows and, if it shows company sites, the rows that have one."""
+def _sizes(frames: Mapping[str, DataFrame], known: Mapping[str, int]) -> DataFrame:
+    """Per frame, its name, its rows and, if it shows company sites, the rows that have one.
+
+    A frame is not read for a number of rows that is already `known`.
+    """
 
     def size(name: str) -> DataFrame:
         sites = F.count(_SITE_COLUMNS[name]) if name in _SITE_COLUMNS else F.lit(None).cast("long")
-        return frames[name].agg(F.lit(name), F.count("*"), sites).toDF("name", "n_rows", "n_sites")
+        if name in known and name not in _SITE_COLUMNS:
+            one_row = frames[name].sparkSession.range(1, numPartitions=1)
+            figures = one_row.select(F.lit(name), F.lit(known[name]).cast("long"), sites)
+        else:
+            figures = frames[name].agg(F.lit(name), F.count("*"), sites)
+        return figures.toDF("name", "n_rows", "n_sites")
 
     return union_all(map(size, frames))

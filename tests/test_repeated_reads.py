@@ -1,18 +1,34 @@
 """Store jobs compute once what several of their steps need, also with nulls and repeated rows."""
 
+import json
 from datetime import date
 
 import pytest
 
-from jobweave.jobs import companies, log, refresh
+from jobweave.jobs import companies, log, merge, refresh
 from jobweave.operators.containment import MAX_BROADCAST_TERMS_SETTING
+from jobweave.operators.frames import row_counts
 from jobweave.operators.joins import lookup, without_partners
 from jobweave.operators.sieve import sifted
 from jobweave.plans.changes import last_changes
+from jobweave.plans.loading import OFFERS, first_records, with_merge_status
 from jobweave.plans.views import VIEWS
+from jobweave.queries.operations import MERGED_SIZES_SQL, merge_delivery_and_refresh
 from jobweave.scratch import materialize
+from jobweave.sources.delivery import Delivery
 from jobweave.store import Store
-from tests.tables import MAY, bag, change, frame, offer, rows_read, write_tables
+from tests.tables import (
+    MAY,
+    bag,
+    change,
+    files,
+    frame,
+    offer,
+    physical_plan,
+    rows_read,
+    run_sql,
+    write_tables,
+)
 
 RUN_DATE = date(2025, 6, 1)
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -108,3 +124,53 @@ def test_a_feed_that_was_applied_is_dismissed_in_one_pass(spark, configure):
         assert last_changes(feed, applied).collect() == []
 
     assert passes(spark, submit_again) == 1
+
+
+@pytest.fixture
+def delivery(spark, tmp_path):
+    """Offer records with a repeated id, a new one and a missing one."""
+    records = [{"id": offer_id, "companyName": "newcomer"} for offer_id in ("1", "1", "new", None)]
+    return Delivery(spark, write_tables(tmp_path / "in", board_files=files(json.dumps(records))))
+
+
+def test_sizing_the_views_counts_the_offers_once_for_all(spark, configure, market_dir):
+    def size():
+        row_counts(refresh.define_views(spark, Store(spark, market_dir).read, RUN_DATE)).collect()
+
+    configure(NO_BROADCASTS)
+    assert passes(spark, size) <= 11
+
+
+def test_a_merge_picks_the_first_records_once(spark, configure, market_dir, delivery):
+    records, stored = materialize(delivery.offers()), Store(spark, market_dir).read("offres")
+    configure(NO_BROADCASTS)
+    compared = with_merge_status(first_records(records, OFFERS), stored, OFFERS, records)
+    assert physical_plan(compared).count("Window [") == 1
+    assert bag(compared.select("id", "status")) == bag([("1", "updated"), ("new", "inserted")])
+
+
+def test_companies_are_counted_on_the_rewritten_offers(spark, tmp_path, delivery, monkeypatch):
+    store, shares = Store(spark, write_tables(tmp_path / "store", offres=[offer("1")])), []
+    monkeypatch.setattr(
+        companies, "follow_delivery", lambda update, *_: shares.append(update.patch_share("offres"))
+    )
+    merge.merge_delivery_and_refresh(delivery, store, RUN_DATE)
+    assert shares == [0]
+
+
+def test_a_view_keeps_its_count_until_it_is_amended(spark, market_dir):
+    store = Store(spark, market_dir)
+    sizes = {name: rows.count() for name, rows in refresh.refresh_views(store, RUN_DATE).items()}
+    assert store.snapshot().known_counts() == sizes and 0 in sizes.values()
+    with store.update() as update:
+        update.append("offres_view", update.read("offres_view"))
+        update.merge("formation_events_view", update.read("formation_events_view"), ["id"])
+    del sizes["offres_view"], sizes["formation_events_view"]
+    assert store.snapshot().known_counts() == sizes
+
+
+def test_a_merge_without_broadcasts_reports_the_sizes_of_its_sql(spark, configure, awkward_dir):
+    configure(NO_BROADCASTS)
+    sizes = merge_delivery_and_refresh(spark, awkward_dir)
+    assert not any("offres_transport_view" in path for path in sizes.inputFiles())
+    assert bag(sizes) == run_sql(awkward_dir, MERGED_SIZES_SQL)[1]
