@@ -17,6 +17,7 @@ from jobweave.operators.joins import lookup
 from jobweave.operators.overlap import best_overlaps
 from jobweave.operators.ranking import top_per_group
 from jobweave.operators.running import after, with_running
+from jobweave.operators.sieve import sifted
 from jobweave.plans.events import begins_from, dated, with_company_event_flag
 from jobweave.plans.transport import town_names, with_towns
 from jobweave.scratch import materialize
@@ -35,7 +36,8 @@ def recommend_offers(
 
     Among offers with equal station and event points, the better paid is never worse for any
     seeker, unless only the other lies in their town. The best paid of each such tier, in the
-    seeker's town and anywhere, therefore contain the seeker's best offers.
+    seeker's town and anywhere, therefore contain the seeker's best offers. Scopes in which
+    nobody searches are sifted out before their shortlists are sorted and shuffled.
     """
     rated = with_company_event_flag(offers.where("secteur IS NOT NULL"), events)
     rated = with_towns(rated, town_names(stations), "stations")
@@ -46,8 +48,8 @@ def recommend_offers(
     def shortlisted(rows: DataFrame) -> DataFrame:
         return top_per_group(rows, [*_SCOPE, "tier"], best_paid, count).drop("rank")
 
-    shortlists = shortlisted(_in_scopes(shortlisted(rated), "contract"))
     searches = _searches(seekers).withColumn("town", _each_and_any(F.array("town")))
+    shortlists = shortlisted(sifted(_in_scopes(shortlisted(rated), "contract"), searches, _SCOPE))
     candidates = lookup(searches, shortlists, _SCOPE, "inner", nulls_match=True)
     score = F.expr("tier + int(town IS NOT NULL) + if(pay >= coalesce(salaire_min, 0), 1, 0)")
     scored = (

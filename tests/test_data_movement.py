@@ -19,6 +19,7 @@ from jobweave.operators.joins import (
 from jobweave.operators.sieve import sifted
 from jobweave.plans.changes import last_changes
 from jobweave.plans.events import offers_per_company
+from jobweave.plans.seekers import recommend_offers
 from jobweave.plans.views import hiring_by_company_event
 from jobweave.queries.loading import MERGED_OFFERS_SQL, upsert_delivered_offers
 from jobweave.store import CODEC_SETTING, Store
@@ -237,3 +238,37 @@ def test_hiring_companies_are_grouped_once_to_meet_many_event_names(spark, confi
 
     one_grouping = bytes_shuffled(spark, offers_per_company(offers).collect)
     assert 0 < bytes_shuffled(spark, match) < 1.5 * one_grouping
+
+
+def recommended(spark, seekers, offers):
+    rows = {"seekers": seekers, "offres": offers, "transports": [], "networking": []}
+    return bag(recommend_offers(*(frame(spark, name, rows[name]) for name in rows)))
+
+
+def test_no_shortlist_is_shuffled_for_criteria_that_nobody_has(spark, configure):
+    ids = [noise(n, TEXT_LENGTH) for n in range(N_OFFERS)]
+    offers = [offer(one, secteur="trade", type_contrat=str(n)) for n, one in enumerate(ids)]
+    seekers = [{"seeker_id": 1, "secteur": "Trade", "type_contrat": "7"}]
+    configure({BROADCAST_LIMIT: "-1"})
+
+    def recommend():
+        assert recommended(spark, seekers, offers) == bag([(1, 1, ids[7], 0)])
+
+    assert 0 < bytes_shuffled(spark, recommend) < 1.5 * ALL_TEXTS
+
+
+def test_recommendations_allow_for_open_criteria_empty_texts_and_copies(spark):
+    in_paris = offer("b", secteur="trade", type_contrat="CDI", lieu_travail_libelle="75 - Paris")
+    offers = [offer("a", secteur="Trade"), in_paris, in_paris, offer("c", secteur=""), offer("d")]
+    wishes = [
+        {"secteur": "trade", "ville": "PARIS"},
+        {"secteur": "trade", "type_contrat": "cdi", "ville": ""},
+        {"secteur": "trade", "type_contrat": "paris"},
+        {"secteur": ""},
+        {"ville": "trade"},
+    ]
+    seekers = [wish | {"seeker_id": n} for n, wish in enumerate(wishes)]
+    assert recommended(spark, seekers * 2, offers) == bag(
+        [(0, 1, "b", 1), (0, 2, "a", 0), (1, 1, "b", 1), (3, 1, "c", 0)]
+    )
+    assert not recommended(spark, [], offers) and not recommended(spark, seekers, [])
